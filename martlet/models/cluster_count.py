@@ -1,0 +1,108 @@
+"""How many behavioural segments the customers support.
+
+For each count, two halves of the customers are clustered apart. A good count gives clusters that
+are well separated, and nearly the same ones whichever half they were learned from.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from martlet.functions.decimals import fraction
+from martlet.functions.expressions import literals, named
+from martlet.models.behaviour import standardized
+from martlet.models.clusters import FEATURES, Centres, best_centres, grid_cells
+from martlet.sources.scratch import Scratch, stage
+
+
+def cluster_count_choice(
+    customers: DataFrame, counts: Sequence[int] = range(2, 11), min_stability: float = 0.8, restarts: int = 3
+) -> DataFrame:
+    """One row per cluster count, of which one is ``recommended``.
+
+    ``silhouette`` (-1 to 1, on squared distances) and ``explained_share`` of the variance measure
+    separation. ``stability`` is the adjusted Rand index between the two halves' labellings of all
+    customers. Recommended is the best silhouette among the stable counts, or among all if none is.
+    """
+    points = customers.select(*named(half="xxhash64(user_id) & 1", **standardized(customers, FEATURES)))
+    with Scratch(customers.sparkSession) as scratch:
+        cells = grid_cells(points, scratch, by=["half"])
+        centres = best_centres([(cells.where(f"half = {half}"), k) for k in counts for half in (0, 1)], restarts)
+        labelled = stage(_labelled(cells, counts, centres[::2], centres[1::2]))
+    preference = f"stability >= {min_stability} DESC, silhouette DESC, clusters"
+    figures = _separation(labelled).join(_stability(labelled), "clusters")
+    return figures.select("*", *named(recommended=f"row_number() OVER (ORDER BY {preference}) = 1")).orderBy("clusters")
+
+
+def _labelled(cells: DataFrame, counts: Sequence[int], firsts: list[Centres], seconds: list[Centres]) -> DataFrame:
+    """Each cell once per count, with its ``cluster`` by the first half's centres and its ``rival`` by the second's."""
+
+    def matrix(centres: Centres) -> str:
+        return f"array({', '.join(f'array({literals(centre)})' for centre in centres)})"
+
+    def nearest(centres: str) -> str:
+        return f"array_min(transform({centres}, (centre, number) -> struct({_distance_to('centre')}, number))).number"
+
+    fits = ", ".join(f"{k}, {matrix(first)}, {matrix(second)}" for k, first, second in zip(counts, firsts, seconds))
+    paired = cells.selectExpr("*", f"stack({len(counts)}, {fits}) AS (clusters, centres, rival_centres)")
+    labels = named(cluster=nearest("centres"), rival=nearest("rival_centres"))
+    return paired.select("clusters", "customers", *FEATURES, *labels)
+
+
+def _distance_to(centre: str) -> str:
+    return " + ".join(f"pow({name} - {centre}[{place}], 2)" for place, name in enumerate(FEATURES))
+
+
+def _separation(labelled: DataFrame) -> DataFrame:
+    """A point's mean squared distance to a cluster is that to its mean plus its variance, so no pairs are needed."""
+    mean = ", ".join(f"sum({name} * customers) / sum(customers)" for name in FEATURES)
+    squared_length = " + ".join(f"pow({name}, 2)" for name in FEATURES)
+    mean_length = "aggregate(mean, 0D, (total, place) -> total + place * place)"
+    # One row per cluster count, with an entry per cluster, bounds the broadcast.
+    shapes = (
+        labelled.groupBy("clusters", "cluster")
+        .agg(*named(size="sum(customers)", mean=f"array({mean})", energy=f"sum(({squared_length}) * customers)"))
+        .select("*", *named(variance=f"greatest(energy / size - {mean_length}, 0)"))
+        .groupBy("clusters")
+        .agg(
+            *named(
+                shapes="collect_list(struct(cluster AS number, mean, variance))",
+                explained_share=f"1 - {fraction('sum(variance * size)', 'sum(energy)')}",
+                smallest_cluster_share=fraction("min(size)", "sum(size)"),
+            )
+        )
+    )
+    closest = f"array_min(transform(filter(shapes, s -> s.number {{}} cluster), s -> {_distance_to('s.mean')} + s.variance))"
+    width = f"coalesce({fraction('to_next - to_own', 'greatest(to_own, to_next)')}, 0)"
+    return (
+        labelled.join(F.broadcast(shapes), "clusters")
+        .select("*", *named(to_own=closest.format("="), to_next=closest.format("!=")))
+        .groupBy("clusters", "explained_share", "smallest_cluster_share")
+        .agg(*named(silhouette=f"sum({width} * customers) / sum(customers)"))
+    )
+
+
+def _stability(labelled: DataFrame) -> DataFrame:
+    """The adjusted Rand index, from the table of customers by the two labels."""
+    table = labelled.groupBy("clusters", "cluster", "rival").agg(*named(together="double(sum(customers))"))
+    sized = table.select(
+        "*",
+        *named(
+            in_cluster="sum(together) OVER (PARTITION BY clusters, cluster)",
+            in_rival="sum(together) OVER (PARTITION BY clusters, rival)",
+        ),
+    )
+    pairs = sized.groupBy("clusters").agg(
+        *named(
+            by_both="sum(together * (together - 1))",
+            by_first="sum(together * (in_cluster - 1))",
+            by_second="sum(together * (in_rival - 1))",
+            possible="sum(together) * (sum(together) - 1)",
+        )
+    )
+    by_chance = fraction("by_first * by_second", "possible")
+    index = fraction(f"by_both - {by_chance}", f"(by_first + by_second) / 2 - {by_chance}")
+    return pairs.select("clusters", *named(stability=f"coalesce({index}, 1D)"))

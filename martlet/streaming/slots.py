@@ -1,0 +1,36 @@
+"""Event history cut into equal slots of time, so that a batch looks only where its rows fall."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from martlet.functions.clock import SECONDS_PER_DAY, seconds_between
+from martlet.functions.expressions import named
+from martlet.operators.skew import is_among
+from martlet.sources.table import Table
+
+_ORIGIN = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
+_PARTITION_SECONDS = 30 * SECONDS_PER_DAY
+
+
+class SlotLog:
+    """An append-only table of rows with a ``slot`` column, partitioned into periods of about a month."""
+
+    def __init__(self, spark: SparkSession, path: str, slot_seconds: int):
+        self._table = Table(spark, path, partition_by=["period"])
+        self._slot_seconds = slot_seconds
+        self._period = f"slot DIV {max(_PARTITION_SECONDS // slot_seconds, 1)}"
+
+    def slot_of(self, time: str) -> str:
+        """The number of the slot that holds ``time``."""
+        return f"({seconds_between(_ORIGIN, time)} DIV {self._slot_seconds})"
+
+    def append(self, rows: DataFrame, version: int) -> DataFrame:
+        """Add a batch's ``rows`` and return their stored copy."""
+        self._table.append(rows.select("*", *named(period=self._period)), version)
+        return self._table.written(version).drop("period")
+
+    def around(self, slots: DataFrame) -> DataFrame:
+        """The logged rows of the periods in which ``slots`` lie. The calendar bounds the list of periods."""
+        periods = [row.period for row in slots.select(*named(period=self._period)).distinct().collect()]
+        return self._table.read().where(is_among("period", periods)).drop("period")
