@@ -54,5 +54,5 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     elif isinstance(default, bool):
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help="default: %(default)s")
     else:
-        parse = date.fromisoformat if isinstance(default, date) else type(default)
+        parse = {date: date.fromisoformat, type(None): str}.get(type(default), type(default))
         command.add_argument(flag, type=parse, default=default, help="default: %(default)s")

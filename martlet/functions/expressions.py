@@ -12,6 +12,9 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark would replace ${name} by a setting even inside quotes, so the dollar sign is escaped too.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def named(**formulas: str) -> list[Column]:
     """One column per ``name="SQL expression"`` argument, for ``select`` and ``agg``."""
@@ -21,7 +24,7 @@ def named(**formulas: str) -> list[Column]:
 def literal(value: str | int | float | date) -> str:
     """``value`` as a Spark SQL constant."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, float):

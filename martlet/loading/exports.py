@@ -22,29 +22,27 @@ _INTEGER = r"\A-?[0-9]++\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 _VERDICT = """CASE
-    WHEN NOT well_formed THEN 'bad_shape'
-    WHEN order_id IS NULL OR (buyer_id IS NULL AND buyer_id_text IS NOT NULL) THEN 'bad_id'
-    WHEN order_purchase_ts IS NULL AND order_purchase_ts_text IS NOT NULL THEN 'bad_time'
+    WHEN fields IS NULL THEN 'bad_shape'
+    WHEN order_id IS NULL OR (buyer_id IS NULL AND fields[1] IS NOT NULL) THEN 'bad_id'
+    WHEN order_purchase_ts IS NULL AND fields[3] IS NOT NULL THEN 'bad_time'
     ELSE 'ok' END"""
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Every line but headers and blanks, with a ``verdict`` and, if that is ``ok``, typed order columns."""
-    records = lines.where(f"raw_line NOT IN ('', {literal(_HEADER)})")
-    fields = {
-        f"{column}_field": f"regexp_extract(raw_line, {literal(_RECORD)}, {position})"
-        for position, column in enumerate(ORDER_COLUMNS, start=1)
-    }
+    split = f"regexp_extract_all(raw_line || ',', {literal(_FIELD + ',')}, 1)"
+    fields = f"if(raw_line RLIKE {literal(_RECORD)}, transform({split}, field -> {_unquoted('field')}), NULL)"
     typed = (
-        records.select("*", *named(well_formed=f"raw_line RLIKE {literal(_RECORD)}", **fields))
-        .select("*", *named(**{f"{column}_text": _unquoted(f"{column}_field") for column in ORDER_COLUMNS}))
+        lines.where(f"raw_line NOT IN ('', {literal(_HEADER)})")
+        # Emitting the fields from a generator keeps later filters from repeating the match.
+        .select("*", *named(fields=f"explode(array({fields}))"))
         .select(
             "*",
             *named(
-                order_id=_strict_cast("order_id_text", _INTEGER, "bigint"),
-                buyer_id=_strict_cast("buyer_id_text", _INTEGER, "bigint"),
-                order_status="order_status_text",
-                order_purchase_ts=_strict_cast("order_purchase_ts_text", _TIME, "timestamp_ntz"),
+                order_id=_strict_cast("fields[0]", _INTEGER, "bigint"),
+                buyer_id=_strict_cast("fields[1]", _INTEGER, "bigint"),
+                order_status="fields[2]",
+                order_purchase_ts=_strict_cast("fields[3]", _TIME, "timestamp_ntz"),
             ),
         )
         .select("*", *named(verdict=_VERDICT))

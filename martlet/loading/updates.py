@@ -58,8 +58,13 @@ class StoredOrders:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The orders that exist, now or as of an earlier ``version``."""
-        return self.table.read(version).where("NOT is_deleted").select(*ORDER_COLUMNS)
+        return _existing(self.table.read(version))
 
-    def read_ids(self, order_ids: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows of ``read`` with one of the given ``order_id`` values."""
-        return matching(self.read(version), order_ids, ["order_id"])
+    def changes_after(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the orders that were updated after ``version``: as they were then, and as they are now."""
+        order_ids, rows = self.table.merged_after(version)
+        return matching(self.read(version), order_ids, ["order_id"]), _existing(rows)
+
+
+def _existing(stored: DataFrame) -> DataFrame:
+    return stored.where("NOT is_deleted").select(*ORDER_COLUMNS)

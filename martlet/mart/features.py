@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from martlet.config import DEFAULTS, MartConfig
 from martlet.functions.clock import seconds_between
-from martlet.functions.decimals import money, rounded_ratio
+from martlet.functions.decimals import fraction, money, rounded_ratio
 from martlet.functions.expressions import named
 from martlet.functions.rules import is_canceled, is_delivered
 from martlet.mart.orders import mart_orders, order_details, order_facts
@@ -19,17 +19,20 @@ MART_KEY = ("user_id", "region")
 # The rating of a customer who has rated nothing. Models get a number rather than a null.
 UNRATED = -1
 
+_ORDER_DETAILS = ("review_score", "order_total_cost", "used_money_transfer", "used_installments", "used_promocode")
 _LIFETIME_SECONDS = seconds_between("first_order_ts", "last_order_ts")
-_MEAN_RATING = "try_divide(rating_sum, rated_rows)"
+_MEAN_RATING = fraction("rating_sum", "rated_rows")
 
 # Order ratings such as 10/3 do not terminate, yet their mean can lie exactly on a rounding tie.
-# Rounding to twelve places first removes the representation error that would tip such a tie.
+# Rounding to eleven places first removes the representation error that would tip such a tie.
+_ROUNDED_RATING = f"round(CAST({_MEAN_RATING} AS decimal(24,11)), 2)"
+
 _FEATURES = {
     "first_order_ts": "first_order_ts",
     "last_order_ts": "last_order_ts",
     "lifetime_seconds": _LIFETIME_SECONDS,
     "total_orders": "total_orders",
-    "avg_order_rating": money(f"coalesce(round(round({_MEAN_RATING}, 12), 2), {UNRATED})"),
+    "avg_order_rating": money(f"coalesce({_ROUNDED_RATING}, {UNRATED})"),
     "num_orders_with_rating": "num_orders_with_rating",
     "num_canceled_orders": "num_canceled_orders",
     "canceled_orders_ratio": rounded_ratio("num_canceled_orders", "total_orders"),
@@ -66,35 +69,32 @@ def customer_totals(facts: DataFrame, config: MartConfig = DEFAULTS, key: Sequen
     expanding the rows, and reuses the partitioning of the joins on ``order_id``.
     """
     copies = "copies" if "copies" in facts.columns else "1"
-    weight = f"CAST({copies} AS decimal(13,0))"
-    orders = facts.groupBy("order_id", *key).agg(
+    orders = facts.groupBy("order_id", *key, *_ORDER_DETAILS).agg(
         *named(
             first_ts="min(order_purchase_ts)",
             last_ts="max(order_purchase_ts)",
-            rating_sum=f"sum(CAST(review_score AS decimal(24,14)) * {weight})",
-            rated_rows=f"sum(if(review_score IS NULL, 0, {copies}))",
-            canceled=f"max(if({is_canceled(config)}, 1, 0))",
-            cost=f"sum(if({is_delivered(config)}, order_total_cost * {weight}, 0))",
-            transfer="max(used_money_transfer)",
-            installments="max(used_installments)",
-            promo="max(used_promocode)",
+            order_rows=f"sum({copies})",
+            delivered_rows=f"sum(if({is_delivered(config)}, {copies}, 0))",
+            canceled=f"bool_or({is_canceled(config)})",
         )
     )
+    # A canceled row adds 0 even where the order's cost is unknown.
+    cost = "if(canceled, coalesce(order_total_cost, 0), order_total_cost) * delivered_rows"
     return orders.groupBy(*key).agg(
         *named(
             first_order_ts="min(first_ts)",
             last_order_ts="max(last_ts)",
             total_orders="count(order_id)",
-            rating_sum="sum(rating_sum)",
-            rated_rows="sum(rated_rows)",
-            num_orders_with_rating="count(order_id) FILTER (WHERE rated_rows > 0)",
-            num_canceled_orders="count(order_id) FILTER (WHERE canceled = 1)",
-            total_order_costs=money("sum(cost)"),
-            num_installment_orders="count(order_id) FILTER (WHERE installments = 1)",
-            num_orders_with_promo="count(order_id) FILTER (WHERE promo = 1)",
-            used_money_transfer="max(transfer)",
-            used_installments="max(installments)",
-            used_cancel="max(canceled)",
+            rating_sum="sum(double(review_score) * order_rows)",
+            rated_rows="sum(if(review_score IS NULL, 0, order_rows))",
+            num_orders_with_rating="count(order_id) FILTER (WHERE review_score IS NOT NULL)",
+            num_canceled_orders="count(order_id) FILTER (WHERE canceled)",
+            total_order_costs=money(f"sum({cost})"),
+            num_installment_orders="count(order_id) FILTER (WHERE used_installments = 1)",
+            num_orders_with_promo="count(order_id) FILTER (WHERE used_promocode = 1)",
+            used_money_transfer="max(used_money_transfer)",
+            used_installments="max(used_installments)",
+            used_cancel="max(int(canceled))",
         )
     )
 
@@ -107,7 +107,7 @@ def customer_stats(facts: DataFrame, config: MartConfig = DEFAULTS) -> DataFrame
         "last_order_ts",
         f"{_LIFETIME_SECONDS} AS lifetime_seconds",
         "total_orders",
-        f"CAST({_MEAN_RATING} AS double) AS avg_order_rating",
+        f"{_MEAN_RATING} AS avg_order_rating",
         "num_orders_with_rating",
         "num_canceled_orders",
         "total_order_costs",

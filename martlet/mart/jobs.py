@@ -68,11 +68,17 @@ def customer_features(spark: SparkSession, source: str, *, config: MartConfig =
 
 
 def materialize_features(
-    spark: SparkSession, source: str, output: str | None = None, *, replace: bool = False, config: MartConfig = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    replace: bool = False,
+    catalog_name: str | None = None,
+    config: MartConfig = DEFAULTS,
 ) -> DataFrame:
     """Build the mart, store it as ``product_user_features`` and return the stored copy."""
     mart = customer_features(spark, source, config=config)
-    return store.materialize_features(mart, output_folder(spark, output), replace)
+    return store.materialize_features(mart, output_folder(spark, output), replace, catalog_name)
 
 
 def refresh_customer_features(
@@ -85,7 +91,8 @@ def refresh_customer_features(
     market, folder = Marketplace.from_folder(spark, source), output_folder(spark, output)
     stored = StoredOrders(spark, folder)
     stored.create_if_absent(market.orders)
-    refresh.refresh_mart(market, stored, folder, config)
+    if not store.StoredMart(spark, folder).table.exists():
+        refresh.refresh_mart(market, stored, folder, config)
     stored.merge(market.table("updates"))
     return refresh.refresh_mart(market, stored, folder, config)
 

@@ -69,9 +69,10 @@ def top_regions(eligible: DataFrame, limit: int = DEFAULTS.region_count) -> Data
 
 def scoped_orders(eligible: DataFrame, limit: int = DEFAULTS.region_count) -> DataFrame:
     """The eligible orders of the busiest regions. A null region can take a place but keeps no rows."""
-    # The broadcast holds at most ``limit`` rows.
+    # The broadcast holds at most ``limit`` rows. A semi-join would be pushed into the scan of the
+    # accounts, whose shuffles would then have to wait for the ranking instead of running beside it.
     regions = F.broadcast(top_regions(eligible, limit).select("region"))
-    return eligible.join(regions, "region", "left_semi").selectExpr(*eligible.columns)
+    return eligible.join(regions, "region").selectExpr(*eligible.columns)
 
 
 def mart_orders(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:

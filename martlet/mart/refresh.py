@@ -1,7 +1,7 @@
 """Keeping the stored mart in step with changing orders.
 
-The mart and the order counts per region carry the version of the orders table they were computed
-from. A refresh looks up what changed since that version, so it can be repeated after any stop.
+The mart records the version of the orders table that it reflects. A refresh looks up what changed
+since then and commits once, at the end, so it can be repeated after any stop.
 """
 
 from __future__ import annotations
@@ -24,35 +24,55 @@ from martlet.sources.scratch import Scratch
 def refresh_mart(market: Marketplace, orders: StoredOrders, folder: str, config: MartConfig = DEFAULTS) -> DataFrame:
     """Bring the mart in ``folder`` up to the current version of ``orders``, and return it.
 
-    An absent mart is built in full. Otherwise only two kinds of rows are recomputed: customers whom
-    a changed order reached before or reaches now, and regions that enter the busiest. The accounts,
-    items, payments and reviews of ``market`` are taken to be those that the mart was built from.
+    Only two kinds of rows are recomputed: customers whom a changed order reached before or reaches
+    now, and regions that enter the busiest. A mart that is absent, or was not built from ``orders``, is
+    built in full. The other tables of ``market`` must be those that the mart was built from.
     """
     mart, counts = StoredMart(market.spark, folder), RegionCounts(market.spark, folder, config)
-    stored_version, version = mart.table.version(), orders.table.version()
-    current = market.replacing(orders=orders.read(version))
-    if stored_version is None:
-        eligible = weighted_orders(current, config)
-        counts.record(version, added=eligible)
-        covered = eligible.where(counts.shift(None, version).entering)
-        facts = order_facts(covered, order_details(market, config), current.hot_orders)
-        mart.write(finish_features(customer_totals(facts, config)), version=version)
-    elif stored_version < version:
+    origin = mart.table.origin()
+    if origin is None:
+        _build(mart, counts, market, orders, config)
+    elif origin["orders"] < orders.table.version():
         with Scratch(market.spark) as scratch:
-            changed = orders.table.keys_merged_after(stored_version)
-            before, after = (
-                scratch.stage(weighted_orders(market.replacing(orders=orders.read_ids(changed, at)), config))
-                for at in (stored_version, version)
-            )
-            counts.record(version, added=after, withdrawn=before, base_version=stored_version)
-            shift = counts.shift(stored_version, version)
-            affected = before.union(after).where(shift.staying).select(*MART_KEY).distinct()
-            accounts = matching(market.users, affected, MART_KEY).union(market.users.where(shift.entering))
-            features = _features_of(current.replacing(users=scratch.stage(accounts)), scratch, config)
-            mart.merge(features, affected.union(mart.read().where(shift.leaving).select(*MART_KEY)), version)
+            _update(mart, counts, market, orders, scratch, config)
     return mart.read()
 
 
+def _build(
+    mart: StoredMart, counts: RegionCounts, market: Marketplace, orders: StoredOrders, config: MartConfig
+) -> None:
+    version = orders.table.version()
+    current = market.replacing(orders=orders.read(version))
+    eligible = weighted_orders(current, config)
+    counted = counts.record(eligible)
+    covered = eligible.where(counts.shift(None, counted).entering)
+    totals = customer_totals(order_facts(covered, order_details(market, config), current.hot_orders), config)
+    mart.write(finish_features(totals), replace=True, origin={"orders": version, "region_counts": counted})
+
+
+def _update(
+    mart: StoredMart,
+    counts: RegionCounts,
+    market: Marketplace,
+    orders: StoredOrders,
+    scratch: Scratch,
+    config: MartConfig,
+) -> None:
+    origin, version = mart.table.origin(), orders.table.version()
+    old_rows, new_rows = orders.changes_after(origin["orders"])
+    before, after = (
+        scratch.stage(weighted_orders(market.narrowed_to(rows), config)) for rows in (scratch.stage(old_rows), new_rows)
+    )
+    counted = counts.record(after, withdrawn=before, base_version=origin["region_counts"])
+    shift = counts.shift(origin["region_counts"], counted)
+
+    affected = before.union(after).where(shift.staying).select(*MART_KEY).distinct()
+    accounts = scratch.stage(matching(market.users, affected, MART_KEY).union(market.users.where(shift.entering)))
+    features = _features_of(market.replacing(users=accounts, orders=orders.read(version)), scratch, config)
+    stale = affected.union(mart.read().where(shift.leaving).select(*MART_KEY))
+    mart.merge(features, remove=stale, origin={"orders": version, "region_counts": counted})
+
+
 def _features_of(market: Marketplace, scratch: Scratch, config: MartConfig) -> DataFrame:
     """Mart rows for the few accounts in ``market``, aggregating details only for their orders."""
     eligible = scratch.stage(weighted_orders(market, config))

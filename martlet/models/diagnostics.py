@@ -18,6 +18,7 @@ from martlet.operators.running import accumulate, group_sum, sum_before
 _OBSERVED = {feature: f"double({feature})" for feature in NUMERIC_FEATURES} | {
     "avg_order_rating": "if(num_orders_with_rating > 0, double(avg_order_rating), NULL)"
 }
+_OBSERVED_ARRAY = f"array({', '.join(_OBSERVED.values())})"
 _FEATURE_NAME = f"array({literals(NUMERIC_FEATURES)})[number]"
 
 # The least share that a bin is taken to have, so that an empty bin has a finite logarithm.
@@ -26,7 +27,7 @@ _LEAST_SHARE = 0.0001
 
 def feature_summary(features: DataFrame) -> DataFrame:
     """Per region and feature: missing values, range, mean, spread, and the exact median and 99th percentile."""
-    values = features.selectExpr("region", f"posexplode(array({', '.join(_OBSERVED.values())})) AS (number, value)")
+    values = features.selectExpr("region", f"posexplode({_OBSERVED_ARRAY}) AS (number, value)")
     ranked = ranked_values(values, ["region", "number"], value_total=group_sum("value * value_rows"))
     mean = fraction("value_total", "present_rows")
     variance = fraction(f"sum(value_rows * pow(value - {mean}, 2))", "max(present_rows)")
@@ -79,8 +80,12 @@ def feature_drift(features: DataFrame, base_year: int, recent_year: int, bins: i
 def feature_correlations(features: DataFrame) -> DataFrame:
     """The Pearson correlation of every two features, over the rows that have both; null if one is constant."""
     pairs = list(combinations(sorted(NUMERIC_FEATURES), 2))
-    cases = ", ".join(f"{number}, {a}, {b}" for number, (a, b) in enumerate(pairs))
-    observations = features.select(*named(**_OBSERVED)).selectExpr(f"stack({len(pairs)}, {cases}) AS (number, a, b)")
+    places = ", ".join(f"struct({NUMERIC_FEATURES.index(a)}, {NUMERIC_FEATURES.index(b)})" for a, b in pairs)
+    observations = (
+        features.select(*named(observed=_OBSERVED_ARRAY))
+        .selectExpr("observed", f"posexplode(array({places})) AS (number, pair)")
+        .select("number", *named(a="observed[pair.col1]", b="observed[pair.col2]"))
+    )
     pearson = fraction("covar_pop(a, b)", "stddev_pop(a) * stddev_pop(b)")
     correlations = (
         _with_every_number(observations.where("a IS NOT NULL AND b IS NOT NULL"), len(pairs))

@@ -13,7 +13,7 @@ from martlet.config import DEFAULTS, MartConfig
 from martlet.functions.clock import months_after
 from martlet.lifecycle.purchases import costed_purchases
 from martlet.mart.features import customer_features, customer_spend
-from martlet.models import churn, cluster_count, clusters, diagnostics, future_spend, loyalty, outliers, tiers
+from martlet.models import churn, clusters, diagnostics, future_spend, loyalty, outliers, tiers
 from martlet.models.evaluation import classifier_quality, with_holdout
 from martlet.models.linear import LinearModel
 from martlet.models.store import ModelStore
@@ -81,7 +81,7 @@ def cluster_count_choice(
     spark: SparkSession, source: str, *, most_groups: int = 10, config: MartConfig = DEFAULTS
 ) -> DataFrame:
     """Compare clusterings of two to ten groups on separation and stability, and recommend one."""
-    return cluster_count.cluster_count_choice(_customers_to_cluster(spark, source, config), range(2, most_groups + 1))
+    return clusters.cluster_count_choice(_customers_to_cluster(spark, source, config), range(2, most_groups + 1))
 
 
 def _churn_model(

@@ -6,7 +6,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from martlet.functions.expressions import literal, named
+from martlet.functions.expressions import literals, named
 from martlet.operators.quantiles import quantile, ranked_values
 from martlet.sources.scratch import stage
 
@@ -32,9 +32,9 @@ def spend_tiers(features: DataFrame, tiers: int = 4, iterations: int = 20) -> Da
 
 def _assign(amounts: DataFrame, centres: list[float]) -> DataFrame:
     """One row per tier, with each amount in the nearest; a tie goes to the lower tier."""
-    distances = f"array({', '.join(f'abs(ln(value) - {literal(centre)})' for centre in centres)})"
+    distances = f"transform(array({literals(centres)}), (centre, place) -> struct(abs(ln(value) - centre), place))"
     mean = "sum(ln(value) * customers) / sum(customers)"
-    return amounts.groupBy(*named(tier=f"int(array_position({distances}, array_min({distances})))")).agg(
+    return amounts.groupBy(*named(tier=f"array_min({distances}).place + 1")).agg(
         *named(
             mart_rows="sum(customers)",
             min_spend="min(value)",

@@ -1,7 +1,7 @@
 """The complete run: audit the sources, store the mart and publish the four standard reports.
 
 Every output is a table that appears only when it is finished. A repeated run skips those that
-exist, so after a stop it continues where it was.
+exist, so after a stop it continues where it was. Reports are redone only if the mart has changed.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martlet.config import DEFAULTS, MartConfig
 from martlet.functions.expressions import literal, named
-from martlet.mart.store import stored_or_built_mart
+from martlet.mart.store import ensure_mart
 from martlet.operators.joins import stacked
 from martlet.quality.assumptions import source_quality
 from martlet.quality.mart_checks import require_unique_key
@@ -35,7 +35,9 @@ def run(market: Marketplace, folder: str, year: int = 2023, config: MartConfig =
     audit = Table(market.spark, f"{folder}/source_quality")
     if not audit.exists():
         audit.replace(source_quality(market, config))
-    mart = stored_or_built_mart(market, folder, config)
+    stored = ensure_mart(market, folder, config)
+    origin = {"mart": stored.table.version(), "year": year}
+    mart = stored.read(origin["mart"])
     reports = {
         "segment_summary": _numbered(standard.segment_summary(mart, config), standard.segment_order(config)),
         "top_customers": _numbered(standard.top_customers(mart), standard.top_customer_order()),
@@ -45,10 +47,10 @@ def run(market: Marketplace, folder: str, year: int = 2023, config: MartConfig =
         ),
     }
     tables = {name: Table(market.spark, f"{folder}/{name}") for name in reports}
-    if pending := [name for name, table in tables.items() if not table.exists()]:
+    if pending := [name for name, table in tables.items() if table.origin() != origin]:
         require_unique_key(mart)
         for name in pending:
-            tables[name].replace(reports[name])
+            tables[name].replace(reports[name], origin=origin)
     return {name: table.read() for name, table in tables.items()}
 
 

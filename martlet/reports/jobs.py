@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlet.config import DEFAULTS, MartConfig
 from martlet.mart.features import customer_features, customer_spend
-from martlet.mart.store import stored_or_built_mart
+from martlet.mart.store import ensure_mart
 from martlet.reports import regional, standard, value
 from martlet.sources.marketplace import Marketplace
 from martlet.sources.scratch import output_folder, stage
 
 
 def _stored_mart(spark: SparkSession, source: str, output: str | None, config: MartConfig) -> DataFrame:
-    return stored_or_built_mart(Marketplace.from_folder(spark, source), output_folder(spark, output), config)
+    return ensure_mart(Marketplace.from_folder(spark, source), output_folder(spark, output), config).read()
 
 
 def _spend_mart(spark: SparkSession, source: str, config: MartConfig) -> DataFrame:

@@ -6,3 +6,4 @@ SELECT ['region_segment', 'region', 'segment', 'total'][grouping(region, segment
        $rounded(total_cost, total_orders) AS avg_order_cost
 FROM (SELECT user_id, region, segment, total_orders AS orders, total_order_costs AS cost FROM segmented_customers)
 GROUP BY CUBE (region, segment)
+HAVING count(*) > 0

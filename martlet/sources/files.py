@@ -17,11 +17,12 @@ class Files:
         return self._system.isFile(self._path(path))
 
     def names_in(self, folder: str) -> list[str]:
-        """The sorted names in ``folder``; none if it does not exist."""
+        """The sorted names in ``folder`` but for dot files; none if it does not exist."""
         target = self._path(folder)
         if not self._system.exists(target):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(target))
+        names = (entry.getPath().getName() for entry in self._system.listStatus(target))
+        return sorted(name for name in names if not name.startswith("."))
 
     def create(self, path: str, text: str = "") -> None:
         """Write a new small file. An existing file is an error, never overwritten."""

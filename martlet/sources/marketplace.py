@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martlet.operators.joins import matching
 from martlet.operators.skew import MAX_HOT_KEYS, hot_keys, is_among
 from martlet.sources.schemas import MART_SOURCES, SCHEMAS
 
@@ -45,6 +46,11 @@ class Marketplace:
         """This marketplace with some tables empty. Spark then drops their scans and joins from a plan."""
         return self.replacing(**{role: _empty_table(self.spark, role, self.id_type) for role in roles})
 
+    def narrowed_to(self, orders: DataFrame) -> Marketplace:
+        """This marketplace with only ``orders`` and their buyers' accounts, for work on a small part of it."""
+        buyers = orders.select("buyer_id").dropna().distinct()
+        return self.replacing(orders=orders, users=matching(self.users, buyers, ["buyer_id"]))
+
     def table(self, role: str) -> DataFrame:
         """The table in ``role``, with its declared columns and types."""
         if role not in self._tables:

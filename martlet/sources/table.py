@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martlet.functions.expressions import named
-from martlet.operators.joins import not_matching
+from martlet.operators.joins import not_matching, stacked
 from martlet.sources.commits import COMMIT_COLUMN, SNAPSHOT, Commit, CommitLog
 
 _APPEND = "append"
@@ -22,8 +21,10 @@ class Table:
 
     A merge writes only the rows it changes, and readers hide older rows with the same ``key``, so a
     small update to a huge table stays small. ``compact`` folds those changes into a new snapshot.
+    Only writers need to name the ``key`` and the partition columns.
+
     A write that names a ``version`` is skipped if the table is at that version already, which makes
-    a replayed batch harmless.
+    a replayed batch harmless. A write may also record its ``origin``: what it was computed from.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()):
@@ -41,53 +42,58 @@ class Table:
         """Whether any write has finished."""
         return self.version() is not None
 
+    def origin(self) -> dict | None:
+        """The ``origin`` recorded by the newest finished write, if any."""
+        commits = self._log.commits()
+        return self._log.note(commits[-1])["origin"] if commits else None
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table's rows, now or as of an earlier ``version``."""
-        commits = self._live(version)
-        rows = self._scan(commits)
-        if merges := [commit for commit in commits if commit.kind == _MERGE]:
-            key = self._log.note(merges[-1])["key"]
-            newest = self._scan(merges).groupBy(*key).agg(*named(newest_commit=f"max({COMMIT_COLUMN})"))
-            rows = not_matching(rows, newest, key, also=f"{COMMIT_COLUMN} < newest_commit")
-            rows = rows.where(f"{_REMOVED} IS NULL")
-        return rows.drop(COMMIT_COLUMN, _REMOVED)
+        return self._combine(self._live(version))
 
     def written(self, version: int) -> DataFrame:
         """Only the rows that the write of ``version`` brought."""
-        commit = next(commit for commit in self._log.commits() if commit.version == version)
-        return self._scan([commit]).where(f"{_REMOVED} IS NULL").drop(COMMIT_COLUMN, _REMOVED)
+        return self._combine([next(commit for commit in self._log.commits() if commit.version == version)])
 
-    def keys_merged_after(self, version: int) -> DataFrame:
-        """The distinct keys that merges later than ``version`` wrote or removed."""
+    def merged_after(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The distinct keys that the merges after ``version`` touched, and the rows that those keys have now."""
         merges = [commit for commit in self._log.commits() if commit.kind == _MERGE and commit.version > version]
-        rows = self._scan(merges) if merges else self.read().limit(0)
-        return rows.select(*self.key).distinct()
+        if not merges:
+            raise ValueError(f"nothing was merged into {self.path} after version {version}")
+        return self._scan(merges).select(*self.key).distinct(), self._combine(merges)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None, origin: dict | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, SNAPSHOT, version)
+        self._write(rows, SNAPSHOT, version, origin)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._write(rows, _APPEND, version)
+        self._write(rows, _APPEND, version, None)
 
-    def merge(self, rows: DataFrame, remove: DataFrame | None = None, version: int | None = None) -> None:
+    def merge(
+        self, rows: DataFrame, remove: DataFrame | None = None, version: int | None = None, origin: dict | None = None
+    ) -> None:
         """Drop the stored rows whose key occurs in ``rows`` or ``remove``, then add ``rows``."""
         if not self.key:
             raise ValueError(f"{self.path} needs a key to be merged into")
         if not self.exists():
-            self.replace(rows, version)
-            return
-        if remove is not None:
-            rows = rows.unionByName(remove.select(*self.key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
-        self._write(rows, _MERGE, version)
-
-    def compact(self) -> None:
-        """Write the current rows as one snapshot, so that reads stop paying for past changes."""
-        commits = self._live()
-        if len(commits) > 1:
-            version = commits[-1].version
-            self._commit(self.read(version), SNAPSHOT, version, self._log.note(commits[-1]))
+            self._write(rows, SNAPSHOT, version, origin)
+        elif remove is None:
+            self._write(rows, _MERGE, version, origin)
+        else:
+            self._write(stacked([rows, remove.selectExpr(*self.key, f"true AS {_REMOVED}")]), _MERGE, version, origin)
+
+    def compact(self) -> str:
+        """Fold past changes into one snapshot, so that reads stop paying for them; return its Parquet folder."""
+        *earlier, newest = self._live()
+        if earlier:
+            newest = self._commit(self.read(newest.version), SNAPSHOT, newest.version, self._log.note(newest))
+        return newest.folder
+
+    def expose(self, name: str) -> None:
+        """Point the catalog view ``name`` at the current rows, for readers that use SQL."""
+        folder = self.compact().replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}`")
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the current version does not need, for a retention job to clear while no job runs."""
@@ -102,29 +108,38 @@ class Table:
             return [snapshots[-1], *(commit for commit in commits if commit.version > snapshots[-1].version)]
         return commits
 
+    def _combine(self, commits: list[Commit]) -> DataFrame:
+        """The rows of ``commits``, less those that a later merge among them replaced or removed."""
+        rows = self._scan(commits).where(f"{_REMOVED} IS NULL")
+        if merges := [commit for commit in commits[1:] if commit.kind == _MERGE]:
+            key = self._log.note(merges[-1])["key"]
+            newest = self._scan(merges).groupBy(*key).agg(*named(newest_commit=f"max({COMMIT_COLUMN})"))
+            rows = not_matching(rows, newest, key, also=f"{COMMIT_COLUMN} < newest_commit")
+        return rows.drop(COMMIT_COLUMN, _REMOVED)
+
     def _scan(self, commits: list[Commit]) -> DataFrame:
         schema = StructType.fromJson(self._log.note(commits[-1])["schema"])
         schema = schema.add(_REMOVED, "boolean").add(COMMIT_COLUMN, "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(commit.folder for commit in commits)).selectExpr(*schema.names)
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
+    def _write(self, rows: DataFrame, kind: str, version: int | None, origin: dict | None) -> None:
         if version is not None and (latest := self.version()) is not None:
             if version == latest:
                 return
             if version < latest:
                 raise ValueError(f"{self.path} is at version {latest} and cannot take version {version}")
         schema = StructType([field for field in rows.schema if field.name != _REMOVED])
-        layout = {"schema": schema.jsonValue(), "key": self.key, "partition_by": self._partition_by}
-        self._commit(rows, kind, version, layout)
+        note = {"schema": schema.jsonValue(), "key": self.key, "partition_by": self._partition_by, "origin": origin}
+        self._commit(rows, kind, version, note)
 
-    def _commit(self, rows: DataFrame, kind: str, version: int | None, layout: dict) -> None:
-        if partition_by := layout["partition_by"]:
+    def _commit(self, rows: DataFrame, kind: str, version: int | None, note: dict) -> Commit:
+        if partition_by := note["partition_by"]:
             # Rebalancing gives each partition few files, yet splits a large one over many tasks.
             writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
         else:
             writer = rows.write
-        self._log.add(writer.parquet, kind, version, layout)
+        return self._log.add(writer.parquet, kind, version, note)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -18,6 +18,7 @@ from martlet.functions.expressions import named
 from martlet.operators.joins import matching
 from martlet.sources.files import Files
 from martlet.sources.marketplace import Marketplace, table_path
+from martlet.sources.schemas import SCHEMAS
 from martlet.sources.scratch import Scratch
 from martlet.sources.table import Table
 
@@ -70,9 +71,11 @@ class Batch:
 
 def read_stream(spark: SparkSession, source: str, role: str, pace: Pace = CATCH_UP) -> DataFrame:
     """A table of the ``source`` folder as a stream of its files, checked against its declared schema."""
-    schema = Marketplace.from_folder(spark, source).table(role).schema
     path = table_path(source, role)
-    if Files(spark, path).is_file(path):
+    files = Files(spark, path)
+    has_data = any(not name.startswith("_") for name in files.names_in(path))
+    schema = Marketplace.from_folder(spark, source).table(role).schema if has_data else SCHEMAS[role].ddl()
+    if files.is_file(path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern of one.
         folder, name = path.rsplit("/", 1)
         path = f"{folder}/{{{name}}}"
