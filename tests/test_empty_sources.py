@@ -1,0 +1,21 @@
+"""Every job copes with sources that have no rows."""
+
+import pytest
+
+from martlet.definitions import has_definition
+from martlet.plans.catalog import JOBS
+from tests.support import assert_as_defined, write_tables
+
+
+@pytest.fixture(scope="module")
+def empty_source(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_runs_on_empty_tables(spark, empty_source, name):
+    result = JOBS[name](spark, empty_source)
+    if has_definition(name):
+        assert_as_defined(result, name, empty_source)
+    else:
+        assert result.isEmpty()
