@@ -6,6 +6,7 @@ off around daylight-saving changes. Subtraction and casts to ``date`` never look
 
 from __future__ import annotations
 
+from calendar import monthrange
 from datetime import date
 
 SECONDS_PER_DAY = 86_400
@@ -47,6 +48,6 @@ def within(time: str, start: date, end: date) -> str:
 
 
 def months_after(day: date, months: int) -> date:
-    """The same day of the month, ``months`` later. Meant for days that every month has."""
+    """The same day of the month ``months`` later, or that month's last day if it is shorter."""
     year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
-    return day.replace(year=year, month=month + 1)
+    return date(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))

@@ -6,7 +6,7 @@ costs one call into the JVM rather than one per operator, which keeps wide plans
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -35,3 +35,11 @@ def literal(value: str | int | float | date) -> str:
 def literals(values: Iterable[str | int | float | date]) -> str:
     """Comma-separated constants, for ``IN (...)`` and ``array(...)``."""
     return ", ".join(literal(value) for value in values)
+
+
+def is_among(column: str, values: Sequence[str | int | None]) -> str:
+    """Whether ``column`` holds one of ``values``, of which one may be ``None``."""
+    tests = [f"{column} IS NULL"] if None in values else []
+    if present := [value for value in values if value is not None]:
+        tests.append(f"{column} IN ({literals(present)})")
+    return f"({' OR '.join(tests) or 'false'})"

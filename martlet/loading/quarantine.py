@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from martlet.functions.expressions import named
-from martlet.operators.skew import repeat_rows, salted_join
+from martlet.operators.joins import look_up, salted_join
+from martlet.operators.skew import repeat_rows
 from martlet.sources.marketplace import Marketplace
 from martlet.sources.schemas import ORDER_COLUMNS
 from martlet.sources.scratch import Scratch
@@ -28,15 +29,15 @@ def split_orders(market: Marketplace, folder: str) -> DataFrame:
     """
     distinct_rows = market.orders.groupBy(*_ROW).agg(*named(copies="count(*)"))
     buyers = market.users.select("buyer_id").distinct().selectExpr("*", "true AS known_buyer")
-    checked = salted_join(distinct_rows, buyers, on="buyer_id", hot=market.hot_buyers, how="left")
+    checked = look_up(distinct_rows, buyers, on="buyer_id", hot=market.hot_buyers)
     with Scratch(market.spark) as scratch:
         checked = scratch.stage(checked.select(*_ROW, "copies", *named(verdict=_OWN_DEFECT)))
         sound = checked.where("verdict IS NULL").drop("verdict")
         summaries = scratch.stage(_order_summaries(sound))
         clean = summaries.where("versions = 1").select("order_id", "earliest.*").select(*_ROW)
 
-        compared = salted_join(sound, summaries, on="order_id", hot=market.hot_orders)
-        surplus = compared.select(
+        repeated = salted_join(sound, summaries.where("order_rows > 1"), "order_id", hot_left=market.hot_orders)
+        surplus = repeated.select(
             *_ROW,
             *named(
                 copies="copies - if(versions = 1 AND loaded_ts <=> earliest.loaded_ts, 1, 0)",
@@ -49,7 +50,7 @@ def split_orders(market: Marketplace, folder: str) -> DataFrame:
 
 
 def _order_summaries(rows: DataFrame) -> DataFrame:
-    """Per order id, its number of differing ``versions`` and its ``earliest`` loaded row."""
-    versions = rows.groupBy(*ORDER_COLUMNS).agg(*named(loaded_ts="min(loaded_ts)"))
+    """Per order id, its rows, its number of differing ``versions`` and its ``earliest`` loaded row."""
+    versions = rows.groupBy(*ORDER_COLUMNS).agg(*named(copies="sum(copies)", loaded_ts="min(loaded_ts)"))
     earliest = "min(struct(loaded_ts, buyer_id, order_status, order_purchase_ts))"
-    return versions.groupBy("order_id").agg(*named(versions="count(*)", earliest=earliest))
+    return versions.groupBy("order_id").agg(*named(order_rows="sum(copies)", versions="count(*)", earliest=earliest))

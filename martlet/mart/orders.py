@@ -16,7 +16,7 @@ from martlet.config import DEFAULTS, MartConfig
 from martlet.functions.decimals import money
 from martlet.functions.expressions import named
 from martlet.functions.rules import ITEM_COST, is_eligible, payment_habits, rescaled_score
-from martlet.operators.skew import salted_join
+from martlet.operators.joins import look_up
 from martlet.sources.marketplace import Marketplace
 from martlet.sources.schemas import ORDER_COLUMNS
 
@@ -32,7 +32,7 @@ def eligible_orders(market: Marketplace, config: MartConfig = DEFAULTS) -> DataF
     drop out and repeats on either side multiply.
     """
     orders = market.orders.where(is_eligible(config)).select(*ORDER_COLUMNS)
-    return salted_join(orders, market.users, on="buyer_id", hot=market.hot_buyers).select(*ELIGIBLE_COLUMNS)
+    return market.join_on_buyer(orders, market.users).select(*ELIGIBLE_COLUMNS)
 
 
 def weighted_orders(market: Marketplace, config: MartConfig = DEFAULTS, fold_orders: bool = False) -> DataFrame:
@@ -43,11 +43,11 @@ def weighted_orders(market: Marketplace, config: MartConfig = DEFAULTS, fold_ord
     """
     accounts = market.users.groupBy("buyer_id", "user_id", "region").agg(*named(account_copies="count(*)"))
     orders = market.orders.where(is_eligible(config))
-    if fold_orders or market.hot_orders:
+    if fold_orders or set(market.hot_orders) - {None}:
         orders = orders.groupBy(*ORDER_COLUMNS).agg(*named(order_copies="count(*)"))
     else:
         orders = orders.selectExpr(*ORDER_COLUMNS, "1 AS order_copies")
-    joined = salted_join(orders, accounts, on="buyer_id", hot=market.hot_buyers)
+    joined = market.join_on_buyer(orders, accounts)
     return joined.selectExpr(*ELIGIBLE_COLUMNS, "order_copies * account_copies AS copies")
 
 
@@ -118,4 +118,4 @@ def order_details(market: Marketplace, config: MartConfig = DEFAULTS) -> list[Da
 
 def order_facts(orders: DataFrame, details: Sequence[DataFrame], hot_orders: Sequence = ()) -> DataFrame:
     """Every row of ``orders`` with the columns of ``details``; null where an order has none."""
-    return salted_join(orders, *details, on="order_id", hot=hot_orders, how="left")
+    return look_up(orders, *details, on="order_id", hot=hot_orders)

@@ -21,6 +21,7 @@ HORIZON_MONTHS = 6
 _SNAPSHOT_TS = "CAST(snapshot_date AS timestamp_ntz)"
 _SILENT_DAYS = f"({seconds_between('last_order_ts', _SNAPSHOT_TS)} / {SECONDS_PER_DAY})"
 _TENURE_DAYS = f"({seconds_between('first_order_ts', _SNAPSHOT_TS)} / {SECONDS_PER_DAY})"
+_ORDERS_PER_DAY = f"(greatest(total_orders - 1, 0) / ({_TENURE_DAYS} + 30))"
 
 # The model's inputs, under the mart feature that each describes. Counts level off, so that a
 # reseller does not bend the fit for everyone else.
@@ -28,7 +29,7 @@ INPUTS_BY_FEATURE = {
     "last_order_ts": {
         "log_silent_days": f"log1p({_SILENT_DAYS})",
         "silent_days_up_to_a_year": f"least({_SILENT_DAYS}, 365)",
-        "orders_missed_at_usual_pace": f"least(greatest(total_orders - 1, 0) * {_SILENT_DAYS} / ({_TENURE_DAYS} + 30), 10)",
+        "orders_missed_at_usual_pace": f"least({_ORDERS_PER_DAY} * {_SILENT_DAYS}, 10)",
     },
     "total_orders": {"log_orders": "log1p(least(total_orders, 50))", "is_repeat_customer": "total_orders > 1"},
     "lifetime_seconds": {"log_lifetime_days": f"log1p(lifetime_seconds / {SECONDS_PER_DAY})"},
@@ -78,47 +79,58 @@ def training_date(scoring_date: date) -> date:
     return months_after(scoring_date, -HORIZON_MONTHS)
 
 
+def dated(examples: DataFrame, *dates: date) -> DataFrame:
+    """The examples of the given snapshot dates."""
+    return examples.where(f"snapshot_date IN ({literals(dates)})")
+
+
 def backtest(examples: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Score the examples of each date with a model fitted on those of its ``training_date`` only."""
+    models = in_parallel(examples.sparkSession, fit_churn, [dated(examples, training_date(day)) for day in dates])
+    cases = " ".join(f"WHEN {literal(day)} THEN {model.probability()}" for day, model in zip(dates, models))
+    return dated(examples, *dates).select("*", *named(churn_probability=f"CASE snapshot_date {cases} END"))
 
-    def fit_for(day: date) -> LinearModel:
-        return fit_churn(examples.where(f"snapshot_date = {literal(training_date(day))}"))
 
-    models = in_parallel(examples.sparkSession, fit_for, dates)
-    cases = " ".join(f"WHEN {literal(day)} THEN {model.probability()}" for day, model in zip(dates, models))
-    tested = examples.where(f"snapshot_date IN ({literals(dates)})")
-    return tested.select("*", *named(churn_probability=f"CASE snapshot_date {cases} END"))
+def feature_ranking(snapshot: DataFrame, model: LinearModel) -> DataFrame:
+    """The mart's features by ``feature_influence``, the mean size of their contributions over all customers."""
+    sizes = {feature: f"avg(abs({model.effect(inputs)}))" for feature, inputs in INPUTS_BY_FEATURE.items()}
+    influence = snapshot.agg(*named(**sizes)).unpivot([], list(sizes), "feature", "feature_influence")
+    return influence.select("*", *named(feature_rank="row_number() OVER (ORDER BY feature_influence DESC, feature)"))
 
 
-def explain_churn(snapshot: DataFrame, model: LinearModel, reasons: int = 3) -> DataFrame:
-    """Each customer's main reasons for risk, each with its feature's rank by influence on the whole model.
+def churn_reasons(snapshot: DataFrame, model: LinearModel, reasons: int = 3) -> DataFrame:
+    """``snapshot`` once per main reason for a customer's risk, with ``reason_rank``, ``feature``, ``contribution``.
 
-    A feature's ``contribution`` is how far it moves the customer's log-odds of churn from the average
-    customer's; in a linear model these add up exactly. Its ``feature_influence`` is the mean size of
-    that over all customers. Listed are a customer's ``reasons`` largest contributions that raise the
-    risk, and always the first, so that every customer appears.
+    A contribution is how far the feature moves the customer's log-odds of churn from the average
+    customer's; in a linear model these add up exactly. Listed are the ``reasons`` largest that raise
+    the risk, and always the first, so that every customer appears.
     """
-    effects = {feature: model.effect(inputs) for feature, inputs in INPUTS_BY_FEATURE.items()}
-    sizes = {feature: f"coalesce(avg(abs({effect})), 0D)" for feature, effect in effects.items()}
-    influence = snapshot.agg(*named(**sizes)).first().asDict()
     candidates = ", ".join(
-        f"struct({effects[feature]} AS contribution, {literal(feature)} AS feature,"
-        f" {rank} AS feature_rank, {literal(influence[feature])} AS feature_influence)"
-        for rank, feature in enumerate(sorted(influence, key=influence.get, reverse=True), start=1)
+        f"struct({model.effect(inputs)} AS contribution, {literal(feature)} AS feature)"
+        for feature, inputs in INPUTS_BY_FEATURE.items()
     )
     strongest = f"posexplode(slice(sort_array(array({candidates}), false), 1, {reasons})) AS (place, reason)"
     return (
-        score_churn(snapshot, model)
-        .selectExpr("user_id", "region", "churn_probability", strongest)
+        snapshot.selectExpr("*", strongest)
         .where("place = 0 OR reason.contribution > 0")
-        .selectExpr(
-            "user_id",
-            "region",
-            "churn_probability",
-            "place + 1 AS reason_rank",
-            "reason.feature",
-            "reason.contribution",
-            "reason.feature_rank",
-            "reason.feature_influence",
-        )
+        .select(*snapshot.columns, *named(reason_rank="place + 1"), "reason.feature", "reason.contribution")
+    )
+
+
+def watchlist(snapshot: DataFrame, model: LinearModel, min_probability: float = 0.5) -> DataFrame:
+    """Repeat customers who were still active in the last horizon but are likely to leave, and what that would cost.
+
+    ``spend_at_risk`` is the chance of churn times their spend per horizon since they first ordered.
+    """
+    recently = f"CAST(add_months(snapshot_date, -{HORIZON_MONTHS}) AS timestamp_ntz)"
+    horizons = f"greatest({_TENURE_DAYS} / {HORIZON_MONTHS * 365.25 / 12}, 1)"
+    active = snapshot.where(f"total_orders > 1 AND total_order_costs > 0 AND last_order_ts >= {recently}")
+    leaving = score_churn(active, model).where(f"churn_probability >= {min_probability}")
+    return churn_reasons(leaving, model, reasons=1).select(
+        "user_id",
+        "region",
+        "total_orders",
+        "last_order_ts",
+        "churn_probability",
+        *named(spend_at_risk=f"churn_probability * total_order_costs / {horizons}", main_reason="feature"),
     )

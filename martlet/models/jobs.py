@@ -120,8 +120,26 @@ def churn_drivers(
     config: MartConfig = DEFAULTS,
 ) -> DataFrame:
     """Give each customer's main reasons for churn risk, with each feature's rank by overall influence."""
-    examples, model = _churn_model(spark, source, output_folder(spark, output), as_of, retrain, config)
-    return churn.explain_churn(examples, model, reasons)
+    folder = output_folder(spark, output)
+    examples, model = _churn_model(spark, source, folder, as_of, retrain, config)
+    ranking = publish(churn.feature_ranking(examples, model), f"{folder}/churn_feature_ranking")
+    explained = churn.churn_reasons(churn.score_churn(examples, model), model, reasons).join(ranking, "feature")
+    return explained.select("user_id", "region", "churn_probability", "reason_rank", "contribution", *ranking.columns)
+
+
+def churn_watchlist(
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: date = date(2025, 1, 1),
+    min_probability: float = 0.5,
+    config: MartConfig = DEFAULTS,
+) -> DataFrame:
+    """List the active repeat customers who are about to leave, by a model of the latest finished half-year."""
+    past = churn.training_date(as_of)
+    examples = stage(churn.churn_examples(Marketplace.from_folder(spark, source), [past, as_of], config))
+    model = churn.fit_churn(churn.dated(examples, past))
+    return churn.watchlist(churn.dated(examples, as_of), model, min_probability)
 
 
 def churn_backtest(

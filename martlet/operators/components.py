@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from martlet.functions.expressions import named
-from martlet.operators.skew import hot_keys, salted_join
+from martlet.operators.joins import look_up
+from martlet.operators.skew import hot_keys
 from martlet.sources.scratch import Scratch, stage
 
 
@@ -35,14 +36,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame, hot: list) -> DataFrame:
     """Point each node's larger neighbours at the least of itself and its neighbours."""
     least = edges.groupBy("high").agg(*named(least_node="min(low)")).withColumnRenamed("high", "low")
-    pointed = salted_join(edges, least, on="low", hot=hot, how="left")
+    pointed = look_up(edges, least, on="low", hot=hot)
     return pointed.selectExpr("high", "coalesce(least_node, low) AS low")
 
 
 def _small_star(edges: DataFrame, hot: list) -> DataFrame:
     """Point each node and its smaller neighbours at the least of those neighbours."""
     least = edges.groupBy("high").agg(*named(least_node="min(low)"))
-    pointed = salted_join(edges, least, on="high", hot=hot)
+    pointed = look_up(edges, least, on="high", hot=hot)
     return pointed.selectExpr("if(low = least_node, high, low) AS high", "least_node AS low").distinct()
 
 

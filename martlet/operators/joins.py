@@ -1,4 +1,4 @@
-"""Row selection by keys in which null equals null, as it does in ``groupBy``."""
+"""Joins and their substitutes that stay balanced when one key holds much of a table."""
 
 from __future__ import annotations
 
@@ -8,14 +8,44 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlet.functions.expressions import named
+from martlet.operators.skew import ROW_HASH, hot_keys, is_small, with_salt
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, on: str, hot_left: Sequence = (), hot_right: Sequence = ()
+) -> DataFrame:
+    """An inner join that spreads the keys that are hot on either side over all partitions."""
+    hot_left = [key for key in hot_left if key is not None]
+    hot_right = [key for key in hot_right if key is not None and key not in hot_left]
+    if not hot_left and not hot_right:
+        return left.join(right, on)
+    left = with_salt(left, on, spread=hot_left, copied=hot_right)
+    return left.join(with_salt(right, on, spread=hot_right, copied=hot_left), [on, "salt"]).drop("salt")
+
+
+def look_up(rows: DataFrame, *lookups: DataFrame, on: str, hot: Sequence = ()) -> DataFrame:
+    """Left-join ``rows`` to each of ``lookups``, shuffling ``rows`` once and spreading its ``hot`` keys."""
+    if not hot:
+        return reduce(lambda joined, lookup: joined.join(lookup, on, "left"), lookups, rows)
+    if set(hot) == {None}:
+        return _look_up_scattering_nulls(rows, lookups, on)
+    rows = with_salt(rows, on, spread=hot)
+    for lookup in lookups:
+        rows = rows.join(with_salt(lookup, on, copied=hot), [on, "salt"], "left")
+    return rows.drop("salt")
+
 
 def matching(rows: DataFrame, keys: DataFrame, on: Sequence[str], also: str = "true") -> DataFrame:
-    """The ``rows`` for which some row in ``keys`` has equal ``on`` columns and satisfies ``also``."""
+    """The ``rows`` for which some row in ``keys`` has equal ``on`` columns and satisfies ``also``.
+
+    Null equals null, as it does in ``groupBy``.
+    """
     return _filter_join(rows, keys, on, also, "left_semi")
 
 
 def not_matching(rows: DataFrame, keys: DataFrame, on: Sequence[str], also: str = "true") -> DataFrame:
-    """The ``rows`` for which no row in ``keys`` has equal ``on`` columns and satisfies ``also``."""
+    """The ``rows`` that ``matching`` would leave out."""
     return _filter_join(rows, keys, on, also, "left_anti")
 
 
@@ -28,9 +58,22 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def _look_up_scattering_nulls(rows: DataFrame, lookups: Sequence[DataFrame], on: str) -> DataFrame:
+    """A row without a key matches nothing, so it can go anywhere and the lookups keep their partitioning."""
+    route = f"coalesce({on}, CAST({ROW_HASH} AS {dict(rows.dtypes)[on]}))"
+    rows = rows.select(on, *(column for column in rows.columns if column != on), *named(route=route))
+    for lookup in lookups:
+        found = F.expr(f"route = lookup_key AND {on} IS NOT NULL")
+        rows = rows.join(lookup.withColumnRenamed(on, "lookup_key"), found, "left").drop("lookup_key")
+    return rows.drop("route")
+
+
 def _filter_join(rows: DataFrame, keys: DataFrame, on: Sequence[str], also: str, how: str) -> DataFrame:
-    # Unless one side is small enough to broadcast, both are shuffled on the null-safe form of the
-    # key, which is the shape in which adaptive execution can split a hot key of ``rows``.
+    # Spark broadcasts small keys. Otherwise both sides are shuffled on the null-safe form of the key,
+    # the shape in which adaptive execution can split a hot key that has several columns.
+    if len(on) == 1 and not is_small(keys) and (hot := hot_keys(rows, on[0])):
+        salted_rows, salted_keys = with_salt(rows, on[0], spread=hot), with_salt(keys, on[0], copied=hot)
+        return _filter_join(salted_rows, salted_keys, [*on, "salt"], also, how).drop("salt")
     wanted = keys.withColumnsRenamed({column: f"wanted_{column}" for column in on})
     same_key = " AND ".join(f"{column} <=> wanted_{column}" for column in on)
     return rows.join(wanted, F.expr(f"{same_key} AND ({also})"), how)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.functions.expressions import literals, named
+from martlet.functions.expressions import is_among, named
 
 # Session setting: a key with at least this many rows is spread over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.martlet.hotKeyRows"
@@ -19,53 +19,47 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # Only the hottest keys are salted. Any others join as usual, split by adaptive execution if need be.
 MAX_HOT_KEYS = 256
 
+# A row hashed with its partition: exact copies spread too, yet a retried task routes every row alike.
+ROW_HASH = "xxhash64(*, spark_partition_id())"
+
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _STORED_BYTES_PER_ROW = 100
 _ROWS_PER_CHUNK = 10_000
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` is about one task's worth, by the estimate that Spark uses to choose a broadcast."""
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimated_bytes < _hot_key_rows(rows) * _STORED_BYTES_PER_ROW
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """At most ``MAX_HOT_KEYS`` values of ``key``, null included, that hold too many rows for one task.
 
-    This runs one small job over a sample of the column, unless the whole input is about one task's worth.
+    This runs one light job over a sample of the column, unless the whole input is small.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if _estimated_bytes(rows) < threshold * _STORED_BYTES_PER_ROW:
+    if is_small(rows):
         return []
+    threshold = _hot_key_rows(rows)
     share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     counts = rows.select(key).sample(fraction=share, seed=0).groupBy(key).count()
     hottest = counts.where(f"count >= {threshold * share}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     return [row[key] for row in hottest]
 
 
-def is_among(column: str, values: Sequence) -> str:
-    """Whether ``column`` holds one of ``values``, of which one may be ``None``."""
-    tests = [f"{column} IS NULL"] if None in values else []
-    if present := [value for value in values if value is not None]:
-        tests.append(f"{column} IN ({literals(present)})")
-    return f"({' OR '.join(tests) or 'false'})"
-
-
-def salted_join(rows: DataFrame, *lookups: DataFrame, on: str, hot: Sequence = (), how: str = "inner") -> DataFrame:
-    """Join ``rows`` to each of ``lookups``, spreading the rows of the ``hot`` keys over all partitions.
+def with_salt(rows: DataFrame, key: str, spread: Sequence = (), copied: Sequence = ()) -> DataFrame:
+    """One side of a join with a ``salt`` column, which is 0 for ordinary keys.
 
-    Lookup rows are copied per salt only for hot keys. The salt is a hash of the row, so a retried
-    task sends every row to the same place. Exact copies share a salt: collapse them first where the
-    result allows it; otherwise adaptive execution splits them, as both sides are shuffled afresh.
+    Rows of the ``spread`` keys get one salt each, out of as many as there are shuffle partitions.
+    Rows of the ``copied`` keys, which the other side spreads, are repeated with every salt.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a salted join is inner or left, not {how}")
-    keys = [on]
-    if hot:
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        is_hot = is_among(on, hot)
-        rows = rows.select("*", *named(salt=f"if({is_hot}, CAST(pmod(xxhash64(*), {salts}) AS int), 0)"))
-        every_salt = named(salt=f"explode(if({is_hot}, sequence(0, {salts - 1}), array(0)))")
-        lookups = tuple(lookup.select("*", *every_salt) for lookup in lookups)
-        keys.append("salt")
-    for lookup in lookups:
-        rows = rows.join(lookup, keys, how)
-    return rows.drop("salt") if hot else rows
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = f"if({is_among(key, spread)}, int(pmod({ROW_HASH}, {salts})), 0)" if spread else "0"
+    salted = rows.select("*", *named(salt=salt))
+    if not copied:
+        return salted
+    every_salt = f"explode(if({is_among(key, copied)}, sequence(0, {salts - 1}), array(salt)))"
+    return salted.select(*rows.columns, *named(salt=every_salt))
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
@@ -79,6 +73,5 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     return chunks.repartition(*chunks.columns).select("*", *places).drop(times, "chunk_start", "place")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark itself uses to choose a broadcast; huge where it is unknown."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

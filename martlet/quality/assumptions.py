@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from martlet.config import DEFAULTS, MartConfig
 from martlet.functions.expressions import named
 from martlet.functions.rules import ITEM_COST, is_delivered, is_eligible, rescaled_score
-from martlet.operators.joins import stacked
-from martlet.operators.skew import salted_join
+from martlet.operators.joins import look_up, stacked
 from martlet.sources.marketplace import Marketplace
+from martlet.sources.schemas import ORDER_COLUMNS
 
 
 def source_quality(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
@@ -51,7 +51,7 @@ def as_checks(rows: DataFrame, **violations: str) -> DataFrame:
 
 def _evidence_per_order(market: Marketplace, buyers: DataFrame, config: MartConfig) -> DataFrame:
     """Row counts from orders, items and payments side by side, gathered in one shuffle by order id."""
-    orders = market.orders.select("order_id", "buyer_id", "order_status", "order_purchase_ts")
+    orders = market.orders.select(*ORDER_COLUMNS)
     order_counts = named(
         order_rows="1",
         rows_without_buyer="if(account_rows IS NULL, 1, 0)",
@@ -61,9 +61,7 @@ def _evidence_per_order(market: Marketplace, buyers: DataFrame, config: MartConf
     )
     evidence = stacked(
         [
-            salted_join(orders, buyers, on="buyer_id", hot=market.hot_buyers, how="left").select(
-                "order_id", *order_counts
-            ),
+            look_up(orders, buyers, on="buyer_id", hot=market.hot_buyers).select("order_id", *order_counts),
             market.items.select("order_id", *named(items="1", uncosted_items=f"if({ITEM_COST} IS NULL, 1, 0)")),
             market.payments.select("order_id", *named(payments="1")),
         ]

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.config import DEFAULTS, MartConfig
-from martlet.quality import assumptions, keys, values
+from martlet.mart.store import ensure_mart
+from martlet.quality import assumptions, keys, mart_checks, values
 from martlet.quality.profile import profile_tables
 from martlet.sources.marketplace import Marketplace
 from martlet.sources.schemas import MART_SOURCES, SCHEMAS
+from martlet.sources.scratch import output_folder
 
 
 def source_quality(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
@@ -60,3 +62,16 @@ def review_scale_audit(spark: SparkSession, source: str, *, config: MartConfig =
 def late_order_report(spark: SparkSession, source: str) -> DataFrame:
     """Measure how late each day's orders arrive, to know when the day's figures are final."""
     return values.late_order_report(Marketplace.from_folder(spark, source).orders)
+
+
+def mart_integrity(
+    spark: SparkSession, source: str, output: str | None = None, *, config: MartConfig = DEFAULTS
+) -> DataFrame:
+    """Check the stored mart, built first if absent, against its own rules and against the sources."""
+    market = Marketplace.from_folder(spark, source)
+    return mart_checks.mart_integrity(ensure_mart(market, output_folder(spark, output), config).read(), market, config)
+
+
+def mart_coverage(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
+    """Show how many orders, and how much money, each of the mart's filters leaves out."""
+    return mart_checks.mart_coverage(Marketplace.from_folder(spark, source), config)

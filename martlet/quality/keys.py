@@ -11,8 +11,8 @@ from martlet.functions.rules import ITEM_COST, is_delivered
 from martlet.mart.features import MART_KEY
 from martlet.mart.orders import order_costs, order_facts, scoped_orders, weighted_orders
 from martlet.operators.components import connected_components
-from martlet.operators.joins import stacked
-from martlet.operators.skew import hot_keys, salted_join
+from martlet.operators.joins import salted_join, stacked
+from martlet.operators.skew import hot_keys
 from martlet.sources.marketplace import Marketplace
 from martlet.sources.schemas import ORDER_COLUMNS, SCHEMAS
 from martlet.sources.scratch import stage
@@ -71,14 +71,15 @@ def linked_customer_groups(users: DataFrame) -> DataFrame:
     listed under n customers yields n - 1 links. That least customer also counts the account.
     """
     listings = users.where("user_id IS NOT NULL").select("buyer_id", "user_id")
-    owners = listings.where("buyer_id IS NOT NULL").groupBy("buyer_id").agg(*named(owner="min(user_id)"))
-    links = salted_join(listings, owners, on="buyer_id", hot=hot_keys(users, "buyer_id")).select("user_id", "owner")
-    roots = connected_components(links).toDF("user_id", "root")
+    accounts = listings.where("buyer_id IS NOT NULL").groupBy("buyer_id")
+    owners = accounts.agg(*named(owner="min(user_id)", is_shared="min(user_id) < max(user_id)"))
+    links = salted_join(listings, owners.where("is_shared"), "buyer_id", hot_left=hot_keys(users, "buyer_id"))
+    roots = connected_components(links.select("user_id", "owner")).toDF("user_id", "root")
 
     mentions = stacked([listings.select("user_id"), owners.selectExpr("owner AS user_id", "buyer_id"), roots])
     members = stage(
         mentions.groupBy("user_id").agg(*named(group_id="coalesce(min(root), user_id)", accounts="count(buyer_id)"))
     )
     groups = members.groupBy("group_id").agg(*named(group_users="count(*)", group_buyers="sum(accounts)"))
-    sized = salted_join(members, groups, on="group_id", hot=hot_keys(members, "group_id"))
+    sized = salted_join(members, groups, "group_id", hot_left=hot_keys(members, "group_id"))
     return sized.select("user_id", "group_id", "group_users", "group_buyers")

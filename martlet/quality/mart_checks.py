@@ -1,10 +1,23 @@
-"""Checks of a finished mart, to run before reports and models rely on it."""
+"""Checks of the mart itself: whether it is sound, and what it leaves out."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from martlet.mart.features import MART_KEY
+from martlet.config import DEFAULTS, MartConfig
+from martlet.functions.decimals import fraction, money
+from martlet.functions.expressions import literals, named
+from martlet.functions.rules import ITEM_COST, is_delivered, is_eligible
+from martlet.mart.features import MART_KEY, UNRATED
+from martlet.mart.orders import mart_orders, order_costs, order_facts, top_regions, weighted_orders
+from martlet.operators.joins import stacked
+from martlet.quality.assumptions import as_checks
+from martlet.sources.marketplace import Marketplace
+
+# How far an order gets on its way into the mart, from the first filter to the last.
+COVERAGE_STAGES = ("status_not_closed", "unknown_buyer", "no_region", "other_region", "in_mart")
+
+_PARTIAL_COUNTS = ("num_orders_with_rating", "num_canceled_orders", "num_installment_orders", "num_orders_with_promo")
 
 
 class MartIntegrityError(RuntimeError):
@@ -16,3 +29,62 @@ def require_unique_key(mart: DataFrame) -> None:
     if repeated := mart.groupBy(*MART_KEY).count().where("count > 1").take(1):
         user_id, region, rows = repeated[0]
         raise MartIntegrityError(f"the mart has {rows} rows for user {user_id} in region {region!r}")
+
+
+def mart_integrity(mart: DataFrame, market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
+    """``check_name, violations`` for a stored mart: rows that contradict themselves, or the sources as they are now.
+
+    Orders and cost are reconciled per customer, by a route of their own, so a stale mart or a missed
+    incremental update shows up as the number of customers that it affects.
+    """
+    own_checks = as_checks(
+        mart,
+        part_exceeds_total=f"count_if(greatest({', '.join(_PARTIAL_COUNTS)}) > total_orders)",
+        cancel_flag_missing="count_if(num_canceled_orders > 0 AND used_cancel = 0)",
+        installment_flag_missing="count_if(num_installment_orders > 0 AND used_installments = 0)",
+        rating_without_reviews=f"count_if(num_orders_with_rating = 0 AND avg_order_rating != {UNRATED})",
+        ends_before_it_starts="count_if(last_order_ts < first_order_ts)",
+    )
+    facts = order_facts(mart_orders(market, config), [order_costs(market.items)], market.hot_orders)
+    expected = facts.groupBy(*MART_KEY).agg(
+        *named(
+            source_rows="1",
+            orders="-count(DISTINCT order_id)",
+            cost=money(f"-sum(if({is_delivered(config)}, order_total_cost * copies, 0))"),
+        )
+    )
+    stored = mart.select(*MART_KEY, *named(mart_rows="1", orders="total_orders", cost="total_order_costs"))
+    balances = named(mart_rows="count(mart_rows)", source_rows="count(source_rows)", orders="sum(orders)", cost="sum(cost)")
+    source_checks = as_checks(
+        stacked([stored, expected]).groupBy(*MART_KEY).agg(*balances),
+        repeated_customers="count_if(mart_rows > 1)",
+        missing_customers="count_if(mart_rows = 0)",
+        unexpected_customers="count_if(source_rows = 0)",
+        order_count_differs="count_if(mart_rows = source_rows AND orders != 0)",
+        cost_differs="count_if(mart_rows = source_rows AND cost != 0)",
+    )
+    return own_checks.union(source_checks)
+
+
+def mart_coverage(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
+    """Where orders drop out on their way into the mart: the orders and their cost at each of ``COVERAGE_STAGES``.
+
+    An order with several versions or accounts is counted once, at the furthest stage that any reaches.
+    """
+    eligible = weighted_orders(market, config)
+    # The broadcast holds at most ``region_count`` rows.
+    busiest = top_regions(eligible, config.region_count).select("region", "rank").hint("broadcast")
+    region_stage = "CASE WHEN region IS NULL THEN 2 WHEN rank IS NULL THEN 3 ELSE 4 END"
+    progress = stacked(
+        [
+            market.orders.select("order_id", *named(reached=f"if({is_eligible(config)}, 1, 0)")),
+            eligible.join(busiest, "region", "left").select("order_id", *named(reached=region_stage)),
+            market.items.select("order_id", *named(cost=ITEM_COST)),
+        ]
+    )
+    orders = progress.groupBy("order_id").agg(*named(reached="max(reached)", cost="sum(cost)"))
+    totals = named(
+        order_count="count(*)", order_share=fraction("count(*)", "sum(count(*)) OVER ()"), total_cost=money("sum(cost)")
+    )
+    known = orders.where("order_id IS NOT NULL AND reached IS NOT NULL")
+    return known.groupBy(*named(stage=f"array({literals(COVERAGE_STAGES)})[reached]")).agg(*totals)

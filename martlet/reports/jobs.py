@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlet.config import DEFAULTS, MartConfig
 from martlet.mart.features import customer_features, customer_spend
+from martlet.mart.orders import weighted_orders
 from martlet.mart.store import ensure_mart
 from martlet.reports import regional, standard, value
 from martlet.sources.marketplace import Marketplace
@@ -95,6 +96,12 @@ def monthly_region_trends(spark: SparkSession, source: str, *, config: MartConfi
     return regional.monthly_region_trends(Marketplace.from_folder(spark, source), config)
 
 
+def top_region_history(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
+    """Trace which regions the mart would have covered at the end of each month."""
+    eligible = weighted_orders(Marketplace.from_folder(spark, source), config)
+    return regional.top_region_history(eligible, config.region_count)
+
+
 def payment_mix(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Break each mart region's orders down by the type of their first payment."""
     return regional.payment_mix(Marketplace.from_folder(spark, source), config)

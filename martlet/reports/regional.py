@@ -15,6 +15,7 @@ from martlet.functions.expressions import named
 from martlet.functions.rules import is_canceled, is_delivered, is_eligible
 from martlet.mart.features import customer_totals
 from martlet.mart.orders import (
+    REGION_ORDER,
     mart_orders,
     order_costs,
     order_details,
@@ -22,7 +23,7 @@ from martlet.mart.orders import (
     payment_flag_columns,
     weighted_orders,
 )
-from martlet.operators.skew import hot_keys, salted_join
+from martlet.operators.joins import salted_join
 from martlet.reports.standard import COST_PER_ORDER, DISTINCT_USERS, with_segment
 from martlet.sources.marketplace import Marketplace
 
@@ -80,7 +81,7 @@ def region_overlap(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFr
     buyers = market.orders.where(is_eligible(config)).select("buyer_id").distinct()
     accounts = market.users.where("user_id IS NOT NULL AND region IS NOT NULL")
     region_sets = (
-        salted_join(accounts, buyers, on="buyer_id", hot=hot_keys(market.users, "buyer_id"))
+        salted_join(accounts, buyers, "buyer_id", hot_left=market.crowded_buyers)
         .groupBy("user_id")
         .agg(*named(regions="sort_array(collect_set(region))"))
         .groupBy("regions")
@@ -149,3 +150,29 @@ def payment_mix(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame
     )
     facts = order_facts(orders, [payments, order_costs(market.items)])
     return facts.groupBy("region", "first_payment_type").agg(*measures)
+
+
+def top_region_history(eligible: DataFrame, limit: int = DEFAULTS.region_count) -> DataFrame:
+    """The ``limit`` busiest regions as of the end of every month, with each one's lead over the next.
+
+    A change in this list swaps a whole region of the mart, so a thin lead in last place is a warning.
+    """
+    orders = eligible.where("order_purchase_ts IS NOT NULL").groupBy("region", "order_id")
+    in_order = "OVER (PARTITION BY region ORDER BY since)"
+    spells = (
+        orders.agg(*named(since=month_of("min(order_purchase_ts)")))
+        .groupBy("region", "since")
+        .agg(
+            *named(
+                order_count=f"sum(count(order_id)) {in_order}",
+                until=f"coalesce(add_months(lead(since) {in_order}, -1), max(since) OVER ())",
+            )
+        )
+    )
+    by_size = f"OVER (PARTITION BY as_of_month ORDER BY {REGION_ORDER})"
+    standing = named(rank=f"row_number() {by_size}", lead_over_next=f"order_count - lead(order_count, 1, 0) {by_size}")
+    return (
+        spells.select(*named(as_of_month="explode(sequence(since, until, INTERVAL 1 MONTH))"), "region", "order_count")
+        .select("*", *standing)
+        .where(f"rank <= {limit}")
+    )

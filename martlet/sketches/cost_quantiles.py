@@ -17,7 +17,10 @@ ACCURACY = 10_000
 
 
 def order_cost_quantiles(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
-    """Per region, the number of delivered orders with a cost and the ``PERCENTILES`` of that cost."""
+    """Per region, the number of delivered orders with a cost and the ``PERCENTILES`` of that cost.
+
+    Each estimate is one of the region's costs, to the fifteen digits that the summary keeps.
+    """
     delivered = weighted_orders(market, config).where(f"{is_delivered(config)} AND region IS NOT NULL")
     costs = order_costs(market.items).where("order_total_cost IS NOT NULL")
     shares = literals(percent / 100 for percent in PERCENTILES)

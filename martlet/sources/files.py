@@ -9,7 +9,8 @@ class Files:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_file(self, path: str) -> bool:
@@ -21,7 +22,10 @@ class Files:
         target = self._path(folder)
         if not self._system.exists(target):
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(target))
+        # Joining the paths in the JVM makes a listing cost one call from Python, however long it is.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(target))
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith("."))
 
     def create(self, path: str, text: str = "") -> None:

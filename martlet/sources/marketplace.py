@@ -7,8 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.operators.joins import matching
-from martlet.operators.skew import MAX_HOT_KEYS, hot_keys, is_among
+from martlet.functions.expressions import is_among
+from martlet.operators.joins import matching, salted_join
+from martlet.operators.skew import MAX_HOT_KEYS, hot_keys
 from martlet.sources.schemas import MART_SOURCES, SCHEMAS
 
 
@@ -93,15 +94,24 @@ class Marketplace:
         """Buyer ids with too many order rows for one task, such as resellers."""
         return hot_keys(self.orders, "buyer_id")
 
+    @cached_property
+    def crowded_buyers(self) -> list:
+        """Buyer ids with too many account rows for one task, such as a placeholder id."""
+        return [buyer for buyer in hot_keys(self.users, "buyer_id") if buyer is not None]
+
     @cached_property
     def hot_orders(self) -> list:
         """Order ids with too many rows for one task, before or after the join with their accounts."""
         hot = hot_keys(self.orders, "order_id")
-        if crowded := [buyer for buyer in hot_keys(self.users, "buyer_id") if buyer is not None]:
-            multiplied = self.orders.where(is_among("buyer_id", crowded)).select("order_id").distinct()
+        if self.crowded_buyers:
+            multiplied = self.orders.where(is_among("buyer_id", self.crowded_buyers)).select("order_id").distinct()
             hot += [row.order_id for row in multiplied.take(MAX_HOT_KEYS)]
         return hot
 
+    def join_on_buyer(self, orders: DataFrame, accounts: DataFrame) -> DataFrame:
+        """Join rows drawn from the orders to rows drawn from the accounts, salting buyers hot on either side."""
+        return salted_join(orders, accounts, "buyer_id", hot_left=self.hot_buyers, hot_right=self.crowded_buyers)
+
 
 def table_path(folder: str, role: str) -> str:
     """Where a source folder keeps the table in ``role``."""

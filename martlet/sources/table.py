@@ -15,6 +15,9 @@ _APPEND = "append"
 _MERGE = "merge"
 _REMOVED = "key_removed"
 
+# Readers pay for every merge since the last snapshot, so a table compacts itself after this many.
+MERGES_PER_SNAPSHOT = 32
+
 
 class Table:
     """The newest full snapshot under ``path``, plus the appends and merges made since.
@@ -78,10 +81,12 @@ class Table:
             raise ValueError(f"{self.path} needs a key to be merged into")
         if not self.exists():
             self._write(rows, SNAPSHOT, version, origin)
-        elif remove is None:
-            self._write(rows, _MERGE, version, origin)
-        else:
-            self._write(stacked([rows, remove.selectExpr(*self.key, f"true AS {_REMOVED}")]), _MERGE, version, origin)
+            return
+        if remove is not None:
+            rows = stacked([rows, remove.selectExpr(*self.key, f"true AS {_REMOVED}")])
+        self._write(rows, _MERGE, version, origin)
+        if len(self._live()) > MERGES_PER_SNAPSHOT:
+            self.compact()
 
     def compact(self) -> str:
         """Fold past changes into one snapshot, so that reads stop paying for them; return its Parquet folder."""
@@ -96,7 +101,7 @@ class Table:
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}`")
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that the current version does not need, for a retention job to clear while no job runs."""
+        """Folders that only past versions need. They may be cleared once every job on the table has caught up."""
         needed = {commit.folder for commit in self._live()}
         return [folder for folder in self._log.folders() if folder not in needed]
 

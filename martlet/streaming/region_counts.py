@@ -7,8 +7,6 @@ to the stored counts. State is keyed by fact, so a busy region spreads over all
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,18 +16,16 @@ from martlet.functions.clock import day_of
 from martlet.functions.decimals import fraction
 from martlet.functions.expressions import named
 from martlet.functions.rules import is_canceled, is_eligible
-from martlet.operators.skew import salted_join
+from martlet.sources.marketplace import Marketplace
 from martlet.sources.schemas import ORDER_COLUMNS
 from martlet.sources.table import Table
 from martlet.streaming.runner import CATCH_UP, Batch, Pace, start
 
 
-def located_orders(
-    orders: DataFrame, users: DataFrame, hot_buyers: Sequence = (), config: MartConfig = DEFAULTS
-) -> DataFrame:
-    """The stream's eligible orders that have an id and a time, with customer and region from static ``users``."""
+def located_orders(orders: DataFrame, market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
+    """The stream's eligible orders that have an id and a time, with customer and region from ``market``."""
     usable = orders.where(f"{is_eligible(config)} AND order_id IS NOT NULL AND order_purchase_ts IS NOT NULL")
-    return salted_join(usable.select(*ORDER_COLUMNS), users.distinct(), on="buyer_id", hot=hot_buyers)
+    return market.join_on_buyer(usable.select(*ORDER_COLUMNS), market.users.distinct())
 
 
 class DistinctCounts:

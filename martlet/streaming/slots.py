@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.functions.clock import SECONDS_PER_DAY, seconds_between
-from martlet.functions.expressions import named
-from martlet.operators.skew import is_among
+from martlet.functions.expressions import is_among, named
 from martlet.sources.table import Table
 
 _ORIGIN = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"

@@ -17,5 +17,7 @@ def test_job_runs_on_empty_tables(spark, empty_source, name):
     result = JOBS[name](spark, empty_source)
     if has_definition(name):
         assert_as_defined(result, name, empty_source)
+    elif name == "mart_integrity":
+        assert result.where("violations > 0").isEmpty()
     else:
         assert result.isEmpty()

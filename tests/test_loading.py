@@ -81,7 +81,7 @@ def test_old_update_does_not_revive_a_deleted_order_even_after_compaction(spark,
 def test_quarantine_keeps_one_of_many_copies_and_loses_no_row(spark, output):
     rows = [(1, 1, "new", EARLY, EARLY)] * 25_000 + [(1, 1, "new", EARLY, LATE), (1, 99, "new", EARLY, EARLY)]
     rows += [(2, 1, "new", EARLY, EARLY), (2, 1, "paid", EARLY, LATE), (2, 1, None, EARLY, LATE)]
-    judged = tuples(split_orders(market_of(spark, users=[(1, 1, "A")] * 2, orders=rows), output))
-    verdicts = Counter(row[-1] for row in judged)
+    outcome = tuples(split_orders(market_of(spark, users=[(1, 1, "A")] * 2, orders=rows), output))
+    verdicts = Counter(row[-1] for row in outcome)
     assert verdicts == {"ok": 1, "copy": 25_000, "unknown_buyer": 1, "conflict": 2, "missing_value": 1}
     assert as_text(Table(spark, f"{output}/clean_orders").read()) == [f"1,1,new,{EARLY},{EARLY}"]

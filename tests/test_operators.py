@@ -11,10 +11,10 @@ import pytest
 from martlet.functions.decimals import percent_text, rounded_ratio
 from martlet.functions.expressions import literal, named
 from martlet.operators.components import connected_components
-from martlet.operators.joins import matching, not_matching
+from martlet.operators.joins import look_up, matching, not_matching, salted_join
 from martlet.operators.quantiles import quantile, ranked_values
 from martlet.operators.running import accumulate, group_sum, max_before, min_before, sum_before
-from martlet.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, repeat_rows, salted_join
+from martlet.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, repeat_rows
 from tests.support import AS_IF_LARGE, assert_same_rows, settings, tuples
 
 MANY_PARTITIONS = AS_IF_LARGE | {"spark.sql.shuffle.partitions": "16"}
@@ -37,14 +37,33 @@ def test_hot_keys_are_found_from_a_sample(spark, skewed):
         assert set(hot_keys(skewed, "key")) == {0, None}
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_a_plain_join_and_is_balanced(spark, skewed, how):
-    lookup = spark.range(4000).selectExpr("id AS key", "-id AS looked_up")
+BALANCED_JOINS = {
+    "hot on the left": ("inner", lambda rows, other: salted_join(rows, other, "key", hot_left=[0, None])),
+    "hot on the right": ("inner", lambda rows, other: salted_join(other, rows, "key", hot_left=[1], hot_right=[0])),
+    "lookup": ("left", lambda rows, other: look_up(rows, other, on="key", hot=[0, None])),
+    "semi": ("left_semi", lambda rows, other: matching(rows, other, ["key"])),
+    "anti": ("left_anti", lambda rows, other: not_matching(rows, other, ["key"])),
+}
+
+
+@pytest.mark.parametrize("case", BALANCED_JOINS)
+def test_join_equals_the_plain_one_but_is_balanced(spark, skewed, case):
+    how, join = BALANCED_JOINS[case]
+    other = spark.range(4000).selectExpr("id AS key", "-id AS looked_up")
     with settings(spark, MANY_PARTITIONS):
-        plain, salted = skewed.join(lookup, "key", how), salted_join(skewed, lookup, on="key", hot=[0, None], how=how)
-        assert_same_rows(tuples(salted), tuples(plain))
+        plain, balanced = skewed.join(other, "key", how), join(skewed, other)
+        assert_same_rows(tuples(balanced.select(*plain.columns)), tuples(plain))
         assert largest_task_share(plain) > 1 / 3
-        assert largest_task_share(salted) < 1 / 6
+        assert largest_task_share(balanced) < 1 / 6
+
+
+def test_exact_copies_of_a_row_without_a_key_are_scattered(spark):
+    rows = spark.range(9000, numPartitions=64).selectExpr("'same' AS name", "if(id % 2 = 0, NULL, id) AS key")
+    lookup = spark.range(4000).selectExpr("nullif(id, 0) AS key", "-id AS looked_up")
+    with settings(spark, MANY_PARTITIONS):
+        found = look_up(rows, lookup, on="key", hot=[None])
+        assert_same_rows(tuples(found), tuples(rows.join(lookup, "key", "left")))
+        assert largest_task_share(found) < 1 / 6
 
 
 def test_repeat_rows_splits_a_large_count(spark):

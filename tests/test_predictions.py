@@ -7,7 +7,7 @@ import pytest
 
 from martlet.definitions import definition
 from martlet.models import jobs
-from martlet.models.churn import INPUTS_BY_FEATURE, explain_churn
+from martlet.models.churn import INPUTS_BY_FEATURE, churn_reasons, feature_ranking, score_churn
 from martlet.models.evaluation import with_holdout
 from martlet.models.linear import LinearModel, fit_logistic
 from martlet.models.store import ModelStore
@@ -130,11 +130,9 @@ def test_reasons_add_up_to_the_score(spark):
     model = LinearModel(inputs, dict.fromkeys(inputs, 1.0), weights, baseline=0.5)
     values = dict.fromkeys(inputs, 0.0) | {"promo_share": 3.0}
     snapshot = spark.createDataFrame([{"user_id": 1, "region": "A", "snapshot_date": date(2024, 1, 1), **values}])
-    reasons = explain_churn(snapshot, model).orderBy("reason_rank").collect()
-    assert [(row.feature, row.contribution, row.feature_rank) for row in reasons] == [
-        ("total_orders", 1.5, 1),
-        ("num_orders_with_promo", 0.5, 2),
-    ]
+    reasons = churn_reasons(score_churn(snapshot, model), model).orderBy("reason_rank").collect()
+    assert [(row.feature, row.contribution) for row in reasons] == [("total_orders", 1.5), ("num_orders_with_promo", 0.5)]
+    assert tuples(feature_ranking(snapshot, model))[:2] == [("total_orders", 1.5, 1), ("num_orders_with_promo", 0.5, 2)]
     assert reasons[0].churn_probability == pytest.approx(1 / (1 + np.exp(-2.5)))
 
 
@@ -142,3 +140,11 @@ def test_silence_and_few_orders_are_the_main_reasons_for_churn(spark, medium_sou
     reasons = jobs.churn_drivers(spark, medium_source)
     assert {row.feature for row in reasons.where("feature_rank <= 2").collect()} == {"last_order_ts", "total_orders"}
     assert reasons.where("reason_rank = 1").count() == query(medium_source, LABELS["churn_prediction"]).num_rows
+
+
+def test_most_customers_on_a_past_watchlist_did_leave(spark, medium_source):
+    listed = jobs.churn_watchlist(spark, medium_source, as_of=MID_2024.date(), min_probability=0.7).collect()
+    churned = {row[:2]: row[3] for row in tuples(query(medium_source, LABELS["churn_prediction"]))}
+    assert len(listed) > 100
+    assert np.mean([churned[row.user_id, row.region] for row in listed]) >= 0.7
+    assert all(row.total_orders > 1 and row.spend_at_risk > 0 for row in listed)

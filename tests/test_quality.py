@@ -1,8 +1,11 @@
 """The audits find planted defects, and nothing else."""
 
+from martlet.mart.features import customer_features
 from martlet.quality import keys, values
 from martlet.quality.assumptions import source_quality
-from tests.example import example_market, frame, market_of
+from martlet.quality.mart_checks import mart_coverage, mart_integrity
+from martlet.sources.scratch import stage
+from tests.example import EXAMPLE, example_market, frame, market_of
 from tests.support import AS_IF_LARGE, as_text, settings, tuples
 
 
@@ -47,3 +50,33 @@ def test_linked_groups_follow_chains_and_crowded_accounts(spark):
         groups = keys.linked_customer_groups(frame(spark, "users", chain + crowd + loners))
         summary = sorted(tuples(groups.groupBy("group_id", "group_users", "group_buyers").count()))
     assert summary == [(1, 1, 0, 1), (2, 1, 0, 1), (3, 1, 2, 1), (100, 41, 40, 41), (500, 300, 1, 300)]
+
+
+def test_integrity_check_passes_a_fresh_mart_and_counts_what_is_stale_or_damaged(spark):
+    market = example_market(spark)
+    mart = stage(customer_features(market))
+    assert {count for _, count in tuples(mart_integrity(mart, market))} == {0}
+
+    newer = example_market(
+        spark,
+        orders=[order for order in EXAMPLE["orders"] if order[0] not in ("o03", "o04")],
+        items=[*EXAMPLE["items"], ("o09", "0.01", "0.00")],
+    )
+    damaged = mart.where("user_id != 'u3'").union(mart.where("user_id = 'u2'").replace(1, 0, "used_cancel"))
+    assert {check: count for check, count in tuples(mart_integrity(damaged, newer)) if count} == {
+        "cancel_flag_missing": 1,
+        "repeated_customers": 1,
+        "missing_customers": 1,
+        "unexpected_customers": 1,
+        "order_count_differs": 1,
+        "cost_differs": 1,
+    }
+
+
+def test_coverage_accounts_for_every_order(spark):
+    assert sorted(as_text(mart_coverage(example_market(spark)).drop("order_share"))) == [
+        "in_mart,9,1035.01",
+        "other_region,1,11.00",
+        "status_not_closed,3,",
+        "unknown_buyer,1,",
+    ]

@@ -70,6 +70,16 @@ def test_compaction_keeps_content_version_and_layout(spark, rows, output):
     assert content(table) == ["1,c", "2,b", "3,d"]
 
 
+def test_table_compacts_itself_after_many_merges(spark, rows, output, monkeypatch):
+    monkeypatch.setattr("martlet.sources.table.MERGES_PER_SNAPSHOT", 2)
+    table = Table(spark, output, key=["key"])
+    for version in range(4):
+        table.merge(rows((0, f"v{version}"), (version + 1, "new")), version=version)
+    assert len(table.obsolete_folders()) == 3
+    assert content(table) == ["0,v3", "1,new", "2,new", "3,new", "4,new"]
+    assert content(table, version=1) == ["0,v1", "1,new", "2,new"]
+
+
 def test_replayed_version_is_skipped_and_an_older_one_refused(spark, rows, output):
     table = Table(spark, output)
     for version in (0, 1, 1):
