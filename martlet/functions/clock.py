@@ -37,6 +37,12 @@ def month_index(time: str) -> str:
     return f"(year({time}) * 12 + month({time}))"
 
 
+def slot_of(time: str, seconds: int) -> str:
+    """The number of the slot that holds ``time``, when all time is cut into slots of ``seconds``."""
+    since_year_zero = seconds_between("TIMESTAMP_NTZ '0000-01-01 00:00:00'", time)
+    return f"({since_year_zero} DIV {seconds})"
+
+
 def midnight(day: date) -> str:
     """The clock time at which ``day`` starts."""
     return f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'"

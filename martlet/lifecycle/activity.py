@@ -27,7 +27,8 @@ def cohort_retention(costed: DataFrame) -> DataFrame:
         .select("*", *named(cohort_month="min(active_month) OVER (PARTITION BY user_id)"))
     )
     age = named(months_since=f"{month_index('active_month')} - {month_index('cohort_month')}")
-    cells = customer_months.groupBy("cohort_month", *age).agg(*named(active_users="count(*)", spend=money("sum(spend)")))
+    totals = named(active_users="count(*)", spend=money("sum(spend)"))
+    cells = customer_months.groupBy("cohort_month", *age).agg(*totals)
     so_far = "OVER (PARTITION BY cohort_month ORDER BY months_since)"
     cohort_users = f"first(active_users) {so_far}"
     return cells.select(
@@ -46,8 +47,9 @@ def cohort_retention(costed: DataFrame) -> DataFrame:
 def customer_growth_accounting(bought: DataFrame) -> DataFrame:
     """Every month's active customers split into new, retained and returned, and those who lapsed."""
     active = bought.select("user_id", *named(activity_month=month_of("purchase_ts"))).distinct()
+    last_active = "lag(activity_month) OVER (PARTITION BY user_id ORDER BY activity_month)"
     months = (
-        active.select("*", *named(last_active="lag(activity_month) OVER (PARTITION BY user_id ORDER BY activity_month)"))
+        active.select("*", *named(last_active=last_active))
         .groupBy("activity_month")
         .agg(
             *named(

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from martlet.config import DEFAULTS, MartConfig
-from martlet.functions.clock import SECONDS_PER_DAY, months_after, seconds_between
+from martlet.functions.clock import SECONDS_PER_DAY, months_after, seconds_between, within
 from martlet.functions.expressions import literal, literals, named
 from martlet.mart.orders import weighted_orders
 from martlet.mart.snapshots import feature_snapshots
@@ -53,6 +53,7 @@ def churn_examples(market: Marketplace, dates: Sequence[date], config: MartConfi
     horizon_end = f"CAST(add_months(snapshot_date, {HORIZON_MONTHS}) AS timestamp_ntz)"
     returners = (
         weighted_orders(market, config)
+        .where(within("order_purchase_ts", min(dates), months_after(max(dates), HORIZON_MONTHS)))
         .select("user_id", "order_purchase_ts", *named(snapshot_date=f"explode(array({literals(dates)}))"))
         .where(f"order_purchase_ts >= {_SNAPSHOT_TS} AND order_purchase_ts < {horizon_end}")
         .selectExpr("snapshot_date", "user_id", "true AS returned")

@@ -8,7 +8,8 @@ WITH cuts AS (
     )
 ), bins AS (
     SELECT feature, if(stored IS NULL, -1, len([point FOR point IN points IF point < stored])) AS bin,
-           count(*) FILTER (year(first_order_ts) = 2023) AS base, count(*) FILTER (year(first_order_ts) = 2024) AS recent
+           count(*) FILTER (year(first_order_ts) = 2023) AS base,
+           count(*) FILTER (year(first_order_ts) = 2024) AS recent
     FROM feature_values LEFT JOIN cuts USING (feature)
     GROUP BY feature, bin
 ), shares AS (

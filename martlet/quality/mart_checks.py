@@ -54,7 +54,9 @@ def mart_integrity(mart: DataFrame, market: Marketplace, config: MartConfig = DE
         )
     )
     stored = mart.select(*MART_KEY, *named(mart_rows="1", orders="total_orders", cost="total_order_costs"))
-    balances = named(mart_rows="count(mart_rows)", source_rows="count(source_rows)", orders="sum(orders)", cost="sum(cost)")
+    balances = named(
+        mart_rows="count(mart_rows)", source_rows="count(source_rows)", orders="sum(orders)", cost="sum(cost)"
+    )
     source_checks = as_checks(
         stacked([stored, expected]).groupBy(*MART_KEY).agg(*balances),
         repeated_customers="count_if(mart_rows > 1)",

@@ -30,7 +30,7 @@ def label_variants(market: Marketplace) -> DataFrame:
         market.table(role).select(*named(column_name=literal(column), spelling=column))
         for role, column in _LABEL_COLUMNS.items()
     )
-    spellings = labels.where("spelling IS NOT NULL").groupBy("column_name", "spelling").agg(*named(row_count="count(*)"))
+    spellings = labels.dropna().groupBy("column_name", "spelling").agg(*named(row_count="count(*)"))
     usual = "first({}) OVER (PARTITION BY column_name, plain ORDER BY row_count DESC, spelling)"
     return (
         spellings.withColumn("plain", F.trim(F.lower(compatibility_form("spelling"))))

@@ -1,8 +1,9 @@
 -- The three busiest regions by the orders purchased up to the end of each month.
 -- uses: eligible_orders
 WITH calendar AS (
-    SELECT unnest(generate_series(date_trunc('month', min(order_purchase_ts)), max(order_purchase_ts), INTERVAL 1 MONTH))
-           ::DATE AS as_of_month
+    SELECT unnest(generate_series(
+               date_trunc('month', min(order_purchase_ts)), max(order_purchase_ts), INTERVAL 1 MONTH
+           ))::DATE AS as_of_month
     FROM eligible_orders
 ), totals AS (
     SELECT as_of_month, region, count(DISTINCT order_id) AS order_count

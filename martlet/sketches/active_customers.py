@@ -24,4 +24,5 @@ def estimate_active_customers(sketches: DataFrame) -> DataFrame:
         grain="array('region_month', 'region', 'month', 'total')[CAST(grouping_id() AS int)]",
         approx_users="hll_sketch_estimate(hll_union_agg(sketch))",
     )
-    return sketches.cube("region", "order_month").agg(*estimates).select("grain", "region", "order_month", "approx_users")
+    groups = sketches.cube("region", "order_month").agg(*estimates)
+    return groups.select("grain", "region", "order_month", "approx_users")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martlet.functions.expressions import named
 from martlet.sources.schemas import ORDER_COLUMNS
 from martlet.sources.table import Table
-from martlet.streaming.runner import CATCH_UP, Batch, Pace, start
+from martlet.streaming.runner import CATCH_UP, Batch, Pace, first_sightings, start
 
 _DEFECT = "CASE WHEN order_id IS NULL THEN 'missing_id' WHEN order_purchase_ts IS NULL THEN 'missing_time' END"
 
@@ -24,9 +24,9 @@ class OrderLanding:
     def start(self, orders: DataFrame, pace: Pace = CATCH_UP) -> tuple[StreamingQuery, StreamingQuery]:
         """Start landing ``orders``. A row sent again is dropped, whatever its load time."""
         checked = orders.select("*", *named(defect=_DEFECT))
-        usable = checked.where("defect IS NULL").select(*ORDER_COLUMNS)
+        usable = first_sightings(checked.where("defect IS NULL").select(*ORDER_COLUMNS))
         return (
-            start(usable, self._land, f"{self._checkpoint}/landed", pace, distinct=True),
+            start(usable, self._land, f"{self._checkpoint}/landed", pace, stateful=True),
             start(checked.where("defect IS NOT NULL"), self._set_aside, f"{self._checkpoint}/quarantine", pace),
         )
 

@@ -9,7 +9,7 @@ from martlet.config import DEFAULTS, MartConfig
 from martlet.functions.expressions import named
 from martlet.functions.rules import is_canceled
 from martlet.sources.table import Table
-from martlet.streaming.runner import CATCH_UP, Batch, Pace, start
+from martlet.streaming.runner import CATCH_UP, Batch, Pace, first_sightings, start
 
 
 class OrderState:
@@ -23,7 +23,7 @@ class OrderState:
     def start(self, updates: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Start following ``updates``. Messages sent again never reach the table."""
         messages = updates.select("order_id", "update_id", "changed_ts", "order_status", "is_deleted")
-        return start(messages, self._apply, self._checkpoint, pace, distinct=True)
+        return start(first_sightings(messages), self._apply, self._checkpoint, pace, stateful=True)
 
     def read(self) -> DataFrame:
         """Each order's latest status, its number of updates and when it was first canceled."""

@@ -19,7 +19,7 @@ from martlet.functions.rules import is_canceled, is_eligible
 from martlet.sources.marketplace import Marketplace
 from martlet.sources.schemas import ORDER_COLUMNS
 from martlet.sources.table import Table
-from martlet.streaming.runner import CATCH_UP, Batch, Pace, start
+from martlet.streaming.runner import CATCH_UP, Batch, Pace, first_sightings, start
 
 
 def located_orders(orders: DataFrame, market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
@@ -35,11 +35,11 @@ class DistinctCounts:
         self.table = table
         self._measures = measures
 
-    def facts(self, rows: DataFrame) -> DataFrame:
-        """One row per measure that a row of the stream contributes to."""
+    def new_facts(self, rows: DataFrame) -> DataFrame:
+        """The stream of facts that ``rows`` state for the first time."""
         cases = ", ".join(f"{number}, {value}" for number, value in enumerate(self._measures.values()))
-        stacked = rows.selectExpr(*self.table.key, f"stack({len(self._measures)}, {cases}) AS (measure, id)")
-        return stacked.where("id IS NOT NULL")
+        facts = rows.selectExpr(*self.table.key, f"stack({len(self._measures)}, {cases}) AS (measure, id)")
+        return first_sightings(facts.where("id IS NOT NULL"))
 
     def add(self, batch: Batch) -> DataFrame:
         """Count a batch of new facts and return the rows that changed."""
@@ -63,7 +63,7 @@ class DailyRegionOrders:
     def start(self, located: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Start counting a stream of ``located_orders``. A late row updates its own, past day."""
         dated = located.select("*", *named(purchase_date=day_of("order_purchase_ts")))
-        return start(self._counts.facts(dated), self._counts.add, self._checkpoint, pace, distinct=True)
+        return start(self._counts.new_facts(dated), self._counts.add, self._checkpoint, pace, stateful=True)
 
 
 class CancelAlerts:
@@ -96,7 +96,7 @@ class CancelAlerts:
             .withColumn("span", F.window("order_purchase_ts", f"{self._days} days", "1 day"))
             .select("*", *named(window_start=day_of("span.start")))
         )
-        return start(self._counts.facts(windowed), self._apply, self._checkpoint, pace, distinct=True)
+        return start(self._counts.new_facts(windowed), self._apply, self._checkpoint, pace, stateful=True)
 
     def _apply(self, batch: Batch) -> None:
         changed = self._counts.add(batch)

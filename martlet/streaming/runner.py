@@ -30,6 +30,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Within a stream this is the time of the batch, which the checkpoint records and a replay repeats.
+BATCH_TIME = "current_timestamp()"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -82,21 +85,36 @@ def read_stream(spark: SparkSession, source: str, role: str, pace: Pace = CATCH_
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", pace.bytes_per_batch).parquet(path)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first holds it. The result is a stateful stream.
+
+    ``dropDuplicates`` would shuffle every copy of a row to one task, whereas an aggregate combines
+    them first.
+    """
+    return (
+        stream.select("*", *named(seen=BATCH_TIME))
+        .groupBy(*stream.columns)
+        .agg(*named(first_seen="min(seen)", last_seen="max(seen)"))
+        .where("first_seen = last_seen")
+        .select(*stream.columns)
+    )
+
+
 def start(
-    stream: DataFrame, apply: Callable[[Batch], None], checkpoint: str, pace: Pace = CATCH_UP, distinct: bool = False
+    stream: DataFrame, apply: Callable[[Batch], None], checkpoint: str, pace: Pace = CATCH_UP, stateful: bool = False
 ) -> StreamingQuery:
-    """Start feeding ``stream`` to ``apply``; with ``distinct``, only rows that no batch has held before."""
+    """Start feeding ``apply`` with the new rows of ``stream`` or, if it is ``stateful``, the groups that changed."""
     spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
             # A stateful batch must be computed exactly once, also when all its writes are skipped.
-            apply(Batch(batch_id, scratch.stage(rows) if distinct else rows, scratch.stage))
+            apply(Batch(batch_id, scratch.stage(rows) if stateful else rows, scratch.stage))
 
-    writer = _first_sightings(stream).writeStream.outputMode("update") if distinct else stream.writeStream
+    writer = stream.writeStream.outputMode("update" if stateful else "append").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
     with _defaults(spark, _STATE_SETTINGS):
-        return writer.foreachBatch(on_batch).option("checkpointLocation", checkpoint).start()
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -109,21 +127,6 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def _first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first holds it.
-
-    ``dropDuplicates`` would shuffle every copy of a row to one task, whereas an aggregate combines
-    them first. Within a stream, the current timestamp is the batch's own and survives a replay.
-    """
-    return (
-        stream.select("*", *named(seen="current_timestamp()"))
-        .groupBy(*stream.columns)
-        .agg(*named(first_seen="min(seen)", last_seen="max(seen)"))
-        .where("first_seen = last_seen")
-        .select(*stream.columns)
-    )
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the ``settings`` that the session lacks, just long enough for a starting query to copy them."""

@@ -2,8 +2,12 @@
 
 Spark's ``session_window`` needs a watermark to emit updates and gathers a buyer's rows in one task.
 Here time is cut into slots as long as the gap, so a buyer's rows within a slot always share a
-session. A batch merges its slots with the buyer's stored sessions, of which the calendar allows only
-so many, and recounts the orders of just the sessions that it touched.
+session. A batch merges its slots with the buyer's stored sessions; the calendar bounds both.
+
+A reseller's session may never end, so its distinct orders must not be recounted in every batch.
+Each order is instead counted once, at "home": in the slot where it first arrived. Those counts add
+up when sessions merge. The few orders that turn up in other slots too are listed apart, and count
+as guests in any other session that they visit.
 """
 
 from __future__ import annotations
@@ -11,68 +15,96 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from martlet.functions.clock import month_index, slot_of
 from martlet.functions.expressions import named
 from martlet.operators.joins import matching
 from martlet.sources.table import Table
-from martlet.streaming.runner import CATCH_UP, Batch, Pace, start
-from martlet.streaming.slots import SlotLog
+from martlet.streaming.runner import BATCH_TIME, CATCH_UP, Batch, Pace, start
 
-_SPAN = ("buyer_id", "session_start", "session_end")
+_SPAN = ("buyer_id", "session_start", "session_end", "home_orders")
 
 
 class OrderSessions:
     """The table ``order_sessions`` in ``folder``. A pause of more than ``gap_minutes`` ends a session."""
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
-        self.table = Table(spark, f"{folder}/order_sessions", key=["buyer_id", "session_start"])
-        self._orders = SlotLog(spark, f"{folder}/order_slots", gap_minutes * 60)
+        self.table = Table(spark, f"{folder}/order_sessions", ["buyer_id", "session_start"], partition_by=["end_month"])
+        self._visitors = Table(spark, f"{folder}/orders_in_several_slots", key=["buyer_id", "order_id"])
         self._checkpoint = f"{folder}/checkpoint"
         self._gap = f"INTERVAL {gap_minutes} MINUTES"
+        self._slot_seconds = gap_minutes * 60
 
     def start(self, orders: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
-        """Start grouping ``orders`` of any status into sessions."""
+        """Start grouping ``orders`` of any status. The state holds a row per buyer and slot, and one per order."""
         usable = orders.select("buyer_id", "order_id", "order_purchase_ts").dropna()
-        return start(usable, self._apply, self._checkpoint, pace)
+        slots_and_orders = (
+            usable.select("*", *named(slot=slot_of("order_purchase_ts", self._slot_seconds), seen=BATCH_TIME))
+            .groupingSets([["buyer_id", "slot"], ["buyer_id", "order_id"]], "buyer_id", "slot", "order_id")
+            .agg(
+                *named(
+                    first_ts="min(order_purchase_ts)",
+                    last_ts="max(order_purchase_ts)",
+                    slots="collect_set(slot)",
+                    home_slot="min(struct(seen, slot)).slot",
+                    just_arrived="min(seen) = max(seen)",
+                )
+            )
+        )
+        return start(slots_and_orders, self._apply, self._checkpoint, pace, stateful=True)
+
+    def read(self) -> DataFrame:
+        """Each session's buyer, first and last purchase time and number of distinct orders."""
+        return self.table.read().select("buyer_id", "session_start", "session_end", "order_count")
 
     def _apply(self, batch: Batch) -> None:
-        slot_of = self._orders.slot_of
-        arrivals = batch.rows.groupBy("buyer_id", *named(slot=slot_of("order_purchase_ts")), "order_id").agg(
-            *named(first_ts="min(order_purchase_ts)", last_ts="max(order_purchase_ts)")
-        )
-        new_spans = (
-            self._orders.append(arrivals, batch.id)
-            .groupBy("buyer_id", "slot")
-            .agg(*named(session_start="min(first_ts)", session_end="max(last_ts)"))
-            .select(*_SPAN)
+        visitors = batch.rows.where("size(slots) > 1").select("buyer_id", "order_id", "home_slot", "slots")
+        self._visitors.merge(visitors, version=batch.id)
+
+        spans = batch.stage(self._spans_of_touched_sessions(batch))
+        sessions = spans.groupBy("buyer_id", "session").agg(
+            *named(session_start="min(session_start)", session_end="max(session_end)", home_orders="sum(home_orders)")
         )
-        stored = batch.stored(self.table, new_spans).select(*_SPAN)
-        old_spans = matching(stored, new_spans.select("buyer_id").distinct(), ["buyer_id"])
-        spans = batch.stage(self._spans_of_touched_sessions(new_spans, old_spans))
-
-        # No slot within a session is empty, so listing a session's slots yields no more rows than it has.
-        session_slots = (
-            spans.groupBy("buyer_id", "session")
-            .agg(*named(session_start="min(session_start)", session_end="max(session_end)"))
-            .select(*_SPAN, *named(slot=f"explode(sequence({slot_of('session_start')}, {slot_of('session_end')}))"))
+        counted = sessions.join(self._guests(sessions), ["buyer_id", "session"], "left").select(
+            *_SPAN, *named(order_count="home_orders + coalesce(guests, 0)", end_month=month_index("session_end"))
         )
-        sessions = (
-            self._orders.around(session_slots)
-            .join(session_slots, ["buyer_id", "slot"])
-            .groupBy(*_SPAN)
-            .agg(*named(order_count="count(DISTINCT order_id)"))
+        self.table.merge(counted, remove=spans.where("NOT is_new"), version=batch.id)
+
+    def _spans_of_touched_sessions(self, batch: Batch) -> DataFrame:
+        """The batch's slots and the stored sessions that they reach, numbered by the ``session`` that they form."""
+        new_spans = batch.rows.groupBy("buyer_id", "home_slot").agg(
+            *named(
+                session_start="min(first_ts) FILTER (WHERE order_id IS NULL)",
+                session_end="max(last_ts) FILTER (WHERE order_id IS NULL)",
+                home_orders="count(order_id) FILTER (WHERE just_arrived)",
+            )
         )
-        self.table.merge(sessions, remove=spans.where("NOT is_new"), version=batch.id)
+        spans = new_spans.where("session_start IS NOT NULL").selectExpr(*_SPAN, "true AS is_new")
+        if batch.previous is not None:
+            spans = spans.union(self._sessions_in_reach(batch).selectExpr(*_SPAN, "false AS is_new"))
 
-    def _spans_of_touched_sessions(self, new_spans: DataFrame, old_spans: DataFrame) -> DataFrame:
-        """Number each buyer's spans by the ``session`` they form, and keep the sessions with a new span."""
         in_order = "PARTITION BY buyer_id ORDER BY session_start, is_new"
         reached = f"max(session_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         return (
-            new_spans.selectExpr("*", "true AS is_new")
-            .union(old_spans.selectExpr("*", "false AS is_new"))
-            .select("*", *named(after_pause=f"session_start - {reached} > {self._gap}"))
+            spans.select("*", *named(after_pause=f"session_start - {reached} > {self._gap}"))
             .select("*", *named(session=f"count_if(after_pause) OVER ({in_order})"))
             .select("*", *named(touched="bool_or(is_new) OVER (PARTITION BY buyer_id, session)"))
             .where("touched")
             .select(*_SPAN, "session", "is_new")
         )
+
+    def _sessions_in_reach(self, batch: Batch) -> DataFrame:
+        """The stored sessions of the batch's buyers, from only the months that its earliest row can affect."""
+        earliest = month_index(f"min(first_ts) FILTER (WHERE order_id IS NULL) - {self._gap}")
+        first_month = batch.rows.selectExpr(earliest).first()[0]
+        in_reach = "false" if first_month is None else f"end_month >= {first_month}"
+        stored = self.table.read(batch.previous).where(in_reach)
+        return matching(stored, batch.rows.select("buyer_id").distinct(), ["buyer_id"])
+
+    def _guests(self, sessions: DataFrame) -> DataFrame:
+        """Per session, the orders that occur in it but are at home elsewhere."""
+        first, last = (slot_of(time, self._slot_seconds) for time in ("session_start", "session_end"))
+        # No slot within a session is empty, so a session has no more slots than rows.
+        session_slots = sessions.select("*", *named(slot=f"explode(sequence({first}, {last}))"))
+        visits = self._visitors.read().select("buyer_id", "order_id", "home_slot", *named(slot="explode(slots)"))
+        away = session_slots.join(visits, ["buyer_id", "slot"]).where(f"home_slot NOT BETWEEN {first} AND {last}")
+        return away.groupBy("buyer_id", "session").agg(*named(guests="count(DISTINCT order_id)"))

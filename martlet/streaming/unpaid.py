@@ -2,7 +2,8 @@
 
 Time is cut into slots exactly as long as the payment window, so a window covers the end of one slot
 and the start of the next. Two times per order and slot then decide it: the slot's last payment and
-the next slot's first. A purchase meets that summary, never each of its order's payments.
+the next slot's first. A purchase meets that summary, never each of its order's payments. Summaries
+are stored by period, and a batch reads only the periods in which its purchases fall.
 """
 
 from __future__ import annotations
@@ -10,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martlet.functions.expressions import named
+from martlet.functions.clock import slot_of
+from martlet.functions.expressions import is_among, named
 from martlet.operators.joins import matching, not_matching, stacked
 from martlet.sources.table import Table
 from martlet.streaming.runner import CATCH_UP, Batch, Pace, start
-from martlet.streaming.slots import SlotLog
 
 _SLOT_KEY = ("order_id", "slot")
+_PERIOD = "slot DIV 30"
 
 
 class UnpaidOrders:
@@ -28,12 +30,13 @@ class UnpaidOrders:
 
     def __init__(self, spark: SparkSession, folder: str, early_hours: int = 1, due_hours: int = 24):
         self.table = Table(spark, f"{folder}/unpaid_orders", key=["order_id", "order_purchase_ts"])
-        self._payments = SlotLog(spark, f"{folder}/payment_slots", (early_hours + due_hours) * 3600)
+        self._payments = Table(spark, f"{folder}/payment_slots", partition_by=["period"])
         self._checkpoint = f"{folder}/checkpoint"
+        self._slot_seconds = (early_hours + due_hours) * 3600
         opens = f"(order_purchase_ts - INTERVAL {early_hours} HOURS)"
         self._due = f"order_purchase_ts + INTERVAL {due_hours} HOURS"
-        self._opening_slot = self._payments.slot_of(opens)
-        self._is_paid = f"(last_in_slot >= {opens} OR first_in_next <= due_ts)"
+        self._opening_slot = slot_of(opens, self._slot_seconds)
+        self._is_paid = f"last_in_slot >= {opens} OR first_in_next <= due_ts"
 
     def start(self, orders: DataFrame, payments: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Start matching the two streams."""
@@ -41,21 +44,28 @@ class UnpaidOrders:
         return start(events.where("order_id IS NOT NULL"), self._apply, self._checkpoint, pace)
 
     def _apply(self, batch: Batch) -> None:
-        new_payments = self._payments.append(self._summaries(batch.rows.where("payment_ts IS NOT NULL")), batch.id)
+        self._payments.append(self._summaries(batch.rows.where("payment_ts IS NOT NULL")), batch.id)
         purchases = batch.rows.where("order_purchase_ts IS NOT NULL").select(*self.table.key).distinct()
         purchases = batch.stage(purchases.select("*", *named(due_ts=self._due, slot=self._opening_slot)))
 
-        known_payments = matching(self._payments.around(purchases), purchases.select(*_SLOT_KEY).distinct(), _SLOT_KEY)
-        unpaid = not_matching(purchases, known_payments, _SLOT_KEY, self._is_paid).drop("slot")
+        unpaid = not_matching(purchases, self._payments_near(purchases), _SLOT_KEY, self._is_paid).drop("slot")
         waiting = batch.stored(self.table, unpaid).select("*", *named(slot=self._opening_slot))
-        self.table.merge(unpaid, remove=matching(waiting, new_payments, _SLOT_KEY, self._is_paid), version=batch.id)
+        settled = matching(waiting, self._payments.written(batch.id), _SLOT_KEY, self._is_paid)
+        self.table.merge(unpaid, remove=settled, version=batch.id)
 
     def _summaries(self, payments: DataFrame) -> DataFrame:
-        own_slot = self._payments.slot_of("payment_ts")
+        own_slot = slot_of("payment_ts", self._slot_seconds)
         sides = payments.selectExpr("*", f"stack(2, {own_slot}, true, {own_slot} - 1, false) AS (slot, is_own)")
         return sides.groupBy(*_SLOT_KEY).agg(
             *named(
                 last_in_slot="max(payment_ts) FILTER (WHERE is_own)",
                 first_in_next="min(payment_ts) FILTER (WHERE NOT is_own)",
+                period=_PERIOD,
             )
         )
+
+    def _payments_near(self, purchases: DataFrame) -> DataFrame:
+        """The stored summaries that could pay ``purchases``. The calendar bounds the list of their periods."""
+        periods = [row.period for row in purchases.select(*named(period=_PERIOD)).distinct().collect()]
+        stored = self._payments.read().where(is_among("period", periods))
+        return matching(stored, purchases.select(*_SLOT_KEY).distinct(), _SLOT_KEY)

@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
     """A local session in a zone with daylight saving, so that any use of the zone shows in results."""
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "3g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "4",

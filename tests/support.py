@@ -60,14 +60,14 @@ def write_tables(folder, id_type="bigint", **rows_by_role):
     return str(folder)
 
 
-def query(source, sql):
-    """The result of DuckDB ``sql`` over the tables in ``source``."""
+def defined(name, source):
+    """The result of the SQL definition called ``name``, run by DuckDB over the tables in ``source``."""
     with duckdb.connect() as database:
         for schema in SCHEMAS.values():
             path = Path(source) / f"{schema.name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {schema.name} AS SELECT * FROM read_parquet('{files}')")
-        return database.sql(sql).to_arrow_table()
+        return database.sql(definition(name)).to_arrow_table()
 
 
 def tuples(result):
@@ -96,8 +96,8 @@ def assert_same_rows(actual, expected):
 
 def assert_as_defined(result, name, source):
     """``result`` has the columns, types and rows that the SQL definition of ``name`` gives."""
-    actual, expected = result.toArrow(), query(source, definition(name))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    actual, expected = result.toArrow(), defined(name, source)
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(tuples(actual), tuples(expected))
 
 

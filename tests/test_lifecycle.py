@@ -26,7 +26,8 @@ def shop(spark, *orders):
 def test_history_measures_clock_time_across_a_daylight_saving_change(spark):
     market = shop(spark, (1, "2023-03-12 04:00"), (1, "2023-03-12 01:00"), (1, "2023-03-12 04:00", CANCELED))
     history = purchase_history(costed_purchases(market)).orderBy("order_number")
-    assert as_text(history.select("order_id", "gap_seconds", "running_spend")) == ["2,,2.00", "1,10800,3.00", "3,0,3.00"]
+    shown = history.select("order_id", "gap_seconds", "running_spend")
+    assert as_text(shown) == ["2,,2.00", "1,10800,3.00", "3,0,3.00"]
 
 
 def test_replacement_is_strictly_later_and_at_most_a_week(spark):
@@ -69,7 +70,8 @@ def test_latest_of_equally_long_streaks_wins(spark):
 def test_simultaneous_orders_skip_a_segment(spark):
     later = [(1, f"2024-03-{day:02}") for day in range(1, 20)]
     market = shop(spark, (1, "2024-01-01"), *[(1, "2024-02-01")] * 6, *later)
-    assert as_text(segments.segment_history(weighted_orders(market)).orderBy("valid_from").drop("user_id", "region")) == [
+    spells = segments.segment_history(weighted_orders(market)).orderBy("valid_from")
+    assert as_text(spells.drop("user_id", "region")) == [
         "1 заказ,2024-01-01 00:00:00,2024-02-01 00:00:00,1",
         "6 - 10 заказов,2024-02-01 00:00:00,2024-03-04 00:00:00,7",
         "11+ заказов,2024-03-04 00:00:00,,11",

@@ -67,7 +67,7 @@ def test_exact_copies_of_a_row_without_a_key_are_scattered(spark):
 
 
 def test_repeat_rows_splits_a_large_count(spark):
-    counts = spark.createDataFrame([("none", 0), ("one", 1), ("chunk", 10_000), ("many", 320_001)], "name string, n long")
+    counts = spark.createDataFrame([("none", 0), ("one", 1), ("chunk", 10_000), ("many", 320_001)], ["name", "n"])
     with settings(spark, MANY_PARTITIONS):
         repeated = repeat_rows(counts, "n")
         assert dict(tuples(repeated.groupBy("name").count())) == {"one": 1, "chunk": 10_000, "many": 320_001}
@@ -84,10 +84,8 @@ def test_null_keys_match_each_other(spark):
 @pytest.mark.parametrize("group_by", [["team"], []])
 def test_accumulate_equals_brute_force_across_slices(spark, group_by):
     dice = random.Random(3)
-    rows = [
-        (dice.choice([0, 0, 0, None, dice.randrange(-30, 30)]), dice.randrange(4), tie, dice.choice([None, *range(-4, 9)]))
-        for tie in range(400)
-    ]
+    teams, amounts = [0] * 180 + [None] * 60 + list(range(-30, 30)), [None, *range(-4, 9)]
+    rows = [(dice.choice(teams), dice.randrange(4), tie, dice.choice(amounts)) for tie in range(400)]
     expected = []
     for team, level, tie, amount in rows:
         group = [row for row in rows if (not group_by or row[0] == team) and row[3] is not None]

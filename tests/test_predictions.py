@@ -5,7 +5,6 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from martlet.definitions import definition
 from martlet.models import jobs
 from martlet.models.churn import INPUTS_BY_FEATURE, churn_reasons, feature_ranking, score_churn
 from martlet.models.evaluation import with_holdout
@@ -13,30 +12,20 @@ from martlet.models.linear import LinearModel, fit_logistic
 from martlet.models.store import ModelStore
 from martlet.sources.table import Table
 from tests.messy import messy_tables
-from tests.support import assert_same_rows, query, tuples, write_tables
+from tests.support import assert_same_rows, defined, tuples, write_tables
 
 MID_2024 = datetime(2024, 7, 1)
+PREDICTIONS = ("churn_prediction", "churn_backtest", "loyalty_prediction", "future_spend_prediction")
+BACKTEST_DATES = (date(2023, 7, 1), date(2024, 1, 1), date(2024, 7, 1))
 
-CHURN_LABELS = f"""
-    SELECT snapshot_date, user_id, region, (NOT EXISTS (
-        FROM ({definition("eligible_orders")}) e
-        WHERE e.user_id = s.user_id AND order_purchase_ts >= snapshot_date
-          AND order_purchase_ts < snapshot_date + INTERVAL 6 MONTH
-    ))::INTEGER AS churned
-    FROM ({definition("backfill_feature_snapshots")}) s WHERE user_id IS NOT NULL"""
-
-LABELS = {
-    "churn_prediction": f"""
-        SELECT user_id, region, user_id % 5 = 0, churned FROM ({CHURN_LABELS}) WHERE snapshot_date = '2024-07-01'""",
-    "churn_backtest": f"{CHURN_LABELS} AND snapshot_date IN ('2023-07-01', '2024-01-01', '2024-07-01')",
-    "loyalty_prediction": f"""
-        SELECT user_id, user_id % 5 = 0, CASE WHEN min(purchase_ts) < '2024-01-01' THEN
-            ifnull(max(purchase_ts) FILTER (order_number = 3) <= min(purchase_ts) + INTERVAL 365 DAY, false)::INTEGER END
-        FROM ({definition("purchase_history")}) GROUP BY user_id""",
-    "future_spend_prediction": f"""
-        SELECT user_id, user_id % 5 = 0, sum(if(purchase_ts >= '2024-07-01' AND purchase_ts < '2025-01-01', spend, 0))
-        FROM ({definition("purchase_history")}) GROUP BY user_id HAVING min(purchase_ts) < '2024-07-01'""",
-}
+
+def outcomes(name, source):
+    """What the job called ``name`` must return apart from its prediction."""
+    if name == "churn_prediction":
+        return [row[1:] for row in tuples(defined("churn_outcomes", source)) if row[0] == MID_2024.date()]
+    if name == "churn_backtest":
+        return [(*row[:3], row[4]) for row in tuples(defined("churn_outcomes", source)) if row[0] in BACKTEST_DATES]
+    return tuples(defined("loyalty_outcomes" if name == "loyalty_prediction" else "spend_outcomes", source))
 
 
 def roc_area(labels, scores):
@@ -44,10 +33,10 @@ def roc_area(labels, scores):
     return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / positives / (len(labels) - positives)
 
 
-@pytest.mark.parametrize("name", LABELS)
+@pytest.mark.parametrize("name", PREDICTIONS)
 def test_every_customer_is_labelled_and_scored_on_messy_rows(spark, messy_source, name):
     rows = tuples(getattr(jobs, name)(spark, messy_source))
-    assert_same_rows([row[:-1] for row in rows], tuples(query(messy_source, LABELS[name])))
+    assert_same_rows([row[:-1] for row in rows], outcomes(name, messy_source))
     highest = 1e18 if name == "future_spend_prediction" else 1
     assert all(0 <= row[-1] <= highest for row in rows)
 
@@ -60,7 +49,8 @@ def test_churn_model_beats_the_base_rate_on_the_holdout(spark, medium_source, ou
     assert error <= 0.8 * ((base_rate - held.churned) ** 2).mean()
 
     stored = Table(spark, f"{output}/churn_quality").read().where("holdout").first()
-    assert (stored.scored_rows, stored.roc_area, stored.mean_squared_error) == pytest.approx((len(held), area, error), 1e-3)
+    assert stored.scored_rows == len(held)
+    assert (stored.roc_area, stored.mean_squared_error) == pytest.approx((area, error), rel=1e-3)
 
 
 def test_backtest_ranks_well_and_is_calibrated_on_every_date(spark, medium_source, output):
@@ -131,7 +121,8 @@ def test_reasons_add_up_to_the_score(spark):
     values = dict.fromkeys(inputs, 0.0) | {"promo_share": 3.0}
     snapshot = spark.createDataFrame([{"user_id": 1, "region": "A", "snapshot_date": date(2024, 1, 1), **values}])
     reasons = churn_reasons(score_churn(snapshot, model), model).orderBy("reason_rank").collect()
-    assert [(row.feature, row.contribution) for row in reasons] == [("total_orders", 1.5), ("num_orders_with_promo", 0.5)]
+    assert [row.feature for row in reasons] == ["total_orders", "num_orders_with_promo"]
+    assert [row.contribution for row in reasons] == [1.5, 0.5]
     assert tuples(feature_ranking(snapshot, model))[:2] == [("total_orders", 1.5, 1), ("num_orders_with_promo", 0.5, 2)]
     assert reasons[0].churn_probability == pytest.approx(1 / (1 + np.exp(-2.5)))
 
@@ -139,12 +130,12 @@ def test_reasons_add_up_to_the_score(spark):
 def test_silence_and_few_orders_are_the_main_reasons_for_churn(spark, medium_source):
     reasons = jobs.churn_drivers(spark, medium_source)
     assert {row.feature for row in reasons.where("feature_rank <= 2").collect()} == {"last_order_ts", "total_orders"}
-    assert reasons.where("reason_rank = 1").count() == query(medium_source, LABELS["churn_prediction"]).num_rows
+    assert reasons.where("reason_rank = 1").count() == len(outcomes("churn_prediction", medium_source))
 
 
 def test_most_customers_on_a_past_watchlist_did_leave(spark, medium_source):
     listed = jobs.churn_watchlist(spark, medium_source, as_of=MID_2024.date(), min_probability=0.7).collect()
-    churned = {row[:2]: row[3] for row in tuples(query(medium_source, LABELS["churn_prediction"]))}
+    churned = {row[:2]: row[3] for row in outcomes("churn_prediction", medium_source)}
     assert len(listed) > 100
     assert np.mean([churned[row.user_id, row.region] for row in listed]) >= 0.7
     assert all(row.total_orders > 1 and row.spend_at_risk > 0 for row in listed)

@@ -2,23 +2,17 @@
 
 import math
 import random
+from collections import Counter
 from decimal import Decimal
 
 import numpy as np
 import pytest
 
-from martlet.definitions import definition
 from martlet.models import clusters, jobs, kmeans
 from martlet.models.outliers import customer_outliers
 from martlet.models.tiers import spend_tiers
 from martlet.sources.table import Table
-from tests.support import assert_same_rows, query, tuples
-
-BEHAVIOUR = f"""
-    SELECT user_id, region, ln(1 + total_orders), ln(1 + ifnull(lifetime_seconds, 0) / 86400),
-           ln(1 + greatest(ifnull(avg_order_cost, 0), 0)), ifnull(canceled_orders_ratio, 0)::DOUBLE,
-           used_installments, used_money_transfer
-    FROM ({definition("customer_features")}) WHERE user_id IS NOT NULL"""
+from tests.support import assert_same_rows, defined, tuples
 
 
 @pytest.fixture(params=["medium_source", "messy_source"])
@@ -27,8 +21,19 @@ def source(request):
 
 
 def behaviour(source):
-    rows = tuples(query(source, BEHAVIOUR))
-    return [row[:2] for row in rows], np.array([row[2:] for row in rows], dtype=float)
+    """The known customers' keys, and a matrix of their unscaled features."""
+    rows = tuples(defined("customer_behaviour", source))
+    return [row[:2] for row in rows], np.array([row[3:] for row in rows], dtype=float)
+
+
+def unexplained_share(assigned, source):
+    """The share of the standardized features' variance that is left within the clusters."""
+    keys, features = behaviour(source)
+    assert set(assigned) == set(keys)
+    labels = np.array([assigned[key] for key in keys])
+    scaled = (features - features.mean(axis=0)) / features.std(axis=0)
+    within = sum(scaled[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels))
+    return within / np.square(scaled).sum()
 
 
 def customers(spark, rows):
@@ -37,7 +42,8 @@ def customers(spark, rows):
         [(user, *row) for user, row in enumerate(rows)],
         "user_id long, total_orders long, avg_order_cost double, used_installments int",
     )
-    return given.selectExpr("*", "'A' region", "0L lifetime_seconds", "0 canceled_orders_ratio", "0 used_money_transfer")
+    alike = ("'A' region", "0L lifetime_seconds", "0 canceled_orders_ratio", "0 used_money_transfer")
+    return given.selectExpr("*", *alike)
 
 
 def direct_tiers(spends):
@@ -53,8 +59,7 @@ def direct_tiers(spends):
 
 
 def test_spend_tiers_equal_a_direct_computation(spark, source):
-    paying = f"SELECT total_order_costs FROM ({definition('customer_features')}) WHERE user_id NOTNULL"
-    spends = [spend for (spend,) in tuples(query(source, f"{paying} AND total_order_costs > 0"))]
+    spends = [row[2] for row in tuples(defined("customer_behaviour", source)) if (row[2] or 0) > 0]
     assert_same_rows(tuples(jobs.spend_tiers(spark, source)), direct_tiers(spends))
 
 
@@ -80,14 +85,10 @@ def test_outlier_scores_ignore_directions_without_variance(spark):
 
 def test_clusters_explain_most_variance_and_score_again_from_the_stored_model(spark, medium_source, output):
     assigned = {row[:2]: row[2] for row in tuples(jobs.customer_clusters(spark, medium_source, output))}
-    keys, features = behaviour(medium_source)
-    assert set(assigned) == set(keys)
-    labels, scaled = np.array([assigned[key] for key in keys]), (features - features.mean(axis=0)) / features.std(axis=0)
-    within = sum(scaled[labels == label].var(axis=0).sum() * (labels == label).sum() for label in range(5))
-    assert within / np.square(scaled).sum() < 0.25
+    assert unexplained_share(assigned, medium_source) < 0.25
 
-    profiles = Table(spark, f"{output}/cluster_profiles").read()
-    assert dict(tuples(profiles.select("cluster", "mart_rows"))) == dict(enumerate(np.bincount(labels)))
+    sizes = dict(tuples(Table(spark, f"{output}/cluster_profiles").read().select("cluster", "mart_rows")))
+    assert sizes == Counter(assigned.values()) and sorted(sizes) == list(range(5))
     again = jobs.customer_clusters(spark, medium_source, output, groups=2, retrain=False)
     assert {row[:2]: row[2] for row in tuples(again)} == assigned
 
@@ -112,7 +113,8 @@ def test_planted_number_of_groups_is_recommended(spark):
     dice = random.Random(8)
     kinds = [(1, 100, 0), (1, 9000, 1), (30, 100, 1), (30, 9000, 0)]
     rows = [(orders, cost * dice.uniform(0.8, 1.25), flag) for orders, cost, flag in kinds * 100]
-    figures = {row.clusters: row for row in clusters.cluster_count_choice(customers(spark, rows), range(2, 7)).collect()}
+    compared = clusters.cluster_count_choice(customers(spark, rows), range(2, 7))
+    figures = {row.clusters: row for row in compared.collect()}
     assert [count for count, row in figures.items() if row.recommended] == [4]
     assert (figures[4].stability, figures[4].smallest_cluster_share) == pytest.approx((1, 0.25))
     assert figures[4].explained_share > 0.99 > figures[3].explained_share

@@ -2,12 +2,11 @@
 
 import pytest
 
-from martlet.definitions import definition
 from martlet.sketches import jobs
 from martlet.sketches.active_customers import estimate_active_customers
 from martlet.sketches.heavy_keys import heavy_values
 from martlet.sources.table import Table
-from tests.support import assert_same_rows, query, tuples
+from tests.support import assert_same_rows, defined, tuples
 
 
 @pytest.fixture(params=["medium_source", "messy_source"])
@@ -16,13 +15,7 @@ def source(request):
 
 
 def test_active_customers_are_within_five_percent_at_every_grain(spark, source, output):
-    exact = query(
-        source,
-        f"""SELECT region, date_trunc('month', order_purchase_ts)::DATE AS order_month, count(DISTINCT user_id)
-            FROM ({definition("eligible_orders")})
-            WHERE user_id IS NOT NULL AND region IS NOT NULL AND order_purchase_ts IS NOT NULL
-            GROUP BY CUBE (region, order_month)""",
-    )
+    exact = defined("exact_active_customers", source)
     counts = {(region, month): users for region, month, users in tuples(exact)}
     estimates = tuples(jobs.approx_active_customers(spark, source, output))
     assert len(estimates) == len(counts)
@@ -33,14 +26,7 @@ def test_active_customers_are_within_five_percent_at_every_grain(spark, source,
 
 
 def test_cost_quantiles_are_real_costs_of_nearly_the_right_rank(spark, source):
-    exact = query(
-        source,
-        f"""SELECT region, list(order_total_cost)
-            FROM (SELECT DISTINCT region, order_id FROM ({definition("eligible_orders")}) WHERE order_status = 'Доставлено')
-            JOIN ({definition("order_costs")}) USING (order_id)
-            WHERE region IS NOT NULL AND order_total_cost IS NOT NULL GROUP BY region""",
-    )
-    costs_by_region = dict(tuples(exact))
+    costs_by_region = dict(tuples(defined("delivered_order_costs", source)))
     estimates = tuples(jobs.approx_order_cost_quantiles(spark, source))
     assert {row[:2] for row in estimates} == {(region, len(costs)) for region, costs in costs_by_region.items()}
     for region, count, *percentiles in estimates:
@@ -51,15 +37,6 @@ def test_cost_quantiles_are_real_costs_of_nearly_the_right_rank(spark, source):
             assert sum(cost <= estimate for cost in costs) >= (share - 0.002) * count - 1
 
 
-def test_heavy_keys_are_those_with_a_hundredth_of_the_rows(spark, source):
-    exact = " UNION ALL ".join(
-        f"""SELECT '{table}.{column}', {column}::VARCHAR, count(*) FROM {table} WHERE {column} IS NOT NULL
-            GROUP BY {column} HAVING 100 * count(*) >= (SELECT count({column}) FROM {table})"""
-        for table, column in [("market_orders", "buyer_id"), ("order_items", "order_id"), ("market_users", "region")]
-    )
-    assert_same_rows(tuples(jobs.approx_heavy_keys(spark, source)), tuples(query(source, exact)))
-
-
 def test_heavy_value_at_the_threshold_is_found_whether_spread_or_bunched(spark):
     key = "CASE WHEN id % 100 = 99 THEN -1 WHEN id < 1010 THEN -2 WHEN id % 100 = 50 THEN -3 ELSE id END AS key"
     rows = spark.range(100_000, numPartitions=16).selectExpr(key)

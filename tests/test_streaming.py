@@ -1,6 +1,7 @@
 """Streams end at the batch answer whatever the order of arrival, and across stops."""
 
 import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -65,12 +66,12 @@ def test_running_stream_joins_two_sessions_with_a_late_row(spark, tmp_path, outp
     try:
         write_tables(source, orders=[(1, 1, None, "2024-01-01 10:00"), (1, 1, None, "2024-01-01 11:00")])
         query.processAllAvailable()
-        assert sessions.table.read().count() == 2
+        assert sessions.read().count() == 2
         write_tables(source, orders=[(2, 1, None, "2024-01-01 10:30")])
         query.processAllAvailable()
     finally:
         query.stop()
-    assert as_text(sessions.table.read()) == ["1,2024-01-01 10:00:00,2024-01-01 11:00:00,2"]
+    assert as_text(sessions.read()) == ["1,2024-01-01 10:00:00,2024-01-01 11:00:00,2"]
 
 
 def test_landing_in_small_batches_quarantines_every_unusable_row(spark, tmp_path, output):
@@ -82,3 +83,12 @@ def test_landing_in_small_batches_quarantines_every_unusable_row(spark, tmp_path
     assert quarantine.version() == 1
     assert sorted(as_text(quarantine.read().select("defect"))) == ["missing_id"] * 2 + ["missing_time"] * 2
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_crowded_sessions_with_orders_that_recur_at_many_times(spark, tmp_path, output):
+    dice, start = random.Random(9), datetime(2024, 1, 31, 12)
+    for _ in range(4):
+        times = (start + timedelta(minutes=5 * dice.randrange(300)) for _ in range(40))
+        orders = [(dice.randrange(25), dice.randrange(2), None, time) for time in times]
+        source = write_tables(tmp_path / "source", orders=orders)
+        assert_as_defined(jobs.stream_order_sessions(spark, source, output), "stream_order_sessions", source)
