@@ -20,8 +20,9 @@ from martlet.streaming.runner import Pace
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, store its result if asked to, and print the first rows."""
     arguments = vars(_parser().parse_args(argv))
-    name, save, show = (arguments.pop(key) for key in ("job", "save", "show"))
-    result = JOBS[name](build_session(f"martlet {name}"), **arguments)
+    name, save, show, conf = (arguments.pop(key) for key in ("job", "save", "show", "conf"))
+    spark = build_session(f"martlet {name}", dict(setting.split("=", 1) for setting in conf))
+    result = JOBS[name](spark, **arguments)
     if save:
         result = publish(result, save)
     result.show(show, truncate=False)
@@ -36,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--source", required=True, metavar="FOLDER", help="folder with the source tables")
         command.add_argument("--save", metavar="FOLDER", help="store the returned rows as a table here")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter.name, parameter.default)
     return parser

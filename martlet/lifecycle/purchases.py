@@ -28,7 +28,7 @@ def purchases(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
 
 def costed_purchases(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
     """``purchases`` with their ``spend``: the order's cost, or 0 if it is canceled or has none."""
-    facts = order_facts(purchases(market, config), [order_costs(market.items)], market.hot_orders)
+    facts = order_facts(purchases(market, config), [order_costs(market.items)], market.hot.orders)
     spend = named(spend=money("if(canceled, 0, coalesce(order_total_cost, 0))"))
     return facts.select("user_id", "order_id", "purchase_ts", "canceled", *spend)
 

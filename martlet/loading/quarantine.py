@@ -29,14 +29,14 @@ def split_orders(market: Marketplace, folder: str) -> DataFrame:
     """
     distinct_rows = market.orders.groupBy(*_ROW).agg(*named(copies="count(*)"))
     buyers = market.users.select("buyer_id").distinct().selectExpr("*", "true AS known_buyer")
-    checked = look_up(distinct_rows, buyers, on="buyer_id", hot=market.hot_buyers)
+    checked = look_up(distinct_rows, buyers, on="buyer_id", hot=market.hot.buyers)
     with Scratch(market.spark) as scratch:
         checked = scratch.stage(checked.select(*_ROW, "copies", *named(verdict=_OWN_DEFECT)))
         sound = checked.where("verdict IS NULL").drop("verdict")
         summaries = scratch.stage(_order_summaries(sound))
         clean = summaries.where("versions = 1").select("order_id", "earliest.*").select(*_ROW)
 
-        repeated = salted_join(sound, summaries.where("order_rows > 1"), "order_id", hot_left=market.hot_orders)
+        repeated = salted_join(sound, summaries.where("order_rows > 1"), "order_id", hot_left=market.hot.orders)
         surplus = repeated.select(
             *_ROW,
             *named(

@@ -130,7 +130,7 @@ def finish_features(totals: DataFrame, key: Sequence[str] = MART_KEY) -> DataFra
 
 def mart_facts(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
     """The weighted order facts of the busiest regions."""
-    return order_facts(mart_orders(market, config), order_details(market, config), market.hot_orders)
+    return order_facts(mart_orders(market, config), order_details(market, config), market.hot.orders)
 
 
 def customer_features(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:

@@ -54,7 +54,7 @@ def order_facts(spark: SparkSession, source: str, *, config: MartConfig = DEFAUL
     """Widen each order row in the mart with its rating, cost and payment flags."""
     market = Marketplace.from_folder(spark, source)
     scoped = orders.scoped_orders(orders.eligible_orders(market, config), config.region_count)
-    return orders.order_facts(scoped, orders.order_details(market, config), market.hot_orders)
+    return orders.order_facts(scoped, orders.order_details(market, config), market.hot.orders)
 
 
 def customer_stats(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
@@ -100,7 +100,7 @@ def refresh_customer_features(
 def mart_changes(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """List the mart rows that the order change feed adds, removes or alters."""
     market = Marketplace.from_folder(spark, source)
-    updated = market.replacing(orders=apply_updates(market.orders, market.table("updates")))
+    updated = market.revised(orders=apply_updates(market.orders, market.table("updates")))
     return refresh.mart_changes(features.customer_features(market, config), features.customer_features(updated, config))
 
 

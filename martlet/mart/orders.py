@@ -43,7 +43,7 @@ def weighted_orders(market: Marketplace, config: MartConfig = DEFAULTS, fold_ord
     """
     accounts = market.users.groupBy("buyer_id", "user_id", "region").agg(*named(account_copies="count(*)"))
     orders = market.orders.where(is_eligible(config))
-    if fold_orders or set(market.hot_orders) - {None}:
+    if fold_orders or set(market.hot.orders) - {None}:
         orders = orders.groupBy(*ORDER_COLUMNS).agg(*named(order_copies="count(*)"))
     else:
         orders = orders.selectExpr(*ORDER_COLUMNS, "1 AS order_copies")

@@ -17,6 +17,7 @@ from martlet.mart.orders import order_details, order_facts, weighted_orders
 from martlet.mart.regions import RegionCounts
 from martlet.mart.store import StoredMart
 from martlet.operators.joins import matching
+from martlet.operators.skew import is_small
 from martlet.sources.marketplace import Marketplace
 from martlet.sources.scratch import Scratch
 
@@ -42,11 +43,11 @@ def _build(
     mart: StoredMart, counts: RegionCounts, market: Marketplace, orders: StoredOrders, config: MartConfig
 ) -> None:
     version = orders.table.version()
-    current = market.replacing(orders=orders.read(version))
+    current = market.revised(orders=orders.read(version))
     eligible = weighted_orders(current, config)
     counted = counts.record(eligible)
     covered = eligible.where(counts.shift(None, counted).entering)
-    totals = customer_totals(order_facts(covered, order_details(market, config), current.hot_orders), config)
+    totals = customer_totals(order_facts(covered, order_details(market, config), current.hot.orders), config)
     mart.write(finish_features(totals), replace=True, origin={"orders": version, "region_counts": counted})
 
 
@@ -68,17 +69,18 @@ def _update(
 
     affected = before.union(after).where(shift.staying).select(*MART_KEY).distinct()
     accounts = scratch.stage(matching(market.users, affected, MART_KEY).union(market.users.where(shift.entering)))
-    features = _features_of(market.replacing(users=accounts, orders=orders.read(version)), scratch, config)
+    features = _features_of(market.revised(users=accounts, orders=orders.read(version)), scratch, config)
     stale = affected.union(mart.read().where(shift.leaving).select(*MART_KEY))
     mart.merge(features, remove=stale, origin={"orders": version, "region_counts": counted})
 
 
 def _features_of(market: Marketplace, scratch: Scratch, config: MartConfig) -> DataFrame:
-    """Mart rows for the few accounts in ``market``, aggregating details only for their orders."""
+    """Mart rows for the accounts in ``market``. If their orders are few, other orders' details are not shuffled."""
     eligible = scratch.stage(weighted_orders(market, config))
-    order_ids = eligible.select("order_id").distinct()
-    details = [detail.join(order_ids, "order_id", "left_semi") for detail in order_details(market, config)]
-    return finish_features(customer_totals(order_facts(eligible, details, market.hot_orders), config))
+    details, order_ids = order_details(market, config), eligible.select("order_id")
+    if is_small(order_ids):
+        details = [detail.join(order_ids, "order_id", "left_semi") for detail in details]
+    return finish_features(customer_totals(order_facts(eligible, details, market.hot.orders), config))
 
 
 def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:

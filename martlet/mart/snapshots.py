@@ -51,7 +51,7 @@ def feature_snapshots(market: Marketplace, dates: Sequence[date], config: MartCo
     means = (f"avg({rescaled_score(config)}) FILTER (WHERE review_ts < {midnight(day)})" for day in dates)
     ratings = market.reviews.groupBy("order_id").agg(*named(score_by_date=f"array({', '.join(means)})"))
 
-    timelines = order_facts(orders, [ratings, order_costs(market.items), habit_starts], market.hot_orders)
+    timelines = order_facts(orders, [ratings, order_costs(market.items), habit_starts], market.hot.orders)
     # The broadcast holds at most ``region_count`` rows per date.
     regions = F.broadcast(_top_regions_by_date(orders, dates, config.region_count))
     flags = {flag: f"if({flag}_since < {_CUTOFF}, 1, 0)" for flag in habits}

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from fractions import Fraction
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +18,7 @@ _OBSERVED = {feature: f"double({feature})" for feature in NUMERIC_FEATURES} | {
     "avg_order_rating": "if(num_orders_with_rating > 0, double(avg_order_rating), NULL)"
 }
 _OBSERVED_ARRAY = f"array({', '.join(_OBSERVED.values())})"
-_FEATURE_NAME = f"array({literals(NUMERIC_FEATURES)})[number]"
+_FEATURE_NAMES = f"array({literals(NUMERIC_FEATURES)})"
 
 # The least share that a bin is taken to have, so that an empty bin has a finite logarithm.
 _LEAST_SHARE = 0.0001
@@ -31,7 +30,7 @@ def feature_summary(features: DataFrame) -> DataFrame:
     ranked = ranked_values(values, ["region", "number"], value_total=group_sum("value * value_rows"))
     mean = fraction("value_total", "present_rows")
     variance = fraction(f"sum(value_rows * pow(value - {mean}, 2))", "max(present_rows)")
-    return ranked.groupBy("region", *named(feature=_FEATURE_NAME)).agg(
+    return ranked.groupBy("region", *named(feature=f"{_FEATURE_NAMES}[number]")).agg(
         *named(
             present_rows="max(present_rows)",
             missing_rows="sum(if(value IS NULL, value_rows, 0))",
@@ -74,31 +73,36 @@ def feature_drift(features: DataFrame, base_year: int, recent_year: int, bins: i
     )
     was, now = (f"greatest({fraction(side, f'{side}_rows')}, {_LEAST_SHARE})" for side in ("base", "recent"))
     psi = f"if(base_rows > 0 AND recent_rows > 0, sum(({now} - {was}) * ln({now} / {was})), NULL)"
-    return binned.groupBy(*named(feature=_FEATURE_NAME), "base_rows", "recent_rows").agg(*named(psi=psi))
+    return binned.groupBy(*named(feature=f"{_FEATURE_NAMES}[number]"), "base_rows", "recent_rows").agg(*named(psi=psi))
 
 
 def feature_correlations(features: DataFrame) -> DataFrame:
-    """The Pearson correlation of every two features, over the rows that have both; null if one is constant."""
-    pairs = list(combinations(sorted(NUMERIC_FEATURES), 2))
-    places = ", ".join(f"struct({NUMERIC_FEATURES.index(a)}, {NUMERIC_FEATURES.index(b)})" for a, b in pairs)
+    """The Pearson correlation of every two features, over the rows that have both; null if one is constant.
+
+    Each row feeds one running summary per pair of its columns, and only those summaries are shuffled.
+    """
+    width = len(NUMERIC_FEATURES)
     observations = (
         features.select(*named(observed=_OBSERVED_ARRAY))
-        .selectExpr("observed", f"posexplode(array({places})) AS (number, pair)")
-        .select("number", *named(a="observed[pair.col1]", b="observed[pair.col2]"))
+        .selectExpr("observed", "posexplode(observed) AS (place_a, a)")
+        .selectExpr("place_a", "a", "posexplode(observed) AS (place_b, b)")
+        .where("place_a < place_b AND a IS NOT NULL AND b IS NOT NULL")
+        .select("a", "b", *named(number=f"place_a * {width} + place_b"))
     )
     pearson = fraction("covar_pop(a, b)", "stddev_pop(a) * stddev_pop(b)")
-    correlations = (
-        _with_every_number(observations.where("a IS NOT NULL AND b IS NOT NULL"), len(pairs))
+    figures = named(
+        pair_rows="count(a)",
+        correlation=f"if(min(a) < max(a) AND min(b) < max(b), greatest(-1, least(1, {pearson})), NULL)",
+    )
+    place_a, place_b = f"int(number DIV {width})", f"number % {width}"
+    names = f"{_FEATURE_NAMES}[{place_a}], {_FEATURE_NAMES}[{place_b}]"
+    return (
+        _with_every_number(observations, width * width)
         .groupBy("number")
-        .agg(
-            *named(
-                pair_rows="count(a)",
-                correlation=f"if(min(a) < max(a) AND min(b) < max(b), greatest(-1, least(1, {pearson})), NULL)",
-            )
-        )
+        .agg(*figures)
+        .where(f"{place_a} < {place_b}")
+        .select(*named(feature_a=f"least({names})", feature_b=f"greatest({names})"), "pair_rows", "correlation")
     )
-    first_names, second_names = (f"array({literals(names)})[number]" for names in zip(*pairs))
-    return correlations.select(*named(feature_a=first_names, feature_b=second_names), "pair_rows", "correlation")
 
 
 def _with_every_number(rows: DataFrame, count: int) -> DataFrame:

@@ -6,7 +6,7 @@ WITH numbered AS (
     FROM (SELECT COLUMNS(*)::VARCHAR FROM segment_summary) r
     UNION ALL
     SELECT 'top_customers', to_json(r), row_number() OVER (
-               ORDER BY avg_order_cost::DECIMAL(20, 2) DESC NULLS FIRST, user_id::BIGINT NULLS LAST, region)
+               ORDER BY avg_order_cost::DECIMAL(20, 2) DESC NULLS FIRST, try_cast(user_id AS BIGINT), user_id, region)
     FROM (SELECT COLUMNS(*)::VARCHAR FROM top_customers) r
     UNION ALL
     SELECT 'region_stats', to_json(r), row_number() OVER (ORDER BY total_users::BIGINT DESC, region)

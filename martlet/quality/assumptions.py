@@ -61,7 +61,7 @@ def _evidence_per_order(market: Marketplace, buyers: DataFrame, config: MartConf
     )
     evidence = stacked(
         [
-            look_up(orders, buyers, on="buyer_id", hot=market.hot_buyers).select("order_id", *order_counts),
+            look_up(orders, buyers, on="buyer_id", hot=market.hot.buyers).select("order_id", *order_counts),
             market.items.select("order_id", *named(items="1", uncosted_items=f"if({ITEM_COST} IS NULL, 1, 0)")),
             market.payments.select("order_id", *named(payments="1")),
         ]

@@ -56,7 +56,7 @@ def orphan_order_rows(market: Marketplace) -> DataFrame:
 def duplicate_cost_inflation(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
     """Mart rows whose spend would change if exact copies of order and account rows counted once."""
     orders = scoped_orders(weighted_orders(market, config, fold_orders=True), config.region_count)
-    facts = order_facts(orders.where(is_delivered(config)), [order_costs(market.items)], market.hot_orders)
+    facts = order_facts(orders.where(is_delivered(config)), [order_costs(market.items)], market.hot.orders)
     costs = named(
         reported_cost=money("sum(order_total_cost * copies)"), deduplicated_cost=money("sum(order_total_cost)")
     )

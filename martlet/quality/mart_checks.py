@@ -45,7 +45,7 @@ def mart_integrity(mart: DataFrame, market: Marketplace, config: MartConfig = DE
         rating_without_reviews=f"count_if(num_orders_with_rating = 0 AND avg_order_rating != {UNRATED})",
         ends_before_it_starts="count_if(last_order_ts < first_order_ts)",
     )
-    facts = order_facts(mart_orders(market, config), [order_costs(market.items)], market.hot_orders)
+    facts = order_facts(mart_orders(market, config), [order_costs(market.items)], market.hot.orders)
     expected = facts.groupBy(*MART_KEY).agg(
         *named(
             source_rows="1",

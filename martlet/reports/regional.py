@@ -31,7 +31,7 @@ from martlet.sources.marketplace import Marketplace
 def region_versus_rest(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
     """Cost, installments and cancellations of every region, each beside the pooled figure of all others."""
     orders = weighted_orders(market, config).where("region IS NOT NULL")
-    facts = order_facts(orders, order_details(market.without("reviews"), config), market.hot_orders)
+    facts = order_facts(orders, order_details(market.without("reviews"), config), market.hot.orders)
     totals = named(
         total_users="count(user_id)",
         mart_rows="count(*)",
@@ -81,7 +81,7 @@ def region_overlap(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFr
     buyers = market.orders.where(is_eligible(config)).select("buyer_id").distinct()
     accounts = market.users.where("user_id IS NOT NULL AND region IS NOT NULL")
     region_sets = (
-        salted_join(accounts, buyers, "buyer_id", hot_left=market.crowded_buyers)
+        salted_join(accounts, buyers, "buyer_id", hot_left=market.hot.accounts)
         .groupBy("user_id")
         .agg(*named(regions="sort_array(collect_set(region))"))
         .groupBy("regions")
@@ -104,7 +104,7 @@ def region_overlap(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFr
 def monthly_region_trends(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
     """Orders, customers and revenue per mart region and month, with growth on the month and year before."""
     orders = mart_orders(market, config).where("order_id IS NOT NULL AND order_purchase_ts IS NOT NULL")
-    facts = order_facts(orders, [order_costs(market.items)], market.hot_orders)
+    facts = order_facts(orders, [order_costs(market.items)], market.hot.orders)
     period = ["region", "order_month"]
     # One pass leaves a row per distinct order and a row per distinct customer of each month.
     members = (
@@ -160,12 +160,12 @@ def top_region_history(eligible: DataFrame, limit: int = DEFAULTS.region_count)
     orders = eligible.where("order_purchase_ts IS NOT NULL").groupBy("region", "order_id")
     in_order = "OVER (PARTITION BY region ORDER BY since)"
     spells = (
-        orders.agg(*named(since=month_of("min(order_purchase_ts)")))
+        orders.agg(*named(since=month_of("min(order_purchase_ts)"), last_seen=month_of("max(order_purchase_ts)")))
         .groupBy("region", "since")
         .agg(
             *named(
                 order_count=f"sum(count(order_id)) {in_order}",
-                until=f"coalesce(add_months(lead(since) {in_order}, -1), max(since) OVER ())",
+                until=f"coalesce(add_months(lead(since) {in_order}, -1), max(max(last_seen)) OVER ())",
             )
         )
     )

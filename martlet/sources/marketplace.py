@@ -12,30 +12,35 @@ from martlet.operators.joins import matching, salted_join
 from martlet.operators.skew import MAX_HOT_KEYS, hot_keys
 from martlet.sources.schemas import MART_SOURCES, SCHEMAS
 
+# Session setting: the type of buyer, customer and order ids, ``bigint`` (the default) or ``string``.
+ID_TYPE_SETTING = "spark.martlet.idType"
+
 
 class Marketplace:
     """Source tables by role. Each is opened, and checked against its schema, on first use."""
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], id_type: str = "bigint"):
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], id_type: str | None = None):
         self.spark = spark
-        self.id_type = id_type
+        self.id_type = id_type or spark.conf.get(ID_TYPE_SETTING, "bigint")
+        self.hot = HotKeys(self)
         self._open_table = open_table
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, id_type: str = "bigint") -> Marketplace:
+    def from_folder(cls, spark: SparkSession, folder: str, id_type: str | None = None) -> Marketplace:
         """Tables stored as ``<folder>/<table name>.parquet``, each a file or a folder of files."""
         return cls(spark, lambda role: spark.read.parquet(table_path(folder, role)), id_type)
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, names: dict[str, str], id_type: str = "bigint") -> Marketplace:
+    def from_catalog(cls, spark: SparkSession, names: dict[str, str], id_type: str | None = None) -> Marketplace:
         """Catalog tables or views by role, as in ``{"users": "shop.users", "orders": "shop.orders"}``."""
         return cls(spark, lambda role: spark.table(names[role]), id_type)
 
     @classmethod
-    def from_frames(cls, spark: SparkSession, id_type: str = "bigint", **frames: DataFrame) -> Marketplace:
+    def from_frames(cls, spark: SparkSession, id_type: str | None = None, **frames: DataFrame) -> Marketplace:
         """The given DataFrames by role; tables left out are empty."""
-        return cls(spark, lambda role: _empty_table(spark, role, id_type), id_type).replacing(**frames)
+        empty = cls(spark, lambda role: _empty_table(spark, role, empty.id_type), id_type)
+        return empty.replacing(**frames)
 
     def replacing(self, **frames: DataFrame) -> Marketplace:
         """This marketplace with other DataFrames in the given roles."""
@@ -45,7 +50,13 @@ class Marketplace:
 
     def without(self, *roles: str) -> Marketplace:
         """This marketplace with some tables empty. Spark then drops their scans and joins from a plan."""
-        return self.replacing(**{role: _empty_table(self.spark, role, self.id_type) for role in roles})
+        return self.revised(**{role: _empty_table(self.spark, role, self.id_type) for role in roles})
+
+    def revised(self, **frames: DataFrame) -> Marketplace:
+        """Like ``replacing``, for later states or parts of the same tables, whose hot keys need no new sample."""
+        market = self.replacing(**frames)
+        market.hot = self.hot
+        return market
 
     def narrowed_to(self, orders: DataFrame) -> Marketplace:
         """This marketplace with only ``orders`` and their buyers' accounts, for work on a small part of it."""
@@ -89,29 +100,36 @@ class Marketplace:
         """One row per review."""
         return self.table("reviews")
 
+    def join_on_buyer(self, orders: DataFrame, accounts: DataFrame) -> DataFrame:
+        """Join rows drawn from the orders to rows drawn from the accounts, salting buyers hot on either side."""
+        return salted_join(orders, accounts, "buyer_id", hot_left=self.hot.buyers, hot_right=self.hot.accounts)
+
+
+class HotKeys:
+    """The ids of a marketplace that are too frequent for one task. Each list is sampled on first use."""
+
+    def __init__(self, market: Marketplace):
+        self._market = market
+
     @cached_property
-    def hot_buyers(self) -> list:
-        """Buyer ids with too many order rows for one task, such as resellers."""
-        return hot_keys(self.orders, "buyer_id")
+    def buyers(self) -> list:
+        """Buyer ids with very many order rows, such as resellers."""
+        return hot_keys(self._market.orders, "buyer_id")
 
     @cached_property
-    def crowded_buyers(self) -> list:
-        """Buyer ids with too many account rows for one task, such as a placeholder id."""
-        return [buyer for buyer in hot_keys(self.users, "buyer_id") if buyer is not None]
+    def accounts(self) -> list:
+        """Buyer ids with very many account rows, such as a placeholder id."""
+        return [buyer for buyer in hot_keys(self._market.users, "buyer_id") if buyer is not None]
 
     @cached_property
-    def hot_orders(self) -> list:
-        """Order ids with too many rows for one task, before or after the join with their accounts."""
-        hot = hot_keys(self.orders, "order_id")
-        if self.crowded_buyers:
-            multiplied = self.orders.where(is_among("buyer_id", self.crowded_buyers)).select("order_id").distinct()
+    def orders(self) -> list:
+        """Order ids with very many rows, before or after the join with their accounts."""
+        hot = hot_keys(self._market.orders, "order_id")
+        if self.accounts:
+            multiplied = self._market.orders.where(is_among("buyer_id", self.accounts)).select("order_id").distinct()
             hot += [row.order_id for row in multiplied.take(MAX_HOT_KEYS)]
         return hot
 
-    def join_on_buyer(self, orders: DataFrame, accounts: DataFrame) -> DataFrame:
-        """Join rows drawn from the orders to rows drawn from the accounts, salting buyers hot on either side."""
-        return salted_join(orders, accounts, "buyer_id", hot_left=self.hot_buyers, hot_right=self.crowded_buyers)
-
 
 def table_path(folder: str, role: str) -> str:
     """Where a source folder keeps the table in ``role``."""

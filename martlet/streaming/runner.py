@@ -28,6 +28,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Within a stream this is the time of the batch, which the checkpoint records and a replay repeats.
@@ -77,7 +78,8 @@ def read_stream(spark: SparkSession, source: str, role: str, pace: Pace = CATCH_
     path = table_path(source, role)
     files = Files(spark, path)
     has_data = any(not name.startswith("_") for name in files.names_in(path))
-    schema = Marketplace.from_folder(spark, source).table(role).schema if has_data else SCHEMAS[role].ddl()
+    market = Marketplace.from_folder(spark, source)
+    schema = market.table(role).schema if has_data else SCHEMAS[role].ddl(market.id_type)
     if files.is_file(path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern of one.
         folder, name = path.rsplit("/", 1)

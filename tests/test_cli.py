@@ -1,12 +1,17 @@
 """The command line and the configuration file."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from martlet import MartConfig, cli
 from martlet.plans.catalog import JOBS
+from martlet.sources.marketplace import ID_TYPE_SETTING
 from martlet.sources.table import Table
+from tests.example import EXAMPLE
+from tests.support import settings, write_tables
 
 
 def test_job_runs_with_options_and_saves_its_result(spark, messy_source, tmp_path, capsys):
@@ -21,11 +26,19 @@ def test_job_runs_with_options_and_saves_its_result(spark, messy_source, tmp_pat
     assert "from_share" in capsys.readouterr().out
 
 
-def test_help_lists_every_job(capsys):
+def test_sources_with_string_ids(spark, tmp_path, output, capsys):
+    source = write_tables(tmp_path / "source", "string", **EXAMPLE)
+    with settings(spark, {ID_TYPE_SETTING: "bigint"}):
+        cli.main(["top_customers", "--source", source, "--output", output, "--conf", f"{ID_TYPE_SETTING}=string"])
+    assert re.search(r"u1 *\|MSK *\|3 *\|100.00", capsys.readouterr().out)
+
+
+def test_help_and_documentation_list_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     listing = capsys.readouterr().out
-    assert all(name in listing for name in JOBS)
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert all(name in listing and f"`{name}`" in documented for name in JOBS)
 
 
 def test_job_that_keeps_tables_needs_an_output_folder(capsys):
