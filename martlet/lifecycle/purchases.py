@@ -13,6 +13,7 @@ from martlet.functions.decimals import money
 from martlet.functions.expressions import named
 from martlet.functions.rules import is_canceled
 from martlet.mart.orders import order_costs, order_facts, weighted_orders
+from martlet.operators.routing import partitioned_by
 from martlet.operators.running import accumulate, max_before, min_before, sum_before
 from martlet.sources.marketplace import Marketplace
 
@@ -23,12 +24,12 @@ def purchases(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
     """One row per customer and eligible order, at its earliest time; canceled if any of its rows is."""
     rows = weighted_orders(market, config).where(IS_ATTRIBUTABLE)
     outcome = named(purchase_ts="min(order_purchase_ts)", canceled=f"bool_or({is_canceled(config)})")
-    return rows.groupBy("user_id", "order_id").agg(*outcome)
+    return partitioned_by(rows, "order_id", market.hot.known_orders).groupBy("user_id", "order_id").agg(*outcome)
 
 
 def costed_purchases(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
     """``purchases`` with their ``spend``: the order's cost, or 0 if it is canceled or has none."""
-    facts = order_facts(purchases(market, config), [order_costs(market.items)], market.hot.orders)
+    facts = order_facts(purchases(market, config), [order_costs(market.items)], market.hot.known_orders)
     spend = named(spend=money("if(canceled, 0, coalesce(order_total_cost, 0))"))
     return facts.select("user_id", "order_id", "purchase_ts", "canceled", *spend)
 

@@ -34,7 +34,7 @@ def first_order_repeat_rates(
     traits = named(promo="used_promocode <=> 1", installments="used_installments <=> 1", rating_band=_RATING_BAND)
     repeaters = f"count_if(milestone_ts - purchase_ts <= INTERVAL {within_days} DAYS)"
     return (
-        order_facts(firsts, details, market.hot.orders)
+        order_facts(firsts, details, market.hot.known_orders)
         .groupBy("canceled", *traits)
         .agg(*named(customers="count(*)", repeat_customers=repeaters, repeat_rate=fraction(repeaters, "count(*)")))
     )

@@ -11,6 +11,7 @@ from martlet.functions.decimals import fraction
 from martlet.functions.expressions import literal, named
 from martlet.functions.rules import segment_of
 from martlet.lifecycle.purchases import IS_ATTRIBUTABLE
+from martlet.operators.routing import key_and_route
 
 NO_ORDERS = "none"
 
@@ -26,7 +27,7 @@ def segment_history(scoped: DataFrame, config: MartConfig = DEFAULTS) -> DataFra
     top_segment_orders = max(config.segments[-1][0], 1)
     instants = (
         scoped.where(IS_ATTRIBUTABLE)
-        .groupBy("user_id", "region", "order_id")
+        .groupBy("user_id", "region", *key_and_route(scoped, "order_id"))
         .agg(*named(valid_from="min(order_purchase_ts)"))
         .groupBy("user_id", "region", "valid_from")
         .agg(*named(new_orders="count(*)"))

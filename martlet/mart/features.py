@@ -12,6 +12,7 @@ from martlet.functions.decimals import fraction, money, rounded_ratio
 from martlet.functions.expressions import named
 from martlet.functions.rules import is_canceled, is_delivered
 from martlet.mart.orders import mart_orders, order_details, order_facts
+from martlet.operators.routing import key_and_route
 from martlet.sources.marketplace import Marketplace
 
 MART_KEY = ("user_id", "region")
@@ -69,7 +70,7 @@ def customer_totals(facts: DataFrame, config: MartConfig = DEFAULTS, key: Sequen
     expanding the rows, and reuses the partitioning of the joins on ``order_id``.
     """
     copies = "copies" if "copies" in facts.columns else "1"
-    orders = facts.groupBy("order_id", *key, *_ORDER_DETAILS).agg(
+    orders = facts.groupBy(*key_and_route(facts, "order_id"), *key, *_ORDER_DETAILS).agg(
         *named(
             first_ts="min(order_purchase_ts)",
             last_ts="max(order_purchase_ts)",

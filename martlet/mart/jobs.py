@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martlet.config import DEFAULTS, MartConfig
 from martlet.loading.updates import StoredOrders, apply_updates
 from martlet.mart import features, orders, refresh, snapshots, store
+from martlet.operators.routing import route_of
 from martlet.sources.marketplace import Marketplace
 from martlet.sources.scratch import output_folder
 
@@ -53,8 +54,9 @@ def payment_flags(spark: SparkSession, source: str, *, config: MartConfig = DEFA
 def order_facts(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Widen each order row in the mart with its rating, cost and payment flags."""
     market = Marketplace.from_folder(spark, source)
-    scoped = orders.scoped_orders(orders.eligible_orders(market, config), config.region_count)
-    return orders.order_facts(scoped, orders.order_details(market, config), market.hot.orders)
+    scoped = orders.scoped_orders(orders.by_order(orders.eligible_orders(market, config), market), config.region_count)
+    facts = orders.order_facts(scoped, orders.order_details(market, config), market.hot.orders)
+    return facts.drop(route_of("order_id"))
 
 
 def customer_stats(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:

@@ -17,6 +17,7 @@ from martlet.functions.decimals import money
 from martlet.functions.expressions import named
 from martlet.functions.rules import ITEM_COST, is_eligible, payment_habits, rescaled_score
 from martlet.operators.joins import look_up
+from martlet.operators.routing import key_and_route, partitioned_by, shared
 from martlet.sources.marketplace import Marketplace
 from martlet.sources.schemas import ORDER_COLUMNS
 
@@ -43,7 +44,7 @@ def weighted_orders(market: Marketplace, config: MartConfig = DEFAULTS, fold_ord
     """
     accounts = market.users.groupBy("buyer_id", "user_id", "region").agg(*named(account_copies="count(*)"))
     orders = market.orders.where(is_eligible(config))
-    if fold_orders or set(market.hot.orders) - {None}:
+    if fold_orders or market.hot.known_orders:
         orders = orders.groupBy(*ORDER_COLUMNS).agg(*named(order_copies="count(*)"))
     else:
         orders = orders.selectExpr(*ORDER_COLUMNS, "1 AS order_copies")
@@ -53,7 +54,8 @@ def weighted_orders(market: Marketplace, config: MartConfig = DEFAULTS, fold_ord
 
 def region_order_counts(eligible: DataFrame) -> DataFrame:
     """Distinct orders per region. Null is a region, and an order in two regions counts in both."""
-    return eligible.groupBy("region").agg(*named(order_count="count(DISTINCT order_id)"))
+    orders = eligible.select("region", *key_and_route(eligible, "order_id")).distinct()
+    return orders.groupBy("region").agg(*named(order_count="count(order_id)"))
 
 
 def rank_regions(counts: DataFrame, limit: int) -> DataFrame:
@@ -69,15 +71,20 @@ def top_regions(eligible: DataFrame, limit: int = DEFAULTS.region_count) -> Data
 
 def scoped_orders(eligible: DataFrame, limit: int = DEFAULTS.region_count) -> DataFrame:
     """The eligible orders of the busiest regions. A null region can take a place but keeps no rows."""
-    # The broadcast holds at most ``limit`` rows. A semi-join would be pushed into the scan of the
-    # accounts, whose shuffles would then have to wait for the ranking instead of running beside it.
+    eligible = shared(eligible)
+    # The broadcast holds at most ``limit`` rows.
     regions = F.broadcast(top_regions(eligible, limit).select("region"))
     return eligible.join(regions, "region").selectExpr(*eligible.columns)
 
 
-def mart_orders(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
-    """The orders that the mart covers, weighted by ``copies``."""
-    return scoped_orders(weighted_orders(market, config), config.region_count)
+def by_order(orders: DataFrame, market: Marketplace) -> DataFrame:
+    """``orders`` after the one shuffle that serves the region ranking, the joins and the distinct counts."""
+    return partitioned_by(orders, "order_id", market.hot.orders)
+
+
+def mart_orders(market: Marketplace, config: MartConfig = DEFAULTS, fold_orders: bool = False) -> DataFrame:
+    """The ``weighted_orders`` that the mart covers."""
+    return scoped_orders(by_order(weighted_orders(market, config, fold_orders), market), config.region_count)
 
 
 def order_costs(items: DataFrame) -> DataFrame:

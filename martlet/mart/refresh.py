@@ -13,7 +13,7 @@ from martlet.functions.decimals import money
 from martlet.functions.expressions import named
 from martlet.loading.updates import StoredOrders
 from martlet.mart.features import FEATURE_COLUMNS, MART_KEY, customer_totals, finish_features
-from martlet.mart.orders import order_details, order_facts, weighted_orders
+from martlet.mart.orders import by_order, order_details, order_facts, weighted_orders
 from martlet.mart.regions import RegionCounts
 from martlet.mart.store import StoredMart
 from martlet.operators.joins import matching
@@ -46,7 +46,7 @@ def _build(
     current = market.revised(orders=orders.read(version))
     eligible = weighted_orders(current, config)
     counted = counts.record(eligible)
-    covered = eligible.where(counts.shift(None, counted).entering)
+    covered = by_order(eligible.where(counts.shift(None, counted).entering), current)
     totals = customer_totals(order_facts(covered, order_details(market, config), current.hot.orders), config)
     mart.write(finish_features(totals), replace=True, origin={"orders": version, "region_counts": counted})
 
@@ -80,7 +80,8 @@ def _features_of(market: Marketplace, scratch: Scratch, config: MartConfig) -> D
     details, order_ids = order_details(market, config), eligible.select("order_id")
     if is_small(order_ids):
         details = [detail.join(order_ids, "order_id", "left_semi") for detail in details]
-    return finish_features(customer_totals(order_facts(eligible, details, market.hot.orders), config))
+    facts = order_facts(by_order(eligible, market), details, market.hot.orders)
+    return finish_features(customer_totals(facts, config))
 
 
 def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:

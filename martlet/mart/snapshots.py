@@ -18,8 +18,9 @@ from martlet.functions.clock import midnight, months_after
 from martlet.functions.expressions import literals, named
 from martlet.functions.rules import payment_habits, rescaled_score
 from martlet.mart.features import MART_KEY, customer_totals, finish_features
-from martlet.mart.orders import REGION_ORDER, order_costs, order_facts, weighted_orders
+from martlet.mart.orders import REGION_ORDER, by_order, order_costs, order_facts, weighted_orders
 from martlet.operators.joins import stacked
+from martlet.operators.routing import key_and_route, shared
 from martlet.sources.commits import Commit, CommitLog
 from martlet.sources.marketplace import Marketplace
 
@@ -43,7 +44,8 @@ def feature_snapshots(market: Marketplace, dates: Sequence[date], config: MartCo
     busiest regions.
     """
     dates = sorted(set(dates))
-    orders = weighted_orders(market, config).where(f"order_purchase_ts < {midnight(dates[-1])}")
+    known = weighted_orders(market, config).where(f"order_purchase_ts < {midnight(dates[-1])}")
+    orders = shared(by_order(known, market))
     habits = payment_habits(config)
     habit_starts = market.payments.groupBy("order_id").agg(
         *named(**{f"{flag}_since": f"min(payment_ts) FILTER (WHERE {rule})" for flag, rule in habits.items()})
@@ -70,7 +72,8 @@ def _on_later_dates(orders: DataFrame, dates: Sequence[date]) -> DataFrame:
 
 
 def _top_regions_by_date(orders: DataFrame, dates: Sequence[date], limit: int) -> DataFrame:
-    first_seen = orders.groupBy("region", "order_id").agg(*named(order_purchase_ts="min(order_purchase_ts)"))
+    same_order = orders.groupBy("region", *key_and_route(orders, "order_id"))
+    first_seen = same_order.agg(*named(order_purchase_ts="min(order_purchase_ts)"))
     return (
         _on_later_dates(first_seen, dates)
         .groupBy("snapshot_date", "region")

@@ -55,7 +55,8 @@ def loyalty_examples(market: Marketplace, known_before: date, config: MartConfig
         .agg(*named(review=f"min(struct(review_ts, {rescaled_score(config)} AS score))"))
     )
     firsts = first_purchases(purchases(market, config), milestone=LOYAL_ORDERS)
-    facts = order_facts(firsts, [baskets, payment_flags(market.payments, config), first_reviews], market.hot.orders)
+    details = [baskets, payment_flags(market.payments, config), first_reviews]
+    facts = order_facts(firsts, details, market.hot.known_orders)
     in_time = f"milestone_ts - purchase_ts <= INTERVAL {LOYAL_WITHIN_DAYS} DAYS"
     derived = named(
         early_score=f"if(review.review_ts - purchase_ts <= INTERVAL {REVIEW_WAIT_DAYS} DAYS, review.score, NULL)",

@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.functions.expressions import named
-from martlet.operators.skew import ROW_HASH, hot_keys, is_small, with_salt
+from martlet.operators.routing import route_of, with_route
+from martlet.operators.skew import hot_keys, is_small, with_salt
 
 
 def salted_join(
@@ -25,11 +25,16 @@ def salted_join(
 
 
 def look_up(rows: DataFrame, *lookups: DataFrame, on: str, hot: Sequence = ()) -> DataFrame:
-    """Left-join ``rows`` to each of ``lookups``, shuffling ``rows`` once and spreading its ``hot`` keys."""
+    """Left-join ``rows`` to each of ``lookups``, shuffling ``rows`` at most once and spreading its ``hot`` keys."""
+    if route_of(on) in rows.columns:
+        found = F.expr(f"{route_of(on)} = lookup_key AND {on} IS NOT NULL")
+        for lookup in lookups:
+            rows = rows.join(lookup.withColumnRenamed(on, "lookup_key"), found, "left").drop("lookup_key")
+        return rows
+    if set(hot) == {None}:
+        return look_up(with_route(rows, on), *lookups, on=on).drop(route_of(on))
     if not hot:
         return reduce(lambda joined, lookup: joined.join(lookup, on, "left"), lookups, rows)
-    if set(hot) == {None}:
-        return _look_up_scattering_nulls(rows, lookups, on)
     rows = with_salt(rows, on, spread=hot)
     for lookup in lookups:
         rows = rows.join(with_salt(lookup, on, copied=hot), [on, "salt"], "left")
@@ -58,16 +63,6 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def _look_up_scattering_nulls(rows: DataFrame, lookups: Sequence[DataFrame], on: str) -> DataFrame:
-    """A row without a key matches nothing, so it can go anywhere and the lookups keep their partitioning."""
-    route = f"coalesce({on}, CAST({ROW_HASH} AS {dict(rows.dtypes)[on]}))"
-    rows = rows.select(on, *(column for column in rows.columns if column != on), *named(route=route))
-    for lookup in lookups:
-        found = F.expr(f"route = lookup_key AND {on} IS NOT NULL")
-        rows = rows.join(lookup.withColumnRenamed(on, "lookup_key"), found, "left").drop("lookup_key")
-    return rows.drop("route")
-
-
 def _filter_join(rows: DataFrame, keys: DataFrame, on: Sequence[str], also: str, how: str) -> DataFrame:
     # Spark broadcasts small keys. Otherwise both sides are shuffled on the null-safe form of the key,
     # the shape in which adaptive execution can split a hot key that has several columns.

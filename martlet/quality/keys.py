@@ -9,7 +9,7 @@ from martlet.functions.decimals import money
 from martlet.functions.expressions import literal, named
 from martlet.functions.rules import ITEM_COST, is_delivered
 from martlet.mart.features import MART_KEY
-from martlet.mart.orders import order_costs, order_facts, scoped_orders, weighted_orders
+from martlet.mart.orders import mart_orders, order_costs, order_facts
 from martlet.operators.components import connected_components
 from martlet.operators.joins import salted_join, stacked
 from martlet.operators.skew import hot_keys
@@ -55,7 +55,7 @@ def orphan_order_rows(market: Marketplace) -> DataFrame:
 
 def duplicate_cost_inflation(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
     """Mart rows whose spend would change if exact copies of order and account rows counted once."""
-    orders = scoped_orders(weighted_orders(market, config, fold_orders=True), config.region_count)
+    orders = mart_orders(market, config, fold_orders=True)
     facts = order_facts(orders.where(is_delivered(config)), [order_costs(market.items)], market.hot.orders)
     costs = named(
         reported_cost=money("sum(order_total_cost * copies)"), deduplicated_cost=money("sum(order_total_cost)")

@@ -11,6 +11,7 @@ from martlet.functions.rules import ITEM_COST, is_delivered, is_eligible
 from martlet.mart.features import MART_KEY, UNRATED
 from martlet.mart.orders import mart_orders, order_costs, order_facts, top_regions, weighted_orders
 from martlet.operators.joins import stacked
+from martlet.operators.routing import shared
 from martlet.quality.assumptions import as_checks
 from martlet.sources.marketplace import Marketplace
 
@@ -73,7 +74,7 @@ def mart_coverage(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFra
 
     An order with several versions or accounts is counted once, at the furthest stage that any reaches.
     """
-    eligible = weighted_orders(market, config)
+    eligible = shared(weighted_orders(market, config).select("order_id", "region"))
     # The broadcast holds at most ``region_count`` rows.
     busiest = top_regions(eligible, config.region_count).select("region", "rank").hint("broadcast")
     region_stage = "CASE WHEN region IS NULL THEN 2 WHEN rank IS NULL THEN 3 ELSE 4 END"

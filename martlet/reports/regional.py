@@ -16,6 +16,7 @@ from martlet.functions.rules import is_canceled, is_delivered, is_eligible
 from martlet.mart.features import customer_totals
 from martlet.mart.orders import (
     REGION_ORDER,
+    by_order,
     mart_orders,
     order_costs,
     order_details,
@@ -24,13 +25,14 @@ from martlet.mart.orders import (
     weighted_orders,
 )
 from martlet.operators.joins import salted_join
+from martlet.operators.routing import key_and_route
 from martlet.reports.standard import COST_PER_ORDER, DISTINCT_USERS, with_segment
 from martlet.sources.marketplace import Marketplace
 
 
 def region_versus_rest(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
     """Cost, installments and cancellations of every region, each beside the pooled figure of all others."""
-    orders = weighted_orders(market, config).where("region IS NOT NULL")
+    orders = by_order(weighted_orders(market, config).where("region IS NOT NULL"), market)
     facts = order_facts(orders, order_details(market.without("reviews"), config), market.hot.orders)
     totals = named(
         total_users="count(user_id)",
@@ -136,7 +138,8 @@ def _revenue_growth(months: int) -> str:
 
 def payment_mix(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
     """Each mart region's orders by the type of their first payment: share, installments, promo codes, cost."""
-    orders = mart_orders(market, config).where("order_id IS NOT NULL").select("region", "order_id").distinct()
+    scoped = mart_orders(market, config).where("order_id IS NOT NULL")
+    orders = scoped.select("region", *key_and_route(scoped, "order_id")).distinct()
     first_type = "min(payment_type) FILTER (WHERE payment_sequential = 1)"
     payments = market.payments.groupBy("order_id").agg(
         *named(first_payment_type=first_type, **payment_flag_columns(config))

@@ -130,6 +130,11 @@ class HotKeys:
             hot += [row.order_id for row in multiplied.take(MAX_HOT_KEYS)]
         return hot
 
+    @property
+    def known_orders(self) -> list:
+        """The same without null, for rows that are known to have an order id."""
+        return [order for order in self.orders if order is not None]
+
 
 def table_path(folder: str, role: str) -> str:
     """Where a source folder keeps the table in ``role``."""

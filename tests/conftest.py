@@ -41,6 +41,14 @@ def messy_source(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def unnumbered_source(tmp_path_factory):
+    """Messy tables in which a third of the order rows have no id."""
+    tables = messy_tables(seed=3)
+    tables["orders"] = [row if place % 3 else (None, *row[1:]) for place, row in enumerate(tables["orders"])]
+    return write_tables(tmp_path_factory.mktemp("unnumbered"), **tables)
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")

@@ -24,6 +24,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     HOT_KEY_ROWS_SETTING: "8",
 }
+ONLY_THE_HOTTEST = {HOT_KEY_ROWS_SETTING: "50"}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

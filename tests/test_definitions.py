@@ -4,7 +4,7 @@ import pytest
 
 from martlet.definitions import has_definition
 from martlet.plans.catalog import JOBS
-from tests.support import AS_IF_LARGE, assert_as_defined, settings
+from tests.support import AS_IF_LARGE, ONLY_THE_HOTTEST, assert_as_defined, settings
 
 DEFINED = [name for name in JOBS if has_definition(name)]
 
@@ -18,3 +18,21 @@ def test_job_matches_its_definition(spark, small_source, name):
 def test_job_matches_its_definition_on_messy_rows_with_salted_joins(spark, messy_source, name):
     with settings(spark, AS_IF_LARGE):
         assert_as_defined(JOBS[name](spark, messy_source), name, messy_source)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "order_ratings",
+        "order_facts",
+        "customer_features",
+        "backfill_feature_snapshots",
+        "duplicate_cost_inflation",
+        "monthly_region_trends",
+        "payment_mix",
+        "segment_history",
+    ],
+)
+def test_job_matches_its_definition_when_orders_without_an_id_are_routed(spark, unnumbered_source, name):
+    with settings(spark, AS_IF_LARGE | ONLY_THE_HOTTEST):
+        assert_as_defined(JOBS[name](spark, unnumbered_source), name, unnumbered_source)

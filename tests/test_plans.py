@@ -5,42 +5,41 @@ import re
 import pytest
 
 from martlet.plans.catalog import JOBS
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE, ONLY_THE_HOTTEST, settings
 
 
 @pytest.fixture
 def plan_of(spark, small_source, capsys):
-    """The plan that a job gets when no table is small enough to broadcast."""
+    """The plan that a job really ran with when no table is small enough to broadcast."""
 
-    def explain(name, **changes):
+    def explain(name, source=small_source, changes=None):
         wide = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
-        with settings(spark, wide | changes):
-            JOBS[name](spark, small_source).explain()
-        return capsys.readouterr().out
+        with settings(spark, wide | (changes or {})):
+            result = JOBS[name](spark, source)
+            result.collect()
+            result.explain()
+        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
     return explain
 
 
-def test_mart_pushes_filters_prunes_columns_and_stays_in_the_jvm(plan_of):
-    plan = plan_of("customer_features")
-    assert plan.count("PushedFilters: [In(order_status") == 2
-    assert not re.search("review_text|loaded_ts|payment_ts|Python|Expand|SortAggregate|Cartesian|NestedLoop", plan)
+def shuffle_keys(plan):
+    """The first key of every shuffle that ``plan`` runs, leaving out those that it reuses."""
+    return sorted(re.findall(r"- Exchange hashpartitioning\((\w+)", plan))
 
 
-def test_mart_broadcasts_only_the_busiest_regions(plan_of):
+def test_mart_reads_each_source_once_pruned_and_stays_in_the_jvm(plan_of):
     plan = plan_of("customer_features")
-    assert plan.count("BroadcastExchange") == 1
-    assert "TakeOrderedAndProject(limit=3" in plan
-
-
-def test_order_joins_and_distinct_counts_share_one_shuffle_of_the_orders(plan_of):
-    shuffles = re.findall(r"Exchange hashpartitioning\(order_id[^,]*, ([^,)]*)", plan_of("customer_features"))
-    assert len(shuffles) == 4 and all(partitions.isdigit() for partitions in shuffles)
+    assert plan.count("FileScan") == 5 and "PushedFilters: [In(order_status" in plan
+    assert not re.search("review_text|loaded_ts|payment_ts|Python|Expand|SortAggregate|Cartesian|NestedLoop", plan)
+    assert plan.count("BroadcastExchange") == 1 and "TakeOrderedAndProject(limit=3" in plan
+    assert shuffle_keys(plan) == ["buyer_id"] * 3 + ["order_id"] * 4 + ["region", "user_id"]
 
 
-def test_hot_buyers_are_salted(plan_of):
-    assert "salt" not in plan_of("eligible_orders")
-    assert re.search(r"hashpartitioning\(buyer_id[^,]*, salt", plan_of("eligible_orders", **AS_IF_LARGE))
+def test_a_reseller_and_many_missing_order_ids_cost_the_mart_no_further_shuffle(plan_of, unnumbered_source):
+    plan = plan_of("customer_features", unnumbered_source, AS_IF_LARGE | ONLY_THE_HOTTEST)
+    assert re.search(r"hashpartitioning\(buyer_id[^,]*, salt", plan)
+    assert shuffle_keys(plan) == ["buyer_id"] * 3 + ["order_id"] * 3 + ["order_id_route", "region", "user_id"]
 
 
 def test_spend_reports_read_neither_payments_nor_reviews(plan_of):
@@ -54,4 +53,4 @@ def test_ranks_are_cut_before_the_shuffle(plan_of, name):
 
 @pytest.mark.parametrize("name", ["orphan_order_rows", "order_costs", "payment_flags"])
 def test_one_shuffle_is_enough(plan_of, name):
-    assert plan_of(name).count("Exchange") == 1
+    assert shuffle_keys(plan_of(name)) == ["order_id"]
