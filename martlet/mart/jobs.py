@@ -93,10 +93,12 @@ def refresh_customer_features(
     market, folder = Marketplace.from_folder(spark, source), output_folder(spark, output)
     stored = StoredOrders(spark, folder)
     stored.create_if_absent(market.orders)
-    if not store.StoredMart(spark, folder).table.exists():
-        refresh.refresh_mart(market, stored, folder, config)
+    refresher = refresh.MartRefresher(market, stored, folder, config)
+    if not refresher.mart.table.exists():
+        refresher.refresh()
     stored.merge(market.table("updates"))
-    return refresh.refresh_mart(market, stored, folder, config)
+    refresher.refresh()
+    return refresher.mart.read()
 
 
 def mart_changes(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:

@@ -22,66 +22,67 @@ from martlet.sources.marketplace import Marketplace
 from martlet.sources.scratch import Scratch
 
 
-def refresh_mart(market: Marketplace, orders: StoredOrders, folder: str, config: MartConfig = DEFAULTS) -> DataFrame:
-    """Bring the mart in ``folder`` up to the current version of ``orders``, and return it.
+class MartRefresher:
+    """Keeps the mart in ``folder`` in step with the stored ``orders``.
 
-    Only two kinds of rows are recomputed: customers whom a changed order reached before or reaches
-    now, and regions that enter the busiest. A mart that is absent, or was not built from ``orders``, is
-    built in full. The other tables of ``market`` must be those that the mart was built from.
+    The accounts, items, payments and reviews come from ``market``. A change to those reaches the mart
+    only for the customers that a refresh recomputes anyway.
     """
-    mart, counts = StoredMart(market.spark, folder), RegionCounts(market.spark, folder, config)
-    origin = mart.table.origin()
-    if origin is None:
-        _build(mart, counts, market, orders, config)
-    elif origin["orders"] < orders.table.version():
-        with Scratch(market.spark) as scratch:
-            _update(mart, counts, market, orders, scratch, config)
-    return mart.read()
-
-
-def _build(
-    mart: StoredMart, counts: RegionCounts, market: Marketplace, orders: StoredOrders, config: MartConfig
-) -> None:
-    version = orders.table.version()
-    current = market.revised(orders=orders.read(version))
-    eligible = weighted_orders(current, config)
-    counted = counts.record(eligible)
-    covered = by_order(eligible.where(counts.shift(None, counted).entering), current)
-    totals = customer_totals(order_facts(covered, order_details(market, config), current.hot.orders), config)
-    mart.write(finish_features(totals), replace=True, origin={"orders": version, "region_counts": counted})
-
-
-def _update(
-    mart: StoredMart,
-    counts: RegionCounts,
-    market: Marketplace,
-    orders: StoredOrders,
-    scratch: Scratch,
-    config: MartConfig,
-) -> None:
-    origin, version = mart.table.origin(), orders.table.version()
-    old_rows, new_rows = orders.changes_after(origin["orders"])
-    before, after = (
-        scratch.stage(weighted_orders(market.narrowed_to(rows), config)) for rows in (scratch.stage(old_rows), new_rows)
-    )
-    counted = counts.record(after, withdrawn=before, base_version=origin["region_counts"])
-    shift = counts.shift(origin["region_counts"], counted)
-
-    affected = before.union(after).where(shift.staying).select(*MART_KEY).distinct()
-    accounts = scratch.stage(matching(market.users, affected, MART_KEY).union(market.users.where(shift.entering)))
-    features = _features_of(market.revised(users=accounts, orders=orders.read(version)), scratch, config)
-    stale = affected.union(mart.read().where(shift.leaving).select(*MART_KEY))
-    mart.merge(features, remove=stale, origin={"orders": version, "region_counts": counted})
-
-
-def _features_of(market: Marketplace, scratch: Scratch, config: MartConfig) -> DataFrame:
-    """Mart rows for the accounts in ``market``. If their orders are few, other orders' details are not shuffled."""
-    eligible = scratch.stage(weighted_orders(market, config))
-    details, order_ids = order_details(market, config), eligible.select("order_id")
-    if is_small(order_ids):
-        details = [detail.join(order_ids, "order_id", "left_semi") for detail in details]
-    facts = order_facts(by_order(eligible, market), details, market.hot.orders)
-    return finish_features(customer_totals(facts, config))
+
+    def __init__(self, market: Marketplace, orders: StoredOrders, folder: str, config: MartConfig = DEFAULTS):
+        self.mart = StoredMart(market.spark, folder)
+        self._counts = RegionCounts(market.spark, folder, config)
+        self._market = market
+        self._orders = orders
+        self._config = config
+
+    def refresh(self) -> None:
+        """Bring the mart up to the current version of the orders.
+
+        Only two kinds of rows are recomputed: customers whom a changed order reached before or reaches
+        now, and regions that enter the busiest. A mart that is absent, or was built from other orders
+        or by other rules, is built in full.
+        """
+        origin, version = self.mart.table.origin(), self._orders.table.version()
+        if origin is None or origin["rules"] != repr(self._config):
+            self._build(version)
+        elif origin["orders"] < version:
+            with Scratch(self._market.spark) as scratch:
+                self._update(origin, version, scratch)
+
+    def _build(self, version: int) -> None:
+        eligible = weighted_orders(self._market.revised(orders=self._orders.read(version)), self._config)
+        counted = self._counts.record(eligible)
+        covered = eligible.where(self._counts.shift(None, counted).entering)
+        features = self._features(covered, order_details(self._market, self._config))
+        self.mart.write(features, replace=True, origin=self._origin(version, counted))
+
+    def _update(self, origin: dict, version: int, scratch: Scratch) -> None:
+        market, config = self._market, self._config
+        old_rows, new_rows = self._orders.changes_after(origin["orders"])
+        before = scratch.stage(weighted_orders(market.narrowed_to(scratch.stage(old_rows)), config))
+        after = scratch.stage(weighted_orders(market.narrowed_to(new_rows), config))
+        counted = self._counts.record(after, withdrawn=before, base_version=origin["region_counts"])
+        shift = self._counts.shift(origin["region_counts"], counted)
+
+        affected = before.union(after).where(shift.staying).select(*MART_KEY).distinct()
+        accounts = scratch.stage(matching(market.users, affected, MART_KEY).union(market.users.where(shift.entering)))
+        their_market = market.revised(users=accounts, orders=self._orders.read(version))
+        their_orders = scratch.stage(weighted_orders(their_market, config))
+        details, order_ids = order_details(market, config), their_orders.select("order_id")
+        if is_small(order_ids):
+            # Spark applies a broadcast semi-join at the scan, so other orders' details are never shuffled.
+            details = [detail.join(order_ids, "order_id", "left_semi") for detail in details]
+
+        stale = affected.union(self.mart.read().where(shift.leaving).select(*MART_KEY))
+        self.mart.merge(self._features(their_orders, details), remove=stale, origin=self._origin(version, counted))
+
+    def _features(self, orders: DataFrame, details: list[DataFrame]) -> DataFrame:
+        facts = order_facts(by_order(orders, self._market), details, self._market.hot.orders)
+        return finish_features(customer_totals(facts, self._config))
+
+    def _origin(self, orders_version: int, counts_version: int) -> dict:
+        return {"orders": orders_version, "region_counts": counts_version, "rules": repr(self._config)}
 
 
 def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -25,7 +25,11 @@ def salted_join(
 
 
 def look_up(rows: DataFrame, *lookups: DataFrame, on: str, hot: Sequence = ()) -> DataFrame:
-    """Left-join ``rows`` to each of ``lookups``, shuffling ``rows`` at most once and spreading its ``hot`` keys."""
+    """Left-join ``rows`` to each of ``lookups``, shuffling ``rows`` at most once and spreading its ``hot`` keys.
+
+    Rows that already have a route are joined along it and keep it. Where only null is hot, a route
+    is enough; a real hot key needs salt.
+    """
     if route_of(on) in rows.columns:
         found = F.expr(f"{route_of(on)} = lookup_key AND {on} IS NOT NULL")
         for lookup in lookups:

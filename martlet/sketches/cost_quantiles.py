@@ -8,6 +8,7 @@ from martlet.config import DEFAULTS, MartConfig
 from martlet.functions.expressions import literals, named
 from martlet.functions.rules import is_delivered
 from martlet.mart.orders import order_costs, weighted_orders
+from martlet.operators.routing import partitioned_by
 from martlet.sources.marketplace import Marketplace
 
 PERCENTILES = (50, 90, 99)
@@ -21,10 +22,11 @@ def order_cost_quantiles(market: Marketplace, config: MartConfig = DEFAULTS) ->
 
     Each estimate is one of the region's costs, to the fifteen digits that the summary keeps.
     """
-    delivered = weighted_orders(market, config).where(f"{is_delivered(config)} AND region IS NOT NULL")
+    delivered = weighted_orders(market, config).where(is_delivered(config)).select("region", "order_id").dropna()
+    orders = partitioned_by(delivered, "order_id", market.hot.known_orders).distinct()
     costs = order_costs(market.items).where("order_total_cost IS NOT NULL")
     shares = literals(percent / 100 for percent in PERCENTILES)
     summary = named(order_count="count(*)", costs=f"percentile_approx(order_total_cost, array({shares}), {ACCURACY})")
-    regions = delivered.select("region", "order_id").distinct().join(costs, "order_id").groupBy("region").agg(*summary)
+    regions = orders.join(costs, "order_id").groupBy("region").agg(*summary)
     percentiles = {f"p{percent}_cost": f"costs[{place}]" for place, percent in enumerate(PERCENTILES)}
     return regions.select("region", "order_count", *named(**percentiles))

@@ -61,7 +61,9 @@ class Marketplace:
     def narrowed_to(self, orders: DataFrame) -> Marketplace:
         """This marketplace with only ``orders`` and their buyers' accounts, for work on a small part of it."""
         buyers = orders.select("buyer_id").dropna().distinct()
-        return self.replacing(orders=orders, users=matching(self.users, buyers, ["buyer_id"]))
+        market = self.replacing(orders=orders, users=matching(self.users, buyers, ["buyer_id"]))
+        market.hot.accounts = self.hot.accounts
+        return market
 
     def table(self, role: str) -> DataFrame:
         """The table in ``role``, with its declared columns and types."""

@@ -7,6 +7,7 @@ A batch that is replayed after a stop thus computes the same rows and skips the
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -30,6 +31,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 # Within a stream this is the time of the batch, which the checkpoint records and a replay repeats.
 BATCH_TIME = "current_timestamp()"
@@ -115,7 +117,7 @@ def start(
 
     writer = stream.writeStream.outputMode("update" if stateful else "append").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
-    with _defaults(spark, _STATE_SETTINGS):
+    with _STARTING, _defaults(spark, _STATE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).start()
 
 

@@ -71,10 +71,14 @@ def defined(name, source):
         return database.sql(definition(name)).to_arrow_table()
 
 
+def collected(result):
+    """A Spark DataFrame or an Arrow table, as the latter."""
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def tuples(result):
-    """The rows of a Spark DataFrame or an Arrow table, in their order."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    """The rows of ``result``, in their order."""
+    return list(zip(*(column.to_pylist() for column in collected(result).columns)))
 
 
 def as_text(result):
@@ -97,7 +101,7 @@ def assert_same_rows(actual, expected):
 
 def assert_as_defined(result, name, source):
     """``result`` has the columns, types and rows that the SQL definition of ``name`` gives."""
-    actual, expected = result.toArrow(), defined(name, source)
+    actual, expected = collected(result), defined(name, source)
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(tuples(actual), tuples(expected))
 

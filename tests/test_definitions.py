@@ -1,38 +1,84 @@
-"""Every job with a SQL definition returns what that definition says."""
+"""Every job returns what its SQL definition says, on sample, messy and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from martlet.definitions import has_definition
 from martlet.plans.catalog import JOBS
-from tests.support import AS_IF_LARGE, ONLY_THE_HOTTEST, assert_as_defined, settings
+from tests.support import AS_IF_LARGE, ONLY_THE_HOTTEST, assert_as_defined, settings, write_tables
 
 DEFINED = [name for name in JOBS if has_definition(name)]
 
+ROUTED = [
+    "order_ratings",
+    "order_facts",
+    "customer_features",
+    "refresh_customer_features",
+    "backfill_feature_snapshots",
+    "duplicate_cost_inflation",
+    "region_versus_rest",
+    "monthly_region_trends",
+    "payment_mix",
+    "segment_history",
+]
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, small_source, name):
-    assert_as_defined(JOBS[name](spark, small_source), name, small_source)
 
+def run_selected_jobs(request, spark, source):
+    """Run the jobs of the selected tests side by side, as one small job leaves most cores idle."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job: job(spark, source).toArrow(), JOBS[name]) for name in names}
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition_on_messy_rows_with_salted_joins(spark, messy_source, name):
+
+@pytest.fixture(scope="module")
+def empty_source(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, small_source):
+    return run_selected_jobs(request, spark, small_source)
+
+
+@pytest.fixture(scope="module")
+def on_messy(request, spark, messy_source):
     with settings(spark, AS_IF_LARGE):
-        assert_as_defined(JOBS[name](spark, messy_source), name, messy_source)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "order_ratings",
-        "order_facts",
-        "customer_features",
-        "backfill_feature_snapshots",
-        "duplicate_cost_inflation",
-        "monthly_region_trends",
-        "payment_mix",
-        "segment_history",
-    ],
-)
-def test_job_matches_its_definition_when_orders_without_an_id_are_routed(spark, unnumbered_source, name):
+        return run_selected_jobs(request, spark, messy_source)
+
+
+@pytest.fixture(scope="module")
+def on_unnumbered(request, spark, unnumbered_source):
     with settings(spark, AS_IF_LARGE | ONLY_THE_HOTTEST):
-        assert_as_defined(JOBS[name](spark, unnumbered_source), name, unnumbered_source)
+        return run_selected_jobs(request, spark, unnumbered_source)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_source):
+    return run_selected_jobs(request, spark, empty_source)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_sample_tables(on_sample, small_source, name):
+    assert_as_defined(on_sample[name].result(), name, small_source)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_messy_tables_with_salted_joins(on_messy, messy_source, name):
+    assert_as_defined(on_messy[name].result(), name, messy_source)
+
+
+@pytest.mark.parametrize("name", ROUTED)
+def test_many_orders_without_an_id(on_unnumbered, unnumbered_source, name):
+    assert_as_defined(on_unnumbered[name].result(), name, unnumbered_source)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_tables(on_empty, empty_source, name):
+    result = on_empty[name].result()
+    if has_definition(name):
+        assert_as_defined(result, name, empty_source)
+    elif name == "mart_integrity":
+        assert set(result["violations"].to_pylist()) == {0}
+    else:
+        assert result.num_rows == 0

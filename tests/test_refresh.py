@@ -2,6 +2,7 @@
 
 import pytest
 
+from martlet import MartConfig
 from martlet.mart import jobs
 from martlet.mart.store import StoredMart
 from tests.messy import CANCELED, DELIVERED
@@ -56,6 +57,8 @@ def test_stopped_refresh_leaves_the_old_mart_and_catches_up_later(spark, source,
     refresh(spark, source, output)
 
 
-def test_mart_of_unknown_origin_is_rebuilt(spark, source, messy_source, output):
+def test_mart_of_other_origin_or_rules_is_rebuilt(spark, source, messy_source, output):
     jobs.materialize_features(spark, messy_source, output)
     refresh(spark, source, output)
+    narrower = jobs.refresh_customer_features(spark, source, output, config=MartConfig(region_count=1))
+    assert as_text(narrower.select("region")) == list("AAA")
