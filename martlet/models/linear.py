@@ -49,7 +49,7 @@ def fit_logistic(rows: DataFrame, inputs: dict[str, str], label: str) -> LinearM
     if summary.lowest == summary.highest:
         positives = summary.rows * (summary.lowest or 0.0)
         return _model(inputs, summary, [0.0] * len(inputs), math.log((positives + 1) / (summary.rows - positives + 1)))
-    fitted = LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=50).fit(training)
+    fitted = LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=50, tol=1e-4).fit(training)
     return _model(inputs, summary, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
