@@ -48,6 +48,8 @@ def segment_migration(bought: DataFrame, from_years: Sequence[int], config: Mart
 
     A customer's segment in a year follows that year's purchases alone.
     """
+    if not from_years:
+        raise ValueError("segment migration needs at least one year to start from")
     years = sorted({*from_years, *(year + 1 for year in from_years)})
     segments = {
         f"segment_{year}": segment_of(f"count_if(year(purchase_ts) = {year})", config, NO_ORDERS) for year in years

@@ -31,6 +31,8 @@ _CUTOFF = "CAST(snapshot_date AS timestamp_ntz)"
 
 def quarter_starts(first: date, last: date) -> list[date]:
     """Every third month's date from ``first`` up to ``last``."""
+    if last < first:
+        raise ValueError(f"the last snapshot date, {last}, is before the first, {first}")
     dates = []
     while (day := months_after(first, 3 * len(dates))) <= last:
         dates.append(day)

@@ -18,14 +18,18 @@ from martlet.functions.expressions import named
 from martlet.functions.rules import is_canceled, is_eligible
 from martlet.sources.marketplace import Marketplace
 from martlet.sources.schemas import ORDER_COLUMNS
+from martlet.sources.scratch import stage
 from martlet.sources.table import Table
 from martlet.streaming.runner import CATCH_UP, Batch, Pace, first_sightings, start
 
 
 def located_orders(orders: DataFrame, market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
-    """The stream's eligible orders that have an id and a time, with customer and region from ``market``."""
+    """The stream's eligible orders that have an id and a time, with customer and region from ``market``.
+
+    The distinct accounts are staged once, so that no batch has to find them again.
+    """
     usable = orders.where(f"{is_eligible(config)} AND order_id IS NOT NULL AND order_purchase_ts IS NOT NULL")
-    return market.join_on_buyer(usable.select(*ORDER_COLUMNS), market.users.distinct())
+    return market.join_on_buyer(usable.select(*ORDER_COLUMNS), stage(market.users.distinct()))
 
 
 class DistinctCounts:

@@ -57,6 +57,7 @@ class OrderSessions:
         return self.table.read().select("buyer_id", "session_start", "session_end", "order_count")
 
     def _apply(self, batch: Batch) -> None:
+        """The batch holds the changed state rows: slots, which have no ``order_id``, and orders."""
         visitors = batch.rows.where("size(slots) > 1").select("buyer_id", "order_id", "home_slot", "slots")
         self._visitors.merge(visitors, version=batch.id)
 

@@ -85,7 +85,8 @@ def test_landing_in_small_batches_quarantines_every_unusable_row(spark, tmp_path
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_crowded_sessions_with_orders_that_recur_at_many_times(spark, tmp_path, output):
+def test_crowded_sessions_with_recurring_orders_across_a_compaction(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr("martlet.sources.table.MERGES_PER_SNAPSHOT", 2)
     dice, start = random.Random(9), datetime(2024, 1, 31, 12)
     for _ in range(4):
         times = (start + timedelta(minutes=5 * dice.randrange(300)) for _ in range(40))
