@@ -28,19 +28,27 @@ class Files:
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith("."))
 
-    def create(self, path: str, text: str = "") -> None:
+    def create(self, path: str, content: str | bytes = "") -> None:
         """Write a new small file. An existing file is an error, never overwritten."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
 
+    def qualified(self, path: str) -> str:
+        """``path`` with its file system's scheme in front."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def read(self, path: str) -> str:
         """The text of a small file."""
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

@@ -36,7 +36,8 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._path = f"{shared_root(spark)}/martlet-scratch-{uuid.uuid4().hex}"
-        self._folder = Files(spark, self._path).make_temporary_folder(self._path)
+        self._files = Files(spark, self._path)
+        self._folder = self._files.make_temporary_folder(self._path)
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return the written copy."""
@@ -44,6 +45,11 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def put(self, name: str, content: bytes) -> str:
+        """Write a small file and return its full address."""
+        self._files.create(f"{self._path}/{name}", content)
+        return self._files.qualified(f"{self._path}/{name}")
+
     def __enter__(self) -> Scratch:
         return self
 
