@@ -1,0 +1,72 @@
+"""A split-block Bloom filter made of DataFrame operations, for keeping rows out of a shuffle.
+
+The low bits of a 64-bit hash choose a block, which is one ``bigint``. Its top 16 bits choose one bit in
+each of the block's four lanes. Only blocks with a bit set are stored, as rows ``filter_block, filter_bits``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from martlet.functions.expressions import named
+from martlet.sources.scratch import stage
+
+# Session setting: the most blocks of a broadcast filter. At eight hashes a block, 3% of probes pass wrongly.
+MAX_BLOCKS_SETTING = "spark.martlet.bloomFilterBlocks"
+DEFAULT_MAX_BLOCKS = 1 << 22
+
+_LANES = range(4)
+_BLOCKS_PER_HASH = 4
+
+
+class BloomFilter:
+    """A set of hashes that may answer yes wrongly, but never no.
+
+    A filter wider than the session allows is folded onto itself, which bounds the broadcast. That only
+    lets more rows through to the exact step behind the filter, so no result depends on the bound.
+    """
+
+    def __init__(self, blocks: DataFrame, width: int):
+        allowed = int(blocks.sparkSession.conf.get(MAX_BLOCKS_SETTING, str(DEFAULT_MAX_BLOCKS)))
+        self._width = min(width, 1 << (allowed.bit_length() - 1))
+        folded = blocks.groupBy(*named(filter_block=_block("block", self._width)))
+        self._blocks = stage(folded.agg(*named(filter_bits="bit_or(bits)")))
+
+    @classmethod
+    def of_all(cls, rows: DataFrame, hashed: str) -> BloomFilter:
+        """The filter of every value that the formula ``hashed`` takes in ``rows``."""
+        width = 1 << 48
+        return cls(_insertions(rows, hashed, width), width)
+
+    @classmethod
+    def of_repeats(cls, rows: DataFrame, hashed: str, row_count: int) -> BloomFilter:
+        """The filter of the values that ``hashed`` may take more than once.
+
+        Every task inserts its hashes and counts the insertions per block; the tasks' blocks are then merged.
+        A second insertion of a hash sets no new bit, so its block ends with fewer bits than insertions in
+        every lane. All other blocks are cleared.
+        """
+        width = 1 << (_BLOCKS_PER_HASH * row_count).bit_length()
+        merged = _insertions(rows, hashed, width).groupBy("block").agg(*named(bits="bit_or(bits)", inserted="count(*)"))
+        lane_bits = ", ".join(f"bit_count(shiftrightunsigned(bits, {16 * lane}) & 65535)" for lane in _LANES)
+        return cls(merged.where(f"greatest({lane_bits}) < inserted"), width)
+
+    def split(self, rows: DataFrame, hashed: str) -> tuple[DataFrame, DataFrame]:
+        """The ``rows`` whose hash is surely absent, and the others. Neither part is shuffled."""
+        probed = rows.join(F.broadcast(self._blocks), F.expr(f"{_block(hashed, self._width)} = filter_block"), "left")
+        absent = f"({_bits(hashed)} & ~coalesce(filter_bits, 0L)) != 0"
+        return probed.where(absent).select(*rows.columns), probed.where(f"NOT ({absent})").select(*rows.columns)
+
+
+def _insertions(rows: DataFrame, hashed: str, width: int) -> DataFrame:
+    return rows.select(*named(hashed=hashed)).select(*named(block=_block("hashed", width), bits=_bits("hashed")))
+
+
+def _block(hashed: str, width: int) -> str:
+    return f"({hashed} & {width - 1}L)"
+
+
+def _bits(hashed: str) -> str:
+    places = (f"{16 * lane} + int(shiftrightunsigned({hashed}, {48 + 4 * lane}) & 15)" for lane in _LANES)
+    return f"({' | '.join(f'shiftleft(1L, {place})' for place in places)})"
