@@ -10,6 +10,7 @@ import pytest
 
 from martlet.models import clusters, jobs, kmeans
 from martlet.models.outliers import customer_outliers
+from martlet.models.store import ModelStore
 from martlet.models.tiers import spend_tiers
 from martlet.sources.table import Table
 from tests.support import assert_same_rows, defined, tuples
@@ -89,6 +90,7 @@ def test_clusters_explain_most_variance_and_score_again_from_the_stored_model(sp
 
     sizes = dict(tuples(Table(spark, f"{output}/cluster_profiles").read().select("cluster", "mart_rows")))
     assert sizes == Counter(assigned.values()) and sorted(sizes) == list(range(5))
+    assert ModelStore(spark, f"{output}/cluster_model", clusters.ClusterModel).load().converged
     again = jobs.customer_clusters(spark, medium_source, output, groups=2, retrain=False)
     assert {row[:2]: row[2] for row in tuples(again)} == assigned
 
@@ -101,12 +103,13 @@ def test_every_distinct_point_gets_a_cluster_while_there_are_enough(spark, disti
     assert sorted(cluster for _, cluster in set(tuples(assigned))) == list(range(distinct))
 
 
-def test_centres_are_the_means_of_their_rows_even_from_a_coarse_grid(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "MAX_CELLS", 6)
-    dice = random.Random(7)
-    blobs = [[dice.gauss(middle, 0.2) for _ in range(200)] for middle in (-1, 1)]
-    points = spark.createDataFrame([(place,) for blob in blobs for place in blob], "place double")
-    assert np.ravel(kmeans.fit_centres(points, [2])) == pytest.approx(np.mean(blobs, axis=1))
+def test_fits_converge_on_all_rows_or_say_that_they_did_not(spark):
+    places = np.random.default_rng(7).exponential(size=3000).round(2)
+    points = spark.createDataFrame([(place,) for place in places.tolist()], "place double")
+    [fit] = kmeans.fit_centres(points, [3], restarts=2, max_iterations=kmeans.MAX_ITERATIONS)
+    labels = np.abs(places[:, None] - np.ravel(fit.centres)).argmin(axis=1)
+    assert fit.converged and np.ravel(fit.centres) == pytest.approx([places[labels == at].mean() for at in range(3)])
+    assert not kmeans.fit_centres(points, [3], restarts=1, max_iterations=1)[0].converged
 
 
 def test_planted_number_of_groups_is_recommended(spark):
@@ -124,4 +127,4 @@ def test_cluster_counts_from_two_to_ten_are_compared(spark, source):
     figures = jobs.cluster_count_choice(spark, source).collect()
     assert [row.clusters for row in figures] == list(range(2, 11))
     assert sum(row.recommended for row in figures) == 1
-    assert all(0 < row.silhouette <= 1 and -1 <= row.stability <= 1 for row in figures)
+    assert all(row.converged and 0 < row.silhouette <= 1 and -1 <= row.stability <= 1 for row in figures)
