@@ -11,30 +11,32 @@ from collections.abc import Sequence
 from datetime import date
 
 from martlet.config import MartConfig
-from martlet.plans.catalog import JOBS
+from martlet.plans.catalog import JOBS, Job
 from martlet.session import build_session
+from martlet.sources.scratch import transient
 from martlet.sources.table import publish
 from martlet.streaming.runner import Pace
 
+_SHOWN_CHARACTERS = 200
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, store its result if asked to, and print the first rows."""
-    arguments = vars(_parser().parse_args(argv))
+
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] = JOBS) -> None:
+    """Run one of ``jobs``, store its result if asked to, and print the first rows."""
+    arguments = vars(_parser(jobs).parse_args(argv))
     name, save, show, conf = (arguments.pop(key) for key in ("job", "save", "show", "conf"))
     spark = build_session(f"martlet {name}", dict(setting.split("=", 1) for setting in conf))
-    result = JOBS[name](spark, **arguments)
-    if save:
-        result = publish(result, save)
-    result.show(show, truncate=False)
+    with transient(spark):
+        result = jobs[name](spark, **arguments)
+        (publish(result, save) if save else result).show(show, truncate=_SHOWN_CHARACTERS)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="martlet", description="Customer analytics for online marketplaces.")
+def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="martlet", description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("--source", required=True, metavar="FOLDER", help="folder with the source tables")
+        command.add_argument("--source", required=True, help="the source tables' folder, or catalog:<namespace>")
         command.add_argument("--save", metavar="FOLDER", help="store the returned rows as a table here")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")

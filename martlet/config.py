@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from pathlib import Path
 
 
@@ -60,6 +60,11 @@ class MartConfig:
         if self.region_count < 1 or self.score_divisor < 1:
             raise ValueError("region_count and score_divisor must be positive")
 
+    def mart_rules(self) -> dict:
+        """The fields that shape the mart itself, as opposed to the reports on it."""
+        for_reports = ("segments", "unknown_segment", "month_names")
+        return {name: value for name, value in asdict(self).items() if name not in for_reports}
+
     @classmethod
     def from_file(cls, path: str) -> MartConfig:
         """The defaults, overridden by the fields of a JSON object."""

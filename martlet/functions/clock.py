@@ -12,6 +12,11 @@ from datetime import date
 SECONDS_PER_DAY = 86_400
 
 
+def utc_clock(zoned: str) -> str:
+    """What a clock in UTC shows at the zoned time, whatever the session's zone."""
+    return f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL '0.000001' SECOND * unix_micros({zoned}))"
+
+
 def seconds_between(start: str, end: str) -> str:
     """Whole seconds from ``start`` to ``end``."""
     return f"CAST({end} - {start} AS bigint)"

@@ -13,12 +13,12 @@ def money(amount: str) -> str:
 
 
 def rounded_ratio(numerator: str, count: str, places: int = 2) -> str:
-    """A sum with at most two decimals over a whole number, rounded once.
+    """A sum with at most six decimals over a whole number, rounded once.
 
     Nested sums widen to 38 digits, and dividing those keeps only six decimals, which would round
     twice. Narrowing the numerator first leaves the quotient sixteen.
     """
-    return money(f"round(try_divide(CAST({numerator} AS decimal(24,2)), {count}), {places})")
+    return money(f"round(try_divide(CAST({numerator} AS decimal(28,6)), {count}), {places})")
 
 
 def rounded_mean(value: str, places: int = 2) -> str:

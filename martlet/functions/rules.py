@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
+
 from martlet.config import MartConfig
 from martlet.functions.expressions import literal, literals
 
@@ -24,10 +27,10 @@ def is_eligible(config: MartConfig) -> str:
     return f"(order_status IN ({literals([config.delivered, config.canceled])}))"
 
 
-def rescaled_score(config: MartConfig, whole: bool = True) -> str:
-    """A review's score on the short scale. Whole scores drop the remainder, so 45 gives 4."""
+def rescaled_score(reviews: DataFrame, config: MartConfig) -> str:
+    """A review's score on the short scale. 45 gives 4 in a column of integers, and 4.5 in any other."""
     shortened = f"CAST(review_score DIV {config.score_divisor} AS int)"
-    if not whole:
+    if not isinstance(reviews.schema["review_score"].dataType, IntegralType):
         shortened = f"review_score / {config.score_divisor}"
     return f"if(review_score > {config.max_score}, {shortened}, review_score)"
 

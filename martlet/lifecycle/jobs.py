@@ -7,17 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.config import DEFAULTS, MartConfig
+from martlet.functions.rules import is_delivered
 from martlet.lifecycle import activity, purchases, second_order, segments
 from martlet.mart.orders import mart_orders, weighted_orders
 from martlet.sources.marketplace import Marketplace
 
 
 def _purchases(spark: SparkSession, source: str, config: MartConfig) -> DataFrame:
-    return purchases.purchases(Marketplace.from_folder(spark, source), config)
+    return purchases.purchases(Marketplace.at(spark, source), config)
 
 
 def _costed_purchases(spark: SparkSession, source: str, config: MartConfig) -> DataFrame:
-    return purchases.costed_purchases(Marketplace.from_folder(spark, source), config)
+    return purchases.costed_purchases(Marketplace.at(spark, source), config)
 
 
 def purchase_history(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
@@ -51,7 +52,8 @@ def loyal_customers(
     spark: SparkSession, source: str, *, min_months: int = 3, config: MartConfig = DEFAULTS
 ) -> DataFrame:
     """Find the customers who took deliveries several months in a row."""
-    return activity.loyal_customers(weighted_orders(Marketplace.from_folder(spark, source), config), min_months, config)
+    delivered = weighted_orders(Marketplace.at(spark, source), config, where=is_delivered(config))
+    return activity.loyal_customers(delivered, min_months, config)
 
 
 def first_order_repeat_rates(
@@ -63,7 +65,7 @@ def first_order_repeat_rates(
     config: MartConfig = DEFAULTS,
 ) -> DataFrame:
     """Relate the traits of a first order to the chance of a second."""
-    return second_order.first_order_repeat_rates(Marketplace.from_folder(spark, source), before, within_days, config)
+    return second_order.first_order_repeat_rates(Marketplace.at(spark, source), before, within_days, config)
 
 
 def second_order_survival(
@@ -75,7 +77,7 @@ def second_order_survival(
 
 def segment_history(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Date each customer's passage through the order-frequency segments."""
-    return segments.segment_history(mart_orders(Marketplace.from_folder(spark, source), config), config)
+    return segments.segment_history(mart_orders(Marketplace.at(spark, source), config), config)
 
 
 def segment_migration(

@@ -14,7 +14,7 @@ from martlet.functions.expressions import named
 from martlet.functions.rules import is_canceled
 from martlet.mart.orders import order_costs, order_facts, weighted_orders
 from martlet.operators.routing import partitioned_by
-from martlet.operators.running import accumulate, max_before, min_before, sum_before
+from martlet.operators.running import accumulate_by_key, max_before, min_before, sum_before
 from martlet.sources.marketplace import Marketplace
 
 IS_ATTRIBUTABLE = "user_id IS NOT NULL AND order_id IS NOT NULL AND order_purchase_ts IS NOT NULL"
@@ -52,9 +52,9 @@ def first_purchases(bought: DataFrame, milestone: int) -> DataFrame:
 
 def purchase_history(costed: DataFrame) -> DataFrame:
     """Costed purchases numbered per customer, with the gap since the one before and the spend so far."""
-    history = accumulate(
+    history = accumulate_by_key(
         costed,
-        group_by=["user_id"],
+        key="user_id",
         order_by=["purchase_ts", "order_id"],
         earlier_orders=sum_before("1"),
         earlier_spend=sum_before("spend"),
@@ -76,9 +76,9 @@ def reorder_after_cancel(costed: DataFrame, within_hours: int = 168) -> DataFram
     Walking a customer's purchases from the latest back, the next delivered one is the earliest met
     so far. Canceled purchases go first within an instant, so that only strictly later ones count.
     """
-    walked = accumulate(
+    walked = accumulate_by_key(
         costed,
-        group_by=["user_id"],
+        key="user_id",
         order_by=["purchase_ts DESC", "canceled DESC", "order_id"],
         next_delivered=min_before("if(canceled, NULL, struct(purchase_ts, order_id, spend))"),
     )

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.functions.expressions import literal, named
-from martlet.operators.joins import stacked
+from martlet.operators.joins import matching, sifted, stacked
 from martlet.sources.schemas import ORDER_COLUMNS
+from martlet.sources.scratch import stage, transient
 from martlet.sources.table import Table
 
 _HEADER = ",".join(ORDER_COLUMNS)
@@ -60,28 +61,59 @@ def _strict_cast(text: str, pattern: str, target: str) -> str:
     return f"if({text} RLIKE {literal(pattern)}, try_cast({text} AS {target}), NULL)"
 
 
+class ExportConflictError(ValueError):
+    """A delivery contradicts what was loaded before. Nothing of it has been loaded."""
+
+
 class ExportLoader:
-    """The tables ``exported_orders`` and ``export_quarantine`` in ``folder``."""
+    """The tables ``exported_orders`` and ``export_quarantine`` in ``folder``, and the list of ``loaded_exports``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.orders = Table(spark, f"{folder}/exported_orders")
         self.quarantine = Table(spark, f"{folder}/export_quarantine")
+        self.files = Table(spark, f"{folder}/loaded_exports")
 
     def load(self, lines: DataFrame) -> None:
-        """Add good lines to the orders and bad ones to the quarantine.
+        """Add the good lines of new files to the orders and their bad ones to the quarantine.
 
-        Each table takes only the ``line_id`` values that it lacks. Loading a file again thus adds
-        nothing, and a load that stopped between the two tables is completed by repeating it.
+        A file that was loaded before adds nothing, whatever its line ids are now. It is an error if its lines have
+        changed, or if a new file brings a known ``line_id`` with other content. A file counts as loaded once both
+        tables have its lines, so a load that stopped is completed by repeating it.
         """
-        parsed = parse_export_lines(lines)
-        _append_new(self.orders, parsed.where("verdict = 'ok'").select("line_id", "file_name", *ORDER_COLUMNS))
-        _append_new(self.quarantine, parsed.where("verdict != 'ok'").drop(*ORDER_COLUMNS))
+        with transient(self.files.spark):
+            files = self._new_files(lines)
+            parsed = parse_export_lines(matching(lines, files.select("file_name"), ["file_name"]))
+            missing = self._not_yet_stored(parsed)
+            self.orders.append(missing.where("verdict = 'ok'").select("line_id", "file_name", *ORDER_COLUMNS))
+            self.quarantine.append(missing.where("verdict != 'ok'").drop(*ORDER_COLUMNS))
+            self.files.append(files)
 
     def outcomes(self) -> DataFrame:
         """Every loaded line with its order columns and verdict."""
         both = stacked([self.orders.read().selectExpr("*", "'ok' AS verdict"), self.quarantine.read()])
         return both.select("line_id", *ORDER_COLUMNS, "verdict")
 
-
-def _append_new(table: Table, rows: DataFrame) -> None:
-    table.append(rows.join(table.read(), "line_id", "left_anti") if table.exists() else rows)
+    def _new_files(self, lines: DataFrame) -> DataFrame:
+        digest = named(line_count="count(*)", checksum="sum(CAST(xxhash64(raw_line) AS decimal(20,0)))")
+        files = stage(lines.groupBy("file_name").agg(*digest))
+        if not self.files.exists():
+            return files
+        known = self.files.read()
+        files = files.join(known, files.columns, "left_anti")
+        if altered := files.join(known, "file_name", "left_semi").first():
+            raise ExportConflictError(f"{altered.file_name} was loaded before with other lines")
+        return files
+
+    def _not_yet_stored(self, parsed: DataFrame) -> DataFrame:
+        if not self.orders.exists():
+            return parsed
+        missing = parsed = stage(parsed)
+        for table in filter(Table.exists, (self.orders, self.quarantine)):
+            stored = sifted(table.read(), parsed, ["line_id"])
+            content = f"struct({', '.join(stored.columns)})"
+            stored = stage(stored.select("line_id", *named(stored=content)))
+            if reused := parsed.join(stored, "line_id").where(f"NOT (stored <=> {content})").first():
+                known_as = f"was loaded from {reused.stored.file_name} with other content"
+                raise ExportConflictError(f"line {reused.line_id} of {reused.file_name} {known_as}")
+            missing = missing.join(stored, "line_id", "left_anti")
+        return missing

@@ -13,19 +13,19 @@ from martlet.sources.scratch import output_folder
 
 def quarantine_orders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Split raw orders into a clean table and a quarantine that says why each row was set aside."""
-    return split_orders(Marketplace.from_folder(spark, source), output_folder(spark, output))
+    return split_orders(Marketplace.at(spark, source), output_folder(spark, output))
 
 
 def ingest_order_exports(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load CSV export lines into a typed table and quarantine the malformed ones."""
     loader = ExportLoader(spark, output_folder(spark, output))
-    loader.load(Marketplace.from_folder(spark, source).table("export_lines"))
+    loader.load(Marketplace.at(spark, source).table("export_lines"))
     return loader.outcomes()
 
 
 def upsert_orders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge the order change feed into the stored orders, which the first run creates."""
-    market = Marketplace.from_folder(spark, source)
+    market = Marketplace.at(spark, source)
     stored = StoredOrders(spark, output_folder(spark, output))
     stored.create_if_absent(market.orders)
     stored.merge(market.table("updates"))

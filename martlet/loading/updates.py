@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.functions.expressions import named
-from martlet.operators.joins import matching, not_matching
+from martlet.operators.joins import matching, not_matching, sifted
 from martlet.sources.schemas import ORDER_COLUMNS
-from martlet.sources.scratch import Scratch
+from martlet.sources.scratch import stage, transient
 from martlet.sources.table import Table
 
 
@@ -48,11 +48,11 @@ class StoredOrders:
 
     def merge(self, updates: DataFrame) -> None:
         """Insert, replace and delete orders in one step. Updates that are not news write nothing."""
-        applied = self.table.read().where("update_id IS NOT NULL")
-        applied = applied.selectExpr("order_id", "struct(changed_ts, update_id) AS applied")
-        news = not_matching(latest_updates(updates), applied, ["order_id"], "applied >= struct(changed_ts, update_id)")
-        with Scratch(self.table.spark) as scratch:
-            news = scratch.stage(news)
+        with transient(self.table.spark):
+            latest = stage(latest_updates(updates))
+            applied = sifted(self.table.read().where("update_id IS NOT NULL"), latest, ["order_id"])
+            applied = applied.selectExpr("order_id", "struct(changed_ts, update_id) AS applied")
+            news = stage(not_matching(latest, applied, ["order_id"], "applied >= struct(changed_ts, update_id)"))
             if not news.isEmpty():
                 self.table.merge(news)
 
@@ -63,7 +63,8 @@ class StoredOrders:
     def changes_after(self, version: int) -> tuple[DataFrame, DataFrame]:
         """The rows of the orders that were updated after ``version``: as they were then, and as they are now."""
         order_ids, rows = self.table.merged_after(version)
-        return matching(self.read(version), order_ids, ["order_id"]), _existing(rows)
+        then = sifted(self.read(version), order_ids, ["order_id"])
+        return matching(then, order_ids, ["order_id"]), _existing(rows)
 
 
 def _existing(stored: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from martlet.functions.clock import seconds_between
 from martlet.functions.decimals import fraction, money, rounded_ratio
 from martlet.functions.expressions import named
 from martlet.functions.rules import is_canceled, is_delivered
-from martlet.mart.orders import mart_orders, order_details, order_facts
+from martlet.mart.orders import cost_sum, mart_orders, order_details, order_facts
 from martlet.operators.routing import key_and_route
 from martlet.sources.marketplace import Marketplace
 
@@ -37,7 +37,7 @@ _FEATURES = {
     "num_orders_with_rating": "num_orders_with_rating",
     "num_canceled_orders": "num_canceled_orders",
     "canceled_orders_ratio": rounded_ratio("num_canceled_orders", "total_orders"),
-    "total_order_costs": "total_order_costs",
+    "total_order_costs": money("total_order_costs"),
     "avg_order_cost": rounded_ratio("total_order_costs", "total_orders"),
     "num_installment_orders": "num_installment_orders",
     "num_orders_with_promo": "num_orders_with_promo",
@@ -90,7 +90,7 @@ def customer_totals(facts: DataFrame, config: MartConfig = DEFAULTS, key: Sequen
             rated_rows="sum(if(review_score IS NULL, 0, order_rows))",
             num_orders_with_rating="count(order_id) FILTER (WHERE review_score IS NOT NULL)",
             num_canceled_orders="count(order_id) FILTER (WHERE canceled)",
-            total_order_costs=money(f"sum({cost})"),
+            total_order_costs=cost_sum(orders, cost),
             num_installment_orders="count(order_id) FILTER (WHERE used_installments = 1)",
             num_orders_with_promo="count(order_id) FILTER (WHERE used_promocode = 1)",
             used_money_transfer="max(used_money_transfer)",

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.config import DEFAULTS, MartConfig
-from martlet.loading.updates import StoredOrders, apply_updates
+from martlet.loading.updates import StoredOrders
 from martlet.mart import features, orders, refresh, snapshots, store
 from martlet.operators.routing import route_of
 from martlet.sources.marketplace import Marketplace
@@ -16,12 +16,12 @@ from martlet.sources.scratch import output_folder
 
 def eligible_orders(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Attach customer and region to every delivered or canceled order."""
-    return orders.eligible_orders(Marketplace.from_folder(spark, source), config)
+    return orders.eligible_orders(Marketplace.at(spark, source), config)
 
 
 def top_regions(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Rank the busiest regions by their delivered and canceled orders."""
-    eligible = orders.weighted_orders(Marketplace.from_folder(spark, source), config)
+    eligible = orders.weighted_orders(Marketplace.at(spark, source), config, keeping=())
     return orders.top_regions(eligible, config.region_count)
 
 
@@ -32,28 +32,28 @@ def scoped_orders(spark: SparkSession, source: str, *, config: MartConfig = DEFA
 
 def order_costs(spark: SparkSession, source: str) -> DataFrame:
     """Sum price and delivery charges per order."""
-    return orders.order_costs(Marketplace.from_folder(spark, source).items)
+    return orders.order_costs(Marketplace.at(spark, source).items)
 
 
 def normalize_reviews(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Put every review score on the five-point scale."""
-    return orders.normalize_reviews(Marketplace.from_folder(spark, source).reviews, config)
+    return orders.normalize_reviews(Marketplace.at(spark, source).reviews, config)
 
 
 def order_ratings(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Rate each order in the mart by the mean of its reviews."""
-    market = Marketplace.from_folder(spark, source)
-    return orders.order_ratings(orders.mart_orders(market, config), market.reviews, config)
+    market = Marketplace.at(spark, source)
+    return orders.order_ratings(orders.mart_orders(market, config, keeping=()), market.reviews, config)
 
 
 def payment_flags(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Flag orders paid by transfer, in installments or with a promo code."""
-    return orders.payment_flags(Marketplace.from_folder(spark, source).payments, config)
+    return orders.payment_flags(Marketplace.at(spark, source).payments, config)
 
 
 def order_facts(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Widen each order row in the mart with its rating, cost and payment flags."""
-    market = Marketplace.from_folder(spark, source)
+    market = Marketplace.at(spark, source)
     scoped = orders.scoped_orders(orders.by_order(orders.eligible_orders(market, config), market), config.region_count)
     facts = orders.order_facts(scoped, orders.order_details(market, config), market.hot.orders)
     return facts.drop(route_of("order_id"))
@@ -61,12 +61,12 @@ def order_facts(spark: SparkSession, source: str, *, config: MartConfig = DEFAUL
 
 def customer_stats(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Aggregate orders per customer and region, leaving values unrounded and nulls unfilled."""
-    return features.customer_stats(features.mart_facts(Marketplace.from_folder(spark, source), config), config)
+    return features.customer_stats(features.mart_facts(Marketplace.at(spark, source), config), config)
 
 
 def customer_features(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Build the customer feature mart."""
-    return features.customer_features(Marketplace.from_folder(spark, source), config)
+    return features.customer_features(Marketplace.at(spark, source), config)
 
 
 def materialize_features(
@@ -80,7 +80,7 @@ def materialize_features(
 ) -> DataFrame:
     """Build the mart, store it as ``product_user_features`` and return the stored copy."""
     mart = customer_features(spark, source, config=config)
-    return store.materialize_features(mart, output_folder(spark, output), replace, catalog_name)
+    return store.materialize_features(mart, output_folder(spark, output), replace, catalog_name, config)
 
 
 def refresh_customer_features(
@@ -90,7 +90,7 @@ def refresh_customer_features(
 
     The first run also stores the orders and the mart as they were before any change.
     """
-    market, folder = Marketplace.from_folder(spark, source), output_folder(spark, output)
+    market, folder = Marketplace.at(spark, source), output_folder(spark, output)
     stored = StoredOrders(spark, folder)
     stored.create_if_absent(market.orders)
     refresher = refresh.MartRefresher(market, stored, folder, config)
@@ -103,9 +103,8 @@ def refresh_customer_features(
 
 def mart_changes(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """List the mart rows that the order change feed adds, removes or alters."""
-    market = Marketplace.from_folder(spark, source)
-    updated = market.revised(orders=apply_updates(market.orders, market.table("updates")))
-    return refresh.mart_changes(features.customer_features(market, config), features.customer_features(updated, config))
+    market = Marketplace.at(spark, source)
+    return refresh.changes_by_updates(market, market.table("updates"), config)
 
 
 def backfill_feature_snapshots(
@@ -121,5 +120,5 @@ def backfill_feature_snapshots(
     """Store the mart as of each quarter from ``first`` to ``last``, skipping dates already stored."""
     dates = snapshots.quarter_starts(first, last)
     stored = snapshots.SnapshotStore(spark, f"{output_folder(spark, output)}/feature_snapshots")
-    snapshots.backfill(Marketplace.from_folder(spark, source), stored, dates, config, replace)
+    snapshots.backfill(Marketplace.at(spark, source), stored, dates, config, replace)
     return stored.read(dates)

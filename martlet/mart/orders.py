@@ -10,10 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from martlet.config import DEFAULTS, MartConfig
-from martlet.functions.decimals import money
 from martlet.functions.expressions import named
 from martlet.functions.rules import ITEM_COST, is_eligible, payment_habits, rescaled_score
 from martlet.operators.joins import look_up
@@ -36,20 +34,29 @@ def eligible_orders(market: Marketplace, config: MartConfig = DEFAULTS) -> DataF
     return market.join_on_buyer(orders, market.users).select(*ELIGIBLE_COLUMNS)
 
 
-def weighted_orders(market: Marketplace, config: MartConfig = DEFAULTS, fold_orders: bool = False) -> DataFrame:
+def weighted_orders(
+    market: Marketplace,
+    config: MartConfig = DEFAULTS,
+    fold_orders: bool = False,
+    where: str = "true",
+    keeping: Sequence[str] = ("order_status", "order_purchase_ts"),
+) -> DataFrame:
     """``eligible_orders`` with repeats folded into a ``copies`` weight, for jobs that aggregate.
 
     Copies of an account are always folded, so that they cannot multiply a reseller's orders. Folding
     copies of an order costs a shuffle, so it is done only if asked for or if some order id is hot.
+
+    Spark moves no filter or projection below a salt, so a job that needs only some orders, or is not
+    ``keeping`` their status or time, should say so here.
     """
     accounts = market.users.groupBy("buyer_id", "user_id", "region").agg(*named(account_copies="count(*)"))
-    orders = market.orders.where(is_eligible(config))
+    orders = market.orders.where(is_eligible(config)).where(where).select("order_id", "buyer_id", *keeping)
     if fold_orders or market.hot.known_orders:
-        orders = orders.groupBy(*ORDER_COLUMNS).agg(*named(order_copies="count(*)"))
+        orders = orders.groupBy(*orders.columns).agg(*named(order_copies="count(*)"))
     else:
-        orders = orders.selectExpr(*ORDER_COLUMNS, "1 AS order_copies")
+        orders = orders.selectExpr("*", "1 AS order_copies")
     joined = market.join_on_buyer(orders, accounts)
-    return joined.selectExpr(*ELIGIBLE_COLUMNS, "order_copies * account_copies AS copies")
+    return joined.selectExpr("order_id", "user_id", "region", *keeping, "order_copies * account_copies AS copies")
 
 
 def region_order_counts(eligible: DataFrame) -> DataFrame:
@@ -82,20 +89,25 @@ def by_order(orders: DataFrame, market: Marketplace) -> DataFrame:
     return partitioned_by(orders, "order_id", market.hot.orders)
 
 
-def mart_orders(market: Marketplace, config: MartConfig = DEFAULTS, fold_orders: bool = False) -> DataFrame:
-    """The ``weighted_orders`` that the mart covers."""
-    return scoped_orders(by_order(weighted_orders(market, config, fold_orders), market), config.region_count)
+def mart_orders(market: Marketplace, config: MartConfig = DEFAULTS, **options) -> DataFrame:
+    """The ``weighted_orders``, made with those ``options``, that the mart covers."""
+    return scoped_orders(by_order(weighted_orders(market, config, **options), market), config.region_count)
+
+
+def cost_sum(rows: DataFrame, cost: str) -> str:
+    """Aggregate: the sum of the formula ``cost`` over ``rows``, with all its decimal places and at least two."""
+    places = max(2, rows.selectExpr(cost).schema[0].dataType.scale)
+    return f"CAST(sum({cost}) AS decimal({18 + places},{places}))"
 
 
 def order_costs(items: DataFrame) -> DataFrame:
-    """Price plus delivery per order id; null if none of its items has both amounts."""
-    return items.groupBy("order_id").agg(*named(order_total_cost=money(f"sum({ITEM_COST})")))
+    """Price plus delivery per order id, unrounded; null if none of its items has both amounts."""
+    return items.groupBy("order_id").agg(*named(order_total_cost=cost_sum(items, ITEM_COST)))
 
 
 def normalize_reviews(reviews: DataFrame, config: MartConfig = DEFAULTS) -> DataFrame:
     """Every review with its score on the five-point scale. Scores still out of range are kept."""
-    whole = isinstance(reviews.schema["review_score"].dataType, IntegralType)
-    return reviews.select("order_id", *named(review_score=rescaled_score(config, whole)))
+    return reviews.select("order_id", *named(review_score=rescaled_score(reviews, config)))
 
 
 def mean_scores(reviews: DataFrame, config: MartConfig = DEFAULTS) -> DataFrame:

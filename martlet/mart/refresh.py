@@ -11,15 +11,48 @@ from pyspark.sql import DataFrame
 from martlet.config import DEFAULTS, MartConfig
 from martlet.functions.decimals import money
 from martlet.functions.expressions import named
-from martlet.loading.updates import StoredOrders
+from martlet.loading.updates import StoredOrders, latest_updates
 from martlet.mart.features import FEATURE_COLUMNS, MART_KEY, customer_totals, finish_features
 from martlet.mart.orders import by_order, order_details, order_facts, weighted_orders
-from martlet.mart.regions import RegionCounts
+from martlet.mart.regions import REGION_COUNTS, region_counts, region_shift
 from martlet.mart.store import StoredMart
-from martlet.operators.joins import matching
-from martlet.operators.skew import is_small
+from martlet.operators.joins import matching, not_matching, sifted, stacked
 from martlet.sources.marketplace import Marketplace
-from martlet.sources.scratch import Scratch
+from martlet.sources.schemas import ORDER_COLUMNS
+from martlet.sources.scratch import stage, transient
+from martlet.sources.table import Table
+
+_DETAILS = ("items", "payments", "reviews")
+
+
+class OrderChange:
+    """Whom it affects when some orders' ``old_rows`` give way to the stored ``new_rows``.
+
+    Those are the ``customers`` whom a changed order reached before or reaches now, and the regions in the
+    ``shift``. No table is shuffled before it has been cut down to their rows.
+    """
+
+    def __init__(
+        self, market: Marketplace, old_rows: DataFrame, new_rows: DataFrame, old_counts: DataFrame, config: MartConfig
+    ):
+        self._market = market
+        states = stage(old_rows), new_rows
+        buyers = market.revised(users=stage(sifted(market.users, stacked(states), ["buyer_id"])))
+        before, after = (weighted_orders(buyers.revised(orders=rows), config, keeping=()) for rows in states)
+        placed = stage(before.selectExpr("*", "false AS is_new").union(after.selectExpr("*", "true")))
+        self.counts = stage(region_counts(placed.where("is_new"), placed.where("NOT is_new"), old_counts))
+        self.shift = region_shift(old_counts, self.counts, config)
+        self.customers = placed.where(self.shift.staying).select(*MART_KEY).distinct()
+
+    def accounts(self, whole_regions: str) -> DataFrame:
+        """The accounts of the affected customers, and all those that meet the condition ``whole_regions``."""
+        theirs = matching(sifted(self._market.users, self.customers, MART_KEY), self.customers, MART_KEY)
+        return stage(theirs.union(self._market.users.where(whole_regions)))
+
+    def part(self, accounts: DataFrame, orders: DataFrame) -> Marketplace:
+        """The marketplace of ``accounts`` and the stored ``orders``, with few details but those orders'."""
+        details = {role: sifted(self._market.table(role), orders, ["order_id"]) for role in _DETAILS}
+        return self._market.revised(users=accounts, orders=orders, **details)
 
 
 class MartRefresher:
@@ -30,8 +63,8 @@ class MartRefresher:
     """
 
     def __init__(self, market: Marketplace, orders: StoredOrders, folder: str, config: MartConfig = DEFAULTS):
-        self.mart = StoredMart(market.spark, folder)
-        self._counts = RegionCounts(market.spark, folder, config)
+        self.mart = StoredMart(market.spark, folder, config)
+        self._counts = Table(market.spark, f"{folder}/{REGION_COUNTS}")
         self._market = market
         self._orders = orders
         self._config = config
@@ -39,50 +72,52 @@ class MartRefresher:
     def refresh(self) -> None:
         """Bring the mart up to the current version of the orders.
 
-        Only two kinds of rows are recomputed: customers whom a changed order reached before or reaches
-        now, and regions that enter the busiest. A mart that is absent, or was built from other orders
-        or by other rules, is built in full.
+        Only the rows that the ``OrderChange`` since the last refresh affects are recomputed. A mart that is
+        absent, or was built from other orders or by other rules, is built in full.
         """
-        origin, version = self.mart.table.origin(), self._orders.table.version()
-        if origin is None or origin["rules"] != repr(self._config):
-            self._build(version)
-        elif origin["orders"] < version:
-            with Scratch(self._market.spark) as scratch:
-                self._update(origin, version, scratch)
-
-    def _build(self, version: int) -> None:
-        eligible = weighted_orders(self._market.revised(orders=self._orders.read(version)), self._config)
-        counted = self._counts.record(eligible)
-        covered = eligible.where(self._counts.shift(None, counted).entering)
-        features = self._features(covered, order_details(self._market, self._config))
-        self.mart.write(features, replace=True, origin=self._origin(version, counted))
-
-    def _update(self, origin: dict, version: int, scratch: Scratch) -> None:
-        market, config = self._market, self._config
-        old_rows, new_rows = self._orders.changes_after(origin["orders"])
-        before = scratch.stage(weighted_orders(market.narrowed_to(scratch.stage(old_rows)), config))
-        after = scratch.stage(weighted_orders(market.narrowed_to(new_rows), config))
-        counted = self._counts.record(after, withdrawn=before, base_version=origin["region_counts"])
-        shift = self._counts.shift(origin["region_counts"], counted)
-
-        affected = before.union(after).where(shift.staying).select(*MART_KEY).distinct()
-        accounts = scratch.stage(matching(market.users, affected, MART_KEY).union(market.users.where(shift.entering)))
-        their_market = market.revised(users=accounts, orders=self._orders.read(version))
-        their_orders = scratch.stage(weighted_orders(their_market, config))
-        details, order_ids = order_details(market, config), their_orders.select("order_id")
-        if is_small(order_ids):
-            # Spark applies a broadcast semi-join at the scan, so other orders' details are never shuffled.
-            details = [detail.join(order_ids, "order_id", "left_semi") for detail in details]
-
-        stale = affected.union(self.mart.read().where(shift.leaving).select(*MART_KEY))
-        self.mart.merge(self._features(their_orders, details), remove=stale, origin=self._origin(version, counted))
-
-    def _features(self, orders: DataFrame, details: list[DataFrame]) -> DataFrame:
-        facts = order_facts(by_order(orders, self._market), details, self._market.hot.orders)
-        return finish_features(customer_totals(facts, self._config))
-
-    def _origin(self, orders_version: int, counts_version: int) -> dict:
-        return {"orders": orders_version, "region_counts": counts_version, "rules": repr(self._config)}
+        origin, version = self.mart.table.origin() or {}, self._orders.table.version()
+        # The hot keys may be staged, so they too are found anew within the block.
+        market = self._market.replacing()
+        with transient(market.spark):
+            if "orders" not in origin or self.mart.changed_rules():
+                self._build(market.revised(orders=self._orders.read(version)), version)
+            elif origin["orders"] < version:
+                self._update(market, origin, version)
+
+    def _build(self, market: Marketplace, version: int) -> None:
+        self._counts.replace(region_counts(weighted_orders(market, self._config, keeping=())))
+        covered = market.users.where(region_shift(None, self._counts.read(), self._config).entering)
+        features = _features(market.revised(users=covered), self._config)
+        self.mart.write(features, replace=True, orders=version, region_counts=self._counts.version())
+
+    def _update(self, market: Marketplace, origin: dict, version: int) -> None:
+        old_counts = self._counts.read(origin["region_counts"])
+        change = OrderChange(market, *self._orders.changes_after(origin["orders"]), old_counts, self._config)
+        self._counts.replace(change.counts)
+        accounts = change.accounts(change.shift.entering)
+        part = change.part(accounts, stage(sifted(self._orders.read(version), accounts, ["buyer_id"])))
+
+        stale = change.customers
+        if change.shift.any_moved:
+            stale = stale.union(self.mart.read().where(change.shift.leaving).select(*MART_KEY))
+        self.mart.merge(_features(part, self._config), stale, orders=version, region_counts=self._counts.version())
+
+
+def changes_by_updates(market: Marketplace, updates: DataFrame, config: MartConfig = DEFAULTS) -> DataFrame:
+    """The ``mart_changes`` that ``updates`` would cause. Only the affected customers' rows are computed."""
+    latest, orders = stage(latest_updates(updates)), market.orders.select(*ORDER_COLUMNS)
+    updated_ids, new_rows = latest.select("order_id"), latest.where("NOT is_deleted").select(*ORDER_COLUMNS)
+    old_rows = matching(sifted(orders, updated_ids, ["order_id"]), updated_ids, ["order_id"])
+    old_counts = stage(region_counts(weighted_orders(market, config, keeping=())))
+    change = OrderChange(market, old_rows, new_rows, old_counts, config)
+
+    accounts = change.accounts(f"{change.shift.entering} OR {change.shift.leaving}")
+    was = stage(sifted(orders, accounts, ["buyer_id"]))
+    now = not_matching(was, updated_ids, ["order_id"]).unionByName(new_rows)
+    part = change.part(accounts, was.unionByName(new_rows))
+    old = part.revised(users=accounts.where(f"NOT {change.shift.entering}"), orders=was)
+    new = part.revised(users=accounts.where(f"NOT {change.shift.leaving}"), orders=now)
+    return mart_changes(_features(old, config), _features(new, config))
 
 
 def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -105,3 +140,10 @@ def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def _features(market: Marketplace, config: MartConfig) -> DataFrame:
+    """The mart rows of all accounts in ``market``, whichever their region."""
+    orders = by_order(weighted_orders(market, config), market)
+    facts = order_facts(orders, order_details(market, config), market.hot.orders)
+    return finish_features(customer_totals(facts, config))

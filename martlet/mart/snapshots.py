@@ -45,15 +45,23 @@ def feature_snapshots(market: Marketplace, dates: Sequence[date], config: MartCo
     Rows without a time are left out, statuses are taken as they stand, and each date ranks its own
     busiest regions.
     """
-    dates = sorted(set(dates))
-    known = weighted_orders(market, config).where(f"order_purchase_ts < {midnight(dates[-1])}")
-    orders = shared(by_order(known, market))
-    habits = payment_habits(config)
-    habit_starts = market.payments.groupBy("order_id").agg(
+    return snapshots_of(orders_before(market, max(dates), config), market, dates, config)
+
+
+def orders_before(market: Marketplace, end: date, config: MartConfig = DEFAULTS) -> DataFrame:
+    """The weighted orders purchased before ``end``, joined and shuffled once for all branches of a plan."""
+    return shared(by_order(weighted_orders(market, config, where=f"order_purchase_ts < {midnight(end)}"), market))
+
+
+def snapshots_of(orders: DataFrame, market: Marketplace, dates: Sequence[date], config: MartConfig) -> DataFrame:
+    """``feature_snapshots`` from the ``orders_before`` the last of ``dates`` or a later one."""
+    dates, habits = sorted(set(dates)), payment_habits(config)
+    payments, reviews = market.table("payments", needing="payment_ts"), market.table("reviews", needing="review_ts")
+    habit_starts = payments.groupBy("order_id").agg(
         *named(**{f"{flag}_since": f"min(payment_ts) FILTER (WHERE {rule})" for flag, rule in habits.items()})
     )
-    means = (f"avg({rescaled_score(config)}) FILTER (WHERE review_ts < {midnight(day)})" for day in dates)
-    ratings = market.reviews.groupBy("order_id").agg(*named(score_by_date=f"array({', '.join(means)})"))
+    means = (f"avg({rescaled_score(reviews, config)}) FILTER (WHERE review_ts < {midnight(day)})" for day in dates)
+    ratings = reviews.groupBy("order_id").agg(*named(score_by_date=f"array({', '.join(means)})"))
 
     timelines = order_facts(orders, [ratings, order_costs(market.items), habit_starts], market.hot.orders)
     # The broadcast holds at most ``region_count`` rows per date.
@@ -118,7 +126,7 @@ class SnapshotStore:
         return rows.where(f"snapshot_date IN ({literals(dates)})").selectExpr(*schema.names)
 
     def _commit_by_date(self) -> dict[date, Commit]:
-        commits = self._log.commits()
+        commits = reversed(list(self._log.newest_first()))
         return {date.fromisoformat(day): commit for commit in commits for day in self._log.note(commit)["dates"]}
 
 

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from martlet.config import DEFAULTS, MartConfig
-from martlet.functions.clock import SECONDS_PER_DAY, months_after, seconds_between, within
+from martlet.functions.clock import SECONDS_PER_DAY, months_after, seconds_between
 from martlet.functions.expressions import literal, literals, named
-from martlet.mart.orders import weighted_orders
-from martlet.mart.snapshots import feature_snapshots
-from martlet.models.linear import LinearModel, fit_logistic
+from martlet.mart.snapshots import orders_before, snapshots_of
+from martlet.models.linear import MAX_ITERATIONS, LinearModel, fit_logistic
 from martlet.models.parallel import in_parallel
 from martlet.sources.marketplace import Marketplace
 
@@ -51,23 +51,22 @@ def churn_examples(market: Marketplace, dates: Sequence[date], config: MartConfi
     ``churned`` is 1 if the customer has no eligible order, in any region, in the horizon from that date.
     """
     horizon_end = f"CAST(add_months(snapshot_date, {HORIZON_MONTHS}) AS timestamp_ntz)"
+    orders = orders_before(market, months_after(max(dates), HORIZON_MONTHS), config)
     returners = (
-        weighted_orders(market, config)
-        .where(within("order_purchase_ts", min(dates), months_after(max(dates), HORIZON_MONTHS)))
-        .select("user_id", "order_purchase_ts", *named(snapshot_date=f"explode(array({literals(dates)}))"))
+        orders.select("user_id", "order_purchase_ts", *named(snapshot_date=f"explode(array({literals(dates)}))"))
         .where(f"order_purchase_ts >= {_SNAPSHOT_TS} AND order_purchase_ts < {horizon_end}")
         .selectExpr("snapshot_date", "user_id", "true AS returned")
         .distinct()
     )
-    snapshots = feature_snapshots(market, dates, config).where("user_id IS NOT NULL")
+    snapshots = snapshots_of(orders, market, dates, config).where("user_id IS NOT NULL")
     outcomes = snapshots.join(returners, ["snapshot_date", "user_id"], "left")
     return outcomes.select("*", *named(churned="if(returned, 0, 1)")).drop("returned")
 
 
-def fit_churn(examples: DataFrame) -> LinearModel:
+def fit_churn(examples: DataFrame, max_iterations: int = MAX_ITERATIONS) -> LinearModel:
     """A logistic model of ``churned`` from the snapshot's features alone."""
     inputs = {name: formula for group in INPUTS_BY_FEATURE.values() for name, formula in group.items()}
-    return fit_logistic(examples, inputs, "churned")
+    return fit_logistic(examples, inputs, "churned", max_iterations)
 
 
 def score_churn(snapshot: DataFrame, model: LinearModel) -> DataFrame:
@@ -85,9 +84,10 @@ def dated(examples: DataFrame, *dates: date) -> DataFrame:
     return examples.where(f"snapshot_date IN ({literals(dates)})")
 
 
-def backtest(examples: DataFrame, dates: Sequence[date]) -> DataFrame:
+def backtest(examples: DataFrame, dates: Sequence[date], max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Score the examples of each date with a model fitted on those of its ``training_date`` only."""
-    models = in_parallel(examples.sparkSession, fit_churn, [dated(examples, training_date(day)) for day in dates])
+    fit = partial(fit_churn, max_iterations=max_iterations)
+    models = in_parallel(examples.sparkSession, fit, [dated(examples, training_date(day)) for day in dates])
     cases = " ".join(f"WHEN {literal(day)} THEN {model.probability()}" for day, model in zip(dates, models))
     return dated(examples, *dates).select("*", *named(churn_probability=f"CASE snapshot_date {cases} END"))
 

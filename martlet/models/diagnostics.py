@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,7 @@ _OBSERVED = {feature: f"double({feature})" for feature in NUMERIC_FEATURES} | {
 }
 _OBSERVED_ARRAY = f"array({', '.join(_OBSERVED.values())})"
 _FEATURE_NAMES = f"array({literals(NUMERIC_FEATURES)})"
+_MOMENTS = "struct(avg({0}) AS mean, var_pop({0}) AS variance, min({0}) AS low, max({0}) AS high)"
 
 # The least share that a bin is taken to have, so that an empty bin has a finite logarithm.
 _LEAST_SHARE = 0.0001
@@ -79,20 +81,35 @@ def feature_drift(features: DataFrame, base_year: int, recent_year: int, bins: i
 def feature_correlations(features: DataFrame) -> DataFrame:
     """The Pearson correlation of every two features, over the rows that have both; null if one is constant.
 
-    Each row feeds one running summary per pair of its columns, and only those summaries are shuffled.
+    Rows are summarised where they lie, one summary for each pattern of missing features. A pair of features
+    then pools the moments of the patterns that have both.
     """
     width = len(NUMERIC_FEATURES)
-    observations = (
-        features.select(*named(observed=_OBSERVED_ARRAY))
-        .selectExpr("observed", "posexplode(observed) AS (place_a, a)")
-        .selectExpr("place_a", "a", "posexplode(observed) AS (place_b, b)")
-        .where("place_a < place_b AND a IS NOT NULL AND b IS NOT NULL")
-        .select("a", "b", *named(number=f"place_a * {width} + place_b"))
+    pairs = list(combinations(range(width), 2))
+    covariances = (f"covar_pop({NUMERIC_FEATURES[one]}, {NUMERIC_FEATURES[other]})" for one, other in pairs)
+    summary = named(
+        n="count(*)",
+        moments=f"array({', '.join(map(_MOMENTS.format, NUMERIC_FEATURES))})",
+        covariances=f"array({', '.join(covariances)})",
     )
-    pearson = fraction("covar_pop(a, b)", "stddev_pop(a) * stddev_pop(b)")
+    pattern = named(pattern=" + ".join(f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(_OBSERVED)))
+    numbers = f"array({literals(one * width + other for one, other in pairs)})"
+    summaries = (
+        features.select(*named(**_OBSERVED))
+        .groupBy(*pattern)
+        .agg(*summary)
+        .selectExpr("n", "moments", f"inline(arrays_zip({numbers}, covariances)) AS (number, covariance)")
+        .select("*", *named(a=f"moments[int(number DIV {width})]", b=f"moments[number % {width}]"))
+    )
+    pooled = "OVER (PARTITION BY number)"
+    shifts = {f"{side}_shift": f"{side}.mean - sum(n * {side}.mean) {pooled} / sum(n) {pooled}" for side in "ab"}
+    observations = summaries.where("covariance IS NOT NULL").select("*", *named(**shifts))
+
+    spreads = " * ".join(f"sum(n * ({side}.variance + pow({side}_shift, 2)))" for side in "ab")
+    pearson = fraction("sum(n * (covariance + a_shift * b_shift))", f"sqrt({spreads})")
+    both_vary = "min(a.low) < max(a.high) AND min(b.low) < max(b.high)"
     figures = named(
-        pair_rows="count(a)",
-        correlation=f"if(min(a) < max(a) AND min(b) < max(b), greatest(-1, least(1, {pearson})), NULL)",
+        pair_rows="coalesce(sum(n), 0)", correlation=f"if({both_vary}, greatest(-1, least(1, {pearson})), NULL)"
     )
     place_a, place_b = f"int(number DIV {width})", f"number % {width}"
     names = f"{_FEATURE_NAMES}[{place_a}], {_FEATURE_NAMES}[{place_b}]"

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 
 from martlet.functions.decimals import fraction
 from martlet.functions.expressions import named
-
-# Probabilities closer than one in this many count as tied in the area under the ROC curve.
-_ROC_STEPS = 100_000
+from martlet.operators.running import accumulate, sum_before
 
 
 def with_holdout(rows: DataFrame, one_in: int = 5) -> DataFrame:
@@ -23,9 +21,9 @@ def with_holdout(rows: DataFrame, one_in: int = 5) -> DataFrame:
 def classifier_quality(scored: DataFrame, by: str, label: str, probability: str) -> DataFrame:
     """Ranking and calibration figures of a 0/1 prediction, for each value of the column ``by``.
 
-    Rows are counted per probability step first, so the ranking never sorts the rows themselves.
+    The area under the ROC curve is exact: rows are counted per probability, and ties count half.
     """
-    steps = scored.groupBy(by, *named(step=f"floor({probability} * {_ROC_STEPS})")).agg(
+    steps = scored.groupBy(by, probability).agg(
         *named(
             positives=f"sum({label})",
             negatives=f"sum(1 - {label})",
@@ -33,13 +31,14 @@ def classifier_quality(scored: DataFrame, by: str, label: str, probability: str)
             squared_error=f"sum(pow({probability} - {label}, 2))",
         )
     )
-    outranked = f"sum(negatives) OVER (PARTITION BY {by} ORDER BY step) - negatives / 2"
+    ranked = accumulate(steps, [by], [probability], negatives_below=sum_before("negatives"))
+    outranked = "sum(positives * (negatives_below + negatives / 2))"
     rows = "sum(positives + negatives)"
     figures = named(
         scored_rows=rows,
         observed_rate=fraction("sum(positives)", rows),
         predicted_rate=fraction("sum(predicted)", rows),
         mean_squared_error=fraction("sum(squared_error)", rows),
-        roc_area=fraction("sum(positives * outranked)", "double(sum(positives)) * sum(negatives)"),
+        roc_area=fraction(outranked, "double(sum(positives)) * sum(negatives)"),
     )
-    return steps.select("*", *named(outranked=outranked)).groupBy(by).agg(*figures)
+    return ranked.groupBy(by).agg(*figures)

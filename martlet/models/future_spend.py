@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from martlet.functions.clock import SECONDS_PER_DAY, midnight, months_after, seconds_between, within
 from martlet.functions.decimals import money
 from martlet.functions.expressions import named
-from martlet.models.linear import LinearModel, fit_linear, fit_logistic
+from martlet.models.linear import MAX_ITERATIONS, LinearModel, fit_linear, fit_logistic
 
 HORIZON_MONTHS = 6
 
@@ -56,9 +56,9 @@ def spend_examples(costed: DataFrame, as_of: date) -> DataFrame:
     return costed.groupBy("user_id").agg(*summary).where("past_orders > 0")
 
 
-def fit_chance(examples: DataFrame) -> LinearModel:
+def fit_chance(examples: DataFrame, max_iterations: int = MAX_ITERATIONS) -> LinearModel:
     """A logistic model of whether a customer spends anything."""
-    return fit_logistic(examples, CHANCE_INPUTS, "actual_spend > 0")
+    return fit_logistic(examples, CHANCE_INPUTS, "actual_spend > 0", max_iterations)
 
 
 def fit_amount(examples: DataFrame) -> LinearModel:

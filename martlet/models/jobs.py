@@ -1,6 +1,7 @@
 """Modelling jobs over the tables in a ``source`` folder.
 
 Jobs that fit a model store it in ``output``. With ``retrain=False`` they score with the stored one.
+A fit runs until it converges, or for ``max_iterations``; the stored model says which it was.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from martlet.config import DEFAULTS, MartConfig
 from martlet.functions.clock import months_after
 from martlet.lifecycle.purchases import costed_purchases
 from martlet.mart.features import customer_features, customer_spend
-from martlet.models import churn, clusters, diagnostics, future_spend, loyalty, outliers, tiers
+from martlet.models import churn, clusters, diagnostics, future_spend, kmeans, loyalty, outliers, tiers
 from martlet.models.evaluation import classifier_quality, with_holdout
-from martlet.models.linear import LinearModel
+from martlet.models.linear import MAX_ITERATIONS, LinearModel
 from martlet.models.store import ModelStore
 from martlet.sources.marketplace import Marketplace
 from martlet.sources.scratch import output_folder, stage
@@ -26,36 +27,36 @@ MID_2024 = date(2024, 7, 1)
 
 def feature_summary(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Describe how every numeric mart feature is distributed in each region."""
-    return diagnostics.feature_summary(customer_features(Marketplace.from_folder(spark, source), config))
+    return diagnostics.feature_summary(customer_features(Marketplace.at(spark, source), config))
 
 
 def feature_drift(
     spark: SparkSession, source: str, *, base_year: int = 2023, recent_year: int = 2024, config: MartConfig = DEFAULTS
 ) -> DataFrame:
     """Measure how each mart feature shifts between the customers won in two years."""
-    mart = customer_features(Marketplace.from_folder(spark, source), config)
+    mart = customer_features(Marketplace.at(spark, source), config)
     return diagnostics.feature_drift(mart, base_year, recent_year)
 
 
 def feature_correlations(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Correlate the numeric mart features, to reveal redundant model inputs."""
-    return diagnostics.feature_correlations(customer_features(Marketplace.from_folder(spark, source), config))
+    return diagnostics.feature_correlations(customer_features(Marketplace.at(spark, source), config))
 
 
 def spend_tiers(spark: SparkSession, source: str, *, tier_count: int = 4, config: MartConfig = DEFAULTS) -> DataFrame:
     """Learn spend tiers from the mart, as a counterpart to the hand-set order segments."""
-    return tiers.spend_tiers(customer_spend(Marketplace.from_folder(spark, source), config), tier_count)
+    return tiers.spend_tiers(customer_spend(Marketplace.at(spark, source), config), tier_count)
 
 
 def customer_outliers(
     spark: SparkSession, source: str, *, threshold: float = 30.0, config: MartConfig = DEFAULTS
 ) -> DataFrame:
     """Score how unlike the rest each customer is, and flag the extremes."""
-    return outliers.customer_outliers(stage(customer_spend(Marketplace.from_folder(spark, source), config)), threshold)
+    return outliers.customer_outliers(stage(customer_spend(Marketplace.at(spark, source), config)), threshold)
 
 
 def _customers_to_cluster(spark: SparkSession, source: str, config: MartConfig) -> DataFrame:
-    market = Marketplace.from_folder(spark, source).without("reviews")
+    market = Marketplace.at(spark, source).without("reviews")
     return stage(customer_features(market, config).where("user_id IS NOT NULL"))
 
 
@@ -65,31 +66,40 @@ def customer_clusters(
     output: str | None = None,
     *,
     groups: int = 5,
+    restarts: int = 8,
+    max_iterations: int = kmeans.MAX_ITERATIONS,
     retrain: bool = True,
     config: MartConfig = DEFAULTS,
 ) -> DataFrame:
     """Sort customers into behavioural groups, and store a profile of each group."""
     customers, folder = _customers_to_cluster(spark, source, config), output_folder(spark, output)
     store = ModelStore(spark, f"{folder}/cluster_model", clusters.ClusterModel)
-    model = store.current(lambda: clusters.fit_clusters(customers, groups), retrain)
+    model = store.current(lambda: clusters.fit_clusters(customers, groups, restarts, max_iterations), retrain)
     assigned = clusters.assign_clusters(customers, model)
     publish(clusters.cluster_profiles(assigned), f"{folder}/cluster_profiles")
     return assigned.select("user_id", "region", "cluster")
 
 
 def cluster_count_choice(
-    spark: SparkSession, source: str, *, most_groups: int = 10, config: MartConfig = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    *,
+    most_groups: int = 10,
+    restarts: int = 3,
+    max_iterations: int = kmeans.MAX_ITERATIONS,
+    config: MartConfig = DEFAULTS,
 ) -> DataFrame:
     """Compare clusterings of two to ten groups on separation and stability, and recommend one."""
-    return clusters.cluster_count_choice(_customers_to_cluster(spark, source, config), range(2, most_groups + 1))
+    customers = _customers_to_cluster(spark, source, config)
+    return clusters.cluster_count_choice(customers, range(2, most_groups + 1), restarts, max_iterations)
 
 
 def _churn_model(
-    spark: SparkSession, source: str, folder: str, as_of: date, retrain: bool, config: MartConfig
+    spark: SparkSession, source: str, folder: str, as_of: date, max_iterations: int, retrain: bool, config: MartConfig
 ) -> tuple[DataFrame, LinearModel]:
-    examples = with_holdout(stage(churn.churn_examples(Marketplace.from_folder(spark, source), [as_of], config)))
+    examples = with_holdout(stage(churn.churn_examples(Marketplace.at(spark, source), [as_of], config)))
     store = ModelStore(spark, f"{folder}/churn_model", LinearModel)
-    return examples, store.current(lambda: churn.fit_churn(examples.where("NOT holdout")), retrain)
+    return examples, store.current(lambda: churn.fit_churn(examples.where("NOT holdout"), max_iterations), retrain)
 
 
 def churn_prediction(
@@ -98,12 +108,13 @@ def churn_prediction(
     output: str | None = None,
     *,
     as_of: date = MID_2024,
+    max_iterations: int = MAX_ITERATIONS,
     retrain: bool = True,
     config: MartConfig = DEFAULTS,
 ) -> DataFrame:
     """Score each customer's risk of not ordering in the next half-year, and store the holdout's quality."""
     folder = output_folder(spark, output)
-    scored = churn.score_churn(*_churn_model(spark, source, folder, as_of, retrain, config))
+    scored = churn.score_churn(*_churn_model(spark, source, folder, as_of, max_iterations, retrain, config))
     if retrain:
         publish(classifier_quality(scored, "holdout", "churned", "churn_probability"), f"{folder}/churn_quality")
     return scored.select("user_id", "region", "holdout", "churned", "churn_probability")
@@ -116,12 +127,13 @@ def churn_drivers(
     *,
     as_of: date = MID_2024,
     reasons: int = 3,
+    max_iterations: int = MAX_ITERATIONS,
     retrain: bool = True,
     config: MartConfig = DEFAULTS,
 ) -> DataFrame:
     """Give each customer's main reasons for churn risk, with each feature's rank by overall influence."""
     folder = output_folder(spark, output)
-    examples, model = _churn_model(spark, source, folder, as_of, retrain, config)
+    examples, model = _churn_model(spark, source, folder, as_of, max_iterations, retrain, config)
     ranking = publish(churn.feature_ranking(examples, model), f"{folder}/churn_feature_ranking")
     explained = churn.churn_reasons(churn.score_churn(examples, model), model, reasons).join(ranking, "feature")
     return explained.select("user_id", "region", "churn_probability", "reason_rank", "contribution", *ranking.columns)
@@ -133,12 +145,13 @@ def churn_watchlist(
     *,
     as_of: date = date(2025, 1, 1),
     min_probability: float = 0.5,
+    max_iterations: int = MAX_ITERATIONS,
     config: MartConfig = DEFAULTS,
 ) -> DataFrame:
     """List the active repeat customers who are about to leave, by a model of the latest finished half-year."""
     past = churn.training_date(as_of)
-    examples = stage(churn.churn_examples(Marketplace.from_folder(spark, source), [past, as_of], config))
-    model = churn.fit_churn(churn.dated(examples, past))
+    examples = stage(churn.churn_examples(Marketplace.at(spark, source), [past, as_of], config))
+    model = churn.fit_churn(churn.dated(examples, past), max_iterations)
     return churn.watchlist(churn.dated(examples, as_of), model, min_probability)
 
 
@@ -149,12 +162,14 @@ def churn_backtest(
     *,
     last: date = MID_2024,
     periods: int = 3,
+    max_iterations: int = MAX_ITERATIONS,
     config: MartConfig = DEFAULTS,
 ) -> DataFrame:
     """Replay churn scoring over successive half-years, each with a model from the one before."""
     dates = [months_after(last, -churn.HORIZON_MONTHS * back) for back in reversed(range(periods))]
-    market = Marketplace.from_folder(spark, source)
-    scored = churn.backtest(stage(churn.churn_examples(market, [churn.training_date(dates[0]), *dates], config)), dates)
+    market = Marketplace.at(spark, source)
+    examples = stage(churn.churn_examples(market, [churn.training_date(dates[0]), *dates], config))
+    scored = churn.backtest(examples, dates, max_iterations)
     quality = classifier_quality(scored, "snapshot_date", "churned", "churn_probability")
     publish(quality, f"{output_folder(spark, output)}/churn_backtest_quality")
     return scored.select("snapshot_date", "user_id", "region", "churned", "churn_probability")
@@ -166,14 +181,15 @@ def loyalty_prediction(
     output: str | None = None,
     *,
     known_before: date = date(2024, 1, 1),
+    max_iterations: int = MAX_ITERATIONS,
     retrain: bool = True,
     config: MartConfig = DEFAULTS,
 ) -> DataFrame:
     """Score, from the first order alone, each customer's chance of reaching three orders within a year."""
-    market, folder = Marketplace.from_folder(spark, source), output_folder(spark, output)
+    market, folder = Marketplace.at(spark, source), output_folder(spark, output)
     examples = with_holdout(stage(loyalty.loyalty_examples(market, known_before, config)))
     store = ModelStore(spark, f"{folder}/loyalty_model", LinearModel)
-    model = store.current(lambda: loyalty.fit_loyalty(examples.where("NOT holdout")), retrain)
+    model = store.current(lambda: loyalty.fit_loyalty(examples.where("NOT holdout"), max_iterations), retrain)
     return loyalty.score_loyalty(examples, model).select("user_id", "holdout", "loyal", "loyal_probability")
 
 
@@ -183,17 +199,18 @@ def future_spend_prediction(
     output: str | None = None,
     *,
     as_of: date = MID_2024,
+    max_iterations: int = MAX_ITERATIONS,
     retrain: bool = True,
     config: MartConfig = DEFAULTS,
 ) -> DataFrame:
     """Estimate what each customer will spend in the next half-year."""
-    market, folder = Marketplace.from_folder(spark, source), output_folder(spark, output)
+    market, folder = Marketplace.at(spark, source), output_folder(spark, output)
     examples = with_holdout(stage(future_spend.spend_examples(costed_purchases(market, config), as_of)))
     training = examples.where("NOT holdout")
     chances, amounts = (ModelStore(spark, f"{folder}/spend_{part}_model", LinearModel) for part in ("chance", "amount"))
     scored = future_spend.score_spend(
         examples,
-        chances.current(lambda: future_spend.fit_chance(training), retrain),
+        chances.current(lambda: future_spend.fit_chance(training, max_iterations), retrain),
         amounts.current(lambda: future_spend.fit_amount(training), retrain),
     )
     return scored.select("user_id", "holdout", "actual_spend", "predicted_spend")

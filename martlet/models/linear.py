@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -16,6 +17,8 @@ from martlet.functions.expressions import literal, named
 # A light ridge penalty keeps related inputs and small samples from giving wild weights.
 _RIDGE = 1e-3
 
+MAX_ITERATIONS = 200
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -25,6 +28,7 @@ class LinearModel:
     means: dict[str, float]
     weights: dict[str, float]
     baseline: float
+    converged: bool = True
 
     def effect(self, names: Iterable[str]) -> str:
         """How far the inputs called ``names`` move a row's score from that of the average training row."""
@@ -40,17 +44,24 @@ class LinearModel:
         return f"(1 / (1 + exp(-{self.score()})))"
 
 
-def fit_logistic(rows: DataFrame, inputs: dict[str, str], label: str) -> LinearModel:
+def fit_logistic(
+    rows: DataFrame, inputs: dict[str, str], label: str, max_iterations: int = MAX_ITERATIONS
+) -> LinearModel:
     """Fit a 0/1 ``label`` to ``inputs``, whose formulas must never be null.
 
     Without both outcomes there is nothing to learn, and the model predicts a smoothed constant rate.
+    A fit that needs all of ``max_iterations`` warns, and is marked as not ``converged``.
     """
     training, summary = _training_set(rows, inputs, label)
     if summary.lowest == summary.highest:
         positives = summary.rows * (summary.lowest or 0.0)
         return _model(inputs, summary, [0.0] * len(inputs), math.log((positives + 1) / (summary.rows - positives + 1)))
-    fitted = LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=50, tol=1e-4).fit(training)
-    return _model(inputs, summary, fitted.coefficients.toArray().tolist(), fitted.intercept)
+    fitted = LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=max_iterations, tol=1e-4).fit(training)
+    model = _model(inputs, summary, fitted.coefficients.toArray().tolist(), fitted.intercept)
+    if fitted.summary.totalIterations < max_iterations:
+        return model
+    warnings.warn(f"the model of {label} did not converge in {max_iterations} iterations", stacklevel=2)
+    return replace(model, converged=False)
 
 
 def fit_linear(rows: DataFrame, inputs: dict[str, str], label: str) -> LinearModel:

@@ -12,7 +12,7 @@ from martlet.functions.expressions import named
 from martlet.functions.rules import rescaled_score
 from martlet.lifecycle.purchases import first_purchases, purchases
 from martlet.mart.orders import order_facts, payment_flags
-from martlet.models.linear import LinearModel, fit_logistic
+from martlet.models.linear import MAX_ITERATIONS, LinearModel, fit_logistic
 from martlet.sources.marketplace import Marketplace
 
 LOYAL_ORDERS = 3
@@ -49,10 +49,11 @@ def loyalty_examples(market: Marketplace, known_before: date, config: MartConfig
     baskets = market.items.groupBy("order_id").agg(
         *named(items="count(*)", mean_price="avg(double(price))", delivery_total="sum(double(delivery_cost))")
     )
+    reviews = market.table("reviews", needing="review_ts")
     first_reviews = (
-        market.reviews.where("review_score IS NOT NULL AND review_ts IS NOT NULL")
+        reviews.where("review_score IS NOT NULL AND review_ts IS NOT NULL")
         .groupBy("order_id")
-        .agg(*named(review=f"min(struct(review_ts, {rescaled_score(config)} AS score))"))
+        .agg(*named(review=f"min(struct(review_ts, {rescaled_score(reviews, config)} AS score))"))
     )
     firsts = first_purchases(purchases(market, config), milestone=LOYAL_ORDERS)
     details = [baskets, payment_flags(market.payments, config), first_reviews]
@@ -65,9 +66,9 @@ def loyalty_examples(market: Marketplace, known_before: date, config: MartConfig
     return facts.select("*", *derived).drop("review", "milestone_ts")
 
 
-def fit_loyalty(examples: DataFrame) -> LinearModel:
+def fit_loyalty(examples: DataFrame, max_iterations: int = MAX_ITERATIONS) -> LinearModel:
     """A logistic model of ``loyal``, from the examples whose outcome is known."""
-    return fit_logistic(examples.where("loyal IS NOT NULL"), INPUTS, "loyal")
+    return fit_logistic(examples.where("loyal IS NOT NULL"), INPUTS, "loyal", max_iterations)
 
 
 def score_loyalty(examples: DataFrame, model: LinearModel) -> DataFrame:

@@ -36,10 +36,9 @@ class ModelStore(Generic[Model]):
 
     def load(self) -> Model:
         """The newest fit."""
-        commits = self._log.commits()
-        if not commits:
+        if not (newest := self._log.newest()):
             raise FileNotFoundError(f"{self._log.path} holds no fitted model")
-        return self._kind(**json.loads(self._files.read(f"{commits[-1].folder}/{_FILE}")))
+        return self._kind(**json.loads(self._files.read(f"{newest.folder}/{_FILE}")))
 
     def current(self, fit: Callable[[], Model], retrain: bool) -> Model:
         """The stored model, after storing a new ``fit`` if ``retrain`` is set."""

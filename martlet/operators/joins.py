@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlet.operators.bloom import BloomFilter
 from martlet.operators.routing import route_of, with_route
 from martlet.operators.skew import hot_keys, is_small, with_salt
 
@@ -45,6 +46,21 @@ def look_up(rows: DataFrame, *lookups: DataFrame, on: str, hot: Sequence = ()) -
     return rows.drop("salt")
 
 
+def look_up_stored(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
+    """``look_up`` in a stored table, whose size is known: by broadcast if it is small, else with hot keys spread."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), on, "left")
+    return look_up(rows, lookup, on=on, hot=hot_keys(rows, on))
+
+
+def sifted(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``on`` columns occur in the stored ``keys``, and perhaps a few more. None is shuffled."""
+    keys = keys.select(*on)
+    if is_small(keys):
+        return matching(rows, F.broadcast(keys), on)
+    return BloomFilter.of(keys, on).split(rows, on)[1]
+
+
 def matching(rows: DataFrame, keys: DataFrame, on: Sequence[str], also: str = "true") -> DataFrame:
     """The ``rows`` for which some row in ``keys`` has equal ``on`` columns and satisfies ``also``.
 

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.functions.expressions import named
+from martlet.functions.expressions import is_among, named
+from martlet.operators.skew import hot_keys
 from martlet.sources.scratch import stage
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -61,16 +62,31 @@ def accumulate(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str]
     sliced = stage(rows.repartitionByRange(*group_by, *ordering).select("*", *named(slice="spark_partition_id()")))
     sliced = sliced.select("*", *named(group_key=f"struct({', '.join(group_by) or '0'})"))
 
-    window = f"PARTITION BY {', '.join(['slice', *group_by])} ORDER BY {', '.join(order_by)}"
-    results = {
+    results = _results(["slice", *group_by], order_by, measures, carried="carried_{}")
+    # At most two groups per slice are carried, so the broadcast is bounded by the partition count.
+    carried = F.broadcast(_carried_totals(sliced, measures))
+    return sliced.join(carried, ["slice", "group_key"], "left").select(*rows.columns, *results)
+
+
+def accumulate_by_key(rows: DataFrame, key: str, order_by: Sequence[str], **measures: Measure) -> DataFrame:
+    """``accumulate`` for very many groups, most of them tiny. Only the hot ones are sliced; the rest take a window."""
+    rows = stage(rows)
+    hot = hot_keys(rows, key)
+    is_hot = f"coalesce({is_among(key, hot)}, false)"
+    ordinary = rows.where(f"NOT {is_hot}").select("*", *_results([key], order_by, measures, carried="NULL"))
+    return ordinary.union(accumulate(rows.where(is_hot), [key], order_by, **measures)) if hot else ordinary
+
+
+def _results(group_by: Sequence[str], order_by: Sequence[str], measures: dict[str, Measure], carried: str) -> list:
+    """Each measure over a window, combined with ``carried``, a formula in which ``{}`` stands for its name."""
+    window = f"PARTITION BY {', '.join(group_by)} ORDER BY {', '.join(order_by)}"
+    formulas = {
         name: measure.combine.format(
-            local=f"{measure.function}({measure.value}) OVER ({window} {measure.frame})", carried=f"carried_{name}"
+            local=f"{measure.function}({measure.value}) OVER ({window} {measure.frame})", carried=carried.format(name)
         )
         for name, measure in measures.items()
     }
-    # At most two groups per slice are carried, so the broadcast is bounded by the partition count.
-    carried = F.broadcast(_carried_totals(sliced, measures))
-    return sliced.join(carried, ["slice", "group_key"], "left").select(*rows.columns, *named(**results))
+    return named(**formulas)
 
 
 def _carried_totals(sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:

@@ -6,6 +6,7 @@ Which keys count as hot decides only where rows are processed, never the result.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ _STORED_BYTES_PER_ROW = 100
 _ROWS_PER_CHUNK = 10_000
 
 
+@dataclass(frozen=True, eq=False)
+class KeyTable:
+    """Stands, in a list of hot keys, for all the distinct keys in a stored table of one column."""
+
+    keys: DataFrame
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` is about one task's worth, by the estimate that Spark uses to choose a broadcast."""
     estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -54,12 +62,10 @@ def with_salt(rows: DataFrame, key: str, spread: Sequence = (), copied: Sequence
     Rows of the ``copied`` keys, which the other side spreads, are repeated with every salt.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = f"if({is_among(key, spread)}, int(pmod({ROW_HASH}, {salts})), 0)" if spread else "0"
-    salted = rows.select("*", *named(salt=salt))
-    if not copied:
-        return salted
-    every_salt = f"explode(if({is_among(key, copied)}, sequence(0, {salts - 1}), array(salt)))"
-    return salted.select(*rows.columns, *named(salt=every_salt))
+    flagged = _flagged(_flagged(rows, key, spread, "is_spread"), key, copied, "is_copied")
+    salted = flagged.select("*", *named(salt=f"if(is_spread, int(pmod({ROW_HASH}, {salts})), 0)" if spread else "0"))
+    salt = f"explode(if(is_copied, sequence(0, {salts - 1}), array(salt)))" if copied else "salt"
+    return salted.select(*rows.columns, *named(salt=salt))
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
@@ -73,5 +79,14 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     return chunks.repartition(*chunks.columns).select("*", *places).drop(times, "chunk_start", "place")
 
 
+def _flagged(rows: DataFrame, key: str, hot: Sequence, flag: str) -> DataFrame:
+    """``rows`` with the column ``flag``, which tells whether their ``key`` is ``hot``."""
+    rows = rows.select("*", *named(**{flag: is_among(key, [one for one in hot if not isinstance(one, KeyTable)])}))
+    for table in (one.keys.toDF("listed_key") for one in hot if isinstance(one, KeyTable)):
+        joined = rows.join(F.broadcast(table) if is_small(table) else table, F.expr(f"{key} = listed_key"), "left")
+        rows = joined.withColumn(flag, F.expr(f"{flag} OR listed_key IS NOT NULL")).drop("listed_key")
+    return rows
+
+
 def _hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

@@ -21,7 +21,8 @@ from martlet.streaming import jobs as streaming
 Job = Callable[..., DataFrame]
 
 
-def _jobs_of(module: ModuleType) -> dict[str, Job]:
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions that ``module`` defines."""
     return {
         name: member
         for name, member in vars(module).items()
@@ -32,5 +33,5 @@ def _jobs_of(module: ModuleType) -> dict[str, Job]:
 JOBS: dict[str, Job] = {"mart_and_reports_run": mart_and_reports_run} | {
     name: job
     for module in (mart, reports, quality, loading, lifecycle, sketches, streaming, models)
-    for name, job in _jobs_of(module).items()
+    for name, job in jobs_of(module).items()
 }

@@ -1,7 +1,8 @@
 """The complete run: audit the sources, store the mart and publish the four standard reports.
 
 Every output is a table that appears only when it is finished. A repeated run skips those that
-exist, so after a stop it continues where it was. Reports are redone only if the mart has changed.
+exist, so after a stop it continues where it was. Reports are redone only if the mart or
+their settings have changed, and a mart that was built by other rules is refused.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def mart_and_reports_run(
     spark: SparkSession, source: str, output: str | None = None, *, year: int = 2023, config: MartConfig = DEFAULTS
 ) -> DataFrame:
     """Audit the sources, store the mart and publish the four reports; return the reports cell by cell."""
-    reports = run(Marketplace.from_folder(spark, source), output_folder(spark, output), year, config)
+    reports = run(Marketplace.at(spark, source), output_folder(spark, output), year, config)
     return stacked(_cells(name, report) for name, report in reports.items())
 
 
@@ -36,7 +37,7 @@ def run(market: Marketplace, folder: str, year: int = 2023, config: MartConfig =
     if not audit.exists():
         audit.replace(source_quality(market, config))
     stored = ensure_mart(market, folder, config)
-    origin = {"mart": stored.table.version(), "year": year}
+    origin = {"mart": stored.table.version(), "year": year, "config": repr(config)}
     mart = stored.read(origin["mart"])
     reports = {
         "segment_summary": _numbered(standard.segment_summary(mart, config), standard.segment_order(config)),

@@ -38,7 +38,7 @@ def source_quality(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFr
     review_checks = as_checks(
         market.reviews,
         scores_above_5=f"count_if(review_score > {config.max_score})",
-        scores_out_of_range=f"count_if({rescaled_score(config)} NOT BETWEEN 1 AND {config.max_score})",
+        scores_out_of_range=f"count_if({rescaled_score(market.reviews, config)} NOT BETWEEN 1 AND {config.max_score})",
     )
     return stacked([buyer_checks, order_checks, review_checks])
 

@@ -15,63 +15,63 @@ from martlet.sources.scratch import output_folder
 
 def source_quality(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Count the source rows that break each assumption of the mart."""
-    return assumptions.source_quality(Marketplace.from_folder(spark, source), config)
+    return assumptions.source_quality(Marketplace.at(spark, source), config)
 
 
 def source_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Profile the nulls, distinct values and range of every source column."""
-    market = Marketplace.from_folder(spark, source)
-    return profile_tables({SCHEMAS[role].name: market.table(role) for role in MART_SOURCES})
+    """Profile the nulls, distinct values and range of every source column as it is stored, declared or not."""
+    market = Marketplace.at(spark, source)
+    return profile_tables({SCHEMAS[role].name: market.as_stored(role) for role in MART_SOURCES})
 
 
 def repeated_keys(spark: SparkSession, source: str) -> DataFrame:
     """List repeated buyer and order ids, telling copies from conflicts."""
-    return keys.repeated_keys(Marketplace.from_folder(spark, source))
+    return keys.repeated_keys(Marketplace.at(spark, source))
 
 
 def orphan_order_rows(spark: SparkSession, source: str) -> DataFrame:
     """Find items, payments and reviews that belong to no known order."""
-    return keys.orphan_order_rows(Marketplace.from_folder(spark, source))
+    return keys.orphan_order_rows(Marketplace.at(spark, source))
 
 
 def duplicate_cost_inflation(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Measure how far repeated rows distort each customer's spend in the mart."""
-    return keys.duplicate_cost_inflation(Marketplace.from_folder(spark, source), config)
+    return keys.duplicate_cost_inflation(Marketplace.at(spark, source), config)
 
 
 def linked_customer_groups(spark: SparkSession, source: str) -> DataFrame:
     """Group the customer ids that are tied together by shared buyer accounts."""
-    return keys.linked_customer_groups(Marketplace.from_folder(spark, source).users)
+    return keys.linked_customer_groups(Marketplace.at(spark, source).users)
 
 
 def label_variants(spark: SparkSession, source: str) -> DataFrame:
     """Find misspelled regions, statuses and payment types that exact comparisons miss."""
-    return values.label_variants(Marketplace.from_folder(spark, source))
+    return values.label_variants(Marketplace.at(spark, source))
 
 
 def payment_sequence_audit(spark: SparkSession, source: str) -> DataFrame:
     """Find orders with skipped, repeated or invalid payment numbers."""
-    return values.payment_sequence_audit(Marketplace.from_folder(spark, source).payments)
+    return values.payment_sequence_audit(Marketplace.at(spark, source).payments)
 
 
 def review_scale_audit(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Follow the use of the tenfold review scale month by month."""
-    return values.review_scale_audit(Marketplace.from_folder(spark, source).reviews, config)
+    return values.review_scale_audit(Marketplace.at(spark, source).table("reviews", needing="review_ts"), config)
 
 
 def late_order_report(spark: SparkSession, source: str) -> DataFrame:
     """Measure how late each day's orders arrive, to know when the day's figures are final."""
-    return values.late_order_report(Marketplace.from_folder(spark, source).orders)
+    return values.late_order_report(Marketplace.at(spark, source).table("orders", needing="loaded_ts"))
 
 
 def mart_integrity(
     spark: SparkSession, source: str, output: str | None = None, *, config: MartConfig = DEFAULTS
 ) -> DataFrame:
     """Check the stored mart, built first if absent, against its own rules and against the sources."""
-    market = Marketplace.from_folder(spark, source)
+    market = Marketplace.at(spark, source)
     return mart_checks.mart_integrity(ensure_mart(market, output_folder(spark, output), config).read(), market, config)
 
 
 def mart_coverage(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Show how many orders, and how much money, each of the mart's filters leaves out."""
-    return mart_checks.mart_coverage(Marketplace.from_folder(spark, source), config)
+    return mart_checks.mart_coverage(Marketplace.at(spark, source), config)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from martlet.config import DEFAULTS, MartConfig
-from martlet.functions.decimals import fraction, money
+from martlet.functions.clock import seconds_between
+from martlet.functions.decimals import fraction, money, rounded_ratio
 from martlet.functions.expressions import literals, named
-from martlet.functions.rules import ITEM_COST, is_delivered, is_eligible
-from martlet.mart.features import MART_KEY, UNRATED
-from martlet.mart.orders import mart_orders, order_costs, order_facts, top_regions, weighted_orders
+from martlet.functions.rules import ITEM_COST, is_eligible
+from martlet.mart.features import FEATURE_COLUMNS, MART_KEY, UNRATED, customer_features
+from martlet.mart.orders import order_costs, top_regions, weighted_orders
 from martlet.operators.joins import stacked
 from martlet.operators.routing import shared
 from martlet.quality.assumptions import as_checks
@@ -19,6 +20,25 @@ from martlet.sources.marketplace import Marketplace
 COVERAGE_STAGES = ("status_not_closed", "unknown_buyer", "no_region", "other_region", "in_mart")
 
 _PARTIAL_COUNTS = ("num_orders_with_rating", "num_canceled_orders", "num_installment_orders", "num_orders_with_promo")
+_FLAGS = ("used_money_transfer", "used_installments", "used_cancel")
+_NEVER_NULL = ("region", "total_orders", "avg_order_rating", *_PARTIAL_COUNTS, *_FLAGS)
+_MEAN_COST = rounded_ratio("total_order_costs", "total_orders")
+
+# What no row of a sound mart shows, whatever the sources hold.
+_CONTRADICTIONS = {
+    "forbidden_null": " OR ".join(f"{column} IS NULL" for column in _NEVER_NULL),
+    "negative_count": f"least(total_orders, {', '.join(_PARTIAL_COUNTS)}) < 0",
+    "part_exceeds_total": f"greatest({', '.join(_PARTIAL_COUNTS)}) > total_orders",
+    "flag_out_of_range": " OR ".join(f"{flag} NOT IN (0, 1)" for flag in _FLAGS),
+    "cancel_flag_missing": "num_canceled_orders > 0 AND used_cancel = 0",
+    "installment_flag_missing": "num_installment_orders > 0 AND used_installments = 0",
+    "rating_without_reviews": f"num_orders_with_rating = 0 AND avg_order_rating != {UNRATED}",
+    "ends_before_it_starts": "last_order_ts < first_order_ts",
+    "wrong_lifetime": f"NOT (lifetime_seconds <=> {seconds_between('first_order_ts', 'last_order_ts')})",
+    "wrong_cancel_ratio": f"NOT (canceled_orders_ratio <=> {rounded_ratio('num_canceled_orders', 'total_orders')})",
+    # The mean comes from the unrounded total, so it may lie a cent off.
+    "wrong_mean_cost": f"NOT coalesce(abs(avg_order_cost - {_MEAN_COST}) <= 0.01, avg_order_cost <=> {_MEAN_COST})",
+}
 
 
 class MartIntegrityError(RuntimeError):
@@ -35,36 +55,24 @@ def require_unique_key(mart: DataFrame) -> None:
 def mart_integrity(mart: DataFrame, market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
     """``check_name, violations`` for a stored mart: rows that contradict themselves, or the sources as they are now.
 
-    Orders and cost are reconciled per customer, by a route of their own, so a stale mart or a missed
-    incremental update shows up as the number of customers that it affects.
+    Every feature is compared with a mart built afresh, null equal only to null. A stale mart or a missed
+    incremental update thus shows up as the number of customers whose ``<feature>_differs``.
     """
-    own_checks = as_checks(
-        mart,
-        part_exceeds_total=f"count_if(greatest({', '.join(_PARTIAL_COUNTS)}) > total_orders)",
-        cancel_flag_missing="count_if(num_canceled_orders > 0 AND used_cancel = 0)",
-        installment_flag_missing="count_if(num_installment_orders > 0 AND used_installments = 0)",
-        rating_without_reviews=f"count_if(num_orders_with_rating = 0 AND avg_order_rating != {UNRATED})",
-        ends_before_it_starts="count_if(last_order_ts < first_order_ts)",
-    )
-    facts = order_facts(mart_orders(market, config), [order_costs(market.items)], market.hot.orders)
-    expected = facts.groupBy(*MART_KEY).agg(
-        *named(
-            source_rows="1",
-            orders="-count(DISTINCT order_id)",
-            cost=money(f"-sum(if({is_delivered(config)}, order_total_cost * copies, 0))"),
-        )
-    )
-    stored = mart.select(*MART_KEY, *named(mart_rows="1", orders="total_orders", cost="total_order_costs"))
-    balances = named(
-        mart_rows="count(mart_rows)", source_rows="count(source_rows)", orders="sum(orders)", cost="sum(cost)"
-    )
+    own_checks = as_checks(mart, **{name: f"count_if({broken})" for name, broken in _CONTRADICTIONS.items()})
+    features = f"struct({', '.join(FEATURE_COLUMNS)})"
+    sides = {"stored": mart, "fresh": customer_features(market, config)}
+    both = stacked(rows.select(*MART_KEY, *named(**{side: features})) for side, rows in sides.items())
+    paired = both.groupBy(*MART_KEY).agg(*named(mart_rows="count(stored)", stored="max(stored)", fresh="max(fresh)"))
+    differences = {
+        f"{name}_differs": f"count_if(mart_rows = 1 AND fresh IS NOT NULL AND NOT (stored.{name} <=> fresh.{name}))"
+        for name in FEATURE_COLUMNS
+    }
     source_checks = as_checks(
-        stacked([stored, expected]).groupBy(*MART_KEY).agg(*balances),
+        paired,
         repeated_customers="count_if(mart_rows > 1)",
         missing_customers="count_if(mart_rows = 0)",
-        unexpected_customers="count_if(source_rows = 0)",
-        order_count_differs="count_if(mart_rows = source_rows AND orders != 0)",
-        cost_differs="count_if(mart_rows = source_rows AND cost != 0)",
+        unexpected_customers="count_if(fresh IS NULL)",
+        **differences,
     )
     return own_checks.union(source_checks)
 
@@ -74,7 +82,7 @@ def mart_coverage(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFra
 
     An order with several versions or accounts is counted once, at the furthest stage that any reaches.
     """
-    eligible = shared(weighted_orders(market, config).select("order_id", "region"))
+    eligible = shared(weighted_orders(market, config, keeping=()).select("order_id", "region"))
     # The broadcast holds at most ``region_count`` rows.
     busiest = top_regions(eligible, config.region_count).select("region", "rank").hint("broadcast")
     region_stage = "CASE WHEN region IS NULL THEN 2 WHEN rank IS NULL THEN 3 ELSE 4 END"

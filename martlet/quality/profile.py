@@ -3,25 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField, TimestampNTZType
+from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField, TimestampNTZType, TimestampType
 
+from martlet.functions.clock import utc_clock
 from martlet.functions.expressions import literal, named
 from martlet.operators.joins import stacked
 
-# A cell keeps its value in the one slot that fits its type, so all columns can share a shuffle.
-_SLOTS = {
-    "whole": (IntegralType, "bigint"),
-    "amount": (DecimalType, "decimal(18,2)"),
-    "moment": (TimestampNTZType, "timestamp_ntz"),
-    "text": (StringType, "string"),
-}
+# A cell keeps its value in the slots that fit its type, so all columns can share a shuffle.
+_SLOTS = {"whole": "bigint", "amount": "decimal(22,2)", "moment": "timestamp_ntz", "text": "string", "other": "string"}
 _IS_NULL = " AND ".join(f"{slot} IS NULL" for slot in _SLOTS)
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per column of the named ``tables``: rows, nulls, exact distinct values and extremes.
 
-    Every table is read once, and an empty table's columns are listed with zero rows.
+    Every table is read once, and an empty table's columns are listed with zero rows. Columns that are no
+    integers, decimals, times or strings have no extremes, and zoned times are given in UTC.
     """
     names: list[str] = []
     cells = []
@@ -48,10 +45,23 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _cell(number: int, field: StructField) -> str:
-    if not any(isinstance(field.dataType, kind) for kind, _ in _SLOTS.values()):
-        raise TypeError(f"cannot profile column {field.name} of type {field.dataType.simpleString()}")
-    slots = (
-        f"CAST({field.name if isinstance(field.dataType, kind) else 'NULL'} AS {target}) AS {slot}"
-        for slot, (kind, target) in _SLOTS.items()
-    )
+    filled = _filled_slots(f"`{field.name.replace('`', '``')}`", field)
+    slots = (f"try_cast({filled.get(slot, 'NULL')} AS {kind}) AS {slot}" for slot, kind in _SLOTS.items())
     return f"struct({number} AS column_number, {', '.join(slots)})"
+
+
+def _filled_slots(column: str, field: StructField) -> dict[str, str]:
+    """The slot ``other`` tells values apart that no typed slot holds exactly."""
+    as_json = {"other": f"if({column} IS NULL, NULL, to_json(array({column})))"}
+    match field.dataType:
+        case IntegralType():
+            return {"whole": column}
+        case DecimalType(precision=precision, scale=scale):
+            return {"amount": column} | (as_json if scale > 2 or precision - scale > 20 else {})
+        case TimestampNTZType():
+            return {"moment": column}
+        case TimestampType():
+            return {"moment": utc_clock(column)}
+        case StringType():
+            return {"text": column}
+    return as_json

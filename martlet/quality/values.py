@@ -63,7 +63,7 @@ def payment_sequence_audit(payments: DataFrame) -> DataFrame:
 
 def review_scale_audit(reviews: DataFrame, config: MartConfig = DEFAULTS) -> DataFrame:
     """Per month of writing: how many reviews use the long scale, and the mean before and after rescaling."""
-    rescaled = rescaled_score(config)
+    rescaled = rescaled_score(reviews, config)
     return reviews.groupBy(*named(review_month=month_of("review_ts"))).agg(
         *named(
             reviews="count(*)",

@@ -19,11 +19,11 @@ from martlet.sources.scratch import output_folder, stage
 
 
 def _stored_mart(spark: SparkSession, source: str, output: str | None, config: MartConfig) -> DataFrame:
-    return ensure_mart(Marketplace.from_folder(spark, source), output_folder(spark, output), config).read()
+    return ensure_mart(Marketplace.at(spark, source), output_folder(spark, output), config).read()
 
 
 def _spend_mart(spark: SparkSession, source: str, config: MartConfig) -> DataFrame:
-    return customer_spend(Marketplace.from_folder(spark, source), config)
+    return customer_spend(Marketplace.at(spark, source), config)
 
 
 def segment_summary(
@@ -73,12 +73,12 @@ def assign_segments(spark: SparkSession, source: str, *, config: MartConfig = DE
 
 def cohorts_all_years(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Summarise the first-order cohorts of every month and mart region."""
-    return standard.cohorts_all_years(customer_features(Marketplace.from_folder(spark, source), config))
+    return standard.cohorts_all_years(customer_features(Marketplace.at(spark, source), config))
 
 
 def region_versus_rest(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Set every region, however small, against the rest of the marketplace."""
-    return regional.region_versus_rest(Marketplace.from_folder(spark, source), config)
+    return regional.region_versus_rest(Marketplace.at(spark, source), config)
 
 
 def region_segment_totals(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
@@ -88,23 +88,23 @@ def region_segment_totals(spark: SparkSession, source: str, *, config: MartConfi
 
 def region_overlap(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Count the customers that regions have in common."""
-    return regional.region_overlap(Marketplace.from_folder(spark, source), config)
+    return regional.region_overlap(Marketplace.at(spark, source), config)
 
 
 def monthly_region_trends(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Track each mart region's orders, customers, revenue and growth by month."""
-    return regional.monthly_region_trends(Marketplace.from_folder(spark, source), config)
+    return regional.monthly_region_trends(Marketplace.at(spark, source), config)
 
 
 def top_region_history(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Trace which regions the mart would have covered at the end of each month."""
-    eligible = weighted_orders(Marketplace.from_folder(spark, source), config)
+    eligible = weighted_orders(Marketplace.at(spark, source), config)
     return regional.top_region_history(eligible, config.region_count)
 
 
 def payment_mix(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Break each mart region's orders down by the type of their first payment."""
-    return regional.payment_mix(Marketplace.from_folder(spark, source), config)
+    return regional.payment_mix(Marketplace.at(spark, source), config)
 
 
 def top_customers_by_region(

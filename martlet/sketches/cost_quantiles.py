@@ -2,31 +2,55 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martlet.config import DEFAULTS, MartConfig
+from martlet.functions.decimals import MONEY, money
 from martlet.functions.expressions import literals, named
 from martlet.functions.rules import is_delivered
 from martlet.mart.orders import order_costs, weighted_orders
+from martlet.operators.joins import sifted
+from martlet.operators.quantiles import quantile, ranked_values
 from martlet.operators.routing import partitioned_by
 from martlet.sources.marketplace import Marketplace
+from martlet.sources.scratch import stage
 
 PERCENTILES = (50, 90, 99)
 
 # An estimate's rank is off by at most 1 / ACCURACY of the region's orders.
 ACCURACY = 10_000
 
+# Below this amount, a double still tells every cent apart.
+_EXACT_AS_DOUBLE = 10**13
+
+
+def delivered_costs(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
+    """Each region's distinct delivered orders that have a cost, with that cost as ``value``."""
+    delivered = weighted_orders(market, config, where=is_delivered(config), keeping=()).select("region", "order_id")
+    orders = partitioned_by(delivered.dropna(), "order_id", market.hot.known_orders).distinct()
+    return orders.join(order_costs(market.items).toDF("order_id", "value").dropna(), "order_id")
+
 
 def order_cost_quantiles(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
     """Per region, the number of delivered orders with a cost and the ``PERCENTILES`` of that cost.
 
-    Each estimate is one of the region's costs, to the fifteen digits that the summary keeps.
+    Each estimate is one of the region's costs. The summary keeps fifteen digits of them, so a region in which
+    an estimate is larger than that gets its exact quantiles instead.
     """
-    delivered = weighted_orders(market, config).where(is_delivered(config)).select("region", "order_id").dropna()
-    orders = partitioned_by(delivered, "order_id", market.hot.known_orders).distinct()
-    costs = order_costs(market.items).where("order_total_cost IS NOT NULL")
+    costs = delivered_costs(market, config)
     shares = literals(percent / 100 for percent in PERCENTILES)
-    summary = named(order_count="count(*)", costs=f"percentile_approx(order_total_cost, array({shares}), {ACCURACY})")
-    regions = orders.join(costs, "order_id").groupBy("region").agg(*summary)
+    summary = named(order_count="count(*)", costs=f"percentile_approx(double(value), array({shares}), {ACCURACY})")
+    estimated = stage(costs.groupBy("region").agg(*summary))
+
+    blurred = f"exists(costs, cost -> abs(cost) >= {_EXACT_AS_DOUBLE})"
+    regions = estimated.where(f"NOT {blurred}").withColumn("costs", F.col("costs").cast(f"array<{MONEY}>"))
+    if not estimated.where(blurred).isEmpty():
+        ranked = ranked_values(sifted(costs, estimated.where(blurred), ["region"]), ["region"])
+        exact = ", ".join(money(quantile(Fraction(percent, 100))) for percent in PERCENTILES)
+        redone = ranked.groupBy("region").agg(*named(order_count="max(present_rows)", costs=f"array({exact})"))
+        regions = regions.union(redone.join(regions, "region", "left_anti"))
     percentiles = {f"p{percent}_cost": f"costs[{place}]" for place, percent in enumerate(PERCENTILES)}
     return regions.select("region", "order_count", *named(**percentiles))

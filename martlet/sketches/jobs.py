@@ -18,15 +18,15 @@ def approx_active_customers(
     spark: SparkSession, source: str, output: str | None = None, *, config: MartConfig = DEFAULTS
 ) -> DataFrame:
     """Store a customer sketch per region and month, and estimate distinct customers at every grain from them."""
-    sketches = customer_sketches(weighted_orders(Marketplace.from_folder(spark, source), config))
+    sketches = customer_sketches(weighted_orders(Marketplace.at(spark, source), config))
     return estimate_active_customers(publish(sketches, f"{output_folder(spark, output)}/customer_sketches"))
 
 
 def approx_order_cost_quantiles(spark: SparkSession, source: str, *, config: MartConfig = DEFAULTS) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of delivered order cost in each region."""
-    return order_cost_quantiles(Marketplace.from_folder(spark, source), config)
+    return order_cost_quantiles(Marketplace.at(spark, source), config)
 
 
 def approx_heavy_keys(spark: SparkSession, source: str, *, one_in: int = 100) -> DataFrame:
     """Name the buyers, orders and regions that hold at least a hundredth of their table's rows."""
-    return heavy_keys(Marketplace.from_folder(spark, source), one_in)
+    return heavy_keys(Marketplace.at(spark, source), one_in)

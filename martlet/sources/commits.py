@@ -2,8 +2,9 @@
 
 Every write goes to a new subfolder and counts only once an empty marker of the same name exists::
 
-    <path>/commit=0000000002-snapshot-9f3c01aa/    Parquet files or a saved model
-    <path>/_commits/0000000002-snapshot-9f3c01aa   written last
+    <path>/_writes/commit=0000000002-snapshot-9f3c01aa/     Parquet files or a saved model
+    <path>/_commits/00000000/0000000002-snapshot-9f3c01aa   written last; a hundred versions share a folder
+    <path>/read-this-table-through-martlet.parquet          no Parquet, so that a plain read of <path> fails
 
 Nothing is overwritten, renamed or deleted. A stopped job therefore leaves the previous content
 readable, and the scheme holds on object stores. One writer per path at a time is assumed.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -23,8 +24,9 @@ from martlet.sources.files import Files
 COMMIT_COLUMN = "commit"
 SNAPSHOT = "snapshot"
 
-_MARKERS = "_commits"
 _NOTE = "_note.json"
+_SIGNPOST = "read-this-table-through-martlet.parquet"
+_SIGNPOST_TEXT = "This folder holds several versions of a table. Read it with martlet's Table, or through its view.\n"
 
 
 @dataclass(frozen=True)
@@ -42,16 +44,22 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self.writes = f"{self.path}/_writes"
+        self._markers = f"{self.path}/_commits"
         self._files = Files(spark, self.path)
 
-    def commits(self) -> list[Commit]:
-        """Finished writes, oldest first."""
-        return [self._commit(name) for name in self._files.names_in(f"{self.path}/{_MARKERS}")]
+    def newest_first(self) -> Iterator[Commit]:
+        """Finished writes from the newest back. Older markers are listed only if the caller reads on."""
+        for hundred in reversed(self._files.names_in(self._markers)):
+            yield from map(self._commit, reversed(self._files.names_in(f"{self._markers}/{hundred}")))
+
+    def newest(self) -> Commit | None:
+        """The newest finished write, if there is one."""
+        return next(self.newest_first(), None)
 
     def version(self) -> int | None:
         """The version of the newest finished write, if there is one."""
-        commits = self.commits()
-        return commits[-1].version if commits else None
+        return newest.version if (newest := self.newest()) else None
 
     def note(self, commit: Commit) -> dict:
         """What the writer recorded with ``commit``."""
@@ -63,25 +71,26 @@ class CommitLog:
         """Let ``write`` fill a new folder, then mark it finished. The version defaults to the next one."""
         latest = self.version()
         if latest is None:
-            self._refuse_foreign_content()
+            self._claim_folder()
         if version is None:
             version = 0 if latest is None else latest + 1
         commit = self._commit(f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
         write(commit.folder)
         self._files.create(f"{commit.folder}/{_NOTE}", json.dumps(note or {}))
-        self._files.create(f"{self.path}/{_MARKERS}/{commit.name}")
+        self._files.create(f"{self._markers}/{version // 100:08d}/{commit.name}")
         return commit
 
     def folders(self) -> list[str]:
         """The folders of all writes, finished or not."""
-        names = self._files.names_in(self.path)
-        return [f"{self.path}/{name}" for name in names if name.startswith(f"{COMMIT_COLUMN}=")]
+        return [f"{self.writes}/{name}" for name in self._files.names_in(self.writes)]
 
     def _commit(self, name: str) -> Commit:
         version, kind, _ = name.split("-")
-        return Commit(name, int(version), kind, f"{self.path}/{COMMIT_COLUMN}={name}")
+        return Commit(name, int(version), kind, f"{self.writes}/{COMMIT_COLUMN}={name}")
 
-    def _refuse_foreign_content(self) -> None:
-        for name in self._files.names_in(self.path):
-            if name != _MARKERS and not name.startswith(f"{COMMIT_COLUMN}="):
-                raise FileExistsError(f"{self.path} already holds other data ({name}); choose another location")
+    def _claim_folder(self) -> None:
+        names = self._files.names_in(self.path)
+        if not names:
+            self._files.create(f"{self.path}/{_SIGNPOST}", _SIGNPOST_TEXT)
+        elif _SIGNPOST not in names:
+            raise FileExistsError(f"{self.path} already holds other data ({names[0]}); choose another location")

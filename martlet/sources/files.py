@@ -36,6 +36,19 @@ class Files:
         finally:
             stream.close()
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._system.exists(self._path(path))
+
+    def size(self, folder: str) -> int:
+        """The bytes in all files under ``folder``."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a folder a name that is not yet taken."""
+        if self.exists(new_path) or not self._system.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"cannot rename {path} to {new_path}")
+
     def qualified(self, path: str) -> str:
         """``path`` with its file system's scheme in front."""
         return self._system.makeQualified(self._path(path)).toString()

@@ -8,24 +8,40 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.functions.expressions import is_among
-from martlet.operators.joins import matching, salted_join
-from martlet.operators.skew import MAX_HOT_KEYS, hot_keys
-from martlet.sources.schemas import MART_SOURCES, SCHEMAS
-
-# Session setting: the type of buyer, customer and order ids, ``bigint`` (the default) or ``string``.
+from martlet.operators.joins import salted_join, sifted
+from martlet.operators.skew import KeyTable, hot_keys
+from martlet.sources.schemas import MART_SOURCES, SCHEMAS, SchemaError
+from martlet.sources.scratch import stage
+from martlet.sources.table import Table
+
+# Session setting: the type of buyer, customer and order ids, ``bigint`` or ``string``. By default it is that
+# of the first table read, so only a stream that starts before any file exists can need it.
 ID_TYPE_SETTING = "spark.martlet.idType"
 
+CATALOG_PREFIX = "catalog:"
+STORED_PREFIX = "stored:"
+
 
 class Marketplace:
     """Source tables by role. Each is opened, and checked against its schema, on first use."""
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], id_type: str | None = None):
         self.spark = spark
-        self.id_type = id_type or spark.conf.get(ID_TYPE_SETTING, "bigint")
         self.hot = HotKeys(self)
-        self._open_table = open_table
+        self.as_stored = open_table
+        self._id_type = id_type or spark.conf.get(ID_TYPE_SETTING, None)
+        self._labels: dict[str, str] = {}
         self._tables: dict[str, DataFrame] = {}
 
+    @classmethod
+    def at(cls, spark: SparkSession, source: str) -> Marketplace:
+        """The tables in a folder, in ``catalog:<namespace>``, or in ``stored:<folder>`` if a job wrote them."""
+        if source.startswith(CATALOG_PREFIX):
+            return cls.from_catalog(spark, catalog_names(source.removeprefix(CATALOG_PREFIX)))
+        if source.startswith(STORED_PREFIX):
+            return cls(spark, lambda role: stored_table(spark, source.removeprefix(STORED_PREFIX), role).read())
+        return cls.from_folder(spark, source)
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, id_type: str | None = None) -> Marketplace:
         """Tables stored as ``<folder>/<table name>.parquet``, each a file or a folder of files."""
@@ -34,13 +50,27 @@ class Marketplace:
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: dict[str, str], id_type: str | None = None) -> Marketplace:
         """Catalog tables or views by role, as in ``{"users": "shop.users", "orders": "shop.orders"}``."""
-        return cls(spark, lambda role: spark.table(names[role]), id_type)
+
+        def open_table(role: str) -> DataFrame:
+            if role not in names or not spark.catalog.tableExists(names[role]):
+                raise SchemaError(f"{names.get(role, role)}: the catalog has no such table")
+            return spark.table(names[role])
+
+        market = cls(spark, open_table, id_type)
+        market._labels = names
+        return market
 
     @classmethod
     def from_frames(cls, spark: SparkSession, id_type: str | None = None, **frames: DataFrame) -> Marketplace:
         """The given DataFrames by role; tables left out are empty."""
-        empty = cls(spark, lambda role: _empty_table(spark, role, empty.id_type), id_type)
-        return empty.replacing(**frames)
+        found = (SCHEMAS[role].id_type_of(rows) for role, rows in frames.items() if role in SCHEMAS)
+        id_type = id_type or spark.conf.get(ID_TYPE_SETTING, None) or next(found, "bigint")
+        return cls(spark, lambda role: _empty_table(spark, role, id_type), id_type).replacing(**frames)
+
+    @property
+    def id_type(self) -> str:
+        """The type that all ids share."""
+        return self._id_type or dict(self.users.dtypes)["buyer_id"]
 
     def replacing(self, **frames: DataFrame) -> Marketplace:
         """This marketplace with other DataFrames in the given roles."""
@@ -59,16 +89,20 @@ class Marketplace:
         return market
 
     def narrowed_to(self, orders: DataFrame) -> Marketplace:
-        """This marketplace with only ``orders`` and their buyers' accounts, for work on a small part of it."""
-        buyers = orders.select("buyer_id").dropna().distinct()
-        market = self.replacing(orders=orders, users=matching(self.users, buyers, ["buyer_id"]))
+        """This marketplace with only the stored ``orders``, and few accounts but their buyers'."""
+        market = self.replacing(orders=orders, users=sifted(self.users, orders, ["buyer_id"]))
         market.hot.accounts = self.hot.accounts
         return market
 
-    def table(self, role: str) -> DataFrame:
-        """The table in ``role``, with its declared columns and types."""
+    def table(self, role: str, needing: str | None = None) -> DataFrame:
+        """The table in ``role``, with its declared columns and types. A job may be ``needing`` an optional column."""
+        schema, label = SCHEMAS[role], self._labels.get(role, SCHEMAS[role].name)
         if role not in self._tables:
-            self._tables[role] = SCHEMAS[role].conform(self._open_table(role), self.id_type)
+            rows = self.as_stored(role)
+            self._id_type = self._id_type or schema.id_type_of(rows)
+            self._tables[role] = schema.conform(rows, self._id_type, label)
+        if needing and needing not in self._tables[role].columns:
+            raise SchemaError(f"{label}: column {needing} ({schema.types()[needing]}) is missing; this job needs it")
         return self._tables[role]
 
     def validate(self) -> Marketplace:
@@ -125,11 +159,12 @@ class HotKeys:
 
     @cached_property
     def orders(self) -> list:
-        """Order ids with very many rows, before or after the join with their accounts."""
+        """Order ids with very many rows. Every order of a hot account has, once it is joined to that account."""
         hot = hot_keys(self._market.orders, "order_id")
         if self.accounts:
-            multiplied = self._market.orders.where(is_among("buyer_id", self.accounts)).select("order_id").distinct()
-            hot += [row.order_id for row in multiplied.take(MAX_HOT_KEYS)]
+            theirs = self._market.orders.where(is_among("buyer_id", self.accounts)).select("order_id")
+            multiplied = stage(theirs.distinct())
+            hot += [] if multiplied.isEmpty() else [None, KeyTable(multiplied)]
         return hot
 
     @property
@@ -143,6 +178,16 @@ def table_path(folder: str, role: str) -> str:
     return f"{folder}/{SCHEMAS[role].name}.parquet"
 
 
+def catalog_names(namespace: str) -> dict[str, str]:
+    """The tables of a namespace by role. They are named as in a folder, without the prefix ``market_``."""
+    return {role: f"{namespace}.{schema.name.removeprefix('market_')}" for role, schema in SCHEMAS.items()}
+
+
+def stored_table(spark: SparkSession, folder: str, role: str) -> Table:
+    """Where a job that writes source tables to ``folder`` keeps the one in ``role``."""
+    return Table(spark, f"{folder}/{SCHEMAS[role].name}")
+
+
 def _empty_table(spark: SparkSession, role: str, id_type: str) -> DataFrame:
     columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in SCHEMAS[role].types(id_type).items())
     return spark.sql(f"SELECT {columns} WHERE false")

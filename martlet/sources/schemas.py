@@ -5,17 +5,26 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, DecimalType
+from pyspark.sql.types import DataType, DecimalType, FractionalType, NumericType, StringType
+
+from martlet.functions.clock import utc_clock
+from martlet.functions.expressions import literal
 
 ID = "id"
+SCORE = "score"
 AMOUNT = "decimal(18,2)"
 TIME = "timestamp_ntz"
 
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
+# Amounts keep their own decimal places, up to as many as sums and products of them can carry exactly.
+_AMOUNT_DIGITS = 16
+_MAX_AMOUNT_PLACES = 6
+_DOUBLE_DIGITS = 15
+
 
 class SchemaError(ValueError):
-    """A table lacks a declared column or holds it in another type."""
+    """A table is missing, lacks a declared column, or holds it in a way that cannot be converted without loss."""
 
 
 @dataclass(frozen=True)
@@ -28,37 +37,77 @@ class TableSchema:
 
     def types(self, id_type: str = "bigint") -> dict[str, str]:
         """Column types by name. Ids are only joined and counted, so they may also be strings."""
-        return {column: id_type if kind == ID else kind for column, kind in self.columns.items()}
+        return {column: {ID: id_type, SCORE: "int"}.get(kind, kind) for column, kind in self.columns.items()}
+
+    def id_type_of(self, rows: DataFrame) -> str:
+        """The type that the first id column of ``rows`` calls for."""
+        ids = [field.dataType for field in rows.schema if self.columns.get(field.name) == ID]
+        return "string" if ids and isinstance(ids[0], StringType) else "bigint"
 
     def ddl(self, id_type: str = "bigint") -> str:
         """The schema as Spark's readers take it."""
         return ", ".join(f"{column} {kind}" for column, kind in self.types(id_type).items())
 
-    def conform(self, rows: DataFrame, id_type: str = "bigint") -> DataFrame:
-        """The declared columns of ``rows``, or a ``SchemaError`` that names every misfit."""
-        found = {field.name: field.dataType for field in rows.schema}
-        kept, problems = [], []
+    def conform(self, rows: DataFrame, id_type: str = "bigint", label: str | None = None) -> DataFrame:
+        """The declared columns of ``rows``, or a ``SchemaError`` that names the table and every misfit.
+
+        Other types are converted. Where that could lose a value, the column is scanned first; a stream, which
+        cannot be, fails at the first such value.
+        """
+        label, found = label or self.name, {field.name: field.dataType for field in rows.schema}
+        values, losses, problems = {}, {}, []
         for column, declared in self.types(id_type).items():
             if column not in found:
-                if column not in self.optional:
-                    problems.append(f"column {column} ({declared}) is missing")
-            elif _widens_to(found[column], declared):
-                kept.append(f"CAST({column} AS {declared}) AS {column}")
+                problems += [] if column in self.optional else [f"column {column} ({declared}) is missing"]
+            elif target := _target_type(found[column], declared, self.columns[column]):
+                values[column], lost = _conversion(column, found[column], target)
+                losses |= {column: (lost, f"column {column} has a value that {target} cannot hold")} if lost else {}
             else:
                 problems.append(f"column {column} is {found[column].simpleString()}, expected {declared}")
+        for column, (lost, problem) in losses.items():
+            if rows.isStreaming:
+                values[column] = f"if({lost}, raise_error({literal(f'{label}: {problem}')}), {values[column]})"
+            elif not rows.where(lost).isEmpty():
+                problems.append(problem)
         if problems:
-            raise SchemaError(f"{self.name}: " + "; ".join(problems))
-        return rows.selectExpr(*kept)
+            raise SchemaError(f"{label}: " + "; ".join(problems))
+        return rows.selectExpr(*(f"{value} AS {column}" for column, value in values.items()))
+
+
+def _target_type(found: DataType, declared: str, kind: str) -> str | None:
+    """The type in which the jobs take a column of the type ``found``, if they can at all."""
+    name = found.simpleString()
+    if kind == AMOUNT and isinstance(found, NumericType):
+        own_places = getattr(found, "scale", _MAX_AMOUNT_PLACES if isinstance(found, FractionalType) else 0)
+        places = min(max(own_places, 2), _MAX_AMOUNT_PLACES)
+        return f"decimal({_AMOUNT_DIGITS + places},{places})"
+    if kind == SCORE and isinstance(found, FractionalType):
+        return "double"
+    related = {name, declared} <= set(_INTEGERS) or (kind == TIME and name in ("timestamp", "date"))
+    return declared if related or name == declared else None
+
+
+def _conversion(column: str, found: DataType, target: str) -> tuple[str, str | None]:
+    """SQL for ``column`` in the ``target`` type and, unless the types rule it out, for whether that loses its value."""
+    name = found.simpleString()
+    if name == "timestamp":
+        return utc_clock(column), None
+    if name in (target, "date") or _always_fits(found, target):
+        return f"CAST({column} AS {target})", None
+    # Going through text takes a binary fraction as the decimal number that it prints as.
+    value = f"try_cast(CAST({column} AS string) AS {target})"
+    return value, f"NOT (try_cast({value} AS {name}) <=> {column})"
 
 
-def _widens_to(found: DataType, declared: str) -> bool:
-    """Whether every value of the type ``found`` fits the declared type unchanged."""
+def _always_fits(found: DataType, target: str) -> bool:
     name = found.simpleString()
-    if name in _INTEGERS and declared in _INTEGERS:
-        return _INTEGERS.index(name) <= _INTEGERS.index(declared)
-    if isinstance(found, DecimalType) and declared == AMOUNT:
-        return found.scale <= 2 and found.precision - found.scale <= 16
-    return name == declared
+    if name in _INTEGERS:
+        return _INTEGERS.index(name) <= _INTEGERS.index(target if target in _INTEGERS else "int")
+    if not isinstance(found, DecimalType):
+        return False
+    if target == "double":
+        return found.precision <= _DOUBLE_DIGITS
+    return found.scale <= _MAX_AMOUNT_PLACES and found.precision - found.scale <= _AMOUNT_DIGITS
 
 
 SCHEMAS = {
@@ -82,7 +131,7 @@ SCHEMAS = {
     ),
     "reviews": TableSchema(
         "order_reviews",
-        {"order_id": ID, "review_score": "int", "review_ts": TIME, "review_text": "string"},
+        {"order_id": ID, "review_score": SCORE, "review_ts": TIME, "review_text": "string"},
         optional=("review_ts", "review_text"),
     ),
     "updates": TableSchema(

@@ -8,11 +8,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.sources.files import Files
 
+_transient_scratch: ContextVar[Scratch | None] = ContextVar("transient_scratch", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -21,8 +27,7 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="martlet-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_root().name}"
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -58,5 +63,21 @@ class Scratch:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Stage ``rows`` for the rest of the application, for results that are returned unevaluated."""
-    return Scratch(rows.sparkSession).stage(rows)
+    """Stage ``rows`` until the innermost ``transient`` block ends, or else for the rest of the application."""
+    return (_transient_scratch.get() or Scratch(rows.sparkSession)).stage(rows)
+
+
+@contextmanager
+def transient(spark: SparkSession) -> Iterator[None]:
+    """A block that stores its results itself. Whatever ``stage`` wrote on the way is freed when it ends."""
+    with Scratch(spark) as scratch:
+        outer = _transient_scratch.set(scratch)
+        try:
+            yield
+        finally:
+            _transient_scratch.reset(outer)
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="martlet-", ignore_cleanup_errors=True)

@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import takewhile
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martlet.functions.expressions import named
+from martlet.functions.expressions import literal, named
+from martlet.operators.bloom import BloomFilter
 from martlet.operators.joins import not_matching, stacked
+from martlet.operators.skew import is_small
 from martlet.sources.commits import COMMIT_COLUMN, SNAPSHOT, Commit, CommitLog
+from martlet.sources.files import Files
+from martlet.sources.scratch import transient
 
 _APPEND = "append"
 _MERGE = "merge"
 _REMOVED = "key_removed"
 
-# Readers pay for every merge since the last snapshot, so a table compacts itself after this many.
-MERGES_PER_SNAPSHOT = 32
+# A table compacts itself once the writes since its snapshot are many or large, and amount to a quarter of it,
+# so that compaction costs in proportion to what was written. It never waits beyond the last limit.
+MANY_WRITES = 32
+LARGE_WRITES_BYTES = 256 << 20
+MAX_WRITES = 256
 
 
 class Table:
@@ -36,6 +46,8 @@ class Table:
         self.key = list(key)
         self._partition_by = list(partition_by)
         self._log = CommitLog(spark, path)
+        self._files = Files(spark, path)
+        self._views = f"{self._log.path}/_views"
 
     def version(self) -> int | None:
         """The version of the newest finished write, if there is one."""
@@ -47,8 +59,7 @@ class Table:
 
     def origin(self) -> dict | None:
         """The ``origin`` recorded by the newest finished write, if any."""
-        commits = self._log.commits()
-        return self._log.note(commits[-1])["origin"] if commits else None
+        return self._log.note(newest)["origin"] if (newest := self._log.newest()) else None
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table's rows, now or as of an earlier ``version``."""
@@ -56,11 +67,13 @@ class Table:
 
     def written(self, version: int) -> DataFrame:
         """Only the rows that the write of ``version`` brought."""
-        return self._combine([next(commit for commit in self._log.commits() if commit.version == version)])
+        *_, write = takewhile(lambda commit: commit.version >= version, self._log.newest_first())
+        return self._combine([write])
 
     def merged_after(self, version: int) -> tuple[DataFrame, DataFrame]:
         """The distinct keys that the merges after ``version`` touched, and the rows that those keys have now."""
-        merges = [commit for commit in self._log.commits() if commit.kind == _MERGE and commit.version > version]
+        later = takewhile(lambda commit: commit.version > version, self._log.newest_first())
+        merges = [commit for commit in later if commit.kind == _MERGE][::-1]
         if not merges:
             raise ValueError(f"nothing was merged into {self.path} after version {version}")
         return self._scan(merges).select(*self.key).distinct(), self._combine(merges)
@@ -85,20 +98,24 @@ class Table:
         if remove is not None:
             rows = stacked([rows, remove.selectExpr(*self.key, f"true AS {_REMOVED}")])
         self._write(rows, _MERGE, version, origin)
-        if len(self._live()) > MERGES_PER_SNAPSHOT:
-            self.compact()
 
     def compact(self) -> str:
         """Fold past changes into one snapshot, so that reads stop paying for them; return its Parquet folder."""
         *earlier, newest = self._live()
         if earlier:
-            newest = self._commit(self.read(newest.version), SNAPSHOT, newest.version, self._log.note(newest))
+            with transient(self.spark):
+                newest = self._commit(self.read(newest.version), SNAPSHOT, newest.version, self._log.note(newest))
         return newest.folder
 
     def expose(self, name: str) -> None:
-        """Point the catalog view ``name`` at the current rows, for readers that use SQL."""
-        folder = self.compact().replace("`", "``")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}`")
+        """Offer the table to SQL readers as the catalog view ``name``, which follows every later write.
+
+        The view reads one folder of plain Parquet, so from now on each append or merge is compacted at once.
+        """
+        if not self._files.exists(record := f"{self._views}/{quote(name, safe='')}"):
+            self._files.create(record)
+        rows = f"SELECT * FROM parquet.`{self._files.qualified(self.compact()).replace('`', '``')}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {literal(self._files.qualified(self.path))} AS {rows}")
 
     def obsolete_folders(self) -> list[str]:
         """Folders that only past versions need. They may be cleared once every job on the table has caught up."""
@@ -106,37 +123,53 @@ class Table:
         return [folder for folder in self._log.folders() if folder not in needed]
 
     def _live(self, version: int | None = None) -> list[Commit]:
-        commits = [commit for commit in self._log.commits() if version is None or commit.version <= version]
-        if not commits:
+        """The newest snapshot up to ``version`` and the writes after it, oldest first."""
+        live = []
+        for commit in self._log.newest_first():
+            if version is None or commit.version <= version:
+                live.insert(0, commit)
+                if commit.kind == SNAPSHOT:
+                    break
+        if not live:
             raise FileNotFoundError(f"{self.path} holds no finished table")
-        if snapshots := [commit for commit in commits if commit.kind == SNAPSHOT]:
-            return [snapshots[-1], *(commit for commit in commits if commit.version > snapshots[-1].version)]
-        return commits
+        return live
 
     def _combine(self, commits: list[Commit]) -> DataFrame:
         """The rows of ``commits``, less those that a later merge among them replaced or removed."""
         rows = self._scan(commits).where(f"{_REMOVED} IS NULL")
         if merges := [commit for commit in commits[1:] if commit.kind == _MERGE]:
-            key = self._log.note(merges[-1])["key"]
-            newest = self._scan(merges).groupBy(*key).agg(*named(newest_commit=f"max({COMMIT_COLUMN})"))
-            rows = not_matching(rows, newest, key, also=f"{COMMIT_COLUMN} < newest_commit")
+            rows = _not_superseded(rows, self._scan(merges), self._log.note(merges[-1])["key"])
         return rows.drop(COMMIT_COLUMN, _REMOVED)
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         schema = StructType.fromJson(self._log.note(commits[-1])["schema"])
         schema = schema.add(_REMOVED, "boolean").add(COMMIT_COLUMN, "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        reader = self.spark.read.schema(schema).option("basePath", self._log.writes)
         return reader.parquet(*(commit.folder for commit in commits)).selectExpr(*schema.names)
 
     def _write(self, rows: DataFrame, kind: str, version: int | None, origin: dict | None) -> None:
-        if version is not None and (latest := self.version()) is not None:
-            if version == latest:
-                return
-            if version < latest:
-                raise ValueError(f"{self.path} is at version {latest} and cannot take version {version}")
-        schema = StructType([field for field in rows.schema if field.name != _REMOVED])
-        note = {"schema": schema.jsonValue(), "key": self.key, "partition_by": self._partition_by, "origin": origin}
-        self._commit(rows, kind, version, note)
+        latest = None if version is None else self.version()
+        if latest is not None and version < latest:
+            raise ValueError(f"{self.path} is at version {latest} and cannot take version {version}")
+        if latest is None or version > latest:
+            schema = StructType([field for field in rows.schema if field.name != _REMOVED])
+            note = {"schema": schema.jsonValue(), "key": self.key, "partition_by": self._partition_by, "origin": origin}
+            self._commit(rows, kind, version, note)
+        if kind != SNAPSHOT and self._needs_compaction():
+            self.compact()
+        for name in self._own_views():
+            self.expose(name)
+
+    def _needs_compaction(self) -> bool:
+        base, *later = (self._files.size(commit.folder) for commit in self._live())
+        worthwhile = (len(later) >= MANY_WRITES or sum(later) >= LARGE_WRITES_BYTES) and 4 * sum(later) >= base
+        return worthwhile or len(later) >= MAX_WRITES
+
+    def _own_views(self) -> list[str]:
+        """The views that ``expose`` made, unless they were since dropped or given to another table."""
+        catalog, names = self.spark.catalog, map(unquote, self._files.names_in(self._views))
+        present = (name for name in names if catalog.tableExists(name))
+        return [name for name in present if catalog.getTable(name).description == self._files.qualified(self.path)]
 
     def _commit(self, rows: DataFrame, kind: str, version: int | None, note: dict) -> Commit:
         if partition_by := note["partition_by"]:
@@ -152,3 +185,13 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     table = Table(rows.sparkSession, path)
     table.replace(rows)
     return table.read()
+
+
+def _not_superseded(rows: DataFrame, merged: DataFrame, key: list[str]) -> DataFrame:
+    """Few merged keys are broadcast. Many go into a Bloom filter, so that only the rows they touch are shuffled."""
+    newest = merged.groupBy(*key).agg(*named(newest_commit=f"max({COMMIT_COLUMN})"))
+    superseded = f"{COMMIT_COLUMN} < newest_commit"
+    if is_small(newest):
+        return not_matching(rows, F.broadcast(newest), key, superseded)
+    untouched, suspects = BloomFilter.of(merged, key).split(rows, key)
+    return untouched.unionByName(not_matching(suspects, newest, key, superseded))

@@ -9,7 +9,7 @@ from martlet.config import DEFAULTS, MartConfig
 from martlet.functions.expressions import named
 from martlet.functions.rules import is_canceled
 from martlet.sources.table import Table
-from martlet.streaming.runner import CATCH_UP, Batch, Pace, first_sightings, start
+from martlet.streaming.runner import CATCH_UP, Batch, Chain, Pace, first_sightings
 
 
 class OrderState:
@@ -20,10 +20,21 @@ class OrderState:
         self._checkpoint = f"{folder}/checkpoint"
         self._config = config
 
-    def start(self, updates: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
-        """Start following ``updates``. Messages sent again never reach the table."""
+    def start(self, updates: DataFrame, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
+        """Start following ``updates``.
+
+        One query drops the messages that are sent again, and the next keeps each order's summary in the state
+        store. A batch thus touches only its own orders and never reads the table.
+        """
         messages = updates.select("order_id", "update_id", "changed_ts", "order_status", "is_deleted")
-        return start(first_sightings(messages), self._apply, self._checkpoint, pace, stateful=True)
+        summary = named(
+            latest="max(struct(changed_ts, update_id, order_status, is_deleted))",
+            update_count="count(*)",
+            first_canceled_ts=f"min(changed_ts) FILTER (WHERE NOT is_deleted AND {is_canceled(self._config)})",
+        )
+        with Chain(self._checkpoint, pace) as chain:
+            news = chain.relay("news", first_sightings(messages), lambda rows: rows, stateful=True)
+            return chain.end(news.groupBy("order_id").agg(*summary), self._apply)
 
     def read(self) -> DataFrame:
         """Each order's latest status, its number of updates and when it was first canceled."""
@@ -31,18 +42,4 @@ class OrderState:
         return self.table.read().select("order_id", *latest, "update_count", "first_canceled_ts")
 
     def _apply(self, batch: Batch) -> None:
-        increments = batch.rows.select(
-            "order_id",
-            *named(
-                latest="struct(changed_ts, update_id, order_status, is_deleted)",
-                update_count="1L",
-                first_canceled_ts=f"if(NOT is_deleted AND {is_canceled(self._config)}, changed_ts, NULL)",
-            ),
-        )
-        batch.fold(
-            self.table,
-            increments,
-            latest="max(latest)",
-            update_count="sum(update_count)",
-            first_canceled_ts="min(first_canceled_ts)",
-        )
+        self.table.merge(batch.rows, version=batch.id)

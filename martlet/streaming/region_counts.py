@@ -7,7 +7,7 @@ to the stored counts. State is keyed by fact, so a busy region spreads over all
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,20 +16,24 @@ from martlet.functions.clock import day_of
 from martlet.functions.decimals import fraction
 from martlet.functions.expressions import named
 from martlet.functions.rules import is_canceled, is_eligible
+from martlet.mart.orders import weighted_orders
 from martlet.sources.marketplace import Marketplace
 from martlet.sources.schemas import ORDER_COLUMNS
-from martlet.sources.scratch import stage
 from martlet.sources.table import Table
-from martlet.streaming.runner import CATCH_UP, Batch, Pace, first_sightings, start
+from martlet.streaming.runner import CATCH_UP, Batch, Chain, Pace, first_sightings
 
 
-def located_orders(orders: DataFrame, market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
-    """The stream's eligible orders that have an id and a time, with customer and region from ``market``.
+def locate(orders: DataFrame, market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
+    """One stored batch of orders with customer and region from the accounts in ``market``.
 
-    The distinct accounts are staged once, so that no batch has to find them again.
+    Only the batch's own buyers are joined, and its hot buyers are found anew, so a reseller may turn up at any time.
     """
+    return weighted_orders(market.narrowed_to(orders), config).drop("copies")
+
+
+def _located(chain: Chain, orders: DataFrame, market: Marketplace, config: MartConfig) -> DataFrame:
     usable = orders.where(f"{is_eligible(config)} AND order_id IS NOT NULL AND order_purchase_ts IS NOT NULL")
-    return market.join_on_buyer(usable.select(*ORDER_COLUMNS), stage(market.users.distinct()))
+    return chain.relay("located", usable.select(*ORDER_COLUMNS), lambda batch: locate(batch, market, config))
 
 
 class DistinctCounts:
@@ -59,15 +63,19 @@ def _order_measures(config: MartConfig) -> dict[str, str]:
 class DailyRegionOrders:
     """The table ``daily_region_orders`` in ``folder``: orders, cancellations and customers per day and region."""
 
-    def __init__(self, spark: SparkSession, folder: str, config: MartConfig = DEFAULTS):
-        self.table = Table(spark, f"{folder}/daily_region_orders", key=["purchase_date", "region"])
+    def __init__(self, market: Marketplace, folder: str, config: MartConfig = DEFAULTS):
+        self.table = Table(market.spark, f"{folder}/daily_region_orders", key=["purchase_date", "region"])
         self._counts = DistinctCounts(self.table, **_order_measures(config), customers="user_id")
         self._checkpoint = f"{folder}/checkpoint"
+        self._market = market
+        self._config = config
 
-    def start(self, located: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
-        """Start counting a stream of ``located_orders``. A late row updates its own, past day."""
-        dated = located.select("*", *named(purchase_date=day_of("order_purchase_ts")))
-        return start(self._counts.new_facts(dated), self._counts.add, self._checkpoint, pace, stateful=True)
+    def start(self, orders: DataFrame, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
+        """Start counting a stream of ``orders``. A late row updates its own, past day."""
+        with Chain(self._checkpoint, pace) as chain:
+            located = _located(chain, orders, self._market, self._config)
+            dated = located.select("*", *named(purchase_date=day_of("order_purchase_ts")))
+            return chain.end(self._counts.new_facts(dated), self._counts.add)
 
 
 class CancelAlerts:
@@ -79,28 +87,32 @@ class CancelAlerts:
 
     def __init__(
         self,
-        spark: SparkSession,
+        market: Marketplace,
         folder: str,
         days: int = 3,
         min_canceled: int = 2,
         min_percent: int = 25,
         config: MartConfig = DEFAULTS,
     ):
-        key = ["region", "window_start"]
+        spark, key = market.spark, ["region", "window_start"]
         self.table = Table(spark, f"{folder}/cancel_alerts", key=key)
         self._counts = DistinctCounts(Table(spark, f"{folder}/window_counts", key=key), **_order_measures(config))
         self._checkpoint = f"{folder}/checkpoint"
+        self._market = market
+        self._config = config
         self._days = days
         self._is_spike = f"canceled_orders >= {min_canceled} AND canceled_orders * 100 >= order_count * {min_percent}"
 
-    def start(self, located: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
-        """Start watching a stream of ``located_orders``."""
-        windowed = (
-            located.where("region IS NOT NULL")
-            .withColumn("span", F.window("order_purchase_ts", f"{self._days} days", "1 day"))
-            .select("*", *named(window_start=day_of("span.start")))
-        )
-        return start(self._counts.new_facts(windowed), self._apply, self._checkpoint, pace, stateful=True)
+    def start(self, orders: DataFrame, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
+        """Start watching a stream of ``orders``."""
+        with Chain(self._checkpoint, pace) as chain:
+            windowed = (
+                _located(chain, orders, self._market, self._config)
+                .where("region IS NOT NULL")
+                .withColumn("span", F.window("order_purchase_ts", f"{self._days} days", "1 day"))
+                .select("*", *named(window_start=day_of("span.start")))
+            )
+            return chain.end(self._counts.new_facts(windowed), self._apply)
 
     def _apply(self, batch: Batch) -> None:
         changed = self._counts.add(batch)

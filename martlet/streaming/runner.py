@@ -8,19 +8,20 @@ A batch that is replayed after a stop thus computes the same rows and skips the
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from martlet.functions.expressions import named
 from martlet.operators.joins import matching
 from martlet.sources.files import Files
-from martlet.sources.marketplace import Marketplace, table_path
+from martlet.sources.marketplace import CATALOG_PREFIX, ID_TYPE_SETTING, catalog_names, table_path
 from martlet.sources.schemas import SCHEMAS
-from martlet.sources.scratch import Scratch
+from martlet.sources.scratch import stage, transient
 from martlet.sources.table import Table
 
 # State that is never evicted belongs on disk. A session's own choices take precedence.
@@ -53,11 +54,10 @@ CATCH_UP = Pace()
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. ``stage`` computes a DataFrame once, for as long as the batch lasts."""
+    """One micro-batch. Whatever is staged while it is applied lasts as long as the batch."""
 
     id: int
     rows: DataFrame
-    stage: Callable[[DataFrame], DataFrame]
 
     @property
     def previous(self) -> int | None:
@@ -69,24 +69,69 @@ class Batch:
         return table.read(self.previous) if self.id else like.limit(0)
 
     def fold(self, table: Table, increments: DataFrame, **combine: str) -> DataFrame:
-        """Combine ``increments`` with the stored rows of the same keys, store the outcome and return it."""
+        """Combine ``increments`` with the stored rows of the same keys, store the outcome and return it.
+
+        This scans ``table``, so it is meant for tables that the calendar and the list of regions bound.
+        """
         stored = matching(self.stored(table, increments), increments.select(*table.key).distinct(), table.key)
         table.merge(increments.unionByName(stored).groupBy(*table.key).agg(*named(**combine)), version=self.id)
         return table.written(self.id)
 
 
+class Chain:
+    """Queries that feed each other, for work that Spark cannot express as one stream.
+
+    Each hands its batches on as files beside the ``checkpoint``, whose file system must rename atomically
+    anyway. To catch up, the queries run one after the other; with an interval they run side by side.
+    """
+
+    def __init__(self, checkpoint: str, pace: Pace):
+        self._checkpoint, self._pace = checkpoint, pace
+        self._queries: list[StreamingQuery] = []
+
+    def relay(
+        self, name: str, stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], stateful: bool = False
+    ) -> DataFrame:
+        """The stream of what ``reduce`` makes of each batch of ``stream``, which it gets staged. Rows come once."""
+        spark, folder = stream.sparkSession, f"{self._checkpoint}/{name}/relayed"
+        files = Files(spark, folder)
+
+        def hand_on(rows: DataFrame, label: str) -> None:
+            if not files.exists(f"{folder}/batch-{label}"):
+                rows.write.parquet(unfinished := f"{folder}/_unfinished-{uuid.uuid4().hex}")
+                files.rename(unfinished, f"{folder}/batch-{label}")
+
+        def apply(batch: Batch) -> None:
+            hand_on(reduce(batch.rows if stateful else stage(batch.rows)), f"{batch.id:010d}")
+
+        # An empty first batch lets the queries behind this one set up their tables before any row exists.
+        nothing = reduce(spark.createDataFrame([], stream.schema).limit(0))
+        hand_on(nothing, "empty")
+        self._queries.append(start(stream, apply, f"{self._checkpoint}/{name}/query", self._pace, stateful))
+        if not self._pace.interval:
+            await_all(self._queries[-1])
+        return _reader(spark, self._pace).schema(nothing.schema).parquet(f"{folder}/batch-*")
+
+    def end(self, stream: DataFrame, apply: Callable[[Batch], None]) -> list[StreamingQuery]:
+        """Start the last query, which feeds ``apply`` with the changed groups of ``stream``. Return all queries."""
+        return [*self._queries, start(stream, apply, f"{self._checkpoint}/end", self._pace, stateful=True)]
+
+    def __enter__(self) -> Chain:
+        return self
+
+    def __exit__(self, error_type: type | None, *_) -> None:
+        for query in self._queries if error_type else ():
+            query.stop()
+
+
 def read_stream(spark: SparkSession, source: str, role: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """A table of the ``source`` folder as a stream of its files, checked against its declared schema."""
-    path = table_path(source, role)
-    files = Files(spark, path)
-    has_data = any(not name.startswith("_") for name in files.names_in(path))
-    market = Marketplace.from_folder(spark, source)
-    schema = market.table(role).schema if has_data else SCHEMAS[role].ddl(market.id_type)
-    if files.is_file(path):
-        # A file stream takes a folder or a pattern, so a lone file is named by a pattern of one.
-        folder, name = path.rsplit("/", 1)
-        path = f"{folder}/{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", pace.bytes_per_batch).parquet(path)
+    """A table of the ``source`` folder or namespace as a stream of its files, held to its declared schema."""
+    schema, id_type = SCHEMAS[role], spark.conf.get(ID_TYPE_SETTING, None)
+    if source.startswith(CATALOG_PREFIX):
+        stream = _reader(spark, pace).table(catalog_names(source.removeprefix(CATALOG_PREFIX))[role])
+    else:
+        stream = _file_stream(spark, table_path(source, role), schema.ddl(id_type or "bigint"), pace)
+    return schema.conform(stream, id_type or schema.id_type_of(stream))
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -111,9 +156,9 @@ def start(
     spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        with Scratch(spark) as scratch:
+        with transient(spark):
             # A stateful batch must be computed exactly once, also when all its writes are skipped.
-            apply(Batch(batch_id, scratch.stage(rows) if stateful else rows, scratch.stage))
+            apply(Batch(batch_id, stage(rows) if stateful else rows))
 
     writer = stream.writeStream.outputMode("update" if stateful else "append").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
@@ -131,6 +176,22 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    return spark.readStream.option("maxBytesPerTrigger", pace.bytes_per_batch)
+
+
+def _file_stream(spark: SparkSession, path: str, declared: str, pace: Pace) -> DataFrame:
+    """The files at ``path`` in their own types, or in the ``declared`` ones while there is no file."""
+    files = Files(spark, path)
+    has_data = any(not name.startswith("_") for name in files.names_in(path))
+    reader = _reader(spark, pace).schema(spark.read.parquet(path).schema if has_data else declared)
+    if files.is_file(path):
+        # A file stream takes a folder or a pattern, so a lone file is named by a pattern of one.
+        folder, name = path.rsplit("/", 1)
+        path = f"{folder}/{{{name}}}"
+    return reader.parquet(path)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the ``settings`` that the session lacks, just long enough for a starting query to copy them."""

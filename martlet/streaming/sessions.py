@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martlet.functions.clock import month_index, slot_of
 from martlet.functions.expressions import named
 from martlet.operators.joins import matching
+from martlet.sources.scratch import stage
 from martlet.sources.table import Table
 from martlet.streaming.runner import BATCH_TIME, CATCH_UP, Batch, Pace, start
 
@@ -61,7 +62,7 @@ class OrderSessions:
         visitors = batch.rows.where("size(slots) > 1").select("buyer_id", "order_id", "home_slot", "slots")
         self._visitors.merge(visitors, version=batch.id)
 
-        spans = batch.stage(self._spans_of_touched_sessions(batch))
+        spans = stage(self._spans_of_touched_sessions(batch))
         sessions = spans.groupBy("buyer_id", "session").agg(
             *named(session_start="min(session_start)", session_end="max(session_end)", home_orders="sum(home_orders)")
         )

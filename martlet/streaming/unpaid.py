@@ -2,8 +2,8 @@
 
 Time is cut into slots exactly as long as the payment window, so a window covers the end of one slot
 and the start of the next. Two times per order and slot then decide it: the slot's last payment and
-the next slot's first. A purchase meets that summary, never each of its order's payments. Summaries
-are stored by period, and a batch reads only the periods in which its purchases fall.
+the next slot's first. The state store keeps these beside the purchases whose window opens in the slot,
+so a batch touches only its own orders, and a purchase never meets each of its order's payments.
 """
 
 from __future__ import annotations
@@ -12,13 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from martlet.functions.clock import slot_of
-from martlet.functions.expressions import is_among, named
-from martlet.operators.joins import matching, not_matching, stacked
+from martlet.functions.expressions import named
+from martlet.operators.joins import stacked
 from martlet.sources.table import Table
-from martlet.streaming.runner import CATCH_UP, Batch, Pace, start
-
-_SLOT_KEY = ("order_id", "slot")
-_PERIOD = "slot DIV 30"
+from martlet.streaming.runner import BATCH_TIME, CATCH_UP, Batch, Pace, start
 
 
 class UnpaidOrders:
@@ -30,42 +27,28 @@ class UnpaidOrders:
 
     def __init__(self, spark: SparkSession, folder: str, early_hours: int = 1, due_hours: int = 24):
         self.table = Table(spark, f"{folder}/unpaid_orders", key=["order_id", "order_purchase_ts"])
-        self._payments = Table(spark, f"{folder}/payment_slots", partition_by=["period"])
         self._checkpoint = f"{folder}/checkpoint"
         self._slot_seconds = (early_hours + due_hours) * 3600
-        opens = f"(order_purchase_ts - INTERVAL {early_hours} HOURS)"
+        self._opens = f"(order_purchase_ts - INTERVAL {early_hours} HOURS)"
         self._due = f"order_purchase_ts + INTERVAL {due_hours} HOURS"
-        self._opening_slot = slot_of(opens, self._slot_seconds)
-        self._is_paid = f"last_in_slot >= {opens} OR first_in_next <= due_ts"
 
     def start(self, orders: DataFrame, payments: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Start matching the two streams."""
-        events = stacked([orders.select("order_id", "order_purchase_ts"), payments.select("order_id", "payment_ts")])
-        return start(events.where("order_id IS NOT NULL"), self._apply, self._checkpoint, pace)
-
-    def _apply(self, batch: Batch) -> None:
-        self._payments.append(self._summaries(batch.rows.where("payment_ts IS NOT NULL")), batch.id)
-        purchases = batch.rows.where("order_purchase_ts IS NOT NULL").select(*self.table.key).distinct()
-        purchases = batch.stage(purchases.select("*", *named(due_ts=self._due, slot=self._opening_slot)))
-
-        unpaid = not_matching(purchases, self._payments_near(purchases), _SLOT_KEY, self._is_paid).drop("slot")
-        waiting = batch.stored(self.table, unpaid).select("*", *named(slot=self._opening_slot))
-        settled = matching(waiting, self._payments.written(batch.id), _SLOT_KEY, self._is_paid)
-        self.table.merge(unpaid, remove=settled, version=batch.id)
-
-    def _summaries(self, payments: DataFrame) -> DataFrame:
-        own_slot = slot_of("payment_ts", self._slot_seconds)
-        sides = payments.selectExpr("*", f"stack(2, {own_slot}, true, {own_slot} - 1, false) AS (slot, is_own)")
-        return sides.groupBy(*_SLOT_KEY).agg(
-            *named(
-                last_in_slot="max(payment_ts) FILTER (WHERE is_own)",
-                first_in_next="min(payment_ts) FILTER (WHERE NOT is_own)",
-                period=_PERIOD,
-            )
+        slot = slot_of("payment_ts", self._slot_seconds)
+        sides = f"stack(2, {slot}, payment_ts, NULL, {slot} - 1, NULL, payment_ts) AS (slot, in_slot, in_next)"
+        purchases = orders.select(*self.table.key, *named(slot=slot_of(self._opens, self._slot_seconds)))
+        events = stacked([purchases.select("*", *named(seen=BATCH_TIME)), payments.selectExpr("order_id", sides)])
+        summary = named(
+            purchases="collect_set(order_purchase_ts)",
+            last_in_slot="max(in_slot)",
+            first_in_next="min(in_next)",
+            listed_before=f"min(seen) < {BATCH_TIME}",
         )
+        slots = events.dropna(subset=["order_id", "slot"]).groupBy("order_id", "slot").agg(*summary)
+        return start(slots, self._apply, self._checkpoint, pace, stateful=True)
 
-    def _payments_near(self, purchases: DataFrame) -> DataFrame:
-        """The stored summaries that could pay ``purchases``. The calendar bounds the list of their periods."""
-        periods = [row.period for row in purchases.select(*named(period=_PERIOD)).distinct().collect()]
-        stored = self._payments.read().where(is_among("period", periods))
-        return matching(stored, purchases.select(*_SLOT_KEY).distinct(), _SLOT_KEY)
+    def _apply(self, batch: Batch) -> None:
+        is_paid = f"coalesce(last_in_slot >= {self._opens} OR first_in_next <= {self._due}, false)"
+        purchases = batch.rows.select("*", *named(order_purchase_ts="explode(purchases)"))
+        unpaid = purchases.where(f"NOT {is_paid}").select(*self.table.key, *named(due_ts=self._due))
+        self.table.merge(unpaid, remove=purchases.where(f"{is_paid} AND listed_before"), version=batch.id)

@@ -1,12 +1,14 @@
 """The audits find planted defects, and nothing else."""
 
-from martlet.mart.features import customer_features
+from martlet.mart.features import FEATURE_COLUMNS, MART_KEY, customer_features
 from martlet.quality import keys, values
 from martlet.quality.assumptions import source_quality
+from martlet.quality.jobs import source_profile
 from martlet.quality.mart_checks import mart_coverage, mart_integrity
 from martlet.sources.scratch import stage
 from tests.example import EXAMPLE, example_market, frame, market_of
-from tests.support import AS_IF_LARGE, as_text, settings, tuples
+from tests.messy import CANCELED
+from tests.support import AS_IF_LARGE, as_text, settings, tuples, write_tables
 
 
 def test_source_quality_counts_the_planted_defects(spark):
@@ -68,11 +70,40 @@ def test_integrity_check_passes_a_fresh_mart_and_counts_what_is_stale_or_damaged
         "repeated_customers": 1,
         "missing_customers": 1,
         "unexpected_customers": 1,
-        "order_count_differs": 1,
-        "cost_differs": 1,
+        "last_order_ts_differs": 1,
+        "lifetime_seconds_differs": 1,
+        "total_orders_differs": 1,
+        "num_canceled_orders_differs": 1,
+        "canceled_orders_ratio_differs": 1,
+        "total_order_costs_differs": 1,
+        "avg_order_cost_differs": 2,
+        "num_installment_orders_differs": 1,
+        "used_cancel_differs": 1,
     }
 
 
+def test_integrity_check_catches_damage_to_each_feature(spark):
+    customers = range(len(FEATURE_COLUMNS))
+    orders = [(user, user, CANCELED, "2024-01-01") for user in customers]
+    market = market_of(spark, users=[(user, user, "A") for user in customers], orders=orders)
+    # Each customer loses one feature, which was 0 in most cases.
+    losses = (f"if(user_id = {user}, NULL, {name}) AS {name}" for user, name in enumerate(FEATURE_COLUMNS))
+    found = dict(tuples(mart_integrity(stage(customer_features(market).selectExpr(*MART_KEY, *losses)), market)))
+    assert [found[f"{name}_differs"] for name in FEATURE_COLUMNS] == [1] * 15
+    own_checks = "forbidden_null", "wrong_lifetime", "wrong_cancel_ratio", "wrong_mean_cost"
+    assert [found[check] for check in own_checks] == [9, 3, 3, 3]
+
+
+def test_profile_covers_undeclared_columns_of_any_type(spark, tmp_path):
+    extras = "'Tver' city, array(id) tags, id / 2 `odd.ratio`, id * 0.001 fine, TIMESTAMP '2024-01-01 12:00:00Z' zoned"
+    spark.sql(f"SELECT id buyer_id, {extras} FROM range(2)").write.parquet(f"{tmp_path}/market_users.parquet")
+    profile = source_profile(spark, write_tables(tmp_path)).where("table_name = 'market_users'").drop("table_name")
+    assert sorted(as_text(profile)) == [
+        *["buyer_id,2,0,2,0.00,1.00,,,", "city,2,0,1,,,,,4", "fine,2,0,2,0.00,0.00,,,", "odd.ratio,2,0,2,,,,,"],
+        *["tags,2,0,2,,,,,", "zoned,2,0,1,,,2024-01-01 12:00:00,2024-01-01 12:00:00,"],
+    ]
+
+
 def test_coverage_accounts_for_every_order(spark):
     assert sorted(as_text(mart_coverage(example_market(spark)).drop("order_share"))) == [
         "in_mart,9,1035.01",

@@ -2,14 +2,20 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from martlet import Marketplace
+from martlet.mart.features import customer_features
+from martlet.quality import jobs as quality
+from martlet.sources.files import Files
 from martlet.sources.schemas import SchemaError
-from martlet.sources.scratch import Scratch, shared_root
+from martlet.sources.scratch import Scratch, shared_root, stage, transient
 from martlet.sources.table import Table
+from tests.messy import DELIVERED
 from tests.support import Stopped, as_text, stopping
 
 
@@ -23,16 +29,16 @@ def content(table, version=None):
 
 
 def test_schema_error_names_every_misfit(spark):
-    orders = spark.sql("SELECT 1L order_id, 'x' buyer_id, current_timestamp() order_purchase_ts")
+    orders = spark.sql("SELECT 1L order_id, 'x' buyer_id, 'today' order_purchase_ts")
     with pytest.raises(SchemaError) as error:
         Marketplace.from_frames(spark, orders=orders).validate()
     assert str(error.value) == (
         "market_orders: column buyer_id is string, expected bigint; column order_status (string) is missing; "
-        "column order_purchase_ts is timestamp, expected timestamp_ntz"
+        "column order_purchase_ts is string, expected timestamp_ntz"
     )
 
 
-def test_narrower_types_widen_and_inexact_money_is_refused(spark):
+def test_narrower_types_widen_and_lossy_values_are_refused(spark):
     items = spark.sql("SELECT 'x' extra, 1 order_id, 1.5 price, 2.25 delivery_cost")
     items.createOrReplaceTempView("narrow_items")
     assert Marketplace.from_catalog(spark, {"items": "narrow_items"}).items.dtypes == [
@@ -40,11 +46,32 @@ def test_narrower_types_widen_and_inexact_money_is_refused(spark):
         ("price", "decimal(18,2)"),
         ("delivery_cost", "decimal(18,2)"),
     ]
-    for price in ("1.5D", "1.505"):
-        with pytest.raises(SchemaError, match="price"):
+    for price in ("1D / 3", "1.0000005", "1e17BD", "double('NaN')"):
+        with pytest.raises(SchemaError, match="order_items: column price has a value"):
             Marketplace.from_frames(spark, items=items.selectExpr("order_id", f"{price} price", "delivery_cost")).items
 
 
+def test_the_mart_takes_text_ids_fractional_scores_fine_amounts_and_zoned_times(spark):
+    bought = f"'b' buyer_id, '{DELIVERED}' order_status, TIMESTAMP '2023-03-12 02:30:00.000001Z' order_purchase_ts"
+    market = Marketplace.from_frames(
+        spark,
+        users=spark.sql("SELECT 'b' buyer_id, '007' user_id, 'A' region"),
+        orders=spark.sql(f"SELECT explode(array('1', '01')) order_id, {bought}"),
+        items=spark.sql("SELECT '1' order_id, CAST(0.90625 AS decimal(30,5)) price, 0.1F delivery_cost"),
+        reviews=spark.sql("SELECT '1' order_id, explode(array(45.0, 7.0)) review_score"),
+    )
+    shown = "user_id", "first_order_ts", "total_orders", "avg_order_rating", "total_order_costs", "avg_order_cost"
+    assert as_text(customer_features(market).select(*shown)) == ["007,2023-03-12 02:30:00.000001,2,2.60,1.01,0.50"]
+
+
+def test_a_missing_table_or_needed_optional_column_is_named(spark, tmp_path):
+    with pytest.raises(SchemaError, match="default.orders: the catalog has no such table"):
+        quality.late_order_report(spark, "catalog:default")
+    spark.sql("SELECT 1L order_id, 5 review_score").write.parquet(f"{tmp_path}/order_reviews.parquet")
+    with pytest.raises(SchemaError, match="order_reviews: column review_ts .* is missing"):
+        quality.review_scale_audit(spark, str(tmp_path))
+
+
 def test_merge_replaces_and_removes_whole_keys(spark, rows, output):
     table = Table(spark, output, key=["key"])
     table.replace(rows((1, "a"), (1, "b"), (2, "c"), (None, "d"), (3, "e")))
@@ -71,7 +98,7 @@ def test_compaction_keeps_content_version_and_layout(spark, rows, output):
 
 
 def test_table_compacts_itself_after_many_merges(spark, rows, output, monkeypatch):
-    monkeypatch.setattr("martlet.sources.table.MERGES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr("martlet.sources.table.MANY_WRITES", 2)
     table = Table(spark, output, key=["key"])
     for version in range(4):
         table.merge(rows((0, f"v{version}"), (version + 1, "new")), version=version)
@@ -80,6 +107,52 @@ def test_table_compacts_itself_after_many_merges(spark, rows, output, monkeypatc
     assert content(table, version=1) == ["0,v1", "1,new", "2,new"]
 
 
+def test_appended_table_compacts_itself_once_that_pays(spark, rows, output, monkeypatch):
+    monkeypatch.setattr("martlet.sources.table.MANY_WRITES", 2)
+    table = Table(spark, output)
+    for size in (50_000, 1, 1):
+        table.append(spark.range(size, numPartitions=1).selectExpr("xxhash64(id) AS key"))
+    assert not table.obsolete_folders()
+    table.append(spark.range(20_000).selectExpr("xxhash64(id) AS key"))
+    assert len(table.obsolete_folders()) == 4 and table.read().count() == 70_002
+
+
+def test_old_markers_are_not_listed(spark, rows, output):
+    table = Table(spark, output)
+    for version in (0, 150, 1000):
+        table.replace(rows((version, "a")), version)
+    with mock.patch.object(Files, "names_in", autospec=True, side_effect=Files.names_in) as listings:
+        assert content(table) == ["1000,a"]
+    assert listings.call_count == 2 and content(table, version=999) == ["150,a"]
+
+
+def test_a_plain_read_fails_rather_than_mix_versions(spark, rows, output):
+    table = Table(spark, output, key=["key"])
+    table.replace(rows((1, "a")))
+    table.replace(rows((1, "b")))
+    table.merge(rows((1, "c")))
+    with stopping(at_write=1), pytest.raises(Stopped):
+        table.replace(rows((1, "d")))
+    readers = spark.read, spark.read.schema("key long, value string").option("recursiveFileLookup", True)
+    for read in (pq.read_table, *(lambda path, reader=reader: reader.parquet(path).collect() for reader in readers)):
+        with pytest.raises(Exception, match="read-this-table-through-martlet"):
+            read(output)
+
+
+def test_a_view_follows_every_finished_write_until_it_is_given_away(spark, rows, tmp_path):
+    table = Table(spark, f"{tmp_path}/first", key=["key"])
+    table.replace(rows((1, "a"), (2, "b")))
+    table.expose("following")
+    Table(spark, table.path, key=["key"]).merge(rows((1, "c")))
+    with stopping(at_write=1), pytest.raises(Stopped):
+        table.replace(rows((9, "z")))
+    assert sorted(as_text(spark.sql("SELECT * FROM following"))) == ["1,c", "2,b"]
+
+    spark.sql("CREATE OR REPLACE VIEW following AS SELECT 'mine' AS value")
+    table.replace(rows((3, "d")))
+    assert as_text(spark.table("following")) == ["mine"]
+
+
 def test_replayed_version_is_skipped_and_an_older_one_refused(spark, rows, output):
     table = Table(spark, output)
     for version in (0, 1, 1):
@@ -115,6 +188,12 @@ def test_scratch_lives_in_the_checkpoint_folder_and_removes_only_itself(spark, r
     assert set(root.iterdir()) == others
 
 
+def test_a_transient_block_frees_what_was_staged_in_it(spark, rows):
+    with transient(spark):
+        freed = Path(urlparse(stage(rows((1, "a"))).inputFiles()[0]).path)
+    assert not freed.exists() and stage(rows((1, "a"))).count() == 1
+
+
 def test_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,17 +3,31 @@
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from martlet.plans.catalog import JOBS
 from martlet.sources.table import Table
 from martlet.streaming import jobs
-from martlet.streaming.runner import Pace, read_stream
+from martlet.streaming.region_counts import locate
+from martlet.streaming.runner import Pace, await_all, read_stream
 from martlet.streaming.sessions import OrderSessions
 from tests.messy import CANCELED, DELIVERED, messy_tables
-from tests.support import as_text, assert_as_defined, stopping, write_tables
+from tests.support import (
+    AS_IF_LARGE,
+    ONLY_THE_HOTTEST,
+    Stopped,
+    as_text,
+    assert_as_defined,
+    settings,
+    stopping,
+    write_tables,
+)
 
 STREAMED = ("orders", "items", "payments", "reviews", "updates")
 
@@ -39,8 +53,8 @@ def test_region_entering_the_streamed_mart_brings_its_history(spark, tmp_path, o
     assert sorted(as_text(jobs.stream_customer_features(spark, source, output).select("region"))) == list("ABC")
 
     write_tables(source, orders=[(9, 5, DELIVERED, "2023-01-01")])
-    for writes in (3, 2):
-        with stopping(at_write=writes, finished=True), pytest.raises(StreamingQueryException, match="Stopped"):
+    for _ in ("totals", "region counts", "mart"):
+        with stopping(at_write=1, finished=True), pytest.raises(StreamingQueryException, match="Stopped"):
             jobs.stream_customer_features(spark, source, output)
     mart = jobs.stream_customer_features(spark, source, output)
     assert sorted(as_text(mart.select("region", "total_order_costs"))) == ["A,", "B,", "D,", "D,8.00"]
@@ -86,10 +100,68 @@ def test_landing_in_small_batches_quarantines_every_unusable_row(spark, tmp_path
 
 
 def test_crowded_sessions_with_recurring_orders_across_a_compaction(spark, tmp_path, output, monkeypatch):
-    monkeypatch.setattr("martlet.sources.table.MERGES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr("martlet.sources.table.MANY_WRITES", 2)
     dice, start = random.Random(9), datetime(2024, 1, 31, 12)
     for _ in range(4):
         times = (start + timedelta(minutes=5 * dice.randrange(300)) for _ in range(40))
         orders = [(dice.randrange(25), dice.randrange(2), None, time) for time in times]
         source = write_tables(tmp_path / "source", orders=orders)
         assert_as_defined(jobs.stream_order_sessions(spark, source, output), "stream_order_sessions", source)
+
+
+def arrivals(first, count):
+    """Orders of the buyers 0 to 8, each with an item, a late payment, a review and an update."""
+    orders = [(order, order % 9, DELIVERED, "2024-01-01") for order in range(first, first + count)]
+    return {
+        "orders": orders,
+        "items": [(order, "1.00", "0.00") for order, *_ in orders],
+        "payments": [(order, 1, "card", 1, "2024-01-09") for order, *_ in orders],
+        "reviews": [(order, 5) for order, *_ in orders],
+        "updates": [(order[0], *order, False, "2025-01-01") for order in orders],
+    }
+
+
+@pytest.mark.parametrize("name", ["stream_customer_features", "stream_order_state", "stream_unpaid_orders"])
+def test_a_small_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path, output, name):
+    source = write_tables(tmp_path / "source", users=[(buyer, buyer, "ABC"[buyer % 3]) for buyer in range(9)])
+    read, rows_opened = DataFrameReader.parquet, []
+
+    def counting(reader, *paths):
+        files = (file for path in paths if not path.startswith(source) for file in Path(path).rglob("*.parquet"))
+        rows_opened[-1] += sum(pq.read_metadata(file).num_rows for file in files)
+        return read(reader, *paths)
+
+    for first, history in ((0, 900), (9000, 8100)):
+        JOBS[name](spark, write_tables(source, **arrivals(first, history)), output)
+        write_tables(source, **arrivals(first + history, 5))
+        rows_opened.append(0)
+        with mock.patch.object(jobs, "await_all", side_effect=lambda *queries: finish(queries)):
+            with mock.patch.object(DataFrameReader, "parquet", counting), pytest.raises(Stopped):
+                JOBS[name](spark, source, output)
+    assert 0 < rows_opened[1] <= rows_opened[0] < 100
+
+
+def finish(queries):
+    """Let the queries end, but keep the job from opening its result."""
+    await_all(*queries)
+    raise Stopped
+
+
+@pytest.mark.parametrize("name", ["stream_daily_region_orders", "stream_cancel_alerts"])
+def test_regional_stream_starts_without_files_and_splits_a_reseller_who_comes_later(spark, tmp_path, output, name):
+    (tmp_path / "source" / "market_orders.parquet").mkdir(parents=True)
+    source = write_tables(tmp_path / "source", users=[(buyer, buyer, "AB"[buyer % 2]) for buyer in range(3000)])
+    statuses, task_rows = [CANCELED, DELIVERED], []
+
+    def measured(*arguments):
+        located = locate(*arguments)
+        task_rows.extend(row["count"] for row in located.groupBy(F.spark_partition_id()).count().collect())
+        return located
+
+    measuring = mock.patch("martlet.streaming.region_counts.locate", measured)
+    with settings(spark, AS_IF_LARGE | ONLY_THE_HOTTEST), measuring:
+        assert JOBS[name](spark, source, output).isEmpty()
+        orders = [(order, order % 3 and order, statuses[order % 5 % 2], "2024-01-01") for order in range(3000)]
+        assert_as_defined(JOBS[name](spark, write_tables(source, orders=orders), output), name, source)
+    # Unsplit, the reseller's task would have half of the rows.
+    assert len(task_rows) == 4 and max(task_rows) < 0.42 * sum(task_rows)
