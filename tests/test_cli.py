@@ -7,10 +7,12 @@ from pathlib import Path
 import pytest
 
 from martlet import MartConfig, cli
+from martlet.mart.catalog import publish_mart
 from martlet.plans.catalog import JOBS
-from martlet.sources.marketplace import ID_TYPE_SETTING
+from martlet.sources.marketplace import ID_TYPE_SETTING, catalog_names
+from martlet.sources.schemas import MART_SOURCES
 from martlet.sources.table import Table
-from tests.example import EXAMPLE
+from tests.example import EXAMPLE, example_market
 from tests.support import settings, write_tables
 
 
@@ -33,6 +35,17 @@ def test_sources_with_string_ids(spark, tmp_path, output, capsys):
     assert re.search(r"u1 *\|MSK *\|3 *\|100.00", capsys.readouterr().out)
 
 
+def test_the_mart_runs_from_named_tables_to_a_named_table(spark, tmp_path, output):
+    market = example_market(spark)
+    spark.sql(f"CREATE DATABASE shop LOCATION '{tmp_path}/shop'")
+    for role in MART_SOURCES:
+        market.table(role).write.saveAsTable(catalog_names("shop")[role])
+    cli.main(["materialize_features", "--source", "catalog:shop", "--output", output, "--catalog-name", "shop.mart"])
+    assert spark.table("shop.mart").count() == 6
+    narrower = publish_mart(spark, catalog_names("shop"), "shop.mart", config=MartConfig(region_count=1))
+    assert narrower.count() == spark.sql("SELECT * FROM shop.mart").count() == 2
+
+
 def test_help_and_documentation_list_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from martlet.loading import jobs
-from martlet.loading.exports import ExportLoader, parse_export_lines
+from martlet.loading.exports import ExportConflictError, ExportLoader, parse_export_lines
 from martlet.loading.quarantine import split_orders
 from martlet.loading.updates import StoredOrders
 from martlet.sources.table import Table
@@ -54,6 +54,20 @@ def test_loading_files_again_or_after_a_stop_adds_nothing(spark, messy_source, o
     assert loader.quarantine.read().columns == ["line_id", "file_name", "raw_line", "verdict"]
 
 
+def test_later_deliveries_are_neither_lost_nor_doubled(spark, output):
+    loader = ExportLoader(spark, output)
+    loader.load(frame(spark, "export_lines", [(1, "jan.csv", "10,1,new,")]))
+    loader.load(frame(spark, "export_lines", [(7, "jan.csv", "10,1,new,"), (8, "mar.csv", "30,1,new,")]))
+    conflicts = {
+        (1, "feb.csv", "20,1,new,"): "line 1 of feb.csv was loaded from jan.csv",
+        (9, "jan.csv", "11,1,new,"): "jan.csv was loaded before with other lines",
+    }
+    for line, message in conflicts.items():
+        with pytest.raises(ExportConflictError, match=message):
+            loader.load(frame(spark, "export_lines", [line]))
+    assert sorted(as_text(loader.outcomes())) == ["1,10,1,new,,ok", "8,30,1,new,,ok"]
+
+
 def test_updates_merge_in_any_order_and_any_batches(spark, messy_source, output):
     tables = messy_tables(seed=1)
     updates = random.Random(0).sample(tables["updates"], len(tables["updates"]))

@@ -10,12 +10,14 @@ import pytest
 
 from martlet.functions.decimals import percent_text, rounded_ratio
 from martlet.functions.expressions import literal, named
+from martlet.operators.bloom import MAX_BLOCKS_SETTING, BloomFilter
 from martlet.operators.components import connected_components
 from martlet.operators.joins import look_up, matching, not_matching, salted_join
 from martlet.operators.quantiles import quantile, ranked_values
 from martlet.operators.running import accumulate, group_sum, max_before, min_before, sum_before
-from martlet.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, repeat_rows
-from tests.support import AS_IF_LARGE, assert_same_rows, settings, tuples
+from martlet.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, repeat_rows, with_salt
+from tests.example import market_of
+from tests.support import AS_IF_LARGE, ONLY_THE_HOTTEST, assert_same_rows, settings, tuples
 
 MANY_PARTITIONS = AS_IF_LARGE | {"spark.sql.shuffle.partitions": "16"}
 
@@ -148,3 +150,21 @@ def test_ratios_round_once_and_half_away_from_zero(spark):
 def test_literals_survive_the_trip_through_sql(spark):
     values = ["it's", "back\\slash\\", "line\nbreak", "${spark.app.name}", "100%_", "Ёж", -(2**63), -1.5e-300]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
+
+
+@pytest.mark.parametrize(("blocks", "most_passing"), [("32", 40_000), ("1000000", 10_200)])
+def test_bloom_filter_never_loses_a_key_and_passes_few_others_given_room(spark, blocks, most_passing):
+    rows = spark.range(40_000).selectExpr("nullif(id, 0) AS key")
+    with settings(spark, {MAX_BLOCKS_SETTING: blocks}):
+        absent, suspects = BloomFilter.of(rows.where("key % 4 = 0 OR key IS NULL"), ["key"]).split(rows, ["key"])
+    assert absent.where("key % 4 = 0 OR key IS NULL").isEmpty()
+    assert 40_000 - absent.count() == suspects.count() <= most_passing
+
+
+def test_every_order_of_a_hot_account_is_salted(spark):
+    orders = [(order, int(order < 300), "any") for order in range(310)]
+    market = market_of(spark, users=[(1, user, "A") for user in range(400)] + [(0, 0, "A")], orders=orders)
+    with settings(spark, ONLY_THE_HOTTEST):
+        salted = with_salt(market.join_on_buyer(market.orders, market.users), "order_id", spread=market.hot.orders)
+        salts = dict(tuples(salted.select("order_id", "salt").distinct().groupBy("order_id").count()))
+    assert salts == {order: 4 if order < 300 else 1 for order in range(310)}

@@ -1,10 +1,14 @@
 """Properties of the physical plans that results alone cannot show."""
 
 import re
+from datetime import date
 
 import pytest
 
+from martlet import Marketplace
+from martlet.models.churn import churn_examples
 from martlet.plans.catalog import JOBS
+from martlet.sketches.cost_quantiles import delivered_costs
 from tests.support import AS_IF_LARGE, ONLY_THE_HOTTEST, settings
 
 
@@ -12,10 +16,10 @@ from tests.support import AS_IF_LARGE, ONLY_THE_HOTTEST, settings
 def plan_of(spark, small_source, capsys):
     """The plan that a job really ran with when no table is small enough to broadcast."""
 
-    def explain(name, source=small_source, changes=None):
+    def explain(job, source=small_source, changes=None):
         wide = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
         with settings(spark, wide | (changes or {})):
-            result = JOBS[name](spark, source)
+            result = JOBS.get(job, job)(spark, source)
             result.collect()
             result.explain()
         return capsys.readouterr().out.partition("== Initial Plan ==")[0]
@@ -54,3 +58,41 @@ def test_ranks_are_cut_before_the_shuffle(plan_of, name):
 @pytest.mark.parametrize("name", ["orphan_order_rows", "order_costs", "payment_flags"])
 def test_one_shuffle_is_enough(plan_of, name):
     assert shuffle_keys(plan_of(name)) == ["order_id"]
+
+
+def scans_of(plan, table):
+    return [line for line in plan.splitlines() if "FileScan" in line and table in line]
+
+
+def test_reading_merged_orders_shuffles_only_the_merged_keys(plan_of):
+    above_the_stored_rows = plan_of("upsert_orders").partition("FileScan")[0]
+    assert "BroadcastHashJoin" in above_the_stored_rows and "Exchange" not in above_the_stored_rows
+
+
+def test_untouched_orders_are_not_shuffled_after_a_large_merge_either(plan_of):
+    plan = plan_of("upsert_orders", changes=AS_IF_LARGE)
+    assert "filter_page" in plan and "Exchange" not in plan.partition("FileScan")[0]
+
+
+def test_churn_examples_join_once_and_filter_at_the_scan_despite_a_hot_buyer(plan_of):
+    def examples(spark, source):
+        return churn_examples(Marketplace.at(spark, source), [date(2024, 1, 1)])
+
+    plan = plan_of(examples, changes=ONLY_THE_HOTTEST)
+    [orders], [_] = scans_of(plan, "market_orders"), scans_of(plan, "market_users")
+    assert "salt" in plan and "LessThan(order_purchase_ts,2024-07-01" in orders
+
+
+def test_ratings_carry_no_unused_column_despite_a_hot_buyer(plan_of):
+    plan = plan_of("order_ratings", changes=ONLY_THE_HOTTEST)
+    assert "salt" in plan and "order_purchase_ts" not in plan
+
+
+def test_delivered_costs_are_filtered_at_the_scan_despite_a_hot_buyer(plan_of):
+    plan = plan_of(lambda spark, source: delivered_costs(Marketplace.at(spark, source)), changes=ONLY_THE_HOTTEST)
+    assert "salt" in plan and "EqualTo(order_status" in plan and "order_purchase_ts" not in plan
+
+
+def test_correlations_generate_rows_only_from_summaries(plan_of):
+    plan = plan_of("feature_correlations")
+    assert plan.count("Generate") == 1 and plan.index("Generate") < plan.index("var_pop")

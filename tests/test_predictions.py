@@ -11,7 +11,7 @@ from martlet.models.evaluation import with_holdout
 from martlet.models.linear import LinearModel, fit_logistic
 from martlet.models.store import ModelStore
 from martlet.sources.table import Table
-from tests.messy import messy_tables
+from tests.messy import DELIVERED, messy_tables
 from tests.support import assert_same_rows, defined, tuples, write_tables
 
 MID_2024 = datetime(2024, 7, 1)
@@ -50,7 +50,7 @@ def test_churn_model_beats_the_base_rate_on_the_holdout(spark, medium_source, ou
 
     stored = Table(spark, f"{output}/churn_quality").read().where("holdout").first()
     assert stored.scored_rows == len(held)
-    assert (stored.roc_area, stored.mean_squared_error) == pytest.approx((area, error), rel=1e-3)
+    assert (stored.roc_area, stored.mean_squared_error) == pytest.approx((area, error), rel=1e-9)
 
 
 def test_backtest_ranks_well_and_is_calibrated_on_every_date(spark, medium_source, output):
@@ -71,18 +71,34 @@ def test_backtest_scores_do_not_depend_on_later_orders(spark, messy_source, tmp_
     assert_same_rows(with_future, without)
 
 
-def test_holdout_outcomes_do_not_shape_the_model(spark, messy_source, tmp_path):
+@pytest.mark.parametrize(
+    ("name", "label"), [("future_spend_prediction", "actual_spend"), ("churn_prediction", "churned")]
+)
+def test_holdout_outcomes_do_not_shape_the_model(spark, messy_source, tmp_path, name, label):
     tables = messy_tables(seed=1)
     training_buyers = {buyer for buyer, user, _ in tables["users"] if user is not None and user % 5}
     kept = [order for order in tables["orders"] if order[1] in training_buyers or not order[3] or order[3] < MID_2024]
     assert len(kept) < len(tables["orders"])
     with_outcomes, without = (
-        tuples(jobs.future_spend_prediction(spark, source).drop("actual_spend"))
+        tuples(getattr(jobs, name)(spark, source).drop(label))
         for source in (messy_source, write_tables(tmp_path, **(tables | {"orders": kept})))
     )
     assert_same_rows(with_outcomes, without)
 
 
+def test_holdout_loyalty_does_not_shape_the_model(spark, tmp_path):
+    def purchases(users, day):
+        return [(100 * day + user, user, DELIVERED, f"2023-01-{day:02}") for user in users]
+
+    users, items = [(user, user, "A") for user in range(20)], [(100 + user, f"{user}0", "0") for user in range(20)]
+    orders = purchases(range(20), 1) + purchases([7, 13, 19], 2) + purchases([7, 13, 19], 3)
+    before = tuples(jobs.loyalty_prediction(spark, write_tables(tmp_path, users=users, orders=orders, items=items)))
+    later = purchases([5, 10], 2) + purchases([5, 10], 3)
+    after = tuples(jobs.loyalty_prediction(spark, write_tables(tmp_path, orders=later)))
+    assert [sum(row[2] for row in rows) for rows in (before, after)] == [3, 5]
+    assert_same_rows([(row[0], row[3]) for row in before], [(row[0], row[3]) for row in after])
+
+
 def test_loyalty_is_predictable_from_the_first_order(spark, medium_source):
     scored = jobs.loyalty_prediction(spark, medium_source).where("holdout AND loyal IS NOT NULL").toPandas()
     assert roc_area(scored.loyal, scored.loyal_probability) >= 0.68
@@ -95,12 +111,20 @@ def test_top_tenth_by_predicted_spend_holds_most_of_the_spend(spark, medium_sour
     assert held.predicted_spend.sum() == pytest.approx(actual.sum(), rel=0.25)
 
 
-def test_stored_model_scores_other_data_without_training(spark, small_source, messy_source, output):
+@pytest.mark.parametrize("job", [jobs.loyalty_prediction, jobs.churn_prediction, jobs.future_spend_prediction])
+def test_stored_model_scores_other_data_without_training(spark, small_source, messy_source, output, job):
     with pytest.raises(FileNotFoundError, match="no fitted model"):
         ModelStore(spark, f"{output}/loyalty_model", LinearModel).load()
-    first = tuples(jobs.loyalty_prediction(spark, small_source, output))
-    assert not jobs.loyalty_prediction(spark, messy_source, output, retrain=False).isEmpty()
-    assert_same_rows(tuples(jobs.loyalty_prediction(spark, small_source, output, retrain=False)), first)
+    first = tuples(job(spark, small_source, output))
+    assert not job(spark, messy_source, output, retrain=False).isEmpty()
+    assert_same_rows(tuples(job(spark, small_source, output, retrain=False)), first)
+
+
+def test_a_fit_says_whether_it_converged(spark):
+    rows = spark.range(200).selectExpr("id", "int(id + id % 7 * 20 > 150) AS outcome")
+    assert fit_logistic(rows, {"size": "id"}, "outcome").converged
+    with pytest.warns(UserWarning, match="did not converge"):
+        assert not fit_logistic(rows, {"size": "id"}, "outcome", max_iterations=1).converged
 
 
 def test_one_outcome_alone_gives_a_constant_rate(spark):

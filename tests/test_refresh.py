@@ -1,10 +1,15 @@
 """A refreshed mart equals one built afresh, however the updates arrive and wherever a run stops."""
 
+from unittest import mock
+
 import pytest
 
 from martlet import MartConfig
 from martlet.mart import jobs
-from martlet.mart.store import StoredMart
+from martlet.mart.refresh import mart_changes
+from martlet.mart.store import RulesChangedError, StoredMart
+from martlet.plans.mart_run import mart_and_reports_run
+from martlet.reports.jobs import region_stats
 from tests.messy import CANCELED, DELIVERED
 from tests.support import Stopped, as_text, assert_as_defined, stopping, write_tables
 
@@ -62,3 +67,27 @@ def test_mart_of_other_origin_or_rules_is_rebuilt(spark, source, messy_source, o
     refresh(spark, source, output)
     narrower = jobs.refresh_customer_features(spark, source, output, config=MartConfig(region_count=1))
     assert as_text(narrower.select("region")) == list("AAA")
+
+
+def test_the_catalog_view_follows_a_refresh(spark, source, output):
+    refresh(spark, source, output).expose("refreshed_mart")
+    write_tables(source, updates=[update(1, 20, 1)])
+    refresh(spark, source, output)
+    assert as_text(spark.sql("SELECT total_orders FROM refreshed_mart WHERE user_id = 1")) == ["3"]
+
+
+def test_reports_refuse_a_mart_of_other_rules_but_follow_their_own_settings(spark, source, output):
+    mart_and_reports_run(spark, source, output)
+    for job in (region_stats, mart_and_reports_run):
+        with pytest.raises(RulesChangedError, match="region_count"):
+            job(spark, source, output, config=MartConfig(region_count=5))
+    cells = mart_and_reports_run(spark, source, output, config=MartConfig(segments=((1, "all"),)))
+    assert as_text(cells.where("column_name = 'segment'").select("cell")) == ["all"]
+
+
+def test_changes_are_computed_for_affected_customers_and_moving_regions_only(spark, source):
+    write_tables(source, updates=[update(1, 20, 7), update(2, 21, 7), update(3, 0, 1, CANCELED)])
+    with mock.patch("martlet.mart.refresh.mart_changes", side_effect=mart_changes) as comparison:
+        assert_as_defined(jobs.mart_changes(spark, source), "mart_changes", source)
+    old, new = (sorted(as_text(mart.select("user_id"))) for mart in comparison.call_args.args)
+    assert (old, new) == (["1", "4"], ["1", "5", "7"])

@@ -4,9 +4,12 @@ import pytest
 
 from martlet.sketches import jobs
 from martlet.sketches.active_customers import estimate_active_customers
+from martlet.sketches.cost_quantiles import order_cost_quantiles
 from martlet.sketches.heavy_keys import heavy_values
 from martlet.sources.table import Table
-from tests.support import assert_same_rows, defined, tuples
+from tests.example import market_of
+from tests.messy import DELIVERED
+from tests.support import as_text, assert_same_rows, defined, tuples
 
 
 @pytest.fixture(params=["medium_source", "messy_source"])
@@ -37,6 +40,12 @@ def test_cost_quantiles_are_real_costs_of_nearly_the_right_rank(spark, source):
             assert sum(cost <= estimate for cost in costs) >= (share - 0.002) * count - 1
 
 
+def test_cost_quantiles_keep_every_digit_of_a_huge_amount(spark):
+    huge, orders = "1234567890123456.79", [(1, 1, DELIVERED), (2, 2, DELIVERED)]
+    market = market_of(spark, users=[(1, 1, "A"), (2, 2, "B")], orders=orders, items=[(1, huge, "0"), (2, "0.07", "0")])
+    assert sorted(as_text(order_cost_quantiles(market))) == [f"A,1,{huge},{huge},{huge}", "B,1,0.07,0.07,0.07"]
+
+
 def test_heavy_value_at_the_threshold_is_found_whether_spread_or_bunched(spark):
     key = "CASE WHEN id % 100 = 99 THEN -1 WHEN id < 1010 THEN -2 WHEN id % 100 = 50 THEN -3 ELSE id END AS key"
     rows = spark.range(100_000, numPartitions=16).selectExpr(key)
