@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martlet.cli import main
 from martlet.llm.exact_dedup import drop_copies
 from martlet.llm.jaccard import drop_near_duplicates
 from martlet.llm.jobs import PIECE_MODEL, STANDARD_MIX
@@ -16,7 +17,7 @@ from martlet.llm.language import keep_languages, learn_languages
 from martlet.llm.mixing import apply_mix
 from martlet.llm.pieces import encode_pieces
 from martlet.llm.shingles import Similarity
-from martlet.sources.scratch import Scratch
+from martlet.sources.scratch import Scratch, transient
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +58,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to ``documents.parquet`` in ``sf_dir``. A stage's input is freed once its result is written."""
     docs, held = spark.read.parquet(f"{sf_dir}/documents.parquet"), Scratch(spark)
     for _, apply in STAGES:
-        with held:
+        with held, transient(spark):
             held = Scratch(spark)
             docs = held.stage(apply(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
