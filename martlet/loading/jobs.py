@@ -1,11 +1,16 @@
-"""Jobs that load orders from a ``source`` folder into tables in an ``output`` folder."""
+"""Jobs that load, repair or purge the tables of a ``source`` into an ``output`` folder."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from martlet.config import DEFAULTS, MartConfig
 from martlet.loading.exports import ExportLoader
 from martlet.loading.quarantine import split_orders
+from martlet.loading.repair import repair, repaired_orders
+from martlet.loading.retention import purge_inactive
 from martlet.loading.updates import StoredOrders
 from martlet.sources.marketplace import Marketplace
 from martlet.sources.scratch import output_folder
@@ -30,3 +35,23 @@ def upsert_orders(spark: SparkSession, source: str, output: str | None = None) -
     stored.create_if_absent(market.orders)
     stored.merge(market.table("updates"))
     return stored.read()
+
+
+def repair_sources(
+    spark: SparkSession, source: str, output: str | None = None, *, config: MartConfig = DEFAULTS
+) -> DataFrame:
+    """Unify spellings, merge linked customers and settle conflicting accounts and orders, logging every change."""
+    market = Marketplace.at(spark, source)
+    return repaired_orders(repair(market, output_folder(spark, output)), market, config)
+
+
+def purge_inactive_customers(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    cutoff: date = date(2023, 1, 1),
+    config: MartConfig = DEFAULTS,
+) -> DataFrame:
+    """Store the sources and the mart without the customers inactive since ``cutoff``, and report what was removed."""
+    return purge_inactive(Marketplace.at(spark, source), output_folder(spark, output), cutoff, config)

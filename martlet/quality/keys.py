@@ -64,18 +64,20 @@ def duplicate_cost_inflation(market: Marketplace, config: MartConfig = DEFAULTS)
     return distorted.select("*", *named(excess_cost=money("reported_cost - deduplicated_cost")))
 
 
-def linked_customer_groups(users: DataFrame) -> DataFrame:
-    """Each customer with the group of all who share buyer accounts with them, through chains of any length.
+def customer_roots(users: DataFrame) -> DataFrame:
+    """``user_id, root`` for each customer who shares buyer accounts with a lesser one, through any chain.
 
     The customers of an account are linked to its least customer, not to each other, so an account
-    listed under n customers yields n - 1 links. That least customer also counts the account.
+    listed under n customers yields n - 1 links.
     """
-    listings = users.where("user_id IS NOT NULL").select("buyer_id", "user_id")
-    accounts = listings.where("buyer_id IS NOT NULL").groupBy("buyer_id")
-    owners = accounts.agg(*named(owner="min(user_id)", is_shared="min(user_id) < max(user_id)"))
+    listings, owners = _listings_and_owners(users)
     links = salted_join(listings, owners.where("is_shared"), "buyer_id", hot_left=hot_keys(users, "buyer_id"))
-    roots = connected_components(links.select("user_id", "owner")).toDF("user_id", "root")
+    return connected_components(links.select("user_id", "owner")).toDF("user_id", "root")
 
+
+def linked_customer_groups(users: DataFrame) -> DataFrame:
+    """Each customer with the group of all who share buyer accounts with them. An account's least customer counts it."""
+    (listings, owners), roots = _listings_and_owners(users), customer_roots(users)
     mentions = stacked([listings.select("user_id"), owners.selectExpr("owner AS user_id", "buyer_id"), roots])
     members = stage(
         mentions.groupBy("user_id").agg(*named(group_id="coalesce(min(root), user_id)", accounts="count(buyer_id)"))
@@ -83,3 +85,9 @@ def linked_customer_groups(users: DataFrame) -> DataFrame:
     groups = members.groupBy("group_id").agg(*named(group_users="count(*)", group_buyers="sum(accounts)"))
     sized = salted_join(members, groups, "group_id", hot_left=hot_keys(members, "group_id"))
     return sized.select("user_id", "group_id", "group_users", "group_buyers")
+
+
+def _listings_and_owners(users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    listings = users.where("user_id IS NOT NULL").select("buyer_id", "user_id")
+    accounts = listings.where("buyer_id IS NOT NULL").groupBy("buyer_id")
+    return listings, accounts.agg(*named(owner="min(user_id)", is_shared="min(user_id) < max(user_id)"))

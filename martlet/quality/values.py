@@ -13,7 +13,7 @@ from martlet.functions.rules import rescaled_score
 from martlet.operators.joins import stacked
 from martlet.sources.marketplace import Marketplace
 
-_LABEL_COLUMNS = {"users": "region", "orders": "order_status", "payments": "payment_type"}
+LABEL_COLUMNS = {"users": "region", "orders": "order_status", "payments": "payment_type"}
 
 
 def label_variants(market: Marketplace) -> DataFrame:
@@ -28,7 +28,7 @@ def label_variants(market: Marketplace) -> DataFrame:
 
     labels = stacked(
         market.table(role).select(*named(column_name=literal(column), spelling=column))
-        for role, column in _LABEL_COLUMNS.items()
+        for role, column in LABEL_COLUMNS.items()
     )
     spellings = labels.dropna().groupBy("column_name", "spelling").agg(*named(row_count="count(*)"))
     usual = "first({}) OVER (PARTITION BY column_name, plain ORDER BY row_count DESC, spelling)"
