@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlet.config import DEFAULTS, MartConfig
 from martlet.functions.rules import is_delivered
-from martlet.lifecycle import activity, purchases, second_order, segments
+from martlet.lifecycle import activity, point_in_time, purchases, second_order, segments
 from martlet.mart.orders import mart_orders, weighted_orders
 from martlet.sources.marketplace import Marketplace
 
@@ -85,3 +85,10 @@ def segment_migration(
 ) -> DataFrame:
     """Count the moves between segments from each year to the next."""
     return segments.segment_migration(_purchases(spark, source, config), range(first_year, last_year), config)
+
+
+def point_in_time_features(
+    spark: SparkSession, source: str, *, recent_days: int = 90, config: MartConfig = DEFAULTS
+) -> DataFrame:
+    """Give every purchase its customer's features as they were known at that moment."""
+    return point_in_time.point_in_time_features(Marketplace.at(spark, source), recent_days, config)
