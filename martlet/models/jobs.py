@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlet.config import DEFAULTS, MartConfig
 from martlet.functions.clock import months_after
+from martlet.functions.rules import is_delivered
+from martlet.lifecycle.activity import loyal_customers
 from martlet.lifecycle.purchases import costed_purchases
 from martlet.mart.features import customer_features, customer_spend
-from martlet.models import churn, clusters, diagnostics, future_spend, kmeans, loyalty, outliers, tiers
+from martlet.mart.orders import weighted_orders
+from martlet.models import churn, clusters, diagnostics, future_spend, kmeans, lookalikes, loyalty, outliers, tiers
 from martlet.models.evaluation import classifier_quality, with_holdout
 from martlet.models.linear import MAX_ITERATIONS, LinearModel
 from martlet.models.store import ModelStore
@@ -94,6 +97,15 @@ def cluster_count_choice(
     return clusters.cluster_count_choice(customers, range(2, most_groups + 1), restarts, max_iterations)
 
 
+def lookalike_customers(
+    spark: SparkSession, source: str, *, min_months: int = 3, config: MartConfig = DEFAULTS
+) -> DataFrame:
+    """Match every customer who is not loyal to the loyal customer who behaves most like them."""
+    delivered = weighted_orders(Marketplace.at(spark, source), config, where=is_delivered(config))
+    loyal = loyal_customers(delivered, min_months, config)
+    return lookalikes.lookalikes(_customers_to_cluster(spark, source, config), loyal)
+
+
 def _churn_model(
     spark: SparkSession, source: str, folder: str, as_of: date, max_iterations: int, retrain: bool, config: MartConfig
 ) -> tuple[DataFrame, LinearModel]:

@@ -4,11 +4,13 @@ import math
 import random
 from collections import Counter
 from decimal import Decimal
+from functools import partial
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from martlet.models import clusters, jobs, kmeans
+from martlet.models import clusters, jobs, kmeans, lookalikes
 from martlet.models.outliers import customer_outliers
 from martlet.models.store import ModelStore
 from martlet.models.tiers import spend_tiers
@@ -128,3 +130,16 @@ def test_cluster_counts_from_two_to_ten_are_compared(spark, source):
     assert [row.clusters for row in figures] == list(range(2, 11))
     assert sum(row.recommended for row in figures) == 1
     assert all(row.converged and 0 < row.silhouette <= 1 and -1 <= row.stability <= 1 for row in figures)
+
+
+def test_lookalikes_are_as_near_as_the_nearest_loyal_customer(spark, source):
+    keys, features = behaviour(source)
+    points = dict(zip(keys, (features - features.mean(axis=0)) / features.std(axis=0)))
+    loyal_users = {row[0] for row in tuples(defined("loyal_customers", source))}
+    loyal = np.array([point for key, point in points.items() if key[0] in loyal_users])
+    with mock.patch.object(lookalikes, "lookalikes", partial(lookalikes.lookalikes, block_cells=20)):
+        matches = tuples(jobs.lookalike_customers(spark, source))
+    assert sorted(row[:2] for row in matches) == sorted(key for key in keys if key[0] not in loyal_users)
+    for row in matches:
+        assert row[2] in loyal_users and row[4] == pytest.approx(np.linalg.norm(points[row[:2]] - points[row[2:4]]))
+        assert row[4] <= np.linalg.norm(loyal - points[row[:2]], axis=1).min() + 0.008
