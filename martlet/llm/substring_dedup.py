@@ -53,8 +53,10 @@ def remove_repeats(
         raise ValueError("windows and minimisers need at least one word")
     texts = texts_of(docs, owner_id=f"coalesce({DOC_ID}, 0L)", owner_hash=f"hash({TEXT})")
     partitioner = plan_partitioner(texts, window_words, min(minimiser_words, window_words), bucket_bytes)
+    # Which copy of a string travels depends on the order of the rows, so a retried task must see the same order.
+    ordered = texts.drop("doc_id").sortWithinPartitions(*_OWNER)
     parcels = map_partitions(
-        texts.drop("doc_id"), lambda batches: partitioner.parcels(by_text_size(batches, _BATCH_BYTES)), PARCEL_SCHEMA
+        ordered, lambda batches: partitioner.parcels(by_text_size(batches, _BATCH_BYTES)), PARCEL_SCHEMA
     )
     spans = map_groups(parcels, "bucket", partial(repeated_spans, window_words=window_words), SPAN_SCHEMA)
     spans = stage(spans.groupBy(*_OWNER).agg(*named(spans="collect_set(array(start, stop))")))
