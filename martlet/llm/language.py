@@ -112,8 +112,8 @@ def _count_ngrams(batch: pa.RecordBatch) -> Columns:
     languages, counted = batch["lang"].unique(), []
     for language in languages:
         texts = batch["text"].filter(pc.equal(batch["lang"], language))
-        by_length = [np.unique(hashes.view(np.int64), return_counts=True) for hashes, _ in ngrams(texts)]
-        counted.append(np.hstack(by_length))
+        parts = [np.unique(hashes.view(np.int64), return_counts=True) for hashes, _ in ngrams(texts)]
+        counted.append(np.hstack(parts))
     hashes, uses = np.hstack(counted)
     labels = languages.take(np.repeat(np.arange(len(languages)), [part.shape[1] for part in counted]))
     return {"lang": labels, "ngram": hashes, "uses": uses}

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from martlet.llm.arrays import owners_of
+from martlet.llm.arrays import bounds_of, owners_of
 from martlet.llm.words import MULTIPLIER
 
 UNDETERMINED = "und"
@@ -26,27 +26,19 @@ _PROBES = 3
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
 
 
-def ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the hashes of all n-grams and the number of each one's text.
+def ngrams(texts: pa.Array, window: int = 1 << 17) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of all n-grams and the number of each one's text, for one length and ``window`` of text at a time.
 
     N-grams lie within a run of letters, in lower case, and from two characters on may include its two ends.
     """
     lowered = pc.utf8_lower(texts).to_numpy(zero_copy_only=False)
     codes = np.frombuffer(f" {' '.join(lowered)} ".encode("utf-32-le"), np.uint32)
-    letters = _is_letter()[codes]
-    codes = ((codes * letters) + np.uint64(1)) * MULTIPLIER
-    owners = owners_of([len(text) + 1 for text in lowered])
-
-    hashes, inside = _mixed(codes), None
-    for length in range(1, LONGEST_NGRAM + 1):
-        if length == 1:
-            valid = letters
-        else:
-            hashes = _mixed(hashes[:-1] + codes[length - 1 :])
-            inside = np.ones(len(hashes), bool) if length == 2 else inside[:-1] & letters[length - 2 : -1]
-            valid = letters[:-1] | letters[1:] if length == 2 else inside
-        places = np.flatnonzero(valid)
-        yield hashes[places], owners[places]
+    bounds = bounds_of([len(text) + 1 for text in lowered])
+    for first in range(0, len(codes), window):
+        owners = owners_of(np.diff(bounds.clip(first, first + window)))
+        for hashes, valid in _by_length(codes[first : first + window + LONGEST_NGRAM - 1]):
+            places = np.flatnonzero(valid[:window])
+            yield hashes[places], owners[places]
 
 
 def filter_slice(hashes: np.ndarray) -> bytes:
@@ -96,6 +88,19 @@ class LanguageFilters:
         return winners, shares.max(axis=1).clip(0, 1)
 
 
+def _by_length(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the hash of the characters from every position on, and whether they form an n-gram."""
+    letters = _is_letter()[codes]
+    codes = (codes * letters + np.uint64(1)) * MULTIPLIER
+    hashes, inside = _mixed(codes), np.ones(len(codes) - 1, bool)
+    yield hashes, letters
+    hashes = _mixed(hashes[:-1] + codes[1:])
+    yield hashes, letters[:-1] | letters[1:]
+    for length in range(3, LONGEST_NGRAM + 1):
+        hashes, inside = _mixed(hashes[:-1] + codes[length - 1 :]), inside[:-1] & letters[length - 2 : -1]
+        yield hashes, inside
+
+
 def _mixed(hashes: np.ndarray) -> np.ndarray:
     return (hashes ^ (hashes >> np.uint64(29))) * MULTIPLIER
 

@@ -70,8 +70,13 @@ def test_nothing_to_learn_from(spark):
     assert identify_languages(documents(spark, []), blank).count() == 0
 
 
-def hashes_of(text):
-    return np.concatenate([hashes for hashes, _ in ngrams(pa.array([text]))])
+def hashes_of(text, **options):
+    return np.sort(np.concatenate([hashes for hashes, _ in ngrams(pa.array([text]), **options)]))
+
+
+@pytest.mark.parametrize("window", [1, 2, 7])
+def test_windows_neither_lose_nor_repeat_an_ngram(window):
+    assert np.array_equal(hashes_of(prose(0, 20), window=window), hashes_of(prose(0, 20)))
 
 
 def test_ngrams_stay_within_words_and_texts():
