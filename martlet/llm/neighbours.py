@@ -52,6 +52,9 @@ class Calibration:
     recall: float
 
 
+_NOTHING_TO_FIND = Calibration(leaf_visits=1, recall=1.0)
+
+
 class VectorIndex:
     """All usable rows of a table of ``vec_id, embedding``, filed under the leaves of a k-means tree.
 
@@ -85,19 +88,12 @@ class VectorIndex:
 
         The mean must clear the mark by two standard errors, so that the queries outside the sample do too.
         """
-        asked = self._as_queries(_usable(queries)) if self.size else None
-        sample = _sampled(asked, asked.count(), sample_queries) if asked else []
-        if not len(sample):
-            return Calibration(1, 1.0)
-        sample = sample.append_column("query_row", [np.arange(len(sample))])
-        shared = self._spark.sparkContext.broadcast(sample)
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            return (best_matches(shared.value, pa.table(batch), count) for batch in batches)
-
-        truth = _ranked(map_partitions(self.rows, scan, BEST_SCHEMA), count).select("query_row", "leaf").toArrow()
-        if not len(truth):
-            return Calibration(1, 1.0)
+        if not self.size:
+            return _NOTHING_TO_FIND
+        asked = self._as_queries(queries)
+        sample = _sampled(asked, asked.count(), sample_queries)
+        if not len(truth := self._true_leaves(sample, count)):
+            return _NOTHING_TO_FIND
         rows, leaves = (column.to_numpy() for column in truth.columns)
         turns = np.argsort([list(self.tree.best_bins(query)) for query in as_matrix(sample)], axis=1)
         found = np.zeros(turns.shape)
@@ -118,24 +114,29 @@ class VectorIndex:
             return self._spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in _RESULT.items()))
         task_rows = min(self._shape.task_rows, self.size // math.isqrt(shuffle_partitions(queries)) + 1)
         shelf_of = owners_of([part.stop - part.start for part in portions(self._leaf_rows, task_rows)])
-        visits = stage(self._visits(self._as_queries(_usable(queries)), shelf_of, count, leaf_visits))
+        visits = stage(self._visits(self._as_queries(queries), shelf_of, count, leaf_visits))
 
         # A shelf is cut into slices of its vectors and lanes of its visitors; a task gets one of each.
         loads = np.bincount(shelf_of, self._leaf_rows), _counts(visits, "shelf", shelf_of[-1] + 1)
         slices, lanes = (np.maximum(np.ceil(load / task_rows), 1).astype(np.int64)[shelf_of] for load in loads)
         layout = pa.table({"leaf": np.arange(len(shelf_of)), "shelf": shelf_of, "slices": slices, "lanes": lanes})
         layout = F.broadcast(self._spark.createDataFrame(layout))
-        held = self.rows.join(layout, "leaf").selectExpr(
-            "shelf", "pmod(xxhash64(row), slices) AS slice", "explode(sequence(0L, lanes - 1)) AS lane",
-            "vec_id", "embedding", "leaf",
-        )
-        asked = visits.drop("shelf").join(layout, F.expr("leaves[0] = leaf")).selectExpr(
-            "shelf", "explode(sequence(0L, slices - 1)) AS slice", "pmod(xxhash64(query_row), lanes) AS lane",
-            "query_row", "query_id", "embedding", "leaves",
-        )
+        one_slice = named(slice="pmod(xxhash64(row), slices)", lane="explode(sequence(0L, lanes - 1))")
+        one_lane = named(slice="explode(sequence(0L, slices - 1))", lane="pmod(xxhash64(query_row), lanes)")
+        held = self.rows.join(layout, "leaf").select("shelf", *one_slice, "vec_id", "embedding", "leaf")
+        asked = visits.join(layout.drop("shelf"), F.expr("leaves[0] = leaf")).select(*visits.columns, *one_lane)
         best = map_cogroups(asked, held, ["shelf", "slice", "lane"], partial(best_matches, count=count), BEST_SCHEMA)
         return _ranked(best, count).select(*_RESULT)
 
+    def _true_leaves(self, queries: pa.Table, count: int) -> pa.Table:
+        """``query_row, leaf`` for the true neighbours of a few ``queries``, by scoring every vector."""
+        shared = self._spark.sparkContext.broadcast(queries.append_column("query_row", [np.arange(len(queries))]))
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            return (best_matches(shared.value, pa.table(batch), count) for batch in batches)
+
+        return _ranked(map_partitions(self.rows, scan, BEST_SCHEMA), count).select("query_row", "leaf").toArrow()
+
     def _visits(self, queries: DataFrame, shelf_of: np.ndarray, count: int, leaf_visits: int) -> DataFrame:
         """One row per query and shelf, with the ``leaves`` to open there."""
         tree, leaf_rows = self._shared_tree, self._leaf_rows.tolist()
@@ -167,7 +168,7 @@ class VectorIndex:
         return rows.select("vec_id", *named(embedding=f"slice(embedding || {zeros}, 1, {self._width})"))
 
     def _as_queries(self, rows: DataFrame) -> DataFrame:
-        shown = self._padded(rows).where("exists(embedding, part -> part != 0)")
+        shown = self._padded(_usable(rows)).where("exists(embedding, part -> part != 0)")
         return shown.withColumnRenamed("vec_id", "query_id")
 
 
