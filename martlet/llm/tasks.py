@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -34,6 +35,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield from pa.table(columns, schema=arrow_schema).to_batches()
+        _release_memory()
 
     return rows.mapInArrow(run, spark_schema)
 
@@ -46,7 +48,7 @@ def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema
 def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """The rows that ``work`` returns for each group. The caller must have bounded the groups' size."""
     spark_schema, arrow_schema = _prepare(rows.sparkSession, schema)
-    return rows.groupBy(key).applyInArrow(lambda group: pa.table(work(group), schema=arrow_schema), spark_schema)
+    return rows.groupBy(key).applyInArrow(lambda group: _finished(work(group), arrow_schema), spark_schema)
 
 
 def map_cogroups(
@@ -56,7 +58,7 @@ def map_cogroups(
     spark_schema, arrow_schema = _prepare(left.sparkSession, schema)
     # Naming the columns anew keeps them apart where both sides took them from one table.
     groups = left.toDF(*left.columns).groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
-    return groups.applyInArrow(lambda one, other: pa.table(work(one, other), schema=arrow_schema), spark_schema)
+    return groups.applyInArrow(lambda one, other: _finished(work(one, other), arrow_schema), spark_schema)
 
 
 def column_function(spark: SparkSession, work: Callable[[pa.Array], Columns], schema: str) -> Callable[..., Column]:
@@ -76,6 +78,17 @@ def by_text_size(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterato
             yield batch[rows]
 
 
+def _finished(columns: Columns, schema: pa.Schema) -> pa.Table:
+    _release_memory()
+    return pa.table(columns, schema=schema)
+
+
+def _release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would hold on to it while idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _prepare(spark: SparkSession, schema: str) -> tuple[StructType, pa.Schema]:
     _supply_package(spark)
     spark_schema = StructType.fromDDL(schema)
@@ -90,5 +103,5 @@ def _supply_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    spark.sparkContext.addPyFile(Scratch(spark).put(f"martlet-{id(_supplied_contexts):x}.zip", content.getvalue()))
+    spark.sparkContext.addPyFile(Scratch(spark).put(f"martlet-{uuid.uuid4().hex}.zip", content.getvalue()))
     _supplied_contexts.add(spark.sparkContext)
