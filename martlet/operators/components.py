@@ -22,11 +22,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.toDF("one", "other").where("one != other")
     edges = edges.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct()
     with Scratch(links.sparkSession) as scratch:
-        edges = scratch.stage(edges)
+        edges = scratch.stage(edges, like=links)
         while not _are_stars(edges):
             hot = hot_keys(edges, "low") + hot_keys(edges, "high")
-            edges = scratch.stage(_small_star(_large_star(edges, hot), hot))
-        return stage(edges.toDF("node", "root"))
+            edges = scratch.stage(_small_star(_large_star(edges, hot), hot), like=edges)
+        return stage(edges.toDF("node", "root"), like=edges)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -35,10 +35,14 @@ class KeyTable:
     keys: DataFrame
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, which is close for a stored table and far too high for a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` is about one task's worth, by the estimate that Spark uses to choose a broadcast."""
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimated_bytes < _hot_key_rows(rows) * _STORED_BYTES_PER_ROW
+    return estimated_bytes(rows) < _hot_key_rows(rows) * _STORED_BYTES_PER_ROW
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:

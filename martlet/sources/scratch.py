@@ -15,8 +15,11 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martlet.operators.skew import estimated_bytes
 from martlet.sources.files import Files
 
+_SMALLEST_FILE_BYTES = 1 << 20
+
 _transient_scratch: ContextVar[Scratch | None] = ContextVar("transient_scratch", default=None)
 
 
@@ -44,10 +47,10 @@ class Scratch:
         self._files = Files(spark, self._path)
         self._folder = self._files.make_temporary_folder(self._path)
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and return the written copy."""
+    def stage(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Compute ``rows`` once and return the written copy. ``like`` may name a stored table of about their size."""
         path = f"{self._path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        (rows if like is None else in_few_files(rows, like)).write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def put(self, name: str, content: bytes) -> str:
@@ -62,9 +65,20 @@ class Scratch:
         self._folder.remove()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Stage ``rows`` until the innermost ``transient`` block ends, or else for the rest of the application."""
-    return (_transient_scratch.get() or Scratch(rows.sparkSession)).stage(rows)
+    return (_transient_scratch.get() or Scratch(rows.sparkSession)).stage(rows, like)
+
+
+def in_few_files(rows: DataFrame, like: DataFrame) -> DataFrame:
+    """``rows``, of about the size of the stored table ``like``, in partitions that are each worth a file.
+
+    Adaptive execution sees to that where it may merge partitions. Otherwise a small result would be written as
+    one tiny file per shuffle partition, which every later step then has to open.
+    """
+    settings, files = rows.sparkSession.conf, estimated_bytes(like) // _SMALLEST_FILE_BYTES + 1
+    merging = all(settings.get(f"spark.sql.adaptive.{part}enabled") == "true" for part in ("", "coalescePartitions."))
+    return rows if merging or files >= int(settings.get("spark.sql.shuffle.partitions")) else rows.repartition(files)
 
 
 @contextmanager
