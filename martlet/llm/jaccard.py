@@ -16,7 +16,7 @@ from martlet.llm.token_groups import link_sets
 from martlet.operators.components import connected_components
 from martlet.operators.joins import look_up, matching, not_matching, stacked
 from martlet.operators.skew import hot_keys
-from martlet.sources.scratch import Scratch, stage
+from martlet.sources.scratch import Scratch, in_few_files, stage
 
 _IDENTITY = ["doc_id", "text_hash"]
 
@@ -46,16 +46,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     clear, suspects = BloomFilter.of_all(linked, hashed).split(rows, hashed)
     cleared = not_matching(suspects, linked.select(*_IDENTITY).distinct(), _IDENTITY)
     keepers = first_of_each(matching(suspects, linked.where("kept"), _IDENTITY), *_IDENTITY)
-    return unwrapped(clear).union(unwrapped(cleared)).union(unwrapped(keepers))
+    return unwrapped(clear).union(in_few_files(unwrapped(cleared).union(unwrapped(keepers)), like=docs))
 
 
 def _verdicts(docs: DataFrame, similarity: Similarity, group_size: int) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         rows = shingle_sets(docs, similarity, scratch)
-        sets = scratch.stage(_distinct_sets(rows))
-        links = scratch.stage(link_sets(sets.drop("twins", "first"), similarity, group_size, scratch))
-        linked = scratch.stage(_linked_sets(sets, links, similarity))
-        keepers = scratch.stage(linked.groupBy("root").agg(*named(keeper="min(first)")))
+        sets = scratch.stage(_distinct_sets(rows), like=rows)
+        links = scratch.stage(link_sets(sets.drop("twins", "first"), similarity, group_size, scratch), like=sets)
+        linked = scratch.stage(_linked_sets(sets, links, similarity), like=sets.drop("tokens"))
+        keepers = scratch.stage(linked.groupBy("root").agg(*named(keeper="min(first)")), like=linked)
         judged = look_up(linked, keepers, on="root", hot=hot_keys(linked, "root")).select("twins", "n_links", "keeper")
 
         rows = rows.drop("anchor", "tokens")
@@ -67,7 +67,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity, group_size: int) -> DataF
             kept="coalesce(keeper.row_id = row_id, true)",
         )
         everything = stacked([linkable, rows.where("twins IS NULL")])
-        return stage(everything.select("doc_id", "n_shingles", *verdict, "text_hash"))
+        return stage(everything.select("doc_id", "n_shingles", *verdict, "text_hash"), like=rows)
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def learn_languages(labelled: DataFrame, training: Training = Training()) -> Lan
     sample = rows.where(f"pmod(xxhash64(doc_id, text), {_by_language(sizes)}) < {training.sample_docs}")
     counts = map_texts(sample.drop("doc_id"), _count_ngrams, "lang string, ngram long, uses long", _COUNTED_BYTES)
     with Scratch(labelled.sparkSession) as scratch:
-        counts = scratch.stage(counts.groupBy("lang", "ngram").agg(*named(uses="sum(uses)")))
+        counts = scratch.stage(counts.groupBy("lang", "ngram").agg(*named(uses="sum(uses)")), like=rows)
         totals = F.broadcast(counts.groupBy("lang").agg(*named(total="sum(uses)")))
         shares = named(share="uses / total", best_share="max(uses / total) OVER (PARTITION BY ngram)")
         typical = f"share >= greatest({literal(training.min_share)}, best_share / {literal(training.max_disadvantage)})"

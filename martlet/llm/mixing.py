@@ -99,7 +99,7 @@ def _quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source and budget: the target, the whole ``epochs`` in it and the ``threshold`` that yields the rest."""
     with Scratch(sizes.sparkSession) as scratch:
         shift = _DRAW_BITS - _BITS_PER_LEVEL
-        histogram = scratch.stage(_histogram(sizes, _DRAW_BITS, shift))
+        histogram = scratch.stage(_histogram(sizes, _DRAW_BITS, shift), like=sizes)
         sources = histogram.groupBy("source_key").agg(*named(source_size="sum(bucket_size)"))
         targets = scratch.stage(_targets(_weighted(sources, recipe.weights), recipe))
         rest = named(bucket="0L", missing="try_mod(wanted, source_size)")

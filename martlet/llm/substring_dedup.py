@@ -59,7 +59,7 @@ def remove_repeats(
         ordered, lambda batches: partitioner.parcels(by_text_size(batches, _BATCH_BYTES)), PARCEL_SCHEMA
     )
     spans = map_groups(parcels, "bucket", partial(repeated_spans, window_words=window_words), SPAN_SCHEMA)
-    spans = stage(spans.groupBy(*_OWNER).agg(*named(spans="collect_set(array(start, stop))")))
+    spans = stage(spans.groupBy(*_OWNER).agg(*named(spans="collect_set(array(start, stop))")), like=docs)
 
     owner_hash = f"xxhash64({', '.join(_OWNER)})"
     clean, suspects = BloomFilter.of_all(spans, owner_hash).split(texts, owner_hash)

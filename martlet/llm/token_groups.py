@@ -47,7 +47,7 @@ def link_sets(sets: DataFrame, similarity: Similarity, group_size: int, scratch:
     order = ["anchor", "n_shingles", "node"]
     ordered = sets.repartitionByRange(*order).sortWithinPartitions(*order)
     form = partial(_form_groups, similarity=similarity, group_size=group_size)
-    groups = scratch.stage(map_partitions(ordered, form, _GROUPS))
+    groups = scratch.stage(map_partitions(ordered, form, _GROUPS), like=sets)
 
     queries = groups.select(*named(query_group="group_id", queries=_PACKED))
     members = groups.select("group_id", *named(members=_PACKED))
