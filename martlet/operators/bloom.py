@@ -36,7 +36,7 @@ class BloomFilter:
         self._width = max(PAGE_BLOCKS, 1 << min(inserted.count() // _KEYS_PER_BLOCK, allowed // 2).bit_length())
         blocks = ", ".join(f"bit_or(if(slot = {slot}, bits, 0L))" for slot in range(PAGE_BLOCKS))
         placed = inserted.select("bits", *named(filter_page=self._page("block"), slot=f"block % {PAGE_BLOCKS}"))
-        self._pages = stage(placed.groupBy("filter_page").agg(*named(filter_blocks=f"array({blocks})")))
+        self._pages = stage(placed.groupBy("filter_page").agg(*named(filter_blocks=f"array({blocks})")), like=inserted)
 
     @classmethod
     def of(cls, keys: DataFrame, on: Sequence[str]) -> BloomFilter:
