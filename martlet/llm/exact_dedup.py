@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from martlet.functions.expressions import named
-from martlet.llm.bloom import BloomFilter
 from martlet.llm.documents import DOC_ID, SINGLE_SPACED, first_of_each, shuffle_partitions, unwrapped, wrapped
-from martlet.sources.scratch import stage
+from martlet.operators.bloom import LANE_STARTS, PAGE_BLOCKS, BloomFilter, insertions
+from martlet.sources.scratch import Scratch, in_few_files, stage
 
 _DIGEST = f"unhex(sha2({SINGLE_SPACED}, 256))"
-_HASH = "xxhash64(digest)"
+_BLOCKS_PER_ROW = 4
 
 
 def find_copies(docs: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     of any length are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     digests = stage(docs.select(*named(doc_id=DOC_ID, digest=_DIGEST, row_id="monotonically_increasing_id()")))
-    unique, suspects = BloomFilter.of_repeats(digests, _HASH, digests.count()).split(digests, _HASH)
+    unique, suspects = repeat_filter(digests, digests.count()).split(digests, ["digest"])
     alone = unique.select("doc_id", *named(keep_id="doc_id", group_size="1L", kept="true"), "digest")
     return alone.unionByName(_grouped(suspects)).select("*", *named(text_sha256="lower(hex(digest))")).drop("digest")
 
@@ -35,8 +35,22 @@ def find_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns unchanged, whatever these are called."""
     rows = wrapped(docs, digest=_DIGEST)
-    unique, suspects = BloomFilter.of_repeats(rows, _HASH, docs.count()).split(rows, _HASH)
-    return unwrapped(unique).union(unwrapped(first_of_each(suspects, "digest")))
+    unique, suspects = repeat_filter(rows, docs.count()).split(rows, ["digest"])
+    return unwrapped(unique).union(in_few_files(unwrapped(first_of_each(suspects, "digest")), like=docs))
+
+
+def repeat_filter(rows: DataFrame, row_count: int) -> BloomFilter:
+    """The filter of the values that ``digest`` may take more than once.
+
+    Every task inserts its digests and counts the insertions per block; the tasks' blocks are then merged.
+    A second insertion of a digest sets no new bit, so its block ends with fewer bits than insertions in
+    every lane. All other blocks are cleared.
+    """
+    width = max(PAGE_BLOCKS, 1 << (_BLOCKS_PER_ROW * row_count).bit_length())
+    blocks = insertions(rows, ["digest"], width).groupBy("block").agg(*named(bits="bit_or(bits)", inserted="count(*)"))
+    lane_bits = ", ".join(f"bit_count(shiftrightunsigned(bits, {start}) & 65535)" for start in LANE_STARTS)
+    with Scratch(rows.sparkSession) as scratch:
+        return BloomFilter(scratch.stage(blocks.where(f"greatest({lane_bits}) < inserted"), like=rows))
 
 
 def _grouped(suspects: DataFrame) -> DataFrame:

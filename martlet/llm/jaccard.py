@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from martlet.functions.expressions import named
-from martlet.llm.bloom import BloomFilter
 from martlet.llm.documents import DOC_ID, first_of_each, unwrapped, wrapped
 from martlet.llm.shingles import TEXT_HASH, Similarity, shingle_sets
 from martlet.llm.token_groups import link_sets
+from martlet.operators.bloom import BloomFilter
 from martlet.operators.components import connected_components
 from martlet.operators.joins import look_up, matching, not_matching, stacked
 from martlet.operators.skew import hot_keys
@@ -41,9 +41,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
 
     Rows without a link pass a Bloom filter and are not shuffled.
     """
-    linked, hashed = _verdicts(docs, similarity, group_size).where("n_links > 0"), f"xxhash64({', '.join(_IDENTITY)})"
+    linked = _verdicts(docs, similarity, group_size).where("n_links > 0")
     rows = wrapped(docs, doc_id=DOC_ID, text_hash=TEXT_HASH)
-    clear, suspects = BloomFilter.of_all(linked, hashed).split(rows, hashed)
+    clear, suspects = BloomFilter.of(linked, _IDENTITY).split(rows, _IDENTITY)
     cleared = not_matching(suspects, linked.select(*_IDENTITY).distinct(), _IDENTITY)
     keepers = first_of_each(matching(suspects, linked.where("kept"), _IDENTITY), *_IDENTITY)
     return unwrapped(clear).union(in_few_files(unwrapped(cleared).union(unwrapped(keepers)), like=docs))

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from martlet.functions.expressions import named
 from martlet.llm.arrays import as_bytes
-from martlet.llm.bloom import BloomFilter
 from martlet.llm.documents import DOC_ID, TEXT, shuffle_partitions, texts_of
 from martlet.llm.superkmers import PARCEL_SCHEMA, SPAN_SCHEMA, Partitioner, repeated_spans
 from martlet.llm.tasks import Columns, by_text_size, map_groups, map_partitions, map_texts
 from martlet.llm.words import Words, sequence_hashes
+from martlet.operators.bloom import BloomFilter
 from martlet.operators.joins import stacked
 from martlet.sources.scratch import stage
 
@@ -61,8 +61,7 @@ def remove_repeats(
     spans = map_groups(parcels, "bucket", partial(repeated_spans, window_words=window_words), SPAN_SCHEMA)
     spans = stage(spans.groupBy(*_OWNER).agg(*named(spans="collect_set(array(start, stop))")), like=docs)
 
-    owner_hash = f"xxhash64({', '.join(_OWNER)})"
-    clean, suspects = BloomFilter.of_all(spans, owner_hash).split(texts, owner_hash)
+    clean, suspects = BloomFilter.of(spans, _OWNER).split(texts, _OWNER)
     marked = stacked([clean, suspects.join(spans, _OWNER, "left")])
     return map_texts(marked.drop(*_OWNER), _cut_texts, _RESULT, _BATCH_BYTES)
 

@@ -5,8 +5,8 @@ import hashlib
 import pytest
 
 from martlet.llm import jobs
-from martlet.llm.bloom import MAX_BLOCKS_SETTING, BloomFilter
-from martlet.llm.exact_dedup import drop_copies, find_copies
+from martlet.llm.exact_dedup import drop_copies, find_copies, repeat_filter
+from martlet.operators.bloom import MAX_BLOCKS_SETTING
 from tests.llm.corpus import assert_as_defined, assert_kept, assert_native, documents, plan_of, prose
 from tests.support import assert_same_rows, settings, tuples
 
@@ -55,8 +55,8 @@ def test_an_empty_table(spark):
 
 
 def test_the_filter_passes_every_repeat_and_few_others(spark):
-    rows = spark.range(30_000).selectExpr("id", "xxhash64(if(id < 10000, id % 100, id)) AS hashed")
-    unique, suspects = BloomFilter.of_repeats(rows, "hashed", 30_000).split(rows, "hashed")
+    rows = spark.range(30_000).selectExpr("id", "if(id < 10000, id % 100, id) AS digest")
+    unique, suspects = repeat_filter(rows, 30_000).split(rows, ["digest"])
     assert unique.where("id < 10000").isEmpty()
     assert 10_000 <= suspects.count() < 10_100 and unique.count() + suspects.count() == 30_000
 
