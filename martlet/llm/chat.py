@@ -1,7 +1,7 @@
 """Chat training text from event logs: fold the events into final messages, then render these.
 
-A log has the columns ``conv_id, turn, message_id, seq, kind, role, text``. Messages are ordered by ``turn`` and
-then ``message_id``, and a conversation's events by ``seq``, which may be of any ordered type. The kinds are:
+A log has the columns ``conv_id, turn, message_id, seq, kind, role, text``. ``turn`` and ``message_id`` name a
+message, and ``seq``, which may be of any ordered type, orders a conversation's events. The kinds are:
 
 ``message``
     starts a message, or starts it afresh, with a role and a text;
@@ -41,6 +41,7 @@ _ROWS_AT_ONCE = 256
 _PARTS = {
     "conv_id": "long",
     "part": "long",
+    "n_parts": "long",
     "n_turns": "long",
     "text": "string",
     "loss_spans": "array<struct<start: int, stop: int>>",
@@ -58,16 +59,16 @@ _DIGESTS = {
 def format_chats(
     events: DataFrame, template: ChatTemplate = INSTRUCT, learned_role: str = "assistant", part_turns: int = 256
 ) -> DataFrame:
-    """``conv_id, part, n_turns, text, loss_spans`` for each ``part_turns`` turn numbers of a conversation.
+    """``conv_id, part, n_parts, n_turns, text, loss_spans`` for each ``part_turns`` turn numbers of a conversation.
 
     The texts of a conversation's parts, in the order of ``part``, make up its formatted text. ``loss_spans`` are
     the ranges of the ``learned_role``'s texts within the part, in code points.
 
     An event that is delivered again counts once, and events with equal ``seq`` apply in the order of ``KINDS``
-    and then of their content. A null turn or message id comes last and a null ``seq`` first. A null kind means
-    ``message`` and an unknown kind has no effect. A null role keeps the message's role, or else is empty, as is
-    a null text. Events without a conversation id form one conversation. Texts may be of any length, other
-    columns are ignored, and an empty log gives no rows.
+    and then of their content. Messages of one turn go by role and then text. A null turn comes last and a null
+    ``seq`` first. A null kind means ``message`` and an unknown kind has no effect. A null role keeps the message's
+    role, or else is empty, as is a null text. Null is a conversation or message id like any other. Texts may be
+    of any length, other columns are ignored, and an empty log gives no rows.
     """
     typed = events.select(
         *named(
@@ -91,35 +92,38 @@ def audit_chats(parts: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFram
     """``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars``, read back from formatted parts.
 
     The first digest covers role, line feed, text and line feed of every turn; the second the unescaped text
-    under the loss spans. SHA-256 cannot be split, so a conversation's parts stream through one task, one at a time.
+    under the loss spans. A conversation of one part is read where it lies. SHA-256 cannot be split, so the parts of
+    a longer one stream through one task, one at a time.
     """
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return _map_rows(ordered, partial(_audit, template=template), _DIGESTS)
+    longer = parts.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    audit = partial(_audit, template=template)
+    return stacked(_map_rows(some, audit, _DIGESTS) for some in (parts.where("n_parts = 1"), longer))
 
 
 def _part_notices(log: DataFrame) -> DataFrame:
-    """One row per part that tells whether it ``opens`` its conversation, at the ``seq`` of the last earlier edit."""
+    """One row per part that tells it its place in the conversation, at the ``seq`` of the last earlier edit."""
     rewound = f"max(seq) FILTER (WHERE kind IN ({literals(_REWINDING)}))"
     parts = log.groupBy("conv_id", "part").agg(*named(rewound=rewound))
     earlier = "OVER (PARTITION BY conv_id ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    notice = named(seq=f"max(rewound) {earlier}", opens=f"count(*) {earlier} = 0", step=f"{KINDS.index('edit') + 1}L")
+    place = f"array(count(*) {earlier}, count(*) OVER (PARTITION BY conv_id))"
+    notice = named(seq=f"max(rewound) {earlier}", notice=place, step=f"{KINDS.index('edit') + 1}L")
     return parts.select("conv_id", "part", *notice)
 
 
 def _render_parts(rows: Iterable[dict], template: ChatTemplate, learned_role: str) -> Iterator[tuple]:
     for (conv_id, part), events in groupby(rows, itemgetter("conv_id", "part")):
-        turns, opens = _fold(event for event, _ in groupby(events))
-        yield conv_id, part, len(turns), *template.render(turns, learned_role, opens)
+        turns, (earlier_parts, n_parts) = _fold(event for event, _ in groupby(events))
+        yield conv_id, part, n_parts, len(turns), *template.render(turns, learned_role, opens=not earlier_parts)
 
 
-def _fold(events: Iterable[dict]) -> tuple[list[Turn], bool]:
-    """The final turns of one part, and whether it opens its conversation."""
+def _fold(events: Iterable[dict]) -> tuple[list[Turn], list[int]]:
+    """The final turns of one part, and its notice."""
     messages: dict[tuple[int, int], tuple[str, list[str]]] = {}
-    opens = False
+    notice = None
     for event in events:
         place, kind = (event["turn"], event["message_id"]), event["kind"]
-        if event["opens"] is not None:
-            opens = event["opens"]
+        if event["notice"]:
+            notice = event["notice"]
             if event["seq"] is not None:
                 messages.clear()
         elif kind == "delete":
@@ -131,7 +135,8 @@ def _fold(events: Iterable[dict]) -> tuple[list[Turn], bool]:
             chunks = chunks if kind == "delta" else []
             chunks.append(event["text"])
             messages[place] = role if event["role"] is None else event["role"], chunks
-    return [(role, "".join(chunks)) for _, (role, chunks) in sorted(messages.items())], opens
+    final = sorted((turn, role, "".join(chunks)) for (turn, _), (role, chunks) in messages.items())
+    return [(role, text) for _, role, text in final], notice
 
 
 def _audit(rows: Iterable[dict], template: ChatTemplate) -> Iterator[tuple]:

@@ -88,7 +88,7 @@ def test_odd_events(spark):
         (None, None, None, None, None, None, None),
         *[(1, None, 0, 1, None, "tool", "last"), (1, -4, 0, 2, "message", "user", None)],
         *[(2, 0, 0, 1, "delta", None, "b"), (2, 0, 0, 1, "delta", None, "a"), (2, 0, 0, 1, "message", "user", ">")],
-        *[(3, 0, 2, 1, "message", "user", "second"), (3, 0, 1, 2, "message", "assistant", long)],
+        *[(3, 0, 1, 1, "message", "user", "second"), (3, 0, 2, 2, "message", "assistant", long)],
     ]
     assert conversations(format_chats(log_of(spark, events))) == {
         None: [("", "")],
