@@ -27,7 +27,10 @@ def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] = JOBS) -> None
     spark = build_session(f"martlet {name}", dict(setting.split("=", 1) for setting in conf))
     with transient(spark):
         result = jobs[name](spark, **arguments)
-        (publish(result, save) if save else result).show(show, truncate=_SHOWN_CHARACTERS)
+        if save:
+            result = publish(result, save)
+        cells = (result[column].cast("string").substr(1, _SHOWN_CHARACTERS).alias(column) for column in result.columns)
+        result.select(*cells).show(show, truncate=False)
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
