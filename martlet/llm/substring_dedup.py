@@ -51,7 +51,8 @@ def remove_repeats(
     """
     if window_words < 1 or minimiser_words < 1:
         raise ValueError("windows and minimisers need at least one word")
-    texts = texts_of(docs, owner_id=f"coalesce({DOC_ID}, 0L)", owner_hash=f"hash({TEXT})")
+    # Ids may be missing or repeated, so 96 bits of hash lead a span back to its text.
+    texts = texts_of(docs, owner_id=f"xxhash64({DOC_ID}, {TEXT})", owner_hash=f"hash({TEXT})")
     partitioner = plan_partitioner(texts, window_words, min(minimiser_words, window_words), bucket_bytes)
     # Which copy of a string travels depends on the order of the rows, so a retried task must see the same order.
     ordered = texts.drop("doc_id").sortWithinPartitions(*_OWNER)

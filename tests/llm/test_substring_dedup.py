@@ -5,7 +5,6 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pytest
 import zstandard
 from hypothesis import given
 from hypothesis import settings as search

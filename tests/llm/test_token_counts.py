@@ -77,5 +77,6 @@ def test_odd_rows_and_an_empty_table(spark):
     rows = [(1, None), (2, ""), *[(None, "one\n\ntwo")] * 2, (3, " word" * 500_000), (4, " " * 1_100_000 + "x")]
     counter = TokenCounter(jobs.BYTE_RANKS)
     counted = counter.by_section(documents(spark, rows)).select("doc_id", "sections.tokens")
-    assert_same_rows(tuples(counted), [(1, []), (2, []), *[(None, [3.0, 1.0])] * 2, (3, [500_000.0]), (4, [1_100_000.0])])
+    expected = [(1, []), (2, []), *[(None, [3.0, 1.0])] * 2, (3, [500_000.0]), (4, [1_100_000.0])]
+    assert_same_rows(tuples(counted), expected)
     assert counter.by_section(documents(spark, [])).count() == 0
