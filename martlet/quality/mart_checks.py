@@ -10,7 +10,7 @@ from martlet.functions.decimals import fraction, money, rounded_ratio
 from martlet.functions.expressions import literals, named
 from martlet.functions.rules import ITEM_COST, is_eligible
 from martlet.mart.features import FEATURE_COLUMNS, MART_KEY, UNRATED, customer_features
-from martlet.mart.orders import order_costs, top_regions, weighted_orders
+from martlet.mart.orders import top_regions, weighted_orders
 from martlet.operators.joins import stacked
 from martlet.operators.routing import shared
 from martlet.quality.assumptions import as_checks

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job or stream batch generates more classes than the default cache of 100 can keep for the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes every plan, and again after each adaptive step, for a web page that is switched off.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -50,7 +50,8 @@ class Scratch:
     def stage(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
         """Compute ``rows`` once and return the written copy. ``like`` may name a stored table of about their size."""
         path = f"{self._path}/{uuid.uuid4().hex}"
-        (rows if like is None else in_few_files(rows, like)).write.parquet(path)
+        writer = (rows if like is None else in_few_files(rows, like)).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def put(self, name: str, content: bytes) -> str:

@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.buffer.pageSize": "1m",
+        "spark.driver.memory": "3g",
+        # Tiny queries end before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("martlet-tests", settings)
     session.sparkContext.setLogLevel("FATAL")
