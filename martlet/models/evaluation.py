@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from martlet.functions.decimals import fraction
 from martlet.functions.expressions import named
-from martlet.operators.running import accumulate, sum_before
+
+# Probabilities are ranked within this many bands, so that no window holds them all.
+_ROC_BANDS = 100_000
 
 
 def with_holdout(rows: DataFrame, one_in: int = 5) -> DataFrame:
@@ -21,24 +23,28 @@ def with_holdout(rows: DataFrame, one_in: int = 5) -> DataFrame:
 def classifier_quality(scored: DataFrame, by: str, label: str, probability: str) -> DataFrame:
     """Ranking and calibration figures of a 0/1 prediction, for each value of the column ``by``.
 
-    The area under the ROC curve is exact: rows are counted per probability, and ties count half.
+    The area under the ROC curve is exact, with ties counting half: a positive row outranks the negatives below
+    it in its own band of probabilities, and all those in lower bands.
     """
-    steps = scored.groupBy(by, probability).agg(
-        *named(
-            positives=f"sum({label})",
-            negatives=f"sum(1 - {label})",
-            predicted=f"sum({probability})",
-            squared_error=f"sum(pow({probability} - {label}, 2))",
-        )
-    )
-    ranked = accumulate(steps, [by], [probability], negatives_below=sum_before("negatives"))
-    outranked = "sum(positives * (negatives_below + negatives / 2))"
+    sums = {
+        "positives": label,
+        "negatives": f"1 - {label}",
+        "predicted": probability,
+        "squared_error": f"pow({probability} - {label}, 2)",
+    }
+    values = scored.groupBy(by, probability, *named(band=f"floor({probability} * {_ROC_BANDS})"))
+    values = values.agg(*named(**{name: f"sum({term})" for name, term in sums.items()}))
+    in_band = f"sum(negatives) OVER (PARTITION BY {by}, band ORDER BY {probability}) - negatives / 2"
+    bands = values.select("*", *named(wins=f"positives * ({in_band})")).groupBy(by, "band")
+    bands = bands.agg(*named(**{name: f"sum({name})" for name in (*sums, "wins")}))
+
+    below = f"double(sum(negatives) OVER (PARTITION BY {by} ORDER BY band) - negatives)"
     rows = "sum(positives + negatives)"
     figures = named(
         scored_rows=rows,
         observed_rate=fraction("sum(positives)", rows),
         predicted_rate=fraction("sum(predicted)", rows),
         mean_squared_error=fraction("sum(squared_error)", rows),
-        roc_area=fraction(outranked, "double(sum(positives)) * sum(negatives)"),
+        roc_area=fraction("sum(wins + positives * below)", "double(sum(positives)) * sum(negatives)"),
     )
-    return ranked.groupBy(by).agg(*figures)
+    return bands.select("*", *named(below=below)).groupBy(by).agg(*figures)
