@@ -17,7 +17,7 @@ from martlet.llm.piece_model import PieceModel
 from martlet.llm.tasks import Columns, map_partitions, map_texts
 from martlet.llm.vocabularies import read_tokenizer
 
-_BATCH_BYTES = 6 << 20
+_BATCH_BYTES = 3 << 20
 _BATCH_IDS = 2 << 20
 
 _prepared_model = lru_cache(maxsize=2)(PieceModel)
