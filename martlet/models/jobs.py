@@ -69,7 +69,7 @@ def customer_clusters(
     output: str | None = None,
     *,
     groups: int = 5,
-    restarts: int = 8,
+    restarts: int = 24,
     max_iterations: int = kmeans.MAX_ITERATIONS,
     retrain: bool = True,
     config: MartConfig = DEFAULTS,
