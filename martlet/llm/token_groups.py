@@ -4,6 +4,8 @@ Similar sets are put in groups of bounded size, each stored with the union of it
 member more than it overlaps that union, so a group is opened only for the queries that this bound lets through.
 The matrix is kept sparse: its rows for the members' rarest tokens tell which groups are worth bounding at all.
 Queries travel with their own group, and each pair of sets is judged once, with the larger set as the query.
+
+Members of a group are alike, so each is stored by its *departures* from the tokens that most of them hold.
 """
 
 from __future__ import annotations
@@ -26,9 +28,18 @@ from martlet.sources.scratch import Scratch
 _TOKENS_PER_MEMBER = 512
 _TOKENS_PER_PRODUCT = 4096
 
-# A group's packed arrays. Member ``i`` stands for ``copies[i]`` documents with ``sizes[i]`` tokens each, of
-# which ``shared[i]`` are not private; ``places`` finds those in the sorted ``token_union``, member by member.
-_FIELDS = {"nodes": "i8", "sizes": "i8", "copies": "i8", "shared": "i8", "token_union": "i8", "places": "i4"}
+# A group's packed arrays. Member ``i`` stands for ``copies[i]`` documents with ``sizes[i]`` tokens each, private
+# ones included. It holds the ``usual`` tokens of the sorted ``token_union``, but for ``departures[i]`` tokens
+# that it lacks or adds; ``places`` finds those in the union, member by member.
+_FIELDS = {
+    "nodes": "i8",
+    "sizes": "i8",
+    "copies": "i8",
+    "token_union": "i8",
+    "usual": "?",
+    "departures": "i4",
+    "places": "i4",
+}
 _PACKED = f"struct({', '.join(_FIELDS)})"
 _GROUPS = ", ".join(
     ["group_id long, least_size long, most_size long, query_tokens array<long>, member_tokens array<long>"]
@@ -87,7 +98,7 @@ def _form_groups(batches: Iterator[pa.RecordBatch], similarity: Similarity, grou
 
 def _group_row(members: slice, sets: Group, tokens: list[np.ndarray], prefixes: Group) -> dict:
     group, held = {field: values[members] for field, values in sets.items()}, np.concatenate(tokens[members])
-    group["token_union"], group["places"] = np.unique(held, return_inverse=True)
+    group |= _as_departures(held, group["shared"])
     starts = bounds_of(group["shared"])[:-1]
     return (
         {"group_id": group["nodes"][0], "least_size": group["sizes"][0], "most_size": group["sizes"][-1]}
@@ -96,6 +107,16 @@ def _group_row(members: slice, sets: Group, tokens: list[np.ndarray], prefixes:
     )
 
 
+def _as_departures(held: np.ndarray, counts: np.ndarray) -> Group:
+    """The union of sets that lie end to end in ``held``, and where each differs from the majority."""
+    union, places, holders = np.unique(held, return_inverse=True, return_counts=True)
+    usual = 2 * holders > len(counts)
+    expected = np.arange(len(counts))[:, None] << 32 | np.flatnonzero(usual)
+    cells = np.setxor1d(owners_of(counts) << 32 | places, expected.ravel(), assume_unique=True)
+    departures = np.bincount(cells >> 32, minlength=len(counts))
+    return {"token_union": union, "usual": usual, "departures": departures, "places": cells & 0xFFFFFFFF}
+
+
 def _meet(batches: Iterator[pa.RecordBatch], ratio: tuple[int, int]) -> Iterator[Columns]:
     for batch in batches:
         pairs = zip(map(_unpacked, batch["queries"]), map(_unpacked, batch["members"]))
@@ -104,13 +125,15 @@ def _meet(batches: Iterator[pa.RecordBatch], ratio: tuple[int, int]) -> Iterator
 
 
 def _unpacked(packed: pa.StructScalar) -> Group:
-    return {field: np.frombuffer(content, _FIELDS[field]) for field, content in packed.as_py().items()}
+    """The group's arrays, with each departure's member and sign: 1 for an added token, -1 for a lacking one."""
+    group = {field: np.frombuffer(content, _FIELDS[field]) for field, content in packed.as_py().items()}
+    return group | {"owners": owners_of(group["departures"]), "signs": 1 - 2 * group["usual"][group["places"]]}
 
 
 def _links(queries: Group, members: Group, top: int, bottom: int) -> np.ndarray:
     """Nodes, neighbours and link counts from opening ``members`` for those ``queries`` that qualify."""
     present, places = find_sorted(members["token_union"], queries["token_union"])
-    bound = np.add.reduceat(present[queries["places"]], bounds_of(queries["shared"])[:-1], dtype=np.int64)
+    bound = _held_among(queries, np.flatnonzero(present))
     sizes, nodes = queries["sizes"][:, None], queries["nodes"][:, None]
     larger = (sizes > members["sizes"]) | ((sizes == members["sizes"]) & (nodes > members["nodes"]))
     qualified = (bound * bottom >= top * queries["sizes"]) & larger.any(axis=1)
@@ -129,22 +152,46 @@ def _links(queries: Group, members: Group, top: int, bottom: int) -> np.ndarray:
 def _overlaps(
     queries: Group, qualified: np.ndarray, query_places: np.ndarray, members: Group, member_places: np.ndarray
 ) -> np.ndarray:
-    """The exact overlap of each qualified query with each member, over the tokens that both groups hold."""
-    everyone = np.ones(len(members["nodes"]), bool)
-    parts = zip(_incidence(queries, qualified, query_places), _incidence(members, everyone, member_places))
-    return sum((asked @ held.T).astype(np.int64) for asked, held in parts)
+    """The exact overlap of each qualified query with each member, over the tokens that both groups hold.
+
+    A set is its group's usual tokens plus its departures. Of the four products that make up an overlap, only
+    that of departures with departures depends on both sets.
+    """
+    query_usual, member_usual = queries["usual"][query_places], members["usual"][member_places]
+    overlap = (
+        _held_among(queries, query_places[member_usual])[qualified, None]
+        + _held_among(members, member_places[query_usual])
+        - np.count_nonzero(query_usual & member_usual)
+    )
+    varied = _marked(queries, queries["places"])[query_places] & _marked(members, members["places"])[member_places]
+    for asked, held in zip(_departures(queries, query_places[varied]), _departures(members, member_places[varied])):
+        overlap += (asked[qualified] @ held.T).astype(np.int64)
+    return overlap
+
+
+def _marked(group: Group, places: np.ndarray) -> np.ndarray:
+    marks = np.zeros(len(group["token_union"]), bool)
+    marks[places] = True
+    return marks
+
+
+def _held_among(group: Group, places: np.ndarray) -> np.ndarray:
+    """How many of the union's tokens at ``places`` each member holds."""
+    changes = group["signs"] * _marked(group, places)[group["places"]]
+    gained = np.bincount(group["owners"], changes, len(group["nodes"])).astype(np.int64)
+    return np.count_nonzero(group["usual"][places]) + gained
 
 
-def _incidence(group: Group, chosen: np.ndarray, places: np.ndarray) -> Iterator[np.ndarray]:
-    """Which ``chosen`` member holds which of the union's ``places``, some thousand columns at a time."""
+def _departures(group: Group, places: np.ndarray) -> Iterator[np.ndarray]:
+    """Each member's signed departures at the union's ``places``, some thousand columns at a time."""
     columns = np.full(len(group["token_union"]), -1)
     columns[places] = np.arange(len(places))
-    columns, owners = columns[group["places"]], owners_of(group["shared"])
+    columns = columns[group["places"]]
     for first in range(0, len(places), _TOKENS_PER_PRODUCT):
-        matrix = np.zeros((len(chosen), min(_TOKENS_PER_PRODUCT, len(places) - first)), np.float32)
+        matrix = np.zeros((len(group["nodes"]), min(_TOKENS_PER_PRODUCT, len(places) - first)), np.float32)
         inside = (columns >= first) & (columns < first + _TOKENS_PER_PRODUCT)
-        matrix[owners[inside], columns[inside] - first] = 1
-        yield matrix[chosen]
+        matrix[group["owners"][inside], columns[inside] - first] = group["signs"][inside]
+        yield matrix
 
 
 def _least_connected(linked: np.ndarray, of_rows: np.ndarray, of_columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
