@@ -6,10 +6,13 @@ Shingles are compared by their 64-bit hashes; nothing else is approximate.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from martlet.functions.expressions import named
 from martlet.llm.documents import DOC_ID, first_of_each, unwrapped, wrapped
+from martlet.llm.families import connect_sets
 from martlet.llm.shingles import TEXT_HASH, Similarity, shingle_sets
 from martlet.llm.token_groups import link_sets
 from martlet.operators.bloom import BloomFilter
@@ -33,15 +36,16 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     own, so repeated rows link with each other; null ids count as the largest. Other columns are ignored, and
     an empty table gives no rows.
     """
-    return _verdicts(docs, similarity, group_size).drop("text_hash")
+    return _verdicts(docs, similarity, group_size, link_sets).drop("text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), group_size: int = 256) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with all their columns unchanged, whatever these are called.
 
+    Links need no counting here, so texts that are known to be connected are not compared (see ``families``).
     Rows without a link pass a Bloom filter and are not shuffled.
     """
-    linked = _verdicts(docs, similarity, group_size).where("n_links > 0")
+    linked = _verdicts(docs, similarity, group_size, connect_sets).where("n_links > 0")
     rows = wrapped(docs, doc_id=DOC_ID, text_hash=TEXT_HASH)
     clear, suspects = BloomFilter.of(linked, _IDENTITY).split(rows, _IDENTITY)
     cleared = not_matching(suspects, linked.select(*_IDENTITY).distinct(), _IDENTITY)
@@ -49,11 +53,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     return unwrapped(clear).union(in_few_files(unwrapped(cleared).union(unwrapped(keepers)), like=docs))
 
 
-def _verdicts(docs: DataFrame, similarity: Similarity, group_size: int) -> DataFrame:
+def _verdicts(docs: DataFrame, similarity: Similarity, group_size: int, link: Callable[..., DataFrame]) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         rows = shingle_sets(docs, similarity, scratch)
         sets = scratch.stage(_distinct_sets(rows), like=rows)
-        links = scratch.stage(link_sets(sets.drop("twins", "first"), similarity, group_size, scratch), like=sets)
+        links = scratch.stage(link(sets.drop("twins", "first"), similarity, group_size, scratch), like=sets)
         linked = scratch.stage(_linked_sets(sets, links, similarity), like=sets.drop("tokens"))
         keepers = scratch.stage(linked.groupBy("root").agg(*named(keeper="min(first)")), like=linked)
         judged = look_up(linked, keepers, on="root", hot=hot_keys(linked, "root")).select("twins", "n_links", "keeper")

@@ -10,7 +10,7 @@ Members of a group are alike, so each is stored by its *departures* from the tok
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -19,12 +19,16 @@ from pyspark.sql import DataFrame
 
 from martlet.functions.expressions import named
 from martlet.llm.arrays import as_bytes, bounds_of, find_sorted, owners_of, portions, ranges, runs
+from martlet.llm.documents import shuffle_partitions
 from martlet.llm.shingles import Similarity
 from martlet.llm.tasks import Columns, map_partitions
 from martlet.operators.joins import salted_join
 from martlet.operators.skew import hot_keys
 from martlet.sources.scratch import Scratch
 
+# The ``family`` of a set that is not known to be connected with any other.
+NO_FAMILY = "-1L"
+
 _TOKENS_PER_MEMBER = 512
 _TOKENS_PER_PRODUCT = 4096
 
@@ -42,7 +46,8 @@ _FIELDS = {
 }
 _PACKED = f"struct({', '.join(_FIELDS)})"
 _GROUPS = ", ".join(
-    ["group_id long, least_size long, most_size long, query_tokens array<long>, member_tokens array<long>"]
+    ["group_id long, last_node long, family long, anchor long, least_size long, most_size long"]
+    + ["query_tokens array<long>, member_tokens array<long>"]
     + [f"{field} binary" for field in _FIELDS]
 )
 
@@ -52,31 +57,48 @@ Group = dict[str, np.ndarray]
 def link_sets(sets: DataFrame, similarity: Similarity, group_size: int, scratch: Scratch) -> DataFrame:
     """``node, neighbour, links`` for sets given as ``node, n_shingles, copies, anchor, tokens``.
 
-    An opened group does not list its pairs. It returns one row per linked set: a ``neighbour`` that stands for
+    No pairs are listed. A batch of opened groups returns one row per linked set: a ``neighbour`` that stands for
     everything the set is connected to there, and the number of documents that it ``links`` with there.
     """
-    order = ["anchor", "n_shingles", "node"]
+    groups = form_groups(sets.select("*", *named(family=NO_FAMILY)), similarity, group_size)
+    groups = scratch.stage(groups, like=sets)
+    return open_groups(groups, worth_bounding(*prefix_tokens(groups)), similarity)
+
+
+def form_groups(sets: DataFrame, similarity: Similarity, group_size: int) -> DataFrame:
+    """One row per group of sets that share their ``family`` and ``anchor`` and are close in size."""
+    order = ["family", "anchor", "n_shingles", "node"]
     ordered = sets.repartitionByRange(*order).sortWithinPartitions(*order)
-    form = partial(_form_groups, similarity=similarity, group_size=group_size)
-    groups = scratch.stage(map_partitions(ordered, form, _GROUPS), like=sets)
+    return map_partitions(ordered, partial(_cut_groups, similarity=similarity, group_size=group_size), _GROUPS)
 
-    queries = groups.select(*named(query_group="group_id", queries=_PACKED))
-    members = groups.select("group_id", *named(members=_PACKED))
-    abroad = _worth_bounding(groups).join(queries, "query_group").join(members, "group_id").select("queries", "members")
-    meetings = groups.select(*named(queries=_PACKED, members=_PACKED)).union(abroad)
-    return map_partitions(meetings, partial(_meet, ratio=similarity.ratio), "node long, neighbour long, links long")
 
+def prefix_tokens(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tokens with which the groups probe as queries, and the matrix's rows that they fill as members."""
+    probe = named(query_group="group_id", query_family="family", token="explode(query_tokens)")
+    matrix = groups.selectExpr("group_id", "family", "least_size", "explode(member_tokens) AS token")
+    return groups.select("most_size", "last_node", *probe), matrix
 
-def _worth_bounding(groups: DataFrame) -> DataFrame:
-    """Pairs of different groups in which a query's prefix meets a member's, at sizes that allow a link."""
-    matrix = groups.selectExpr("group_id", "least_size", "explode(member_tokens) AS token")
-    probes = groups.selectExpr("group_id AS query_group", "most_size", "explode(query_tokens) AS token")
+
+def worth_bounding(probes: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Pairs of different groups in which a query's prefix meets a member's, and some query is the larger set."""
     met = salted_join(probes, matrix, "token", hot_left=hot_keys(probes, "token"))
-    return met.where("query_group != group_id AND most_size >= least_size").select("query_group", "group_id").distinct()
+    larger = "array(most_size, last_node) > array(least_size, group_id)"
+    return met.where(f"query_group != group_id AND {larger}").select("query_group", "group_id").distinct()
+
+
+def open_groups(groups: DataFrame, pairs: DataFrame, similarity: Similarity, hot: Sequence = ()) -> DataFrame:
+    """The links within each group and between ``pairs`` of them. The queries of ``hot`` groups are spread."""
+    queries = groups.select(*named(query_group="group_id", queries=_PACKED))
+    members = groups.select("group_id", *named(members=_PACKED))
+    # A pair is a few bytes but milliseconds of work, so its partitions must not be merged by size.
+    pairs = pairs.repartition(shuffle_partitions(pairs), "query_group")
+    abroad = salted_join(pairs.join(queries, "query_group"), members, "group_id", hot_left=hot)
+    meetings = groups.select(*named(queries=_PACKED, members=_PACKED)).union(abroad.select("queries", "members"))
+    return map_partitions(meetings, partial(_meet, ratio=similarity.ratio), "node long, neighbour long, links long")
 
 
-def _form_groups(batches: Iterator[pa.RecordBatch], similarity: Similarity, group_size: int) -> Iterator[Columns]:
-    """Cut sorted sets into groups with one anchor, at most ``group_size`` members and fewer if they are long."""
+def _cut_groups(batches: Iterator[pa.RecordBatch], similarity: Similarity, group_size: int) -> Iterator[Columns]:
+    """Cut sorted sets into groups of at most ``group_size`` members, and fewer if they are long."""
     for batch in batches:
         tokens = [np.frombuffer(packed, np.int64) for packed in as_bytes(batch["tokens"])]
         sets = {
@@ -89,11 +111,13 @@ def _form_groups(batches: Iterator[pa.RecordBatch], similarity: Similarity, grou
             "query_tokens": similarity.query_prefix(sets["sizes"], sets["shared"]),
             "member_tokens": similarity.member_prefix(sets["sizes"], sets["shared"]),
         }
-        weights, groups = np.maximum(sets["shared"], _TOKENS_PER_MEMBER), []
-        for head, length in zip(*runs(batch["anchor"].to_numpy())):
+        weights, firsts, groups = np.maximum(sets["shared"], _TOKENS_PER_MEMBER), [], []
+        for head, length in zip(*runs(batch["family"].to_numpy(), batch["anchor"].to_numpy())):
             for part in portions(weights[head : head + length], group_size * _TOKENS_PER_MEMBER):
+                firsts.append(head + part.start)
                 groups.append(_group_row(slice(head + part.start, head + part.stop), sets, tokens, prefixes))
-        yield {column: [group[column] for group in groups] for column in groups[0]}
+        alike = {column: batch[column].take(firsts) for column in ("family", "anchor")}
+        yield alike | {column: [group[column] for group in groups] for column in groups[0]}
 
 
 def _group_row(members: slice, sets: Group, tokens: list[np.ndarray], prefixes: Group) -> dict:
@@ -101,7 +125,8 @@ def _group_row(members: slice, sets: Group, tokens: list[np.ndarray], prefixes:
     group |= _as_departures(held, group["shared"])
     starts = bounds_of(group["shared"])[:-1]
     return (
-        {"group_id": group["nodes"][0], "least_size": group["sizes"][0], "most_size": group["sizes"][-1]}
+        {"group_id": group["nodes"][0], "last_node": group["nodes"][-1]}
+        | {"least_size": group["sizes"][0], "most_size": group["sizes"][-1]}
         | {column: np.unique(held[ranges(starts, lengths[members])]) for column, lengths in prefixes.items()}
         | {field: group[field].astype(kind).tobytes() for field, kind in _FIELDS.items()}
     )
@@ -120,8 +145,21 @@ def _as_departures(held: np.ndarray, counts: np.ndarray) -> Group:
 def _meet(batches: Iterator[pa.RecordBatch], ratio: tuple[int, int]) -> Iterator[Columns]:
     for batch in batches:
         pairs = zip(map(_unpacked, batch["queries"]), map(_unpacked, batch["members"]))
-        found = np.hstack([_links(queries, members, *ratio) for queries, members in pairs])
-        yield dict(zip(("node", "neighbour", "links"), found))
+        yield _by_node(*np.hstack([_links(queries, members, *ratio) for queries, members in pairs]))
+
+
+def _by_node(nodes: np.ndarray, neighbours: np.ndarray, links: np.ndarray) -> Columns:
+    """One row per node, with the sum of its links and the least node that the given rows connect it to."""
+    distinct, places = np.unique(nodes, return_inverse=True)
+    ends, roots = np.array([places, np.searchsorted(distinct, neighbours)]), np.arange(len(distinct))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        ends = roots[ends]
+    totals = np.zeros(len(distinct), np.int64)
+    np.add.at(totals, places, links)
+    return {"node": distinct, "neighbour": distinct[roots], "links": totals}
 
 
 def _unpacked(packed: pa.StructScalar) -> Group:

@@ -4,11 +4,14 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from martlet.llm import jobs
+from martlet.llm import families, jobs
 from martlet.llm.jaccard import drop_near_duplicates, find_near_duplicates
 from martlet.llm.shingles import Similarity
+from martlet.llm.token_groups import open_groups
+from martlet.sources.scratch import Scratch
 from tests.llm.corpus import assert_as_defined, assert_kept, documents, prose, words_of
 from tests.support import AS_IF_LARGE, assert_same_rows, settings, tuples
 
@@ -54,6 +57,42 @@ def test_every_link_is_found(spark, similarity, group_size, session):
     assert_same_rows(found, by_all_pairs(rows, similarity))
 
 
+@pytest.fixture
+def meetings(monkeypatch):
+    """How many pairs of groups were opened in each round of connecting a crowd."""
+    counts = []
+
+    def counted(groups, pairs, *more):
+        counts.append(pairs.count())
+        return open_groups(groups, pairs, *more)
+
+    monkeypatch.setattr(families, "open_groups", counted)
+    return counts
+
+
+def test_skipping_links_within_crowds_keeps_the_same_rows(spark, meetings):
+    chance, rows = random.Random(7), drifting_corpus()
+    for number in range(1000, 1400):
+        words = f"{prose(300, 70)} {prose(301 + number % 2, 12)}".split()
+        for _ in range(chance.choice([1, 1, 1, 2, 2, 4])):
+            words[chance.randrange(len(words))] = chance.choice(["ba", "ko"])
+        rows.append((number, " ".join(words)))
+    docs, similarity = documents(spark, rows), Similarity(2, 0.85)
+    kept = [row for row, verdict in zip(rows, by_all_pairs(rows, similarity)) if verdict[-1]]
+    with settings(spark, AS_IF_LARGE):
+        assert_kept(drop_near_duplicates(docs, similarity, group_size=2), docs, kept)
+    assert len(meetings) == 2
+
+
+def test_a_crowd_is_connected_in_a_few_meetings_per_group(spark, meetings):
+    rows = [(node, 41, 1, 0, np.array([100 + node, *range(40)], np.int64).tobytes()) for node in range(2000)]
+    sets = spark.createDataFrame(rows, "node long, n_shingles long, copies long, anchor long, tokens binary")
+    with Scratch(spark) as scratch:
+        links = families.connect_sets(scratch.stage(sets), Similarity(), 8, scratch).collect()
+    assert {link.node for link in links if link.neighbour == 0} == set(range(2000))
+    assert 0 < sum(meetings) < 3 * 2000 / 8
+
+
 def test_the_job_matches_its_definition(spark, medium_source):
     assert_as_defined(jobs.jaccard_components(spark, medium_source), "jaccard_components", medium_source)
 
