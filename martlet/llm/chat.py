@@ -117,25 +117,26 @@ def _render_parts(rows: Iterable[dict], template: ChatTemplate, learned_role: st
 
 
 def _fold(events: Iterable[dict]) -> tuple[list[Turn], list[int]]:
-    """The final turns of one part, and its notice."""
-    messages: dict[tuple[int, int], tuple[str, list[str]]] = {}
+    """The final turns of one part, and its notice. Messages are filed by turn, so an edit drops later ones at once."""
+    turns: dict[int, dict[int, tuple[str, list[str]]]] = {}
     notice = None
     for event in events:
-        place, kind = (event["turn"], event["message_id"]), event["kind"]
+        turn, message_id, kind = event["turn"], event["message_id"], event["kind"]
         if event["notice"]:
             notice = event["notice"]
             if event["seq"] is not None:
-                messages.clear()
+                turns.clear()
         elif kind == "delete":
-            messages.pop(place, None)
+            turns.get(turn, {}).pop(message_id, None)
         elif kind in KINDS:
             if kind in _REWINDING:
-                messages = {other: message for other, message in messages.items() if other[0] <= place[0]}
-            role, chunks = messages.get(place, ("", []))
+                turns = {earlier: messages for earlier, messages in turns.items() if earlier <= turn}
+            messages = turns.setdefault(turn, {})
+            role, chunks = messages.get(message_id, ("", []))
             chunks = chunks if kind == "delta" else []
             chunks.append(event["text"])
-            messages[place] = role if event["role"] is None else event["role"], chunks
-    final = sorted((turn, role, "".join(chunks)) for (turn, _), (role, chunks) in messages.items())
+            messages[message_id] = role if event["role"] is None else event["role"], chunks
+    final = sorted((turn, role, "".join(chunks)) for turn in turns for role, chunks in turns[turn].values())
     return [(role, text) for _, role, text in final], notice
 
 

@@ -105,5 +105,12 @@ def test_a_huge_conversation_spreads_over_parts(spark):
     assert audit_chats(parts).select("n_turns", "loss_chars").first()[:] == (5000, 5000)
 
 
+def test_edits_spare_the_many_other_messages_of_their_turn(spark):
+    kind = "if(id % 2 = 0, 'message', 'edit')"
+    columns = "1L AS conv_id", "0 AS turn", "id div 2 AS message_id", "id AS seq", f"{kind} AS kind", f"{kind} AS text"
+    parts = format_chats(spark.range(60_000).selectExpr(*columns, "'user' AS role"))
+    assert conversations(parts) == {1: [("user", "edit")] * 30_000}
+
+
 def test_an_empty_log(spark):
     assert audit_chats(format_chats(log_of(spark, []))).count() == 0
