@@ -54,6 +54,9 @@ _DIGESTS = {
     "loss_sha256": "string",
     "formatted_chars": "long",
 }
+_PARTS_OR_DIGESTS = {name: _PARTS[name] for name in ("conv_id", "part", "text", "loss_spans")} | {
+    "digests": f"struct<{', '.join(map(': '.join, _DIGESTS.items()))}>"
+}
 
 
 def format_chats(
@@ -92,12 +95,12 @@ def audit_chats(parts: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFram
     """``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars``, read back from formatted parts.
 
     The first digest covers role, line feed, text and line feed of every turn; the second the unescaped text
-    under the loss spans. A conversation of one part is read where it lies. SHA-256 cannot be split, so the parts of
-    a longer one stream through one task, one at a time.
+    under the loss spans. ``parts`` is read once, and a conversation of one part is digested before the shuffle.
+    SHA-256 cannot be split, so the parts of a longer one stream through one task, one at a time.
     """
-    longer = parts.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    audit = partial(_audit, template=template)
-    return stacked(_map_rows(some, audit, _DIGESTS) for some in (parts.where("n_parts = 1"), longer))
+    begun = _map_rows(parts, partial(_digest_short, template=template), _PARTS_OR_DIGESTS)
+    ordered = begun.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return _map_rows(ordered, partial(_digest_long, template=template), _DIGESTS)
 
 
 def _part_notices(log: DataFrame) -> DataFrame:
@@ -140,20 +143,32 @@ def _fold(events: Iterable[dict]) -> tuple[list[Turn], list[int]]:
     return [(role, text) for _, role, text in final], notice
 
 
-def _audit(rows: Iterable[dict], template: ChatTemplate) -> Iterator[tuple]:
-    for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for part in parts:
-            formatted_chars += len(part["text"])
-            for role, text in template.parse(part["text"]):
-                n_turns += 1
-                turns.update(f"{role}\n{text}\n".encode())
-            for span in part["loss_spans"]:
-                learned = template.unescape(part["text"][span["start"] : span["stop"]])
-                loss_chars += len(learned)
-                loss.update(learned.encode())
-        yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+def _digest_short(rows: Iterable[dict], template: ChatTemplate) -> Iterator[tuple]:
+    for row in rows:
+        if row["n_parts"] == 1:
+            yield row["conv_id"], row["part"], None, None, _digests(row["conv_id"], [row], template)
+        else:
+            yield row["conv_id"], row["part"], row["text"], row["loss_spans"], None
+
+
+def _digest_long(rows: Iterable[dict], template: ChatTemplate) -> Iterator[tuple]:
+    for (conv_id, digests), parts in groupby(rows, itemgetter("conv_id", "digests")):
+        yield tuple(digests.values()) if digests else _digests(conv_id, parts, template)
+
+
+def _digests(conv_id: int | None, parts: Iterable[dict], template: ChatTemplate) -> tuple:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for part in parts:
+        formatted_chars += len(part["text"])
+        for role, text in template.parse(part["text"]):
+            n_turns += 1
+            turns.update(f"{role}\n{text}\n".encode())
+        for span in part["loss_spans"]:
+            learned = template.unescape(part["text"][span["start"] : span["stop"]])
+            loss_chars += len(learned)
+            loss.update(learned.encode())
+    return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
 
 def _map_rows(rows: DataFrame, work: Callable[[Iterator[dict]], Iterator[tuple]], columns: dict[str, str]) -> DataFrame:
