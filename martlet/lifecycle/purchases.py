@@ -13,7 +13,7 @@ from martlet.functions.decimals import money
 from martlet.functions.expressions import named
 from martlet.functions.rules import is_canceled
 from martlet.mart.orders import order_costs, order_facts, weighted_orders
-from martlet.operators.routing import partitioned_by
+from martlet.operators.routing import partitioned_by, tasks_for
 from martlet.operators.running import accumulate_by_key, max_before, min_before, sum_before
 from martlet.sources.marketplace import Marketplace
 
@@ -24,7 +24,8 @@ def purchases(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
     """One row per customer and eligible order, at its earliest time; canceled if any of its rows is."""
     rows = weighted_orders(market, config).where(IS_ATTRIBUTABLE)
     outcome = named(purchase_ts="min(order_purchase_ts)", canceled=f"bool_or({is_canceled(config)})")
-    return partitioned_by(rows, "order_id", market.hot.known_orders).groupBy("user_id", "order_id").agg(*outcome)
+    rows = partitioned_by(rows, "order_id", market.hot.known_orders, tasks_for(market.orders))
+    return rows.groupBy("user_id", "order_id").agg(*outcome)
 
 
 def costed_purchases(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:

@@ -45,12 +45,16 @@ def feature_snapshots(market: Marketplace, dates: Sequence[date], config: MartCo
     Rows without a time are left out, statuses are taken as they stand, and each date ranks its own
     busiest regions.
     """
-    return snapshots_of(orders_before(market, max(dates), config), market, dates, config)
+    return snapshots_of(orders_before(market, max(dates), config, len(dates)), market, dates, config)
 
 
-def orders_before(market: Marketplace, end: date, config: MartConfig = DEFAULTS) -> DataFrame:
-    """The weighted orders purchased before ``end``, joined and shuffled once for all branches of a plan."""
-    return shared(by_order(weighted_orders(market, config, where=f"order_purchase_ts < {midnight(end)}"), market))
+def orders_before(market: Marketplace, end: date, config: MartConfig = DEFAULTS, date_count: int = 1) -> DataFrame:
+    """The weighted orders purchased before ``end``, joined and shuffled once for all branches of a plan.
+
+    Its tasks are sized for joining each order once and aggregating it on each of ``date_count`` dates.
+    """
+    orders = weighted_orders(market, config, where=f"order_purchase_ts < {midnight(end)}")
+    return shared(by_order(orders, market, weight=(1 + date_count) / 2))
 
 
 def snapshots_of(orders: DataFrame, market: Marketplace, dates: Sequence[date], config: MartConfig) -> DataFrame:

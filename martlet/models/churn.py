@@ -51,7 +51,7 @@ def churn_examples(market: Marketplace, dates: Sequence[date], config: MartConfi
     ``churned`` is 1 if the customer has no eligible order, in any region, in the horizon from that date.
     """
     horizon_end = f"CAST(add_months(snapshot_date, {HORIZON_MONTHS}) AS timestamp_ntz)"
-    orders = orders_before(market, months_after(max(dates), HORIZON_MONTHS), config)
+    orders = orders_before(market, months_after(max(dates), HORIZON_MONTHS), config, len(dates))
     returners = (
         orders.select("user_id", "order_purchase_ts", *named(snapshot_date=f"explode(array({literals(dates)}))"))
         .where(f"order_purchase_ts >= {_SNAPSHOT_TS} AND order_purchase_ts < {horizon_end}")

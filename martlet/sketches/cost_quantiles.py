@@ -14,7 +14,7 @@ from martlet.functions.rules import is_delivered
 from martlet.mart.orders import order_costs, weighted_orders
 from martlet.operators.joins import sifted
 from martlet.operators.quantiles import quantile, ranked_values
-from martlet.operators.routing import partitioned_by
+from martlet.operators.routing import partitioned_by, tasks_for
 from martlet.sources.marketplace import Marketplace
 from martlet.sources.scratch import stage
 
@@ -30,7 +30,8 @@ _EXACT_AS_DOUBLE = 10**13
 def delivered_costs(market: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
     """Each region's distinct delivered orders that have a cost, with that cost as ``value``."""
     delivered = weighted_orders(market, config, where=is_delivered(config), keeping=()).select("region", "order_id")
-    orders = partitioned_by(delivered.dropna(), "order_id", market.hot.known_orders).distinct()
+    tasks = tasks_for(market.orders)
+    orders = partitioned_by(delivered.dropna(), "order_id", market.hot.known_orders, tasks).distinct()
     return orders.join(order_costs(market.items).toDF("order_id", "value").dropna(), "order_id")
 
 
