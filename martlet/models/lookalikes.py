@@ -1,17 +1,19 @@
 """Matching customers to the loyal customer who behaves most like them.
 
 Customers are first merged into tiny cells of the scaled features, whose number levels off as the mart grows.
-The loyal cells are cut into compact blocks. Every other cell visits only the blocks whose bounding box could
-hold something nearer than the nearest block's representative, so it finds its nearest loyal cell exactly.
+The loyal cells are cut into compact blocks, and the others into parcels. A parcel is sent only the blocks whose
+bounding box could hold something nearer than the nearest block's representative, so each of its cells finds its
+nearest loyal cell exactly. The blocks stream past the parcel, so a task never holds more than one of each.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from martlet.functions.expressions import named
@@ -27,9 +29,16 @@ CELL_WIDTH = 0.0016
 # The blocks' boxes are broadcast, so blocks grow once there would be more than this many.
 MAX_BLOCKS = 16_384
 
+# About this many cells look for their nearest loyal cell together.
+PARCEL_CELLS = 16_384
+
 # Blocks are ranges in this order. With the coarsest features first, each is narrow in all but the last.
 _AXES = ("installments", "money_transfer", "log_orders", "cancel_share", "log_lifetime_days", "log_order_cost")
-_DISTANCES_AT_ONCE = 1 << 19
+_DISTANCES_AT_ONCE = 1 << 17
+_CELLS_ROUTED_AT_ONCE = 128
+
+# The block number of a parcel's own cells, which sorts before those of the loyal blocks.
+_OWN = -1
 
 
 def lookalikes(customers: DataFrame, loyal_users: DataFrame, block_cells: int = 1024) -> DataFrame:
@@ -56,34 +65,65 @@ def _nearest_cells(asking: DataFrame, offered: DataFrame, block_cells: int) -> D
     """Each ``asking`` cell with the nearest ``offered`` one, as ``cell, found``."""
     if not (count := min(math.ceil(offered.count() / block_cells), MAX_BLOCKS)):
         return asking.selectExpr("cell", "cell AS found").limit(0)
-    ranged = stage(offered.repartitionByRange(count, "cell").selectExpr("cell", "spark_partition_id() AS block"))
+    blocks = _in_ranges(offered, count, "block")
     axes = range(len(_AXES))
     corners = {side: f"array({', '.join(f'{side}(cell[{axis}])' for axis in axes)})" for side in ("min", "max")}
-    blocks = stage(ranged.groupBy("block").agg(*named(cells="sort_array(collect_list(cell))", **corners)))
-    outlines = blocks.selectExpr("block", *corners, "cells[int(size(cells) div 2)]").collect()
+    gathered = blocks.groupBy("block").agg(*named(cells="sort_array(collect_list(cell))", **corners))
+    outlines = gathered.selectExpr("block", *corners, "cells[int(size(cells) div 2)]").collect()
     boxes = asking.sparkSession.sparkContext.broadcast([np.array(column) for column in zip(*outlines)])
 
-    def in_steps(rows: np.ndarray, against: int) -> list[np.ndarray]:
-        return np.array_split(rows, min(len(rows), len(rows) * against // _DISTANCES_AT_ONCE + 1))
-
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers, lows, highs, representatives = boxes.value
-        for batch in batches:
-            for cells in in_steps(np.stack(batch["cell"]), max(len(numbers), block_cells)):
-                reach = np.square(cells[:, None] - representatives).sum(axis=2).min(axis=1)
-                visits = np.square(cells[:, None] - cells[:, None].clip(lows, highs)).sum(axis=2) <= reach[:, None]
-                visited = np.flatnonzero(visits.any(axis=0))
-                visitors = [list(cells[visits[:, block]]) for block in visited]
-                yield pd.DataFrame({"block": numbers[visited], "visitors": visitors})
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
+        """The runs of rows with one parcel and block number, none longer than a batch."""
         for batch in batches:
-            for visitors, held in zip(map(np.stack, batch["visitors"]), map(np.stack, batch["cells"])):
-                for cells in in_steps(visitors, len(held)):
-                    gaps = np.square(cells[:, None] - held).sum(axis=2)
-                    best = {"gap": gaps.min(axis=1), "found": list(held[gaps.argmin(axis=1)])}
-                    yield pd.DataFrame({"cell": list(cells)} | best)
-
-    parcels = asking.mapInPandas(route, "block int, visitors array<array<double>>").join(blocks, "block")
-    candidates = parcels.mapInPandas(search, "cell array<double>, gap double, found array<double>")
-    return candidates.groupBy("cell").agg(*named(found="min(struct(gap, found)).found"))
+            parcel, block = batch["parcel"].to_numpy(), batch["block"].to_numpy()
+            cells = batch["cell"].flatten().to_numpy().reshape(-1, len(axes))
+            starts = np.flatnonzero(np.diff(parcel, prepend=-1) | np.diff(block, prepend=_OWN))
+            for start, end in pairwise([*starts, len(cells)]):
+                yield parcel[start], block[start], cells[start:end]
+
+    def closest(cells: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first nearest of ``held`` and its squared distance. Cells are whole numbers, so products are exact."""
+        norms, doubled = np.square(held).sum(axis=1), 2 * held.T
+        steps = np.array_split(cells, len(cells) * len(held) // _DISTANCES_AT_ONCE + 1)
+        found = held[np.concatenate([(norms - step @ doubled).argmin(axis=1) for step in steps])]
+        return found, np.square(cells - found).sum(axis=1)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, lows, highs, representatives = boxes.value
+        for parcel, _, piece in pieces(batches):
+            wanted = np.zeros(len(numbers), bool)
+            for cells in np.array_split(piece, len(piece) // _CELLS_ROUTED_AT_ONCE + 1):
+                apart = np.maximum(lows - cells.max(axis=0), cells.min(axis=0) - highs).clip(0)
+                wanted |= np.square(apart).sum(axis=1) <= closest(cells, representatives)[1].max()
+            visits = {"parcel": np.full(wanted.sum(), parcel, np.int32), "block": numbers[wanted].astype(np.int32)}
+            yield pa.RecordBatch.from_pydict(visits)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (_, is_own), run in groupby(pieces(batches), lambda piece: (piece[0], piece[1] == _OWN)):
+            if is_own:
+                cells = np.concatenate([piece for _, _, piece in run])
+                continue
+            found, reach = closest(cells, boxes.value[-1])
+            # Loyal cells come in order and the first wins a tie, so a representative must yield to its equals.
+            gaps = reach + 1
+            for _, _, held in run:
+                to_box = np.square(cells - cells.clip(held.min(axis=0), held.max(axis=0))).sum(axis=1)
+                visitors = np.flatnonzero(to_box < gaps)
+                nearest, gap = closest(cells[visitors], held)
+                better = gap < gaps[visitors]
+                found[visitors[better]], gaps[visitors[better]] = nearest[better], gap[better]
+            yield pa.RecordBatch.from_pydict({"cell": list(cells), "found": list(found)})
+
+    asking = stage(asking)
+    tasks = asking.count() // PARCEL_CELLS + 1
+    parcels = _in_ranges(asking, tasks, "parcel").selectExpr("*", f"{_OWN} AS block")
+    visits = stage(parcels.mapInArrow(route, "parcel int, block int").distinct())
+    met = parcels.unionByName(blocks.join(visits, "block")).repartition(tasks, "parcel")
+    in_order = met.sortWithinPartitions("parcel", "block", "cell")
+    return in_order.mapInArrow(search, "cell array<double>, found array<double>")
+
+
+def _in_ranges(cells: DataFrame, count: int, name: str) -> DataFrame:
+    """The stored ``cells`` cut into ``count`` sorted ranges of like size, which the column ``name`` numbers."""
+    ranges = cells.repartitionByRange(count, "cell").sortWithinPartitions("cell")
+    return stage(ranges.selectExpr("cell", f"spark_partition_id() AS {name}"))

@@ -15,7 +15,7 @@ from martlet.models.outliers import customer_outliers
 from martlet.models.store import ModelStore
 from martlet.models.tiers import spend_tiers
 from martlet.sources.table import Table
-from tests.support import assert_same_rows, defined, tuples
+from tests.support import assert_same_rows, defined, settings, tuples
 
 
 @pytest.fixture(params=["medium_source", "messy_source"])
@@ -143,3 +143,24 @@ def test_lookalikes_are_as_near_as_the_nearest_loyal_customer(spark, source):
     for row in matches:
         assert row[2] in loyal_users and row[4] == pytest.approx(np.linalg.norm(points[row[:2]] - points[row[2:4]]))
         assert row[4] <= np.linalg.norm(loyal - points[row[:2]], axis=1).min() + 0.008
+
+
+def test_lookalike_search_streams_single_cells_and_ignores_how_they_are_cut(spark):
+    dice = random.Random(4)
+    rows = customers(spark, [(dice.randint(1, 4), float(dice.randint(1, 90)), dice.randint(0, 1)) for _ in range(600)])
+    loyal = rows.where("user_id % 3 = 0").select("user_id")
+    in_one_piece = tuples(lookalikes.lookalikes(rows, loyal))
+    map_in_arrow, sent = type(rows).mapInArrow, set()
+
+    def recording(frame, *arguments):
+        sent.update(kind for _, kind in frame.dtypes)
+        return map_in_arrow(frame, *arguments)
+
+    with (
+        settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}),
+        mock.patch.object(lookalikes, "PARCEL_CELLS", 40),
+        mock.patch.object(type(rows), "mapInArrow", recording),
+    ):
+        assert_same_rows(tuples(lookalikes.lookalikes(rows, loyal, block_cells=10)), in_one_piece)
+    assert len(in_one_piece) == 400 and sent == {"int", "array<double>"}
+    assert lookalikes.lookalikes(rows, rows.select("user_id")).isEmpty()
