@@ -67,6 +67,7 @@ def test_small_joined_and_unmeasured_tables_are_left_to_adaptive_execution(spark
         ("purchase_history", 6),
         ("approx_order_cost_quantiles", 6),
         ("region_versus_rest", 6),
+        ("churn_backtest", 15),
     ],
 )
 def test_jobs_size_the_order_shuffle_by_their_input(spark, messy_source, name, tasks):
