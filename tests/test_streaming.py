@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from martlet.plans.catalog import JOBS
 from martlet.sources.table import Table
 from martlet.streaming import jobs
+from martlet.streaming.features import StreamingMart
 from martlet.streaming.region_counts import locate
 from martlet.streaming.runner import Pace, await_all, read_stream
 from martlet.streaming.sessions import OrderSessions
@@ -61,6 +62,20 @@ def test_region_entering_the_streamed_mart_brings_its_history(spark, tmp_path, o
     assert_as_defined(mart, "customer_features", source)
 
 
+def test_streamed_orders_meet_their_details_without_a_join(spark, messy_source, output, capsys):
+    differences = StreamingMart._differences
+
+    def explained(job, histories):
+        rows = differences(job, histories)
+        rows.explain()
+        return rows
+
+    with mock.patch.object(StreamingMart, "_differences", explained):
+        assert_as_defined(jobs.stream_customer_features(spark, messy_source, output), "customer_features", messy_source)
+    plan = capsys.readouterr().out.rpartition("== Physical Plan ==")[2]
+    assert "Join" not in plan and plan.count("Exchange") == 6
+
+
 def test_later_orders_withdraw_an_alert(spark, tmp_path, output):
     canceled = [(order, 1, CANCELED, "2024-01-10 12:00") for order in (1, 2)]
     source = write_tables(tmp_path / "source", users=[(1, 1, "A")], orders=canceled)
