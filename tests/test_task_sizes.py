@@ -80,6 +80,7 @@ def test_small_joined_and_unmeasured_tables_are_left_to_adaptive_execution(spark
         ("top_customers", 6),
         ("mart_and_reports_run", 6),
         ("mart_integrity", 6),
+        ("materialize_features", 6),
     ],
 )
 def test_jobs_size_the_order_shuffle_by_their_input(spark, messy_source, name, tasks):
