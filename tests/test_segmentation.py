@@ -132,6 +132,20 @@ def test_cluster_counts_from_two_to_ten_are_compared(spark, source):
     assert all(row.converged and 0 < row.silhouette <= 1 and -1 <= row.stability <= 1 for row in figures)
 
 
+def test_all_cluster_counts_are_judged_in_one_pass(spark, capsys):
+    costs = np.array([1.0, 2.0, 50.0, 70.0, 9000.0])
+    rows = customers(spark, [(1, cost, 0) for cost in costs.tolist()])
+    compared = clusters.cluster_count_choice(rows, [3, 5], restarts=2)
+    compared.explain()
+    assert capsys.readouterr().out.count("Scan") == 1
+
+    logs = np.log1p(costs)
+    own, other, _ = np.sort(np.abs(logs[:, None] - [logs[:2].mean(), logs[2:4].mean(), logs[4]])).T
+    figures = compared.collect()
+    assert [row.silhouette for row in figures] == pytest.approx([np.mean(1 - own / other), 1])
+    assert [row.explained_share for row in figures] == pytest.approx([1 - np.mean(own**2) / logs.var(), 1])
+
+
 def test_lookalikes_are_as_near_as_the_nearest_loyal_customer(spark, source):
     keys, features = behaviour(source)
     points = dict(zip(keys, (features - features.mean(axis=0)) / features.std(axis=0)))
