@@ -71,6 +71,7 @@ def test_small_joined_and_unmeasured_tables_are_left_to_adaptive_execution(spark
         ("churn_watchlist", 9),
         ("refresh_customer_features", 6),
         ("customer_clusters", 6),
+        ("customer_features", 6),
         ("customer_stats", 6),
         ("feature_correlations", 6),
         ("feature_drift", 6),
