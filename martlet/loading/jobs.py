repair_sources: settle only the rows that are repeated or change

Symptom: Every account and order was grouped, staged, settled, staged again and joined back for the log, even if it needed no repair.
Evidence: On the large input it read 41,393,502 rows in 25 large scans and shuffled 701 MB, at 896 CPU seconds a GB, 0.53 GB of disk and 143 MB in one task.
Fix: A count per id finds the repeats, sound rows go straight to the repaired tables, and only the rest is settled; repaired_orders now takes the repair log in place of the raw tables, so the orders are not counted again.
Effect: at 1 GB of input CPU 1620 -> 774 s, shuffle 7.29 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 2.54 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 805 -> 570 MB; at 6 GB of input CPU 6976 -> 2384 s, shuffle 45.15 -> 10.66 GB, spill 2.96 -> 2.02 GB, read 39.29 -> 15.24 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 1174 -> 772 MB; with hot keys, at 1 GB of input CPU 1262 -> 862 s, shuffle 7.32 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 2.55 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 805 -> 570 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martlet.config import DEFAULTS, MartConfig
 from martlet.loading.exports import ExportLoader
 from martlet.loading.quarantine import split_orders
-from martlet.loading.repair import repair, repaired_orders
+from martlet.loading.repair import repair, repair_log, repaired_orders
 from martlet.loading.retention import purge_inactive
 from martlet.loading.updates import StoredOrders
 from martlet.sources.marketplace import Marketplace
@@ -42,7 +42,9 @@ def repair_sources(
 ) -> DataFrame:
     """Unify spellings, merge linked customers and settle conflicting accounts and orders, logging every change."""
     market = Marketplace.at(spark, source)
-    return repaired_orders(repair(market, output_folder(spark, output)), market, config)
+    folder = output_folder(spark, output)
+    repaired = repair(market, folder)
+    return repaired_orders(repaired, repair_log(spark, folder).read(), config)
 
 
 def purge_inactive_customers(

@@ -3,16 +3,19 @@
 Misspelled labels take their usual spelling, and customers who share accounts become one. Then one account is
 kept per buyer and one row per order. Every changed or dropped row is logged, and repairing the result changes
 nothing more.
+
+A row that is alone with its id and needs no change is sound, and goes straight to the repaired table. Only the
+other rows are shuffled, settled and compared for the log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from martlet.config import DEFAULTS, MartConfig
 from martlet.functions.expressions import literal, named
 from martlet.mart.orders import payment_flags
-from martlet.operators.joins import look_up, look_up_stored, stacked
+from martlet.operators.joins import look_up, look_up_stored, set_apart, stacked
 from martlet.quality.keys import customer_roots
 from martlet.quality.values import LABEL_COLUMNS, label_variants
 from martlet.sources.marketplace import STORED_PREFIX, Marketplace, stored_table
@@ -25,6 +28,10 @@ REPAIR_LOG = "repair_log"
 # Of an order's rows the greatest in this order stays. The stored spelling only decides which row the log spares.
 _ORDER_PRECEDENCE = "loaded_ts, order_purchase_ts, buyer_id, order_status, old.order_status AS spelling"
 
+# When a row stays as it is, if no other has its id.
+_SOUND_ACCOUNT = "buyer_id IS NOT NULL AND user_id <=> old.user_id AND nullif(region, '') <=> old.region"
+_SOUND_ORDER = "order_id IS NOT NULL AND order_status <=> old.order_status"
+
 
 def repair(market: Marketplace, folder: str) -> Marketplace:
     """Write the repaired accounts, orders and payments to ``folder``; return ``market`` with these in place.
@@ -37,13 +44,19 @@ def repair(market: Marketplace, folder: str) -> Marketplace:
     with transient(spark):
         variants = stage(label_variants(market))
         users, orders, payments = (_respelled(market, role, variants) for role in ("users", "orders", "payments"))
-        users = look_up_stored(users, customer_roots(market.users), "user_id")
-        users = _distinct(users.selectExpr("buyer_id", "coalesce(root, user_id) AS user_id", "region", "old"))
-        orders = _distinct(orders)
+        repeated_buyers, repeated_orders = _repeated(market.users, "buyer_id"), _repeated(market.orders, "order_id")
+        # Only an account that is listed more than once can link customers.
+        _, relisted = set_apart(market.users, repeated_buyers, "buyer_id")
+        users = look_up_stored(users, customer_roots(stage(relisted)), "user_id")
+        users = users.selectExpr("buyer_id", "coalesce(root, user_id) AS user_id", "region", "old")
+
+        sound_users, users = set_apart(users, repeated_buyers, "buyer_id", also=_SOUND_ACCOUNT)
+        sound_orders, orders = set_apart(orders, repeated_orders, "order_id", also=_SOUND_ORDER)
+        users, orders = _distinct(users), _distinct(orders)
         accounts, latest = stage(_settled_accounts(users)), stage(_latest_orders(orders, market.orders.columns))
 
-        stored_table(spark, folder, "users").replace(accounts.select("kept.*"))
-        stored_table(spark, folder, "orders").replace(latest.select("kept.*"))
+        stored_table(spark, folder, "users").replace(sound_users.drop("old").unionByName(accounts.select("kept.*")))
+        stored_table(spark, folder, "orders").replace(sound_orders.drop("old").unionByName(latest.select("kept.*")))
         stored_table(spark, folder, "payments").replace(payments.drop("old"))
         respelled = _distinct(payments.where("payment_type != old.payment_type"))
         log = [
@@ -51,16 +64,26 @@ def repair(market: Marketplace, folder: str) -> Marketplace:
             _log_of("orders", "order_id", _judged(orders, latest, "order_id")),
             _log_of("payments", "order_id", respelled.select("*", *named(reason="'respelled'"))),
         ]
-        Table(spark, f"{folder}/{REPAIR_LOG}").replace(stacked(log))
+        repair_log(spark, folder).replace(stacked(log))
     repaired = Marketplace.at(spark, STORED_PREFIX + folder)
     return market.replacing(**{role: repaired.table(role) for role in LABEL_COLUMNS})
 
 
-def repaired_orders(repaired: Marketplace, raw: Marketplace, config: MartConfig = DEFAULTS) -> DataFrame:
-    """Each repaired order with its account, its payment habits and the number of ``raw`` rows it stands for."""
+def repair_log(spark: SparkSession, folder: str) -> Table:
+    """Where a repair that writes to ``folder`` keeps its log."""
+    return Table(spark, f"{folder}/{REPAIR_LOG}")
+
+
+def repaired_orders(repaired: Marketplace, log: DataFrame, config: MartConfig = DEFAULTS) -> DataFrame:
+    """Each repaired order with its account, its payment habits and the number of source rows it stands for.
+
+    Those are the row that was kept and the ones that the repair's ``log`` lists as dropped.
+    """
     owned = look_up(repaired.orders, repaired.users, on="buyer_id", hot=repaired.hot.buyers)
-    counts = raw.orders.groupBy("order_id").agg(*named(source_rows="count(*)"))
+    dropped = log.where(f"table_name = {literal(SCHEMAS['orders'].name)} AND reason IN ('superseded', 'copy')")
+    counts = dropped.groupBy(*named(order_id="key_value")).agg(*named(dropped_rows="sum(source_rows)"))
     described = look_up(owned, counts, payment_flags(repaired.payments, config), on="order_id")
+    described = described.select("*", *named(source_rows="1 + coalesce(dropped_rows, 0)"))
     return described.select(*ORDER_COLUMNS, "user_id", "region", "source_rows", "used_money_transfer", "used_promocode")
 
 
@@ -72,6 +95,11 @@ def _respelled(market: Marketplace, role: str, variants: DataFrame) -> DataFrame
     return look_up_stored(rows, usual, label).select(*named(**values, old=f"struct({', '.join(rows.columns)})"))
 
 
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The ids that have more than one row."""
+    return stage(rows.where(f"{key} IS NOT NULL").groupBy(key).count().where("count > 1").select(key))
+
+
 def _distinct(rows: DataFrame) -> DataFrame:
     return stage(rows.groupBy(*rows.columns).agg(*named(source_rows="count(*)")))
 

@@ -61,6 +61,23 @@ def sifted(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     return BloomFilter.of(keys, on).split(rows, on)[1]
 
 
+def set_apart(rows: DataFrame, keys: DataFrame, on: str, also: str = "true") -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that have none of the distinct stored ``keys`` and satisfy ``also``, and all the others.
+
+    Neither part is shuffled. Few keys are broadcast. Many go into a Bloom filter, which sends the rows of a few
+    more keys to the second part.
+    """
+    tested = rows.selectExpr("*", f"({also}) <=> true AS satisfies")
+    if is_small(keys):
+        marked = tested.join(F.broadcast(keys.selectExpr(on, "true AS is_listed")), on, "left")
+        passes = F.expr("is_listed IS NULL AND satisfies")
+        passed, others = marked.where(passes), marked.where(~passes)
+    else:
+        absent, suspects = BloomFilter.of(keys, [on]).split(tested, [on])
+        passed, others = absent.where("satisfies"), suspects.union(absent.where("NOT satisfies"))
+    return passed.select(*rows.columns), others.select(*rows.columns)
+
+
 def matching(rows: DataFrame, keys: DataFrame, on: Sequence[str], also: str = "true") -> DataFrame:
     """The ``rows`` for which some row in ``keys`` has equal ``on`` columns and satisfies ``also``.
 

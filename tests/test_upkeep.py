@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,13 +11,18 @@ from martlet import Marketplace
 from martlet.loading import jobs
 from martlet.loading.repair import REPAIR_LOG, repair
 from martlet.loading.retention import PurgeError
+from martlet.operators.skew import HOT_KEY_ROWS_SETTING
+from martlet.sources.scratch import Scratch
 from martlet.sources.table import Table
 from tests.example import market_of
 from tests.messy import CANCELED, DELIVERED, PROMO
-from tests.support import Stopped, as_text, stopping, write_tables
+from tests.support import Stopped, as_text, assert_as_defined, settings, stopping, tuples, write_tables
 
 OLD, NEW = "2022-12-31 23:59:59", "2023-01-01 00:00:00"
 
+# With the second settings no table counts as small enough to broadcast.
+small_and_large = pytest.mark.parametrize("changes", [{}, {HOT_KEY_ROWS_SETTING: "2"}], ids=["small", "large"])
+
 
 def test_repair_logs_every_change_and_changes_nothing_the_second_time(spark, tmp_path):
     raw = market_of(
@@ -40,6 +46,53 @@ def test_repair_logs_every_change_and_changes_nothing_the_second_time(spark, tmp
     assert Table(spark, f"{tmp_path}/twice/{REPAIR_LOG}").read().isEmpty()
 
 
+@small_and_large
+def test_repair_stages_no_copy_of_the_rows_that_need_none(spark, tmp_path, output, changes):
+    source = write_tables(
+        tmp_path / "source",
+        users=[(buyer, buyer, "Tver") for buyer in range(1000)] + [(0, 0, "Omsk")],
+        orders=[(order, order, DELIVERED, OLD, OLD) for order in range(1000)] + [(0, 0, CANCELED, OLD, NEW)],
+    )
+    stage, sizes = Scratch.stage, []
+
+    def stage_and_count(scratch, rows, like=None):
+        staged = stage(scratch, rows, like)
+        sizes.append(staged.count())
+        return staged
+
+    with settings(spark, changes), mock.patch.object(Scratch, "stage", stage_and_count):
+        result = jobs.repair_sources(spark, source, output)
+    assert max(sizes) < 50
+    assert not [file for file in result.inputFiles() if source in file]
+    assert_as_defined(result, "repair_sources", source)
+
+
+@small_and_large
+def test_repair_settles_and_logs_nulls_empty_texts_and_repeats(spark, tmp_path, output, changes):
+    source = write_tables(
+        tmp_path / "source",
+        "string",
+        users=[("a", "1", "Tver"), ("a", "2", ""), ("b", "2", "Tver"), ("c", "3", ""), ("d", None, None)]
+        + [("e", "5", "tver"), (None, "2", "Tver"), (None, "2", "Tver")],
+        orders=[("1", "a", DELIVERED, OLD, OLD)] * 2
+        + [("1", "b", DELIVERED, OLD, NEW)] * 3
+        + [("2", None, None, None, OLD), ("3", "c", DELIVERED.upper(), None, OLD), ("", "d", "", None, OLD)]
+        + [(None, "a", DELIVERED, OLD, OLD)],
+    )
+    with settings(spark, changes):
+        result = jobs.repair_sources(spark, source, output)
+    shown = result.select("order_id", "order_status", "user_id", "region", "source_rows")
+    assert sorted(as_text(shown)) == [",,,,1", f"1,{DELIVERED},1,Tver,5", "2,,,,1", f"3,{DELIVERED},3,,1"]
+    accounts = sorted(tuples(Marketplace.at(spark, f"stored:{output}").users))
+    assert accounts == [("a", "1", "Tver"), ("b", "1", "Tver"), ("c", "3", None), ("d", None, None), ("e", "5", "Tver")]
+    assert sorted(as_text(Table(spark, f"{output}/{REPAIR_LOG}").read().drop("old_row"))) == [
+        *["market_orders,,missing_id,1", "market_orders,1,copy,1", "market_orders,1,copy,2"],
+        *["market_orders,1,superseded,1", "market_orders,3,respelled,1", "market_users,,copy,1"],
+        *["market_users,,missing_id,1", "market_users,a,superseded,1", "market_users,b,merged_customer,1"],
+        *["market_users,c,respelled,1", "market_users,e,respelled,1"],
+    ]
+
+
 def test_purge_spares_what_is_shared_and_leaves_no_trace(spark, tmp_path, output):
     # Customers 1 and 2 have expired, but 2 shares an account with 3, and 1 shares order 11 with 4.
     source = write_tables(
